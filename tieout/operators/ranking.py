@@ -4,7 +4,8 @@ A window function sorts each group in one task. These operators use one for ordi
 cut hot groups into ranges, with the same exact result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,31 +60,46 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, nam
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def with_middle_sum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``n_values``, the size of each row's group, and twice the group's exact median.
+def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each group's size ``n_values``, its ``median``, and ``spread``, the median distance from it.
 
-    Twice the median is the sum of the two middle values, so it needs no division and no rounding.
-    ``value`` has no nulls.
+    ``value`` is an amount without nulls. Both statistics are exact decimals.
     """
-    rows = rows.drop("n_values")
+
+    def described(part: DataFrame, with_median: Callable) -> DataFrame:
+        centred = with_median(part, keys, value, "median")
+        measured = centred.withColumn("_distance", F.abs(F.col(value) - F.col("median")))
+        return with_median(measured.drop("n_values"), keys, "_distance", "spread").drop("_distance")
+
     ordinary, hot = split_hot(rows, keys)
+    result = described(ordinary, _median_by_window)
+    return result if hot is None else result.unionByName(described(materialize(hot), _median_by_range))
+
+
+def _median_by_window(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     group = Window.partitionBy(*keys)
-    ranked = ordinary.withColumns(
+    ranked = rows.withColumns(
         {"_upto": F.row_number().over(group.orderBy(value)), "n_values": F.count("*").over(group)}
     )
-    result = ranked.withColumn(name, F.sum(_middle_share(value, F.lit(1))).over(group)).drop("_upto")
-    if hot is None:
-        return result
+    middle_sum = F.sum(_middle_share(value, F.lit(1))).over(group)
+    return ranked.withColumn(name, _half(middle_sum)).drop("_upto")
+
 
-    tally = materialize(hot.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+def _median_by_range(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    tally = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     sizes = tally.groupBy(*keys).agg(F.sum("_copies").alias("n_values"))
     placed = _running_total_by_range(tally, keys, [value], F.col("_copies"), "_upto")
-    middles = (
-        lookup(placed, sizes, keys, nulls_match=True)
+    medians = (
+        lookup(placed, materialize(sizes), keys, nulls_match=True)
         .groupBy(*keys, "n_values")
-        .agg(F.sum(_middle_share(value, F.col("_copies"))).alias(name))
+        .agg(_half(F.sum(_middle_share(value, F.col("_copies")))).alias(name))
     )
-    return result.unionByName(lookup(hot, materialize(middles), keys, nulls_match=True))
+    return lookup(rows, materialize(medians), keys, nulls_match=True)
+
+
+def _half(value: Column) -> Column:
+    """Four decimal places hold an amount that has been halved twice."""
+    return (value.cast("decimal(34,4)") * F.lit(Decimal("0.5"))).cast("decimal(32,4)")
 
 
 def _middle_share(value: str, copies: Column) -> Column:

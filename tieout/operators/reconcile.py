@@ -125,6 +125,16 @@ def reconcile(
     return pair(source, target, comparison, how).withColumn("estado", label(comparison))
 
 
+def without_partners(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """What ``reconcile`` gives for rows that are known to be unpaired, without joining them."""
+    shared = {name: f"{name}{TARGET_SUFFIX}" for name in target.columns if name in source.columns}
+    stacked = source.withColumn("in_source", F.lit(True)).unionByName(
+        target.withColumnsRenamed(shared).withColumn("in_source", F.lit(False)),
+        allowMissingColumns=True,
+    )
+    return stacked.withColumn("in_target", ~F.col("in_source")).withColumn("estado", label(comparison))
+
+
 def merge_copies(side: DataFrame, comparison: Comparison) -> DataFrame:
     """A side's compared columns with ``copies``, the number of rows that each row stands for.
 

@@ -22,9 +22,10 @@ def parse_date(name: str, text: str) -> date:
     raise ValueError(f"the {name} must be a date as yyyy-MM-dd, not {text!r}")
 
 
-def parse_integer(name: str, text: str) -> int:
-    if not re.fullmatch(r"[+-]?[0-9]{1,19}", text) or abs(int(text)) >= 2**63:
-        raise ValueError(f"the {name} must be a whole number, not {text!r}")
+def parse_integer(name: str, text: str, bits: int = 64) -> int:
+    """A whole number that fits a signed integer of this many bits."""
+    if not re.fullmatch(r"[+-]?[0-9]{1,19}", text) or abs(int(text)) >= 2 ** (bits - 1):
+        raise ValueError(f"the {name} must be a whole number of {bits} bits, not {text!r}")
     return int(text)
 
 

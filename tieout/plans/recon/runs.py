@@ -73,8 +73,8 @@ class Reconciliation:
     results: ResultStore
     period: Period
     validation_date: date
-    limit_source: bool = False
     tolerance: Decimal = TOLERANCE
+    limit_source: bool = False
 
     def run_all(self) -> list[RunReport]:
         """Reconcile every rule with each origin that has files for it, several at a time."""
@@ -140,6 +140,7 @@ def run_scheduled(
     operator: str,
     validation_date: str = "",
     extracts: ExtractFiles | None = None,
+    tolerance: Decimal = TOLERANCE,
 ) -> RunReport:
     """Entry point for a scheduler: one rule and origin, with the parameters as text.
 
@@ -156,7 +157,7 @@ def run_scheduled(
     if extracts is None:
         chosen = (F.col("id_parametro") == rule) & (F.col("origen") == origin)
         extracts = land(tables["extract_records"].where(chosen))
-    run = Reconciliation(tables, extracts, results, period, day, limit_source=True)
+    run = Reconciliation(tables, extracts, results, period, day, tolerance, limit_source=True)
     return run.run_one(rule, origin)
 
 

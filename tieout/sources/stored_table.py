@@ -6,7 +6,6 @@ makes every change, and each change can be repeated after a stop.
 
 from __future__ import annotations
 
-import json
 import secrets
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from tieout.session import in_parallel
 from tieout.sources.claims import EVERYTHING, claim, overlap
 from tieout.sources.locations import Location, OwnLocation
-from tieout.sources.tables import small_frame
+from tieout.sources.tables import empty_frame
 
 Partition = tuple
 
@@ -73,13 +72,10 @@ class StoredTable:
             wanted = {self.folder / self._path_of(partition) for partition in partitions}
         paths = sorted(folder.path for folder in wanted if folder.exists())
         if not paths:
-            return self.empty()
+            return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def empty(self) -> DataFrame:
-        return small_frame(self.spark, [], self.schema.toNullable().toDDL())
-
     def append(self, rows: DataFrame) -> None:
         """Add rows.
 
@@ -155,7 +151,7 @@ class StoredTable:
     def _write_no_rows(self, paths: list[str]) -> None:
         folders = [self.folder / path for path in paths if (self.folder / path).exists()]
         if folders:
-            nothing = self.empty().drop(*self.partition_by)
+            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
             in_parallel(lambda folder: nothing.write.parquet(folder.path, "overwrite"), folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
