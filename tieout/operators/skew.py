@@ -37,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(*frames: DataFrame) -> bool:
     """Whether all that the frames read is so little that skew can't matter."""
     limit = int(frames[0].sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
-    scans = [frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames]
+    scans = [frame._jdf.queryExecution().optimizedPlan().collectLeaves() for frame in frames]
     sizes = (scan.apply(i).stats().sizeInBytes() for scan in scans for i in range(scan.size()))
     return sum(int(str(size)) for size in sizes) <= limit
 
