@@ -88,9 +88,13 @@ def truncated_int(value: Column) -> Column:
 
 def packed_date(value: Column) -> Column:
     """The date that a number spells as ``ddMMyyyy``: 1022024 is 2024-02-01. Null if none."""
-    whole = F.when((value >= 1e6) & (value < 1e8), value.try_cast("int"))
-    digits = F.lpad(whole.cast("string"), 8, "0")
-    return date_text(F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1"))
+    digits = F.when((value >= 1e6) & (value < 32e6), value.try_cast("int"))
+    day = (digits / 1_000_000).cast("int")
+    month = (digits / 10_000).cast("int") % 100
+    year = digits % 10_000
+    # Counting from a fixed day can't fail. An impossible date ends up in another month.
+    reached = F.date_add(F.add_months(F.lit("2000-01-01"), (year - 2000) * 12 + month - 1), day - 1)
+    return F.when((year > 0) & (F.month(reached) == month), reached)
 
 
 def double_text(value: Column) -> Column:

@@ -15,17 +15,6 @@ from tieout.operators.ranking import Order, consecutive_runs, number_rows
 from tieout.operators.skew import rows_per_task
 from tieout.sources.locations import materialize
 
-LEFT, RIGHT = 0, 1
-
-
-def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two frames with the same columns as one, told apart by ``side``."""
-    return left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)))
-
-
-def on_side(side: int) -> Column:
-    return F.col("side") == side
-
 
 def zip_in_order(rows: DataFrame, keys: Sequence[str], order: Order, *carried: str) -> DataFrame:
     """Within each key, put the n-th left row beside the n-th right row; null keys are equal.

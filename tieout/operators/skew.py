@@ -1,12 +1,4 @@
-"""Finding the keys that hold too many rows for one task.
-
-Two session settings steer the search:
-
-``spark.tieout.skew.rowsPerTask``
-    A key is hot if it causes more rows than this.
-``spark.tieout.skew.smallInputBytes``
-    Input up to this size isn't searched, as one task can take all of it.
-"""
+"""Finding the hot keys: those that cause more rows than one task should take."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -17,31 +9,12 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import all_of
 from tieout.sources.locations import materialize
 
-ROWS_PER_TASK = "spark.tieout.skew.rowsPerTask"
-SMALL_INPUT_BYTES = "spark.tieout.skew.smallInputBytes"
-
 # Only the heaviest keys are split, which bounds the broadcast. Any other key then holds under a
 # thousandth of the work and takes the ordinary path, which is just as exact.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(*frames: DataFrame) -> bool:
-    """Whether all that the frames read is so little that skew can't matter."""
-    limit = int(frames[0].sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
-    scans = [frame._jdf.queryExecution().optimizedPlan().collectLeaves() for frame in frames]
-    sizes = (scan.apply(i).stats().sizeInBytes() for scan in scans for i in range(scan.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
-
-
 def hot_keys(
     sides: Sequence[DataFrame], keys: Sequence[str], row_ids: Sequence[str] = ()
 ) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,11 @@ Result = TypeVar("Result")
 # These only affect speed: any other session gives the same results.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a micro-batch has more stages than the default keeps compiled for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +39,16 @@ def in_parallel(
 
     Every job runs to its end before the first error, if there is one, is raised.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inherit(job), item) for item in items]
+        # Each job inherits a copy of its own of the caller's job group and other properties.
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in started]
+
+
+def side_by_side(*jobs: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for different jobs."""
+    return in_parallel(lambda job: job(), jobs)

@@ -55,10 +55,10 @@ def claim(folder: Location, names: Collection[str], lease: float = LEASE_SECONDS
 
     def renew() -> None:
         while not finished.wait(lease / 5):
-            mine.write_list(names)
+            mine.write_json(sorted(names))
 
     renewal = threading.Thread(target=renew, daemon=True)
-    mine.write_list(names)
+    mine.write_json(sorted(names))
     renewal.start()
     try:
         claims = folder.entries()
@@ -74,7 +74,7 @@ def claim(folder: Location, names: Collection[str], lease: float = LEASE_SECONDS
 
 
 def _overlaps(rival: Location, names: Collection[str]) -> bool:
-    held = rival.read_list()
+    held = rival.read_json()
     if held is None:
         # Caught while being written, which counts as held, or while being released.
         return rival.exists()

@@ -1,16 +1,16 @@
-"""Paths on any file system that Spark can reach, and working space on the cluster's shared one."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
-from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _UNFINISHED_FILE_ERRORS = {"FileNotFoundException", "EOFException", "ChecksumException"}
 
@@ -43,8 +43,8 @@ class Location:
         listed = files.listStatus(path) if files.exists(path) else []
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listed}
 
-    def read_list(self) -> list[str] | None:
-        """The names stored by ``write_list``; None if the file is absent or half written."""
+    def read_json(self) -> Any:
+        """The value stored by ``write_json``; None if the file is absent or half written."""
         files, path = self._hadoop()
         try:
             with closing(files.open(path)) as stream:
@@ -56,15 +56,16 @@ class Location:
                 return None
             raise
 
-    def write_list(self, names: Iterable[str]) -> None:
-        """Store a short list of names as a JSON file, creating the folders above it."""
+    def write_json(self, value: Any) -> None:
+        """Store a small value as a JSON file, creating the folders above it."""
         files, path = self._hadoop()
         with closing(files.create(path)) as stream:
-            stream.write(bytearray(json.dumps(sorted(names)).encode()))
+            stream.write(bytearray(json.dumps(value).encode()))
 
-    def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _hadoop(self) -> tuple[Any, Any]:
+        path_class, configuration = _hadoop_of(self.spark)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
 
 class OwnLocation(Location):
@@ -73,6 +74,7 @@ class OwnLocation(Location):
     def remove(self) -> None:
         files, path = self._hadoop()
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
 
     def create_until_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""
@@ -81,31 +83,6 @@ class OwnLocation(Location):
         files.deleteOnExit(path)
 
 
-def work_folder(spark: SparkSession, purpose: str) -> OwnLocation:
-    """A new folder that every executor can reach; it lasts as long as the application.
-
-    It lies in the folder named by ``spark.checkpoint.dir``. Only a single-machine session may
-    leave that unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
-        shared = context.getCheckpointDir()
-    folder = Location(spark, shared).new_child(f"tieout-{purpose}")
-    folder.create_until_exit()
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared storage, for a plan that reads them several times.
-
-    The copy survives the loss of executors. As Parquet, it also gives later steps column pruning
-    and a true size to choose join strategies by.
-    """
-    spark = rows.sparkSession
-    path = (work_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@lru_cache(maxsize=4)
+def _hadoop_of(spark: SparkSession) -> tuple[Any, Any]:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()

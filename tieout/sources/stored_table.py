@@ -7,14 +7,16 @@ makes every change, and each change can be repeated after a stop.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.session import in_parallel
+from tieout.sizing import cluster_by
 from tieout.sources.claims import EVERYTHING, claim, overlap
 from tieout.sources.locations import Location, OwnLocation
 from tieout.sources.tables import empty_frame
@@ -25,21 +27,26 @@ Partition = tuple
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = {*range(1, 32), 127, *b"\"#%'*/:=?\\{[]^"}
 
+# Beside the rows of a rewrite: the partitions that they have yet to replace.
+_PENDING = "pending.json"
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table that need not exist yet: the first write creates it.
 
-    A partition is named by a tuple of values in the order of ``partition_by``.
+    A partition is named by a tuple of values in the order of ``partition_by``. A partition column
+    may be ``derived`` from the others by a SQL expression, and is then no part of the schema.
     """
 
     folder: Location
     schema: StructType
     partition_by: tuple[str, ...]
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def declare(cls, folder: Location, ddl: str, *partition_by: str) -> StoredTable:
-        return cls(folder, StructType.fromDDL(ddl), partition_by)
+    def declare(cls, folder: Location, ddl: str, *partition_by: str, **derived: str) -> StoredTable:
+        return cls(folder, StructType.fromDDL(ddl), (*partition_by, *derived), derived)
 
     @classmethod
     def copy_of(cls, rows: DataFrame, folder: Location, *partition_by: str) -> StoredTable:
@@ -55,12 +62,18 @@ class StoredTable:
     def section(self, value: object) -> StoredTable:
         """The rows with one value of the first partition column, as a table of their own."""
         first, *others = self.partition_by
-        schema = StructType([field for field in self.schema if field.name != first])
-        return StoredTable(self.folder / self._path_of((value,)), schema, tuple(others))
+        schema = StructType([column for column in self.schema if column.name != first])
+        folder = self.folder / self._path_of((value,))
+        return StoredTable(folder, schema, tuple(others), self.derived)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which the rows belong: one small tuple per folder."""
-        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        partitions = self._with_derived(rows).select(*self.partition_by).distinct()
+        return [tuple(row) for row in partitions.collect()]
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for writing; they need only the columns that decide their partition."""
+        return cluster_by(self._with_derived(rows), self.partition_by)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the partitions that begin with one of the given tuples.
@@ -76,19 +89,27 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows.
+    def expose_as(self, name: str) -> None:
+        """List the table in the catalog, or show the catalog the partitions added since."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, path=self.folder.path, source="parquet", mergeSchema="true")
+        if self.partition_by:
+            catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
+
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows; ``clustered`` says that they stem from the method of that name.
 
         Spark's appends to one folder normally share a temporary folder, so that one may publish
         or discard the files of another, running or dead. This one works in a folder of its own.
         """
         attempt = secrets.randbelow(2**31 - 1) + 1
-        private = {
-            "mapreduce.job.application.attempt.id": str(attempt),
-            "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
-        }
+        writer = self._writer(rows, clustered).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", attempt)
+        writer.option("mapreduce.fileoutputcommitter.cleanup.skipped", True)
         try:
-            self._writer(rows).options(**private).mode("append").parquet(self.folder.path)
+            writer.parquet(self.folder.path)
         finally:
             OwnLocation(self.spark, (self.folder / f"_temporary/{attempt}").path).remove()
 
@@ -112,14 +133,14 @@ class StoredTable:
         """
         if not partitions:
             return
-        paths = [self._path_of(partition) for partition in partitions]
+        paths = sorted(map(self._path_of, partitions))
         staged = (self.folder / "_staged").new_child("rewrite")
         try:
-            self._writer(rows).parquet((staged / "rows").path)
+            self._typed(rows).write.parquet((staged / "rows").path)
         except Exception:
             staged.remove()
             raise
-        (staged / "unpublished.json").write_list(paths)
+        (staged / _PENDING).write_json(paths)
         self._publish(staged, paths)
         staged.remove()
 
@@ -130,34 +151,47 @@ class StoredTable:
         A rewrite of them that a stopped run left half published is finished first.
         """
         wanted = {EVERYTHING} if partitions is None else set(map(self._path_of, partitions))
-        with claim(self.folder / "_claims", wanted.union(*self._unpublished(wanted).values())):
-            for staged, paths in self._unpublished(wanted).items():
+        with claim(self.folder / "_claims", wanted.union(*self._pending(wanted).values())):
+            for staged, paths in self._pending(wanted).items():
                 self._publish(staged, paths)
             yield
 
-    def _unpublished(self, wanted: Collection[str]) -> dict[Location, list[str]]:
+    def _pending(self, wanted: Collection[str]) -> dict[Location, list[str]]:
         area = self.folder / "_staged"
-        listed = {area / name: (area / name / "unpublished.json").read_list() for name in area.entries()}
+        listed = {area / name: (area / name / _PENDING).read_json() for name in area.entries()}
         return {staged: paths for staged, paths in listed.items() if overlap(paths or [], wanted)}
 
-    def _publish(self, staged: Location, paths: list[str]) -> None:
-        rows = replace(self, folder=staged / "rows")
-        emptied = [path for path in paths if not (rows.folder / path).exists()]
-        if len(emptied) < len(paths):
-            self.replace_partitions(rows.read())
-        self._write_no_rows(emptied)
-        (staged / "unpublished.json").write_list([])
+    def _publish(self, staged: Location, paths: Collection[str]) -> None:
+        rows = self.spark.read.schema(self.schema).parquet((staged / "rows").path)
+        filled = set(map(self._path_of, self.partitions_of(rows)))
+        if filled:
+            self.replace_partitions(rows)
+        self._write_no_rows(set(paths) - filled)
+        (staged / _PENDING).write_json([])
 
-    def _write_no_rows(self, paths: list[str]) -> None:
+    def _write_no_rows(self, paths: Collection[str]) -> None:
         folders = [self.folder / path for path in paths if (self.folder / path).exists()]
         if folders:
             nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
             in_parallel(lambda folder: nothing.write.parquet(folder.path, "overwrite"), folders)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gathers a partition into few files, yet spreads a huge one over many tasks."""
-        typed = rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
-        return typed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        typed = self._typed(rows)
+        arranged = self._with_derived(typed) if clustered else self.clustered(typed)
+        return arranged.write.partitionBy(*self.partition_by)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        present = {column.name: column.dataType for column in rows.schema}
+        casts = {
+            column.name: F.col(column.name).cast(column.dataType)
+            for column in self.schema
+            if present.get(column.name) != column.dataType
+        }
+        return (rows.withColumns(casts) if casts else rows).select(*self.schema.names)
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        columns = {name: F.expr(expression) for name, expression in self.derived.items()}
+        return rows.withColumns(columns) if columns else rows
 
     def _path_of(self, partition: Partition) -> str:
         return partition_path(self.partition_by, partition)

@@ -29,7 +29,8 @@ class Tables(Mapping[str, DataFrame]):
             stored = self._folder / f"{name}{_SUFFIX}"
             if not stored.exists():
                 raise KeyError(f"no table {name} in {self._folder.path}")
-            self._opened[name] = stored.spark.read.parquet(stored.path)
+            schema = DECLARED.get(name)
+            self._opened[name] = stored.spark.read.load(stored.path, "parquet", schema)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -49,4 +50,4 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in the given columns."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
