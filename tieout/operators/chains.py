@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 
 
 def follow_links(links: DataFrame, scope: Sequence[str], node: str, successor: str) -> DataFrame:

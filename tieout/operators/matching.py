@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import Order, consecutive_runs, number_rows
-from tieout.operators.skew import rows_per_task
-from tieout.sources.locations import materialize
+from tieout.operators.sides import LEFT, RIGHT, on_side
+from tieout.sizing import rows_per_task
+from tieout.sources.scratch import materialize
 
 
 def zip_in_order(rows: DataFrame, keys: Sequence[str], order: Order, *carried: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.values import or_zero
 from tieout.operators.joins import lookup
-from tieout.operators.skew import shuffle_partitions, split_hot
-from tieout.sources.locations import materialize
+from tieout.operators.skew import split_hot
+from tieout.sizing import shuffle_partitions
+from tieout.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 
 # With this few texts on one side of a block, comparing is cheaper than making signatures.
 _FEW_TEXTS = 8

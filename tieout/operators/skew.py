@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
-from tieout.sources.locations import materialize
+from tieout.sizing import is_small, rows_per_task, shuffle_partitions
+from tieout.sources.scratch import materialize
 
 # Only the heaviest keys are split, which bounds the broadcast. Any other key then holds under a
 # thousandth of the work and takes the ordinary path, which is just as exact.

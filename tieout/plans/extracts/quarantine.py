@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tieout.functions.values import date_text, text_amount, whole_number
 from tieout.operators.joins import lookup
 from tieout.sources.extract_records import FILE, field_at, file_headers, has_text, split_records
-from tieout.sources.locations import Location, materialize, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

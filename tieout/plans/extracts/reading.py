@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import AMOUNT, date_text, is_number, text_amount, whole_number
 from tieout.sources.extract_files import LandedFiles
 from tieout.sources.extract_records import FOLDER, data_records, field_at, split_records
-from tieout.sources.locations import work_folder
+from tieout.sources.scratch import work_folder
 from tieout.sources.tables import Tables
 
 

@@ -11,7 +11,7 @@ from tieout.plans.facts import FACT_DATE, FACT_PARTITION
 from tieout.plans.forms import ENTITY, SUBMISSION
 from tieout.plans.forms.batches import form_load_entries
 from tieout.plans.forms.layout import with_entity_id
-from tieout.sources.locations import materialize, work_folder
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import Partition, StoredTable
 from tieout.sources.tables import Tables
 

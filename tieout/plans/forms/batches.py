@@ -8,7 +8,8 @@ from tieout.operators.ranking import number_all
 from tieout.parameters import local_now
 from tieout.plans.forms import TRANSMISSION
 from tieout.sources.claims import RetryPolicy
-from tieout.sources.locations import Location, materialize, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

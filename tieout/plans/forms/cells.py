@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import is_number
 from tieout.operators.unpivot import unpivot_values
 from tieout.plans.forms import LINE_KEY, SUBMISSION
-from tieout.sources.locations import work_folder
+from tieout.sources.scratch import work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

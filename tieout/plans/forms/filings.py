@@ -10,7 +10,7 @@ from tieout.operators.chains import follow_links
 from tieout.operators.joins import lookup
 from tieout.operators.unpivot import value_columns
 from tieout.plans.forms import FILER, LINE_KEY, SUBMISSION
-from tieout.sources.locations import materialize, work_folder
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

@@ -20,7 +20,7 @@ from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
 from tieout.session import in_parallel
 from tieout.sources.claims import RetryPolicy
-from tieout.sources.locations import materialize, work_folder
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.tables import Tables
 
 # The severity code of a freshly loaded fact.

@@ -15,7 +15,7 @@ from tieout.plans.facts.changes import STORED_SUBMISSION, stored_submissions
 from tieout.plans.forms import BALANCE, SUBMISSION
 from tieout.plans.forms.load import load_into_copy
 from tieout.plans.forms.typed_facts import typed_facts, with_counted_line_dates
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

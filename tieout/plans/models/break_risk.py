@@ -12,7 +12,7 @@ from tieout.functions.values import or_zero
 from tieout.operators.joins import lookup
 from tieout.operators.reconcile import merge_copies, of_target, reconcile
 from tieout.plans.recon.accounts import ACCOUNT, ACCOUNTS, KEY, MEASURES, is_break, read_sides
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 
 # An account's own record counts as much as its form's once it has this many labelled rows.
 _PRIOR_ROWS = 3

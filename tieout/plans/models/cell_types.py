@@ -12,7 +12,7 @@ from tieout.functions.values import packed_date
 from tieout.plans.forms import SUBMISSION
 from tieout.plans.forms.layout import resolved_cells
 from tieout.plans.forms.typed_facts import DATA_TYPES
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 EXAMPLE = (*SUBMISSION, "numero_columna")

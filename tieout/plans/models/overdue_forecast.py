@@ -9,7 +9,7 @@ from tieout.functions.values import month_number, number
 from tieout.operators.joins import lookup
 from tieout.plans.forms import BALANCE, LINE_KEY, OVERDUE, SERIES
 from tieout.plans.forms.typed_facts import opening_date
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 # Vintages of this many months and more have settled and are learned as one age.

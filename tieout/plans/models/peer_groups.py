@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.values import number
 from tieout.plans.forms import BALANCE, ENTITY, LENT, LOANS, OVERDUE
 from tieout.session import in_parallel
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 FEATURES = ["loan_size", "overdue_ratio"]

@@ -15,7 +15,7 @@ from tieout.operators.reconcile import (
     reconcile,
 )
 from tieout.plans.extracts.reading import typed_detail
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 ACCOUNTS = Comparison(

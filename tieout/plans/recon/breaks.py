@@ -35,7 +35,7 @@ from tieout.plans.recon.accounts import (
     read_sides,
     weighted_status,
 )
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import small_frame
 
 

@@ -19,7 +19,7 @@ from tieout.plans.recon.rules import (
     read_rules,
 )
 from tieout.sources.extract_records import FILE, FOLDER, data_records, file_headers
-from tieout.sources.locations import materialize
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables, small_frame
 
 # Two columns are only proposed as a pair if this much of their values' distribution coincides.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import fold
 from tieout.functions.values import TOTAL, month_number, or_zero
 from tieout.operators.joins import lookup, pair_rows
-from tieout.operators.matching import LEFT, RIGHT, match_nearest, on_side, stack_sides, zip_in_order
+from tieout.operators.matching import match_nearest, zip_in_order
 from tieout.operators.reconcile import (
     CORRECT,
     INCONSISTENT,
@@ -23,9 +23,18 @@ from tieout.operators.reconcile import (
     measures_agree,
     of_target,
 )
+from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
 from tieout.operators.similar_text import similar_texts
-from tieout.plans.recon.accounts import ACCOUNT, ACCOUNTS, KEY, LEDGER, MEASURES, leftovers, read_sides
-from tieout.sources.locations import materialize
+from tieout.plans.recon.accounts import (
+    ACCOUNT,
+    ACCOUNTS,
+    KEY,
+    LEDGER,
+    MEASURES,
+    leftovers,
+    read_sides,
+)
+from tieout.sources.scratch import materialize
 
 # How the warehouse marks a sub-account: the account, then ' /' and a number.
 _SUB_ACCOUNT_SUFFIX = r" /[0-9]++\z"

@@ -7,7 +7,8 @@ from tieout.functions.logic import none_null
 from tieout.operators.reconcile import measures_agree, of_target
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import ACCOUNTS, KEY, MEASURES, warehouse_accounts
-from tieout.sources.locations import Location, materialize, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 

@@ -31,7 +31,7 @@ from tieout.plans.recon.rules import (
 )
 from tieout.session import in_parallel
 from tieout.sources.extract_files import ExtractFiles
-from tieout.sources.locations import work_folder
+from tieout.sources.scratch import work_folder
 from tieout.sources.tables import Tables
 
 # How a run can end. All but the first are failures.

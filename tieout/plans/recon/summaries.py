@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, any_of, is_blank, none_null, sum_if
 from tieout.functions.values import AMOUNT, or_zero, ratio
-from tieout.operators.matching import LEFT, RIGHT, on_side, stack_sides
 from tieout.operators.reconcile import agree, label, label_counts, measures_agree
+from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
 from tieout.plans.extracts.reading import typed_totals
 from tieout.plans.recon.accounts import (
     ACCOUNTS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.csv_fields import raw_fields, with_sound_quoting
 from tieout.operators.joins import lookup
-from tieout.operators.skew import rows_per_task, shuffle_partitions
+from tieout.sizing import rows_per_task, shuffle_partitions
 from tieout.sources.extract_records import (
     FILE,
     FOLDER,
@@ -18,7 +18,8 @@ from tieout.sources.extract_records import (
     field_name,
     file_inventory,
 )
-from tieout.sources.locations import Location, materialize
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import partition_path
 from tieout.sources.tables import small_frame
 

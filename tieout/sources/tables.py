@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.sources.locations import Location
+from tieout.sources.schemas import DECLARED
 
 _SUFFIX = ".parquet"
 

@@ -15,7 +15,8 @@ from tieout.plans.calendar import cut_dates
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import ACCOUNTS, is_break, warehouse_accounts
 from tieout.sources.extract_records import FOLDER, data_records
-from tieout.sources.locations import Location, materialize, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 from tieout.streaming.deliveries import by_arrival, replay

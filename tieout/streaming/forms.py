@@ -14,7 +14,8 @@ from tieout.plans.forms.balance import count_rejected_cells
 from tieout.plans.forms.batches import form_load_entries
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.load import FormLoad, load_into_copy
-from tieout.sources.locations import Location, materialize, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import Partition
 from tieout.sources.tables import Tables
 from tieout.streaming.deliveries import by_arrival, replay

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.operators.matching import LEFT, RIGHT, on_side
 from tieout.operators.reconcile import difference, reconcile, without_partners
+from tieout.operators.sides import LEFT, RIGHT, on_side
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import ACCOUNTS, KEY, MEASURES, either_side, warehouse_accounts
 from tieout.plans.recon.rematching import stack_by_id
-from tieout.sources.locations import Location, work_folder
+from tieout.sources.locations import Location
+from tieout.sources.scratch import work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 from tieout.streaming.deliveries import by_arrival, replay
