@@ -26,9 +26,3 @@ def none_null(names: Iterable[str]) -> Column:
 def is_blank(value: Column) -> Column:
     """True for null and for empty text, whatever the column's type."""
     return value.isNull() | (value.cast("string") == "")
-
-
-def sum_if(condition: Column, value: Column | str) -> Column:
-    """Aggregate: the sum over the rows that meet the condition, 0 if there are none."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

@@ -1,5 +1,7 @@
 """Text normalisation for comparing names that people typed."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,12 @@ from pyspark.sql import functions as F
 def fold(text: Column) -> Column:
     """The text without accents, in lower case, trimmed and with single spaces.
 
-    Spark has no Unicode decomposition, so that one step is an Arrow-batched Python call.
+    Spark has no Unicode decomposition, so Arrow's kernels do that part, a batch at a time.
     """
-    decompose = F.pandas_udf(lambda texts: texts.str.normalize("NFD"), "string")
-    bare = F.lower(F.regexp_replace(decompose(text), r"\p{M}+", ""))
+
+    @F.arrow_udf("string")
+    def decomposed_lower(texts: pa.Array) -> pa.Array:
+        return pc.utf8_lower(pc.utf8_normalize(texts, "NFD"))
+
+    bare = F.regexp_replace(decomposed_lower(text), r"\p{M}+", "")
     return F.trim(F.regexp_replace(bare, r"\s+", " "))

@@ -5,6 +5,7 @@ the spelling first. The check also keeps bad text off the casts' slow exception
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 
 AMOUNT = T.DecimalType(29, 2)
 TOTAL = T.DecimalType(38, 2)
+CENT = Decimal("0.01")
 
 # Accepted spellings. A short number has no exponent and fits both a double and an amount.
 _SHORT_NUMBER = r"^-?[0-9]{1,26}+(?:\.[0-9]++)?\z"

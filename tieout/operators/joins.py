@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, none_null
 from tieout.operators.skew import hot_keys, mark_hot
+from tieout.sizing import is_small
 
 
 def lookup(
@@ -36,13 +37,15 @@ def pair_rows(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
+    *,
     suffix: str = "_right",
     row_ids: Sequence[str] = (),
+    balanced: bool = False,
 ) -> DataFrame:
     """Join two large sides in which any key may repeat: ``full``, ``left`` or ``inner``.
 
     The right side's key columns are kept under ``suffix``. Null matches nothing. ``row_ids`` only
-    speeds up ``hot_keys``.
+    speeds up ``hot_keys``, and ``balanced`` skips that search for a caller who has done it.
 
     Spark can't split a full outer join by itself, so hot keys are salted: the side with more of a
     key's rows is scattered over several tasks, and the other side's rows are copied to each. As
@@ -50,7 +53,7 @@ def pair_rows(
     Keys with a null are scattered on both sides and never copied.
     """
     twins = {key: f"{key}{suffix}" for key in keys}
-    hot = hot_keys([left, right], keys, row_ids)
+    hot = None if balanced or is_small(left, right) else hot_keys([left, right], keys, row_ids)
     if hot is None:
         right = right.withColumnsRenamed(twins)
         return left.join(right, _same_key(left, right, twins), how)

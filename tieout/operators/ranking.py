@@ -4,10 +4,10 @@ A window function sorts each group in one task. These operators use one for ordi
 cut hot groups into ranges, with the same exact result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.functions.values import or_zero
@@ -19,27 +19,40 @@ from tieout.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, weight: Column, name: str
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window per key, led by a fingerprint that spares its sort comparing whole keys."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, **weights: Column
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of its group; ``order`` has no ties."""
-    ordinary, hot = split_hot(rows, keys)
-    totals = ordinary.withColumn(name, _sum_so_far(weight, keys, order))
+    """Add the sum of each weight up to and including each row of its group.
+
+    ``order`` has no ties and the weights no nulls.
+    """
+    ordinary, hot = split_hot(rows, keys, row_ids=["id"])
+    totals = _with_sums_so_far(ordinary, keys, order, weights)
     if hot is None:
         return totals
-    return totals.unionByName(_running_total_by_range(hot, keys, order, weight, name))
+    return totals.unionByName(_totals_by_range(hot, keys, order, weights))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's place in its group, counted from 1; ``order`` has no ties."""
-    return running_total(rows, keys, order, F.lit(1), name)
+    return running_totals(rows, keys, order, **{name: F.lit(1)})
+
 
+def number_uniquely(rows: DataFrame, identity: Sequence[str], name: str) -> DataFrame:
+    """Give distinct rows different positive numbers, with few gaps and without a global sort.
 
-def number_all(rows: DataFrame, identity: Sequence[str], name: str) -> DataFrame:
-    """Number distinct rows from 1 without gaps, in no meaningful order and without a global sort."""
-    buckets = 4 * shuffle_partitions(rows.sparkSession)
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
-    return _total_over_slices(sliced, [], identity, F.lit(1), name)
+    The rows are dealt into slices that take turns. Unlike ``monotonically_increasing_id``, this
+    gives the same numbers if a task has to run again.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    own_slice = F.pmod(F.xxhash64(*identity), F.lit(slices))
+    turn = F.row_number().over(Window.partitionBy(own_slice).orderBy(*identity)).cast("bigint")
+    return rows.withColumn(name, (turn - 1) * slices + own_slice + 1)
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
@@ -51,7 +64,9 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str, name:
     return numbered.withColumn(name, F.col(position) - F.col(name))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group with their place, counted from 1.
 
     Spark applies such a limit before the shuffle too, so a hot group sends at most ``count`` rows
@@ -62,9 +77,10 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, nam
 
 
 def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each group's size ``n_values``, its ``median``, and ``spread``, the median distance from it.
+    """Add each group's size ``n_values``, its ``median`` and its ``spread``.
 
-    ``value`` is an amount without nulls. Both statistics are exact decimals.
+    ``value`` is an amount without nulls. The spread is the median distance from the median, and
+    both are exact decimals.
     """
 
     def described(part: DataFrame, with_median: Callable) -> DataFrame:
@@ -74,11 +90,13 @@ def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) ->
 
     ordinary, hot = split_hot(rows, keys)
     result = described(ordinary, _median_by_window)
-    return result if hot is None else result.unionByName(described(materialize(hot), _median_by_range))
+    if hot is None:
+        return result
+    return result.unionByName(described(materialize(hot), _median_by_range))
 
 
 def _median_by_window(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
+    group = per_key(keys)
     ranked = rows.withColumns(
         {"_upto": F.row_number().over(group.orderBy(value)), "n_values": F.count("*").over(group)}
     )
@@ -89,7 +107,7 @@ def _median_by_window(rows: DataFrame, keys: Sequence[str], value: str, name: st
 def _median_by_range(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     tally = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     sizes = tally.groupBy(*keys).agg(F.sum("_copies").alias("n_values"))
-    placed = _running_total_by_range(tally, keys, [value], F.col("_copies"), "_upto")
+    placed = _totals_by_range(tally, keys, [value], {"_upto": F.col("_copies")})
     medians = (
         lookup(placed, materialize(sizes), keys, nulls_match=True)
         .groupBy(*keys, "n_values")
@@ -110,34 +128,32 @@ def _middle_share(value: str, copies: Column) -> Column:
     return F.when(lower & upper, F.col(value) + F.col(value)).when(lower | upper, F.col(value))
 
 
-def _sum_so_far(weight: Column, keys: Sequence[Column | str], order: Order) -> Column:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    return F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _with_sums_so_far(
+    rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, Column]
+) -> DataFrame:
+    so_far = per_key(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
 
 
-def _running_total_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Order, weight: Column, name: str
+def _totals_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, Column]
 ) -> DataFrame:
+    """Running totals as the total of the group's earlier slices plus that within the slice."""
     # Range bounds come from sampling, so the slices are stored to be the same in both their uses.
-    ranges = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    return _total_over_slices(sliced, keys, order, weight, name)
-
-
-def _total_over_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Order, weight: Column, name: str
-) -> DataFrame:
-    """A running total as the total of the group's earlier slices plus that within the slice."""
     slice_key = [*keys, "_slice"]
-    earlier = _sum_so_far(F.col("_weight"), keys or [F.lit(0)], ["_slice"]) - F.col("_weight")
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(or_zero(F.sum(name).over(earlier)).alias(name) for name in weights))
     offsets = (
         sliced.groupBy(*slice_key)
-        .agg(or_zero(F.sum(weight)).alias("_weight"))
-        .select(*slice_key, earlier.alias("_earlier"))
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .select(*slice_key, carried.alias("_earlier"))
     )
-    within = sliced.withColumn(name, _sum_so_far(weight, slice_key, order))
+    within = _with_sums_so_far(sliced, slice_key, order, weights)
     return (
-        lookup(within, offsets, slice_key, nulls_match=True)
-        .withColumn(name, F.col(name) + F.col("_earlier"))
+        lookup(within, materialize(offsets), slice_key, nulls_match=True)
+        .withColumns({name: F.col(name) + F.col("_earlier")[name] for name in weights})
         .drop("_slice", "_earlier")
     )

@@ -1,15 +1,16 @@
 """Pair two versions of a dataset on their keys and give every row one of four labels."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of, any_of, is_blank, sum_if
-from tieout.functions.values import TOTAL, or_zero
-from tieout.operators.joins import pair_rows
-from tieout.operators.skew import split_hot
+from tieout.functions.aggregates import sum_if
+from tieout.functions.logic import all_of, any_of, is_blank
+from tieout.functions.values import CENT, TOTAL, or_zero
+from tieout.operators.joins import lookup, pair_rows
 
 # The labels, as the result tables spell them.
 CORRECT = "correcto"
@@ -49,6 +50,16 @@ def of_target(name: str) -> Column:
     return F.col(f"{name}{TARGET_SUFFIX}")
 
 
+def either_side(*names: str) -> list[Column]:
+    """Paired columns as one: the source's value, or the target's where there is no source."""
+    return [F.coalesce(name, of_target(name)).alias(name) for name in names]
+
+
+def is_break() -> Column:
+    """Whether a labelled row is anything but correct."""
+    return F.col("estado") != CORRECT
+
+
 def is_paired() -> Column:
     return F.col("in_source") & F.col("in_target")
 
@@ -64,58 +75,85 @@ def difference(measure: str) -> Column:
 
 
 def pair(
-    source: DataFrame, target: DataFrame, comparison: Comparison, how: str = "full"
+    source: DataFrame,
+    target: DataFrame,
+    comparison: Comparison,
+    how: str = "full",
+    balanced: bool = False,
 ) -> DataFrame:
     """One row per pair of rows with equal keys, and per row without partner.
 
     Null matches nothing and a repeated key gives every combination. Columns that both sides have
     keep their name for the source and take ``_az`` for the target. ``in_source`` and ``in_target``
-    say which sides are present.
+    say which sides are present. ``balanced`` is as for ``pair_rows``.
     """
     key = comparison.pairing_key
-    shared = [name for name in target.columns if name in source.columns and name not in key]
-    target = target.withColumnsRenamed({name: f"{name}{TARGET_SUFFIX}" for name in shared})
     paired = pair_rows(
         source.withColumn("in_source", F.lit(True)),
-        target.withColumn("in_target", F.lit(True)),
+        _suffixed(target, source, key).withColumn("in_target", F.lit(True)),
         key,
         how,
-        TARGET_SUFFIX,
-        comparison.row_ids,
+        suffix=TARGET_SUFFIX,
+        row_ids=comparison.row_ids,
+        balanced=balanced,
     )
-    return paired.withColumns({side: F.col(side).isNotNull() for side in ("in_source", "in_target")})
+    return paired.fillna(False, ["in_source", "in_target"])
+
+
+def pair_agreeing(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], comparison: Comparison
+) -> DataFrame:
+    """The pairs that are equal in ``keys`` and whose measures agree, named as in ``pair``.
+
+    The measures are laid on a grid twice as wide as the tolerance, and a row only looks into the
+    cells within its reach. However many rows a key has, it meets only those of similar amounts.
+    """
+    reach = F.lit(comparison.tolerance)
+    width = F.lit(2 * comparison.tolerance + CENT)
+
+    def cell(value: Column) -> Column:
+        return (value - F.pmod(value, width)).cast(TOTAL)
+
+    cells = {f"_{measure}_cell": or_zero(measure) for measure in comparison.measures}
+    target = target.withColumns({name: cell(value) for name, value in cells.items()})
+    target = _suffixed(target, source, keys)
+    for name, value in cells.items():
+        reached = F.array_distinct(F.array(cell(value - reach), cell(value + reach)))
+        source = source.withColumn(name, F.explode(reached))
+    pairs = lookup(source, target, [*keys, *cells], "inner").drop(*cells)
+    return pairs.where(measures_agree(comparison))
+
+
+def _suffixed(target: DataFrame, source: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    shared = [name for name in target.columns if name in source.columns and name not in keys]
+    return target.withColumnsRenamed({name: f"{name}{TARGET_SUFFIX}" for name in shared})
 
 
 def label(comparison: Comparison) -> Column:
-    """The label of a row of ``pair``: the first of these that holds.
+    """The label of a row of ``pair``: correct if it has both sides and all measures agree."""
+    correct = is_paired() & measures_agree(comparison)
+    return F.when(correct, CORRECT).otherwise(break_label(comparison))
+
+
+def break_label(comparison: Comparison) -> Column:
+    """The label of a row that isn't correct: the first of these that holds.
 
-    * correct: it has both sides and all measures agree;
     * missing: the target has no value beside the cut date;
     * surplus: the target has a value that the source lacks, which can be so in a pair too;
     * inconsistent: anything else.
     """
-    only_in_target = any_of(
-        of_target(name).isNotNull() & _blank(F.col(name), name in comparison.measures)
-        for name in comparison.values
-    )
-    return (
-        F.when(is_paired() & measures_agree(comparison), CORRECT)
-        .when(target_is_empty(comparison), MISSING)
-        .when(only_in_target, SURPLUS)
-        .otherwise(INCONSISTENT)
-    )
-
-
-def measures_agree(comparison: Comparison) -> Column:
-    return all_of(agree(m, of_target(m), comparison.tolerance) for m in comparison.measures)
 
+    def lacks(value: Column, name: str) -> Column:
+        return value.isNull() if name in comparison.measures else is_blank(value)
 
-def target_is_empty(comparison: Comparison) -> Column:
-    return all_of(_blank(of_target(n), n in comparison.measures) for n in comparison.values)
+    names = comparison.values
+    empty_target = all_of(lacks(of_target(name), name) for name in names)
+    only_in_target = any_of(of_target(n).isNotNull() & lacks(F.col(n), n) for n in names)
+    return F.when(empty_target, MISSING).when(only_in_target, SURPLUS).otherwise(INCONSISTENT)
 
 
-def _blank(value: Column, is_measure: bool) -> Column:
-    return value.isNull() if is_measure else is_blank(value)
+def measures_agree(comparison: Comparison) -> Column:
+    return all_of(agree(m, of_target(m), comparison.tolerance) for m in comparison.measures)
 
 
 def reconcile(
@@ -127,28 +165,8 @@ def reconcile(
 
 def without_partners(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
     """What ``reconcile`` gives for rows that are known to be unpaired, without joining them."""
-    shared = {name: f"{name}{TARGET_SUFFIX}" for name in target.columns if name in source.columns}
-    stacked = source.withColumn("in_source", F.lit(True)).unionByName(
-        target.withColumnsRenamed(shared).withColumn("in_source", F.lit(False)),
-        allowMissingColumns=True,
-    )
-    return stacked.withColumn("in_target", ~F.col("in_source")).withColumn("estado", label(comparison))
-
-
-def merge_copies(side: DataFrame, comparison: Comparison) -> DataFrame:
-    """A side's compared columns with ``copies``, the number of rows that each row stands for.
-
-    A report that only counts can then weigh one pair instead of listing every combination of
-    copies. Only rows of hot keys are merged; for the others it wouldn't repay its shuffle.
-    """
-    compared = [*comparison.pairing_key, *comparison.measures]
-    ids = [name for name in comparison.row_ids if name in side.columns]
-    ordinary, hot = split_hot(side.select(*compared, *ids), comparison.pairing_key, ids)
-    single = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
-    if hot is None:
-        return single
-    first_ids = [F.min(name).alias(name) for name in ids]
-    return single.unionByName(hot.groupBy(*compared).agg(F.count("*").alias("copies"), *first_ids))
+    stacked = source.unionByName(_suffixed(target, source), allowMissingColumns=True)
+    return stacked.withColumn("estado", break_label(comparison))
 
 
 def label_counts(weight: str | None = None) -> list[Column]:

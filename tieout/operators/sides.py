@@ -1,8 +1,16 @@
 """Two datasets held as one, so that a single shuffle serves both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.logic import none_null
+from tieout.operators.joins import lookup
+from tieout.operators.ranking import per_key
+from tieout.operators.skew import split_hot
+from tieout.sources.scratch import materialize
+
 LEFT, RIGHT = 0, 1
 
 
@@ -12,4 +20,16 @@ def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def on_side(side: int) -> Column:
+    """Whether a stacked row came from ``LEFT`` or ``RIGHT``."""
     return F.col("side") == side
+
+
+def one_sided(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stacked rows that have no partner: their key has a null or isn't on the other side."""
+    ordinary, hot = split_hot(rows, keys, row_ids=["id"])
+    group = per_key(keys)
+    judged = ordinary.withColumn("_alone", F.min("side").over(group) == F.max("side").over(group))
+    if hot is not None:
+        verdicts = hot.groupBy(*keys).agg((F.min("side") == F.max("side")).alias("_alone"))
+        judged = judged.unionByName(lookup(hot, materialize(verdicts), keys))
+    return judged.where(F.col("_alone") | ~none_null(keys)).drop("_alone")

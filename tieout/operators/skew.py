@@ -29,8 +29,6 @@ def hot_keys(
     ``row_ids`` names id columns that a side may have. Sampling by an id happens right at the scan,
     so that keys which are costly to parse are only parsed for the sample.
     """
-    if is_small(*sides):
-        return None
     spark = sides[0].sparkSession
     budget = rows_per_task(spark)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / budget)
@@ -54,13 +52,6 @@ def hot_keys(
     return None if hot.isEmpty() else hot
 
 
-def _sample(rows: DataFrame, share: float, row_ids: Sequence[str]) -> DataFrame:
-    ids = [name for name in row_ids if name in rows.columns]
-    if not ids:
-        return rows.sample(share, seed=1)
-    return rows.where(F.abs(F.xxhash64(*ids) / 2.0**63) <= share)
-
-
 def mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_splits`` and ``_heavy_side`` from ``hot_keys``; both are null for other keys."""
     twins = {key: f"_hot_{key}" for key in keys}
@@ -69,13 +60,24 @@ def mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(listed, same_key, "left").drop(*twins.values())
 
 
+def divide_rows(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the given ``hot_keys``."""
+    marked, is_hot = mark_hot(rows, keys, hot), F.col("_splits").isNotNull()
+    return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
+
+
 def split_hot(
     rows: DataFrame, keys: Sequence[str], row_ids: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = hot_keys([rows], keys, row_ids)
-    if hot is None:
-        return rows, None
-    marked = mark_hot(rows, keys, hot)
-    is_hot = F.col("_splits").isNotNull()
-    return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
+    """The rows of ordinary keys, and those of hot keys if the input is large and has any."""
+    hot = None if is_small(rows) else hot_keys([rows], keys, row_ids)
+    return (rows, None) if hot is None else divide_rows(rows, keys, hot)
+
+
+def _sample(rows: DataFrame, share: float, row_ids: Sequence[str]) -> DataFrame:
+    ids = [name for name in row_ids if name in rows.columns]
+    if not ids:
+        return rows.sample(share, seed=1)
+    return rows.where(F.abs(F.xxhash64(*ids) / 2.0**63) <= share)

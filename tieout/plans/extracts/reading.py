@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.values import AMOUNT, date_text, is_number, text_amount, whole_number
+from tieout.operators.parsing import with_parsed
 from tieout.sources.extract_files import LandedFiles
 from tieout.sources.extract_records import FOLDER, data_records, field_at, split_records
 from tieout.sources.scratch import work_folder
@@ -44,10 +45,7 @@ def typed_totals(records: DataFrame) -> DataFrame:
 
 def _typed(records: DataFrame, kind: str, carried: tuple[str, ...], **columns: Column) -> DataFrame:
     split = split_records(data_records(records.where(F.col("extracto") == kind)), len(columns))
-    typed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    # Behind a generator the record is parsed once; the optimizer would otherwise copy the parsing
-    # into every filter and join condition on these columns.
-    return split.select(*carried, F.inline(F.array(typed)))
+    return with_parsed(split, **columns).select(*carried, *columns)
 
 
 def infer_types(rows: DataFrame) -> DataFrame:

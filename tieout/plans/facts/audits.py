@@ -6,13 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import sum_if
+from tieout.functions.aggregates import count_variants, sum_if
 from tieout.operators.joins import lookup
 from tieout.operators.validity import END, START, valid_on
 from tieout.plans.facts import FACT_DATE
 from tieout.plans.forms import TRANSMISSION
 from tieout.plans.forms.batches import form_load_entries
-from tieout.plans.forms.filings import count_variants
 from tieout.plans.forms.layout import LAYOUT, layout_table
 from tieout.sources.tables import Tables
 

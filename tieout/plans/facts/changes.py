@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import all_of
 from tieout.operators.joins import lookup
 from tieout.plans.facts import FACT_DATE, FACT_PARTITION
+from tieout.plans.facts.storage import working_copy
 from tieout.plans.forms import ENTITY, SUBMISSION
 from tieout.plans.forms.batches import form_load_entries
 from tieout.plans.forms.layout import with_entity_id
-from tieout.sources.scratch import materialize, work_folder
+from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import Partition, StoredTable
 from tieout.sources.tables import Tables
 
@@ -39,21 +40,24 @@ def stored_submissions(rows: DataFrame, tables: Mapping[str, DataFrame]) -> Data
 def delete_facts(
     facts: StoredTable,
     doomed: DataFrame,
-    partitions: Collection[Partition],
+    partitions: Collection[Partition] | None = None,
     with_key: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> None:
-    """Delete the facts in these partitions that equal a row of ``doomed`` in all its columns.
+    """Delete the facts that equal a row of ``doomed`` in all its columns.
 
-    ``with_key`` adds any such column that isn't stored. The caller holds ``facts.writing``.
+    ``partitions`` narrows the search, and ``with_key`` adds any compared column that isn't stored.
+    The caller holds ``facts.writing``.
     """
     key = doomed.columns
-    present = with_key(facts.read(partitions)).select(*key).distinct()
+    present = with_key(facts.read(partitions)).select(*{*key, *STORED_SUBMISSION}).distinct()
     touched = facts.partitions_of(lookup(present, doomed, key, "semi", nulls_match=True))
     survivors = lookup(with_key(facts.read(touched)), doomed, key, "anti", nulls_match=True)
     facts.rewrite(touched, survivors)
 
 
-def delete_submissions(facts: StoredTable, rows: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+def delete_submissions(
+    facts: StoredTable, rows: DataFrame, tables: Mapping[str, DataFrame]
+) -> None:
     """Delete the facts of the rows' submissions. Facts of a null or unlisted entity always stay."""
     doomed = materialize(stored_submissions(rows, tables))
     partitions = facts.partitions_of(doomed)
@@ -62,7 +66,7 @@ def delete_submissions(facts: StoredTable, rows: DataFrame, tables: Mapping[str,
 
 
 def batch_owners(register: DataFrame) -> DataFrame:
-    """Per batch id and cut date that name exactly one entity: it, and the batch's latest run time."""
+    """Per batch id and cut date that name exactly one entity: it, and the latest run time."""
     single = all_of(F.min(name) == F.max(name) for name in ENTITY)
     return (
         form_load_entries(register)
@@ -90,7 +94,9 @@ def backfill_entities(
     orphan = F.col("fcsc_ent_id").isNull()
     with facts.writing():
         batches = facts.read().where(orphan).select(*FACT_PARTITION, "sk_lote").distinct()
-        touched = facts.partitions_of(lookup(batches, fixes, STORED_BATCH, "semi"))
+        before_and_after = F.explode(F.array(F.lit(None), "ent_id"))
+        moves = lookup(batches, fixes, STORED_BATCH, "inner")
+        touched = facts.partitions_of(moves.withColumn("fcsc_ent_id", before_and_after))
         current = facts.read(touched)
         changed_by = F.when(F.col("ent_id").isNotNull(), batch_id).otherwise(F.col("sk_lote_upd"))
         orphans = lookup(current.where(orphan), fixes, STORED_BATCH)
@@ -115,15 +121,14 @@ def purge_superseded(facts: StoredTable, register: DataFrame) -> DataFrame:
     """Delete the facts of ``superseded_batches`` and return that list."""
     with facts.writing():
         removed = materialize(superseded_batches(facts.read(), register))
-        doomed = removed.select(*FACT_PARTITION, "sk_lote")
-        delete_facts(facts, doomed, facts.partitions_of(doomed))
+        delete_facts(facts, removed.select(*FACT_PARTITION, "sk_lote"))
     return removed
 
 
 def form_facts_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact table after deleting all that the waiting submissions will replace."""
     tables = Tables(spark, data_dir)
-    facts = _working_copy(tables["form_facts"])
+    facts = working_copy(tables["form_facts"])
     delete_submissions(facts, tables["form_rows"], tables)
     return facts.read()
 
@@ -133,7 +138,7 @@ def facts_entity_backfill(
 ) -> DataFrame:
     """A copy of the fact table after filling in entities that weren't listed yet when loaded."""
     tables = Tables(spark, data_dir)
-    facts = _working_copy(tables["form_facts"])
+    facts = working_copy(tables["form_facts"])
     backfill_entities(facts, tables["batch_register"], tables["entities"], batch_id)
     return facts.read()
 
@@ -141,9 +146,4 @@ def facts_entity_backfill(
 def facts_purge_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was removed from a copy of the fact table because a later run had replaced it."""
     tables = Tables(spark, data_dir)
-    return purge_superseded(_working_copy(tables["form_facts"]), tables["batch_register"])
-
-
-def _working_copy(facts: DataFrame) -> StoredTable:
-    folder = work_folder(facts.sparkSession, "facts") / "form_facts"
-    return StoredTable.copy_of(facts, folder, *FACT_PARTITION)
+    return purge_superseded(working_copy(tables["form_facts"]), tables["batch_register"])

@@ -1,14 +1,15 @@
 """Loading the wide forms that entities file into the long fact table, and checking them.
 
-A *submission* is what one entity files in one form for one cut date. It can be sent more than
-once; each sending is a *transmission*, named by a control id (``cidt``) that the forms sent
-together share. A *line key* identifies a row within a submission, and a *series* is one line of
-one filer over all cut dates.
+A *submission* is what one entity files in one form for one cut date. An entity sends its forms
+together in a *transmission*, named by a control id (``cidt``), and may do so more than once; a
+*sending* is one submission within one transmission. A *line key* identifies a row within a
+submission, and a *series* is one line of one filer over all cut dates.
 """
 
 ENTITY = ("tipo_entidad", "codigo_entidad")
 FILER = ("codigo_formato", *ENTITY)
 SUBMISSION = ("codigo_formato", "fecha_corte", *ENTITY)
+SENDING = (*SUBMISSION, "cidt")
 TRANSMISSION = ("fecha_corte", *ENTITY, "cidt")
 LINE_KEY = ("cod_unidad_captura", "cod_subcuenta", "consecutivo")
 SERIES = (*FILER, *LINE_KEY)

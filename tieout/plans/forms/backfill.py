@@ -27,13 +27,14 @@ def backfill(
     of cut date, in steps that are each finished and logged before the next begins: one per cut
     date, or a new one at each of ``step_starts``. Longer steps cost less, and lose more in a stop.
     """
-    log = RunLog(load.warehouse.log, name)
-    load = replace(load, log=replace(log, attempt=log.last_attempt() + 1), count_facts=True)
-    waiting = lookup(rows, log.finished(), SUBMISSION, "anti")
-    days = cut_dates(waiting)
+    load = replace(load, log=replace(load.log, run_id=name).next_attempt(), count_facts=True)
+    finished = load.log.finished()
+    days = cut_dates(lookup(rows.select(*SUBMISSION).distinct(), finished, SUBMISSION, "anti"))
+    if not finished.where(F.col("fecha_corte").isin(days)).isEmpty():
+        rows = lookup(rows, finished, SUBMISSION, "anti")
     starts = days if step_starts is None else step_starts
     for _, step in groupby(days, lambda day: sum(start <= day for start in starts)):
-        load.run(waiting.where(F.col("fecha_corte").isin(*step)))
+        load.run(rows.where(F.col("fecha_corte").isin(*step)))
     return load.log
 
 
@@ -47,19 +48,19 @@ class StoppingLoad(FormLoad):
 
     stop_on: date | None = None
 
-    def store_facts(self, rows: DataFrame, batches: DataFrame) -> None:
-        if not batches.where(F.col("fecha_corte") == self.stop_on).isEmpty():
+    def store_facts(self, rows: DataFrame, sendings: DataFrame) -> None:
+        if not sendings.where(F.col("fecha_corte") == self.stop_on).isEmpty():
             raise PlannedStop(f"stopped before storing the facts of {self.stop_on}")
-        super().store_facts(rows, batches)
+        super().store_facts(rows, sendings)
 
 
 def restart_drill(load: FormLoad, rows: DataFrame, stop_on: date) -> RunLog:
     """Rehearse recovery: a backfill stops at its worst moment and is restarted from what is stored."""
     name = f"drill-{load.log.run_id}"
-    stopping = StoppingLoad.into(load.warehouse, load.tables, stop_on=stop_on)
+    stopping = StoppingLoad.into(load.warehouse, load.tables, load.log.process, stop_on=stop_on)
     with suppress(PlannedStop):
         backfill(stopping, rows.where(F.col("fecha_corte") <= stop_on), name, [stop_on])
-    reopened = replace(load, warehouse=Warehouse(load.warehouse.folder))
+    reopened = replace(load, warehouse=Warehouse.open(load.warehouse.folder))
     return backfill(reopened, rows, name, [stop_on])
 
 

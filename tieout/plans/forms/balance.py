@@ -19,6 +19,7 @@ from tieout.plans.forms.typed_facts import (
     opening_date,
     takes_line_date,
 )
+from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
 
@@ -142,16 +143,16 @@ def date_audit(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 def form_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every cell of every submission in a load."""
     tables = Tables(spark, data_dir)
-    return load_balance(tables["form_rows"], tables)
+    return load_balance(spread(tables["form_rows"]), tables)
 
 
 def form_unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported codes that the dimensions can't resolve."""
     tables = Tables(spark, data_dir)
-    return unresolved_codes(tables["form_rows"], tables)
+    return unresolved_codes(spread(tables["form_rows"]), tables)
 
 
 def form_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported dates, and how many of them the load would store wrongly."""
     tables = Tables(spark, data_dir)
-    return date_audit(tables["form_rows"], tables)
+    return date_audit(spread(tables["form_rows"]), tables)

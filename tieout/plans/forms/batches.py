@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
-from tieout.operators.ranking import number_all
+from tieout.operators.ranking import number_uniquely
 from tieout.parameters import local_now
 from tieout.plans.forms import TRANSMISSION
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.locations import Location
+from tieout.sources.schemas import BATCH_REGISTER
 from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
@@ -19,60 +20,67 @@ PROCESS_NAME = "carga_formato"
 
 
 def register_table(folder: Location) -> StoredTable:
-    return StoredTable.declare(
-        folder,
-        "n_proceso int, proceso string, fecha_corte date, tipo_entidad int, codigo_entidad bigint,"
-        " cidt string, sk_lote bigint, fecha_ejecucion timestamp_ntz",
-        "fecha_corte",
-    )
+    """The batch register in a folder, partitioned by cut date."""
+    return StoredTable.declare(folder, BATCH_REGISTER, "fecha_corte")
 
 
-def form_load_entries(register: DataFrame) -> DataFrame:
-    """The register rows of the form load, under whatever process name."""
-    return register.where(F.col("n_proceso") == PROCESS_NUMBER)
+def form_load_entries(register: DataFrame, process: str | None = None) -> DataFrame:
+    """The register rows of the form load, under the given process name or under any."""
+    entries = register.where(F.col("n_proceso") == PROCESS_NUMBER)
+    return entries if process is None else entries.where(F.col("proceso") == process)
 
 
-def assign_batches(
+def with_batch_id(
+    rows: DataFrame, register: DataFrame, process: str = PROCESS_NAME, name: str = "sk_lote"
+) -> DataFrame:
+    """Add the smallest batch id registered for each row's transmission; null if there is none."""
+    entries = form_load_entries(register, process)
+    ids = entries.groupBy(*TRANSMISSION).agg(F.min("sk_lote").alias(name))
+    return lookup(rows, ids, TRANSMISSION, nulls_match=True)
+
+
+def register_transmissions(
     register: StoredTable,
     rows: DataFrame,
     process: str = PROCESS_NAME,
     above: int = 0,
     retry: RetryPolicy = RetryPolicy(),
-) -> DataFrame:
-    """The batch id of every transmission among the rows, registering those that have none.
+) -> None:
+    """Register every transmission among the rows that has no batch id yet.
 
-    New ids continue after the largest in the register and after ``above``. They are handed out
-    while no other writer can register, after a second look, so that none is registered twice.
+    New ids lie beyond the largest in the register and beyond ``above``. They are handed out while
+    no other writer can register, after a second look, so that nothing is registered twice.
     """
-    transmissions = rows.select(*TRANSMISSION).distinct()
-    known = materialize(_look_up(register, transmissions, process))
-    if known.where("is_new").isEmpty():
-        return known
 
-    def register_new() -> DataFrame:
+    def unregistered(known: DataFrame) -> DataFrame:
+        entries = form_load_entries(known, process).select(*TRANSMISSION).distinct()
+        transmissions = rows.select(*TRANSMISSION).distinct()
+        return lookup(transmissions, entries, TRANSMISSION, "anti", nulls_match=True)
+
+    def register_new() -> None:
         with register.writing():
-            found = _look_up(register, known.where("is_new").select(*TRANSMISSION), process)
-            last = max(register.read().agg(F.max("sk_lote")).first()[0] or 0, above, 0)
-            numbered = number_all(found, TRANSMISSION, "serial")
-            batch_id = F.coalesce("sk_lote", F.col("serial") + last)
-            assigned = materialize(numbered.withColumn("sk_lote", batch_id).select(*known.columns))
+            known = register.read()
+            last = max(known.agg(F.max("sk_lote")).first()[0] or 0, above, 0)
             entry = {
                 "n_proceso": F.lit(PROCESS_NUMBER),
                 "proceso": F.lit(process),
+                "sk_lote": F.col("serial") + last,
                 "fecha_ejecucion": F.lit(local_now().isoformat()),
             }
-            register.append(assigned.where("is_new").withColumns(entry))
-        return assigned
+            numbered = number_uniquely(unregistered(known), TRANSMISSION, "serial")
+            register.append(numbered.withColumns(entry))
 
-    return known.where(~F.col("is_new")).union(retry.run(register_new))
+    if not unregistered(register.read()).isEmpty():
+        retry.run(register_new)
 
 
-def _look_up(register: StoredTable, transmissions: DataFrame, process: str) -> DataFrame:
-    entries = form_load_entries(register.read()).where(F.col("proceso") == process)
-    ids = entries.groupBy(*TRANSMISSION).agg(F.min("sk_lote").alias("registered_lote"))
-    registered = F.col("registered_lote")
-    found = lookup(transmissions, ids, TRANSMISSION, nulls_match=True)
-    return found.withColumns({"is_new": registered.isNull(), "sk_lote": registered})
+def assign_batches(register: StoredTable, rows: DataFrame) -> DataFrame:
+    """Register the rows' transmissions, and list each with its batch id before and after."""
+    transmissions = rows.select(*TRANSMISSION).distinct()
+    before = with_batch_id(transmissions, register.read(), name="registered_lote")
+    before = materialize(before.withColumn("is_new", F.col("registered_lote").isNull()))
+    register_transmissions(register, before.where("is_new"))
+    return with_batch_id(before, register.read())
 
 
 def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tieout.functions.values import is_number
 from tieout.operators.unpivot import unpivot_values
-from tieout.plans.forms import LINE_KEY, SUBMISSION
+from tieout.plans.forms import LINE_KEY, SENDING
+from tieout.sizing import spread
 from tieout.sources.scratch import work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 
-CELL = (*SUBMISSION, "cidt", *LINE_KEY, "numero_columna")
+CELL = (*SENDING, *LINE_KEY, "numero_columna")
 
 
 def numeric_cells(rows: DataFrame) -> DataFrame:
@@ -29,10 +30,11 @@ def rejected_cells(rows: DataFrame) -> DataFrame:
 
 def form_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide forms as one row per reported number."""
-    return numeric_cells(Tables(spark, data_dir)["form_rows"]).select(*CELL, "valor")
+    return numeric_cells(spread(Tables(spark, data_dir)["form_rows"])).select(*CELL, "valor")
 
 
 def form_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the load loses because they aren't numbers, from their quarantine table."""
     rejects = rejected_cells(Tables(spark, data_dir)["form_rows"])
-    return StoredTable.copy_of(rejects, work_folder(spark, "quarantine") / "cells", "fecha_corte").read()
+    quarantine = work_folder(spark, "quarantine") / "cells"
+    return StoredTable.copy_of(rejects, quarantine, "fecha_corte").read()

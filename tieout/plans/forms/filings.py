@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.aggregates import count_variants
 from tieout.functions.values import month_number, or_zero
 from tieout.operators.chains import follow_links
 from tieout.operators.joins import lookup
@@ -15,11 +16,6 @@ from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 
 
-def count_variants(*names: str) -> Column:
-    """Aggregate: the number of distinct combinations, with null as a value."""
-    return F.count_distinct(F.struct(*names))
-
-
 def latest_transmissions(rows: DataFrame) -> DataFrame:
     """The rows of each submission's last received transmission, without exact copies.
 

@@ -10,6 +10,7 @@ from tieout.operators.joins import lookup
 from tieout.operators.validity import END, START, join_in_force, range_issues
 from tieout.plans.forms import ENTITY
 from tieout.plans.forms.cells import CELL, numeric_cells
+from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
 # Per layout table: the prefix of its validity columns, what it gives a cell, and the columns that
@@ -76,7 +77,7 @@ def validity_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
 def form_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported number with its form version, entity, column, unit, line and data type."""
     tables = Tables(spark, data_dir)
-    cells = resolved_cells(with_entity_id(tables["form_rows"], tables["entities"]), tables)
+    cells = resolved_cells(with_entity_id(spread(tables["form_rows"]), tables["entities"]), tables)
     ids = ("for_id", "ent_id", "col_id", "uca_id", "rgl_id")
     return cells.select(*CELL, "valor", *ids, "tipdat_nombre")
 

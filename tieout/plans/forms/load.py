@@ -1,9 +1,8 @@
 """The form load: replace the stored facts of submissions with those of their rows."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,18 @@ from pyspark.sql import functions as F
 from tieout.operators.joins import lookup
 from tieout.plans.facts.changes import STORED_SUBMISSION, delete_facts, in_every_version
 from tieout.plans.facts.reports import entity_totals
-from tieout.plans.forms import SUBMISSION, TRANSMISSION
+from tieout.plans.facts.storage import entity_bucket
+from tieout.plans.forms import SENDING, SUBMISSION
 from tieout.plans.forms.balance import load_balance
-from tieout.plans.forms.batches import PROCESS_NAME, assign_batches
+from tieout.plans.forms.batches import PROCESS_NAME, register_transmissions, with_batch_id
 from tieout.plans.forms.layout import with_entity_id
-from tieout.plans.forms.run_log import FAILED, RUNNING, SUCCESSFUL, RunLog
+from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
 from tieout.session import in_parallel
+from tieout.sizing import cluster_by
 from tieout.sources.claims import RetryPolicy
-from tieout.sources.scratch import materialize, work_folder
+from tieout.sources.scratch import materialize, scratch_scope, work_folder
 from tieout.sources.tables import Tables
 
 # The severity code of a freshly loaded fact.
@@ -40,65 +41,80 @@ class FormLoad:
     warehouse: Warehouse
     tables: Mapping[str, DataFrame]
     log: RunLog
-    process: str = PROCESS_NAME
     retry: RetryPolicy = RetryPolicy()
     count_facts: bool = False
 
     @classmethod
-    def into(cls, warehouse: Warehouse, tables: Mapping[str, DataFrame], **options) -> FormLoad:
-        """A load that logs under a new run id."""
-        return cls(warehouse, tables, RunLog(warehouse.log), **options)
+    def into(
+        cls,
+        warehouse: Warehouse,
+        tables: Mapping[str, DataFrame],
+        process: str = PROCESS_NAME,
+        **options,
+    ) -> Self:
+        """A load with a new run id, which registers and logs under the name ``process``."""
+        return cls(warehouse, tables, RunLog(warehouse.log, process), **options)
 
     def run(self, rows: DataFrame) -> None:
         """Load all submissions among the rows, which must include every row of each."""
-        loads = materialize(rows.select(*SUBMISSION, "cidt").distinct())
-        try:
-            batches = materialize(with_entity_id(self.register(loads), self.tables["entities"]))
-            loads = lookup(loads, batches, TRANSMISSION, nulls_match=True)
-            self.log.record(loads, self.process, RUNNING)
-            self.retry.run(lambda: self._replace(rows, loads, batches))
-        except Exception as error:
-            self.log.record(loads, self.process, FAILED, error)
-            raise
-        if self.count_facts:
-            counts = load_balance(rows, self.tables).select(*SUBMISSION, "n_facts")
-            loads = lookup(loads, counts, SUBMISSION)
-        self.log.record(loads, self.process, SUCCESSFUL)
+        with scratch_scope():
+            self._load(rows, self._identified_sendings(rows))
 
     def run_forms_together(self, rows: DataFrame) -> None:
         """Run one load per form at the same time. A load that fails doesn't stop the others."""
-        # Each load could register for itself, but they would have to take turns at it.
-        self.register(rows)
-        forms = [row.codigo_formato for row in rows.select("codigo_formato").distinct().collect()]
-        in_parallel(lambda form: self.run(rows.where(F.col("codigo_formato") == form)), forms)
-
-    def register(self, rows: DataFrame) -> DataFrame:
-        """The batch id of each transmission among the rows."""
-        above = self.warehouse.highest_inherited_id
-        assigned = assign_batches(self.warehouse.register, rows, self.process, above, self.retry)
-        return assigned.select(*TRANSMISSION, "sk_lote")
-
-    def store_facts(self, rows: DataFrame, batches: DataFrame) -> None:
-        """Append the rows' facts under the batch and entity ids of their transmissions."""
-        identified = lookup(with_line_dates(rows), batches, TRANSMISSION, nulls_match=True)
-        facts = typed_facts(identified, self.tables, "sk_lote")
+        with scratch_scope():
+            # Each load could register for itself, but they would have to take turns at it.
+            sendings = self._identified_sendings(rows)
+            forms = sendings.select("codigo_formato").distinct().collect()
+            filters = [F.col("codigo_formato") == form.codigo_formato for form in forms]
+            in_parallel(lambda own: self._load(rows.where(own), sendings.where(own)), filters)
+
+    def store_facts(self, rows: DataFrame, sendings: DataFrame) -> None:
+        """Append the rows' facts under the batch and entity ids of their sendings.
+
+        The rows are brought to their partition's task while still wide, so no fact is shuffled.
+        """
+        identified = lookup(with_line_dates(rows), sendings, SENDING, nulls_match=True)
+        bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
+        partition = ["fecha_corte", "codigo_formato", "bucket"]
+        arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
+        facts = typed_facts(arranged, self.tables, "sk_lote")
         fresh = {"sk_lote_upd": F.lit(None), "cod_severidad": F.lit(SEVERITY)}
-        self.warehouse.facts.append(facts.withColumns(fresh))
+        self.warehouse.facts.append(facts.withColumns(fresh), clustered=True)
+
+    def _identified_sendings(self, rows: DataFrame) -> DataFrame:
+        """The rows' sendings, registered, with ``sk_lote`` and every ``ent_id`` of their entity."""
+        register, process = self.warehouse.register, self.log.process
+        sendings = materialize(rows.select(*SENDING).distinct())
+        with self.log.recording_failure(sendings):
+            above = self.warehouse.highest_inherited_id
+            register_transmissions(register, sendings, process, above, self.retry)
+            batched = with_batch_id(sendings, register.read(), process)
+            return materialize(with_entity_id(batched, self.tables["entities"]))
+
+    def _load(self, rows: DataFrame, sendings: DataFrame) -> None:
+        self.log.record(sendings, RUNNING)
+        with self.log.recording_failure(sendings):
+            self.retry.run(lambda: self._replace(rows, sendings))
+        if self.count_facts:
+            counts = load_balance(rows, self.tables).select(*SUBMISSION, "n_facts")
+            sendings = lookup(sendings, counts, SUBMISSION)
+        self.log.record(sendings, SUCCESSFUL)
 
-    def _replace(self, rows: DataFrame, loads: DataFrame, batches: DataFrame) -> None:
+    def _replace(self, rows: DataFrame, sendings: DataFrame) -> None:
         facts = self.warehouse.facts
-        earlier = in_every_version(loads, self.tables["form_versions"])
+        earlier = in_every_version(sendings, self.tables["form_versions"])
         with_and_without_id = F.explode(F.array("ent_id", F.lit(None)))
         earlier = _with_orphan_batch(earlier.withColumn("fcsc_ent_id", with_and_without_id))
         doomed = materialize(earlier.select(*STORED_SUBMISSION, "orphan_batch").distinct())
         partitions = facts.partitions_of(doomed)
         with facts.writing(partitions):
             delete_facts(facts, doomed, partitions, _with_orphan_batch)
-            self.store_facts(rows, batches)
+            self.store_facts(rows, sendings)
 
 
 def _with_orphan_batch(facts: DataFrame) -> DataFrame:
-    """Facts loaded while their entity was unlisted have no id for it, and are known by their batch."""
+    """Facts loaded while their entity was unlisted lack its id, and are known by their batch."""
     return facts.withColumn("orphan_batch", F.when(F.col("fcsc_ent_id").isNull(), F.col("sk_lote")))
 
 

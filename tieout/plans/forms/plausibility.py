@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import number, ratio, text_amount
+from tieout.functions.values import double_amount, number, ratio
+from tieout.operators.parsing import with_parsed
 from tieout.operators.ranking import with_median_and_spread
 from tieout.operators.unpivot import unpivot_values, value_columns
 from tieout.plans.forms import BALANCE, LINE_KEY, OVERDUE, SERIES, SUBMISSION
-from tieout.plans.forms.cells import CELL
+from tieout.plans.forms.cells import CELL, numeric_cells
+from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
 # 2**15 registers give distinct counts a standard error of 0.6 percent.
@@ -42,7 +44,8 @@ def value_outliers(rows: DataFrame, min_cells: int = 6, spreads: int = 10) -> Da
     The spread is the median distance from the median, which the outliers themselves can't inflate.
     """
     lines = rows.dropna(subset=LINE_KEY).select(*SUBMISSION, "cidt", *LINE_KEY, BALANCE, OVERDUE)
-    cells = unpivot_values(lines).select(*CELL, text_amount(F.col("raw_text")).alias("valor"))
+    cells = with_parsed(numeric_cells(lines), amount=double_amount(F.col("valor")))
+    cells = cells.select(*CELL, F.col("amount").alias("valor"))
     offset, spread = F.col("valor") - F.col("median"), F.col("spread")
     return (
         with_median_and_spread(cells.dropna(subset=["valor"]), [*SERIES, "numero_columna"], "valor")
@@ -59,7 +62,7 @@ def value_outliers(rows: DataFrame, min_cells: int = 6, spreads: int = 10) -> Da
 
 def form_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filled and readable every column of every form is, with its range, variety and median."""
-    return column_profiles(Tables(spark, data_dir)["form_rows"])
+    return column_profiles(spread(Tables(spark, data_dir)["form_rows"]))
 
 
 def form_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The stored record of what each load has started, finished or failed to finish."""
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tieout.parameters import local_now
 from tieout.plans.forms import SUBMISSION
+from tieout.plans.forms.batches import PROCESS_NAME
+from tieout.sources.locations import Location
 from tieout.sources.stored_table import StoredTable
 
 # The form load's code in the log, its statuses, and the SQLSTATE for errors that have none.
@@ -16,26 +21,37 @@ PROCESS_CODE = "1005"
 RUNNING, SUCCESSFUL, FAILED = "Running", "Successful", "Failed"
 GENERAL_ERROR = "HY000"
 
+_ENTRY = """
+    run_id string, attempt int, process_code string, process string,
+    codigo_formato string, fecha_corte date, tipo_entidad int, codigo_entidad bigint,
+    sk_lote bigint, status string, n_facts bigint, sql_state string, message string,
+    logged_at timestamp_ntz
+"""
+
+
+def log_table(folder: Location) -> StoredTable:
+    """The log of all runs in a folder, partitioned by run."""
+    return StoredTable.declare(folder, _ENTRY, "run_id")
+
 
 @dataclass(frozen=True)
 class RunLog:
     """One run's part of the log table. Entries are only ever added, per submission and batch."""
 
     table: StoredTable
+    process: str = PROCESS_NAME
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     attempt: int = 1
 
-    def record(
-        self, submissions: DataFrame, process: str, status: str, error: Exception | None = None
-    ) -> None:
-        """Log a status for the submissions, with their ``sk_lote`` and ``n_facts`` if they have them."""
+    def record(self, submissions: DataFrame, status: str, error: Exception | None = None) -> None:
+        """Log a status for the submissions, with any ``sk_lote`` and ``n_facts`` that they have."""
         state = error.getSqlState() if isinstance(error, PySparkException) else None
         details = [name for name in ("sk_lote", "n_facts") if name in submissions.columns]
         entry = {
             "run_id": self.run_id,
             "attempt": self.attempt,
             "process_code": PROCESS_CODE,
-            "process": process,
+            "process": self.process,
             "sk_lote": None,
             "status": status,
             "n_facts": None,
@@ -44,22 +60,34 @@ class RunLog:
             "logged_at": local_now().isoformat(),
         }
         constants = {name: F.lit(value) for name, value in entry.items() if name not in details}
-        self.table.append(submissions.select(*SUBMISSION, *details).distinct().withColumns(constants))
+        entries = submissions.select(*SUBMISSION, *details).distinct().withColumns(constants)
+        self.table.append(entries, clustered=True)
+
+    @contextmanager
+    def recording_failure(self, submissions: DataFrame) -> Iterator[None]:
+        """If the block raises an error, log it for the submissions and pass it on."""
+        try:
+            yield
+        except Exception as error:
+            self.record(submissions, FAILED, error)
+            raise
 
     def entries(self) -> DataFrame:
+        """What all attempts of this run have logged."""
         return self.table.read([(self.run_id,)])
 
-    def last_attempt(self) -> int:
-        return self.entries().agg(F.max("attempt")).first()[0] or 0
+    def next_attempt(self) -> Self:
+        """The log for an attempt after all that are stored."""
+        return replace(self, attempt=(self.entries().agg(F.max("attempt")).first()[0] or 0) + 1)
 
     def finished(self) -> DataFrame:
         """The submissions that some attempt of this run has loaded."""
         return self.entries().where(F.col("status") == SUCCESSFUL).select(*SUBMISSION).distinct()
 
     def outcomes(self) -> DataFrame:
-        """Per submission: its last entry's status, attempt and facts, and how often it has failed."""
+        """Per submission: its last entry's status, attempt and facts, and how often it failed."""
         status = F.col("status")
-        last = F.max(F.struct("attempt", status != RUNNING, "logged_at", "status", "n_facts"))
+        last = F.max(F.struct("attempt", "logged_at", "status", "n_facts"))
         failures = F.count_distinct(F.when(status == FAILED, F.struct("attempt", "logged_at")))
         return (
             self.entries()

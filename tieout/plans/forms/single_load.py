@@ -96,7 +96,7 @@ def _required_rows(wanted: Submission, load: FormLoad) -> DataFrame:
     error = LookupError(f"there are no rows for {wanted}")
     key_ddl = rows.select(*SUBMISSION).schema.toDDL()
     key = small_frame(rows.sparkSession, [astuple(wanted)], key_ddl)
-    load.log.record(key, load.process, FAILED, error)
+    load.log.record(key, FAILED, error)
     raise error
 
 

@@ -9,6 +9,7 @@ from tieout.functions.values import double_text, number, packed_date, truncated_
 from tieout.operators.joins import pair_rows
 from tieout.plans.forms import FILER, LINE_KEY, OPENED, SUBMISSION
 from tieout.plans.forms.layout import resolved_cells, with_entity_id
+from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
 # The data types, as the layout names them.
@@ -73,4 +74,4 @@ def form_typed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the waiting forms would add, built but not stored."""
     tables = Tables(spark, data_dir)
     rows = with_entity_id(with_line_dates(tables["form_rows"]), tables["entities"])
-    return typed_facts(rows, tables, *FILER, "cidt")
+    return typed_facts(spread(rows), tables, *FILER, "cidt")

@@ -8,44 +8,60 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.plans.facts import FACT_PARTITION
+from tieout.plans.facts.storage import buckets_for, fact_table
 from tieout.plans.forms.batches import register_table
-from tieout.session import in_parallel
+from tieout.plans.forms.run_log import log_table
+from tieout.session import side_by_side
 from tieout.sources.locations import Location
 from tieout.sources.stored_table import StoredTable
 
+_SETTINGS = "warehouse.json"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with the load's tables. All state is in them, so any process can open it."""
+    """A folder with the load's tables. All state is in it, so any process can ``open`` it.
+
+    ``highest_inherited_id`` is the largest batch id in the imported facts, which may use ids that
+    were never registered. It is noted at import so that no load has to scan all facts for it.
+    """
 
     folder: Location
+    entity_buckets: int
+    highest_inherited_id: int
 
     @classmethod
-    def create(cls, folder: Location, facts: DataFrame, register: DataFrame) -> Warehouse:
+    def create(
+        cls,
+        folder: Location,
+        facts: DataFrame,
+        register: DataFrame,
+        entity_buckets: int | None = None,
+    ) -> Warehouse:
         """Start a warehouse in a new folder from the facts and register entries so far."""
         if folder.entries():
             raise FileExistsError(f"{folder.path} is not empty")
-        warehouse = cls(folder)
-        highest = facts.agg(F.max(F.greatest("sk_lote", "sk_lote_upd")).alias("sk_lote"))
-        imports = [
-            (warehouse.facts, facts),
-            (warehouse.register, register),
-            (warehouse._inherited_ids, highest),
-        ]
-        in_parallel(lambda pair: StoredTable.append(*pair), imports)
-        return warehouse
+        draft = cls(folder, entity_buckets or buckets_for(facts), highest_inherited_id=0)
+        highest, _, _ = side_by_side(
+            lambda: facts.agg(F.max(F.greatest("sk_lote", "sk_lote_upd"))).first()[0],
+            lambda: draft.facts.append(facts),
+            lambda: draft.register.append(register),
+        )
+        settings = {"entity_buckets": draft.entity_buckets, "highest_inherited_id": highest or 0}
+        (folder / _SETTINGS).write_json(settings)
+        return cls.open(folder)
+
+    @classmethod
+    def open(cls, folder: Location) -> Warehouse:
+        """The warehouse in a folder; fails unless its creation ran to the end."""
+        settings = (folder / _SETTINGS).read_json()
+        if settings is None:
+            raise FileNotFoundError(f"there is no warehouse in {folder.path}")
+        return cls(folder, **settings)
 
     @cached_property
     def facts(self) -> StoredTable:
-        return StoredTable.declare(
-            self.folder / "form_facts",
-            "fcsc_for_id bigint, fcsc_ent_id bigint, fcsc_col_id bigint, fcsc_uca_id bigint,"
-            " fcsc_rgl_id bigint, fcsc_fecha_balance date, fcsc_columna_valor double,"
-            " fcsc_columna_numero int, fcsc_columna_fecha date, fcsc_columna_desc string,"
-            " sk_lote bigint, sk_lote_upd bigint, cod_severidad int",
-            *FACT_PARTITION,
-        )
+        return fact_table(self.folder / "form_facts", self.entity_buckets)
 
     @cached_property
     def register(self) -> StoredTable:
@@ -53,23 +69,4 @@ class Warehouse:
 
     @cached_property
     def log(self) -> StoredTable:
-        return StoredTable.declare(
-            self.folder / "load_log",
-            "run_id string, attempt int, process_code string, process string,"
-            " codigo_formato string, fecha_corte date, tipo_entidad int, codigo_entidad bigint,"
-            " sk_lote bigint, status string, n_facts bigint, sql_state string, message string,"
-            " logged_at timestamp_ntz",
-            "run_id",
-        )
-
-    @cached_property
-    def highest_inherited_id(self) -> int:
-        """The largest batch id in the imported facts, which may use ids that were never registered.
-
-        It is noted at import so that no load has to scan all facts to find an unused id.
-        """
-        return self._inherited_ids.read().agg(F.max("sk_lote")).first()[0] or 0
-
-    @cached_property
-    def _inherited_ids(self) -> StoredTable:
-        return StoredTable.declare(self.folder / "inherited_batch_ids", "sk_lote bigint")
+        return log_table(self.folder / "load_log")

@@ -7,11 +7,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import any_of, is_blank
+from tieout.functions.logic import all_of, any_of, is_blank, none_null
 from tieout.functions.values import or_zero
 from tieout.operators.joins import lookup
-from tieout.operators.reconcile import merge_copies, of_target, reconcile
-from tieout.plans.recon.accounts import ACCOUNT, ACCOUNTS, KEY, MEASURES, is_break, read_sides
+from tieout.operators.reconcile import agree
+from tieout.plans.recon.accounts import ACCOUNT, KEY, MEASURES, read_sides
 from tieout.sources.scratch import materialize
 
 # An account's own record counts as much as its form's once it has this many labelled rows.
@@ -19,12 +19,19 @@ _PRIOR_ROWS = 3
 
 
 def labelled_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Each warehouse row with ``label`` 1 if any of its reconciled rows is a break, else 0."""
-    return (
-        reconcile(merge_copies(source, ACCOUNTS), target, ACCOUNTS)
-        .where("in_target")
-        .groupBy("row_id", *(of_target(name).alias(name) for name in (*KEY, *MEASURES)))
-        .agg(F.max(is_break().cast("int")).alias("label"))
+    """Each warehouse row with ``label`` 1 if any of its reconciled rows is a break, else 0.
+
+    A row agrees with all records of its key if it agrees with their extremes.
+    """
+    extremes = {
+        f"{extreme.__name__}_{measure}": (measure, extreme(or_zero(measure)))
+        for measure in MEASURES
+        for extreme in (F.min, F.max)
+    }
+    ranges = source.groupBy(*KEY).agg(*(value.alias(name) for name, (_, value) in extremes.items()))
+    sound = none_null(extremes) & all_of(agree(m, name) for name, (m, _) in extremes.items())
+    return lookup(target, ranges, KEY).select(
+        "row_id", *KEY, *MEASURES, (~sound).cast("int").alias("label")
     )
 
 

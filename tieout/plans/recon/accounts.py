@@ -4,16 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.values import amount
-from tieout.operators.reconcile import (
-    CORRECT,
-    Comparison,
-    difference,
-    is_paired,
-    merge_copies,
-    of_target,
-    pair,
-    reconcile,
-)
+from tieout.operators.reconcile import Comparison, difference, either_side, reconcile
+from tieout.operators.sides import LEFT, RIGHT, on_side, one_sided, stack_sides
+from tieout.operators.tallies import tally_pairs
 from tieout.plans.extracts.reading import typed_detail
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
@@ -44,15 +37,6 @@ def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return source, warehouse_accounts(tables["report_rows"], "cargado_en")
 
 
-def either_side(*names: str) -> list[Column]:
-    """Paired columns as one: the source's value, or the target's where there is no source."""
-    return [F.coalesce(name, of_target(name)).alias(name) for name in names]
-
-
-def is_break() -> Column:
-    return F.col("estado") != CORRECT
-
-
 def account_status(source: DataFrame, target: DataFrame) -> DataFrame:
     """One labelled row per pair or unpaired row, with both sides' measures and the money at stake."""
     return reconcile(source, target, ACCOUNTS).select(
@@ -68,29 +52,30 @@ def account_status(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def weighted_pairs(source: DataFrame, target: DataFrame, how: str = "full") -> DataFrame:
-    """Labelled rows for reports that only count: each stands for ``weight`` rows of the status."""
-    merged = (merge_copies(side, ACCOUNTS) for side in (source, target))
-    weight = F.coalesce("copies", F.lit(1)) * F.coalesce(of_target("copies"), F.lit(1))
-    labelled = reconcile(*merged, ACCOUNTS, how)
-    return labelled.withColumns({"weight": weight, "diferencia": difference("saldo")})
+def account_tallies(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The status for reports that only count rows and add up balances; see ``tally_pairs``."""
+    return tally_pairs(source, target, ACCOUNTS, "saldo")
 
 
-def weighted_status(source: DataFrame, target: DataFrame) -> DataFrame:
-    """``weighted_pairs`` by key, with ``diferencia`` summed over the rows that each stands for."""
-    total = (F.col("diferencia") * F.col("weight")).alias("diferencia")
-    return weighted_pairs(source, target).select(*either_side(*KEY), "estado", "weight", total)
+def stack_by_id(source: DataFrame, target: DataFrame, *columns: Column | str) -> DataFrame:
+    """Both sides in one frame, with ``side`` and with either's own id as ``id``."""
+    sides = zip((source, target), ACCOUNTS.row_ids)
+    return stack_sides(*(side.select(F.col(name).alias("id"), *columns) for side, name in sides))
 
 
-def leftovers(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The source rows and the target rows that found no partner, from one join."""
-    unpaired = pair(source, target, ACCOUNTS).where(~is_paired())
-    stored = materialize(unpaired.select("record_id", "row_id", *either_side(*KEY, *MEASURES)))
-    missing, surplus = (
-        stored.where(F.col(row_id).isNotNull()).select(row_id, *KEY, *MEASURES)
-        for row_id in ACCOUNTS.row_ids
+def unstack_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``stack_by_id`` apart again."""
+    source, target = (
+        rows.where(on_side(side)).drop("side").withColumnRenamed("id", name)
+        for side, name in zip((LEFT, RIGHT), ACCOUNTS.row_ids)
     )
-    return missing, surplus
+    return source, target
+
+
+def leftovers(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The source rows and the target rows that find no partner."""
+    rows = stack_by_id(source, target, *KEY, *MEASURES)
+    return unstack_by_id(materialize(one_sided(rows, KEY)))
 
 
 def recon_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of, sum_if
+from tieout.functions.aggregates import sum_if, sums
+from tieout.functions.logic import all_of
 from tieout.functions.values import month_number, ratio
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import top_rows
@@ -17,12 +18,12 @@ from tieout.operators.reconcile import (
     SURPLUS,
     agree,
     difference,
+    is_break,
     measures_agree,
     of_target,
     pair,
-    reconcile,
-    target_is_empty,
 )
+from tieout.operators.tallies import tally_pairs
 from tieout.plans.recon.accounts import (
     ACCOUNT,
     ACCOUNTS,
@@ -30,10 +31,8 @@ from tieout.plans.recon.accounts import (
     LEDGER,
     MEASURES,
     account_status,
-    either_side,
-    is_break,
+    account_tallies,
     read_sides,
-    weighted_status,
 )
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import small_frame
@@ -100,14 +99,14 @@ def break_ageing(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     broken_on = F.when(is_break(), F.col("fecha_corte"))
     monthly = (
-        weighted_status(source, target)
+        account_tallies(source, target)
         .dropna(subset=KEY)
         .groupBy(*ACCOUNT, month_number("fecha_corte").alias("month"))
         .agg(
             F.min(broken_on).alias("first_cut"),
             F.max(broken_on).alias("last_cut"),
             sum_if(is_break(), "weight").alias("n_breaks"),
-            sum_if(is_break(), F.abs("diferencia")).alias("abs_diferencia"),
+            sum_if(is_break(), "gross").alias("abs_diferencia"),
         )
     )
     history = Window.partitionBy(*ACCOUNT).orderBy("month")
@@ -131,14 +130,14 @@ def break_ageing(source: DataFrame, target: DataFrame) -> DataFrame:
 def run_changes(source: DataFrame, target: DataFrame, earlier_run: date) -> DataFrame:
     """The keys whose labels differ between a run on what had arrived before a day and one on all.
 
-    One join serves both runs. If a key has early rows on both sides, the earlier run saw just the
-    pairs among those. Otherwise it saw the key's early rows unpaired.
+    One pairing serves both runs. If a key has early rows on both sides, the earlier run saw just
+    the pairs among those. Otherwise it saw the key's early rows unpaired.
     """
-    early_source = F.coalesce(F.to_date("extraido_en") < earlier_run, F.lit(False))
-    early_target = F.coalesce(F.to_date("cargado_en") < earlier_run, F.lit(False))
-    unpaired_label = F.when(early_source, MISSING).when(
-        early_target, F.when(target_is_empty(ACCOUNTS), MISSING).otherwise(SURPLUS)
-    )
+    source = source.withColumn("early", F.to_date("extraido_en") < earlier_run)
+    target = target.withColumn("early", F.to_date("cargado_en") < earlier_run)
+    early_source, early_target, state = F.col("early"), of_target("early"), F.col("estado")
+    # A target row without any value is missing, with or without a partner.
+    unpaired_label = F.when(early_source | (early_target & (state == MISSING)), MISSING)
     before, after = F.col("state_before"), F.col("state_after")
     change = (
         F.when(before.isNull(), "new")
@@ -147,27 +146,23 @@ def run_changes(source: DataFrame, target: DataFrame, earlier_run: date) -> Data
         .otherwise("changed")
     )
     return (
-        reconcile(source, target, ACCOUNTS)
-        .select(
-            *either_side(*KEY),
-            F.when(early_source & early_target, F.col("estado")).alias("early_pair"),
-            unpaired_label.alias("early_alone"),
-            "estado",
-        )
+        tally_pairs(source, target, ACCOUNTS, "saldo", flags=["early"])
         .groupBy(*KEY)
         .agg(
-            F.coalesce(_label_set("early_pair"), _label_set("early_alone")).alias("state_before"),
-            _label_set("estado").alias("state_after"),
+            _label_set(F.when(early_source & early_target, state)).alias("early_pairs"),
+            _label_set(unpaired_label.when(early_target, SURPLUS)).alias("early_alone"),
+            _label_set(state).alias("state_after"),
         )
+        .select(*KEY, F.coalesce("early_pairs", "early_alone").alias("state_before"), after)
         .where(~before.eqNullSafe(after))
         .withColumn("change", change)
     )
 
 
-def _label_set(name: str) -> Column:
-    """Aggregate: a column's distinct labels, sorted and joined by commas; null if there are none."""
-    present = (F.when(F.bool_or(F.col(name) == label), label) for label in sorted(LABELS))
-    return F.when(F.count(name) > 0, F.concat_ws(",", *present))
+def _label_set(state: Column) -> Column:
+    """Aggregate: the distinct labels, sorted and joined by commas; null if there are none."""
+    present = (F.when(F.bool_or(state == name), name) for name in sorted(LABELS))
+    return F.when(F.count(state) > 0, F.concat_ws(",", *present))
 
 
 def break_segments(source: DataFrame, target: DataFrame, steps: int = 10) -> DataFrame:
@@ -177,11 +172,11 @@ def break_segments(source: DataFrame, target: DataFrame, steps: int = 10) -> Dat
     runs once; every step aggregates its counts per ledger and fetches only the winning slice.
     """
     uncovered = materialize(
-        weighted_status(source, target)
+        account_tallies(source, target)
         .groupBy(*LEDGER)
         .agg(F.sum("weight").alias("n_rows"), sum_if(is_break(), "weight").alias("n_breaks"))
     )
-    counts = [F.sum(name).alias(name) for name in ("n_rows", "n_breaks")]
+    counts = sums("n_rows", "n_breaks")
     all_rows, all_breaks = uncovered.agg(*counts).first()
     # The excess times the number of all rows is a whole number, so it compares without rounding.
     rows, breaks = (F.col(name).cast("decimal(19,0)") for name in ("n_rows", "n_breaks"))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.aggregates import sum_if
 from tieout.functions.csv_fields import raw_fields, unquoted
-from tieout.functions.logic import sum_if
 from tieout.functions.values import date_text, text_amount
 from tieout.operators.joins import lookup
 from tieout.plans.recon.rules import (

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import consecutive_runs, number_rows
 from tieout.operators.sides import LEFT, RIGHT, on_side
-from tieout.plans.recon.accounts import LEDGER, leftovers, read_sides
-from tieout.plans.recon.rematching import stack_by_id
+from tieout.plans.recon.accounts import LEDGER, leftovers, read_sides, stack_by_id
 from tieout.sources.scratch import materialize
 
 # What makes rows of one side and ledger a set, from the strongest evidence to the weakest.

@@ -5,11 +5,11 @@ Functions that take ``missing`` and ``surplus`` expect the two frames of ``accou
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import fold
-from tieout.functions.values import TOTAL, month_number, or_zero
+from tieout.functions.values import TOTAL, month_number
 from tieout.operators.joins import lookup, pair_rows
 from tieout.operators.matching import match_nearest, zip_in_order
 from tieout.operators.reconcile import (
@@ -17,13 +17,12 @@ from tieout.operators.reconcile import (
     INCONSISTENT,
     MISSING,
     SURPLUS,
-    TOLERANCE,
     agree,
     difference,
     measures_agree,
-    of_target,
+    pair_agreeing,
 )
-from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
+from tieout.operators.sides import LEFT, RIGHT, on_side
 from tieout.operators.similar_text import similar_texts
 from tieout.plans.recon.accounts import (
     ACCOUNT,
@@ -33,6 +32,7 @@ from tieout.plans.recon.accounts import (
     MEASURES,
     leftovers,
     read_sides,
+    stack_by_id,
 )
 from tieout.sources.scratch import materialize
 
@@ -40,12 +40,6 @@ from tieout.sources.scratch import materialize
 _SUB_ACCOUNT_SUFFIX = r" /[0-9]++\z"
 
 
-def stack_by_id(source: DataFrame, target: DataFrame, *columns: Column | str) -> DataFrame:
-    """Both sides in one frame, with ``side`` and with either's own id as ``id``."""
-    sides = zip((source, target), ACCOUNTS.row_ids)
-    return stack_sides(*(side.select(F.col(name).alias("id"), *columns) for side, name in sides))
-
-
 def one_to_one(source: DataFrame, target: DataFrame) -> DataFrame:
     """A reconciliation that uses each row once: a key's rows pair in the order of their amounts.
 
@@ -89,29 +83,16 @@ def key_near_matches(missing: DataFrame, surplus: DataFrame, max_edits: int = 2)
 def date_shifts(missing: DataFrame, surplus: DataFrame, max_months: int = 3) -> DataFrame:
     """For each missing row, the surplus row with its account and measures in the nearest month.
 
-    Copies among the surplus rows are reduced to the first, and rows only meet within a small cell
-    of both measures, so even an account with very many rows gives each only a few candidates.
+    Copies among the surplus rows are reduced to the first, so even an account with very many rows
+    gives each missing row only a few candidates.
     """
-
-    def cell(value: Column) -> Column:
-        return F.round(value / F.lit(5 * TOLERANCE), 0).cast("decimal(38,0)")
-
-    cells = [f"{measure}_cell" for measure in MEASURES]
-    probes = missing.dropna(subset=KEY)
-    for measure, name in zip(MEASURES, cells):
-        edges = (cell(or_zero(measure) + F.lit(sign * TOLERANCE)) for sign in (-1, 1))
-        probes = probes.withColumn(name, F.explode(F.array_distinct(F.array(*edges))))
-    booked = (
-        surplus.dropna(subset=KEY)
-        .groupBy(*ACCOUNT, *(F.col(name).alias(f"{name}_az") for name in ("fecha_corte", *MEASURES)))
-        .agg(F.min("row_id").alias("row_id"))
-        .withColumns({name: cell(or_zero(of_target(m))) for m, name in zip(MEASURES, cells)})
-    )
+    booked = surplus.dropna(subset=KEY).groupBy(*KEY, *MEASURES)
+    booked = booked.agg(F.min("row_id").alias("row_id"))
     shift = month_number("fecha_corte_az") - month_number("fecha_corte")
     preference = F.struct(F.abs(shift), -F.unix_date("fecha_corte_az"), "row_id", "fecha_corte_az")
     return (
-        lookup(probes, booked, [*ACCOUNT, *cells], "inner")
-        .where(F.abs(shift).between(1, max_months) & measures_agree(ACCOUNTS))
+        pair_agreeing(missing, booked, ACCOUNT, ACCOUNTS)
+        .where(F.abs(shift).between(1, max_months))
         .groupBy("record_id", "fecha_corte")
         .agg(F.min(preference).alias("best"))
         .select("record_id", "best.row_id", "fecha_corte", "best.fecha_corte_az")

@@ -7,21 +7,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of, any_of, is_blank, none_null, sum_if
+from tieout.functions.aggregates import sum_if, sums
+from tieout.functions.logic import all_of, any_of, is_blank, none_null
 from tieout.functions.values import AMOUNT, or_zero, ratio
-from tieout.operators.reconcile import agree, label, label_counts, measures_agree
+from tieout.operators.reconcile import agree, is_break, label_counts, measures_agree
 from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
+from tieout.operators.tallies import label_under, tally_pairs
 from tieout.plans.extracts.reading import typed_totals
 from tieout.plans.recon.accounts import (
     ACCOUNTS,
     KEY,
     MEASURES,
-    either_side,
-    is_break,
+    account_tallies,
     read_sides,
     warehouse_accounts,
-    weighted_pairs,
-    weighted_status,
 )
 from tieout.sources.tables import Tables, small_frame
 
@@ -32,25 +31,34 @@ SYSTEMS = ("teradata", "oracle", "azure")
 
 
 def status_summary(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Label counts and money at stake per cut date and form (level 2), cut date (1) and in all (0)."""
+    """Label counts and money at stake per cut date and form (level 2), date (1) and in all (0)."""
     groups = ("level", "fecha_corte", "formato")
-    levels = (
-        weighted_status(source, target)
+    per_form = (
+        account_tallies(source, target)
         .groupBy("fecha_corte", "formato")
         .agg(
             F.sum("weight").alias("n_rows"),
             *label_counts("weight"),
-            sum_if(is_break(), "diferencia").alias("net_diferencia"),
-            sum_if(is_break(), F.abs("diferencia")).alias("abs_diferencia"),
+            sum_if(is_break(), "net").alias("net_diferencia"),
+            sum_if(is_break(), "gross").alias("abs_diferencia"),
         )
     )
-    sums = [or_zero(F.sum(name)).alias(name) for name in levels.columns if name not in groups]
-    level = (2 - F.grouping("fecha_corte") - F.grouping("formato")).alias("level")
-    levels = levels.rollup("fecha_corte", "formato").agg(level, *sums)
-    # A rollup of no rows has no grand total, but a sign-off report always does.
+    level = F.col("level")
+    at_each_level = per_form.withColumn("level", F.explode(F.lit([0, 1, 2]))).withColumns(
+        {
+            "fecha_corte": F.when(level >= 1, F.col("fecha_corte")),
+            "formato": F.when(level >= 2, F.col("formato")),
+        }
+    )
+    # A sign-off report has its grand total even if there are no rows.
     overall = small_frame(source.sparkSession, [(0,)], "level int")
-    summary = levels.unionByName(overall, allowMissingColumns=True).groupBy(*groups).agg(*sums)
-    return summary.withColumn("share_correcto", ratio("n_correcto", "n_rows"))
+    totals = (or_zero(F.sum(name)).alias(name) for name in per_form.columns if name not in groups)
+    return (
+        at_each_level.unionByName(overall, allowMissingColumns=True)
+        .groupBy(*groups)
+        .agg(*totals)
+        .withColumn("share_correcto", ratio("n_correcto", "n_rows"))
+    )
 
 
 def tolerance_sweep(
@@ -58,15 +66,12 @@ def tolerance_sweep(
 ) -> DataFrame:
     """Label counts per form under each tolerance, from a single pairing."""
     trials = (
-        F.struct(
-            F.lit(tolerance).cast(AMOUNT).alias("tolerancia"),
-            label(replace(ACCOUNTS, tolerance=tolerance)).alias("estado"),
-        )
-        for tolerance in tolerances
+        F.struct(F.lit(each).cast(AMOUNT).alias("tolerancia"), label_under(each).alias("estado"))
+        for each in tolerances
     )
     return (
-        weighted_pairs(source, target)
-        .select(*either_side("formato"), "weight", F.inline(F.array(*trials)))
+        tally_pairs(source, target, replace(ACCOUNTS, tolerance=max(tolerances)), "saldo")
+        .select("formato", "weight", F.inline(F.array(*trials)))
         .groupBy("tolerancia", "formato")
         .agg(*label_counts("weight"))
     )
@@ -78,7 +83,7 @@ def control_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     No join is needed: the sides are identical if every distinct row occurs equally often in both.
     """
     same_count = F.col("n_source") == F.col("n_target")
-    sums = [
+    amounts = [
         or_zero(F.sum(F.col(measure) * F.col(count))).alias(f"{measure}{suffix}")
         for measure in MEASURES
         for count, suffix in (("n_source", ""), ("n_target", "_az"))
@@ -86,12 +91,7 @@ def control_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     totals = (
         _count_sides(source, target, (*KEY, *MEASURES))
         .groupBy("fecha_corte", "entidad")
-        .agg(
-            F.sum("n_source").alias("n_source"),
-            F.sum("n_target").alias("n_target"),
-            *sums,
-            F.bool_and(same_count).alias("identical"),
-        )
+        .agg(*sums("n_source", "n_target"), *amounts, F.bool_and(same_count).alias("identical"))
     )
     totals_agree = (same_count & measures_agree(ACCOUNTS)).alias("totals_agree")
     return totals.select(*totals.columns[:-1], totals_agree, "identical")
@@ -117,7 +117,7 @@ def origin_compare(records: DataFrame, report_rows: DataFrame, report: str) -> D
     warehouse = warehouse_accounts(report_rows.where(F.col("informe") == report)).select(
         F.lit(SYSTEMS[-1]).alias("origen"), "fecha_corte", "entidad", F.col("saldo").alias("total")
     )
-    sums = [
+    totals = [
         F.sum(F.when(F.col("origen") == system, F.col("total"))).alias(f"total_{system}")
         for system in SYSTEMS
     ]
@@ -125,17 +125,17 @@ def origin_compare(records: DataFrame, report_rows: DataFrame, report: str) -> D
         system: agree(*(f"total_{other}" for other in SYSTEMS if other != system))
         for system in SYSTEMS
     }
-    one_pair = sum(pair.cast("int") for pair in others_agree.values()) == 1
+    one_pair = sum(agreed.cast("int") for agreed in others_agree.values()) == 1
     verdict = F.when(all_of(others_agree.values()), "all_agree")
-    for system, pair in others_agree.items():
-        verdict = verdict.when(one_pair & pair, system)
+    for system, agreed in others_agree.items():
+        verdict = verdict.when(one_pair & agreed, system)
     return (
         typed_totals(records)
         .unionByName(warehouse)
         .where(F.col("fecha_corte").isNotNull() & (F.col("entidad") != ""))
         .where(F.col("origen").isin(*SYSTEMS))
         .groupBy("fecha_corte", "entidad")
-        .agg(*sums)
+        .agg(*totals)
         .withColumn("verdict", verdict.otherwise("unclear"))
     )
 

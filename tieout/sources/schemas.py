@@ -1,7 +1,11 @@
-"""The columns of the input tables. Timestamps are local time, without zone.
+"""The columns of the input tables. Timestamps are local time, without zone."""
 
-``form_rows`` isn't declared, because each form has as many value columns as it needs. Its other
-columns are described in ``tieout.plans.forms``.
+# One row per line of a filed form; ``tieout.plans.forms`` explains the terms. Beside these, each
+# form has as many value columns, col1 to colN, as it needs.
+FORM_ROW_DESCRIPTORS = """
+    load_process_id string, cidt string, tipo_entidad int, codigo_entidad bigint, fecha_corte date,
+    codigo_formato string, cod_unidad_captura int, cod_subcuenta int, consecutivo bigint,
+    recibido_en timestamp_ntz
 """
 
 # One row per reported cell: the ids of its form version, entity, column, capture unit and line,

@@ -10,8 +10,9 @@ import secrets
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,20 +37,21 @@ class StoredTable:
     """A table that need not exist yet: the first write creates it.
 
     A partition is named by a tuple of values in the order of ``partition_by``. A partition column
-    may be ``derived`` from the others by a SQL expression, and is then no part of the schema.
+    may be ``derived`` from the others, and is then no part of the schema.
     """
 
     folder: Location
     schema: StructType
     partition_by: tuple[str, ...]
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def declare(cls, folder: Location, ddl: str, *partition_by: str, **derived: str) -> StoredTable:
+    def declare(cls, folder: Location, ddl: str, *partition_by: str, **derived: Column) -> Self:
+        """The table in a folder, with its columns given as DDL text."""
         return cls(folder, StructType.fromDDL(ddl), (*partition_by, *derived), derived)
 
     @classmethod
-    def copy_of(cls, rows: DataFrame, folder: Location, *partition_by: str) -> StoredTable:
+    def copy_of(cls, rows: DataFrame, folder: Location, *partition_by: str) -> Self:
         """Store the rows as a new table; fails if the folder exists."""
         table = cls(folder, rows.schema, partition_by)
         table._writer(rows).mode("errorifexists").parquet(folder.path)
@@ -71,10 +73,6 @@ class StoredTable:
         partitions = self._with_derived(rows).select(*self.partition_by).distinct()
         return [tuple(row) for row in partitions.collect()]
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged for writing; they need only the columns that decide their partition."""
-        return cluster_by(self._with_derived(rows), self.partition_by)
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the partitions that begin with one of the given tuples.
 
@@ -99,7 +97,7 @@ class StoredTable:
         catalog.refreshTable(name)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows; ``clustered`` says that they stem from the method of that name.
+        """Add rows; ``clustered`` says that each task already holds few partitions' rows.
 
         Spark's appends to one folder normally share a temporary folder, so that one may publish
         or discard the files of another, running or dead. This one works in a folder of its own.
@@ -133,15 +131,18 @@ class StoredTable:
         """
         if not partitions:
             return
-        paths = sorted(map(self._path_of, partitions))
+        paths = set(map(self._path_of, partitions))
         staged = (self.folder / "_staged").new_child("rewrite")
         try:
             self._typed(rows).write.parquet((staged / "rows").path)
+            filled = self._filled_by(staged)
+            if not filled <= paths:
+                raise ValueError(f"rows would replace other partitions: {sorted(filled - paths)}")
         except Exception:
             staged.remove()
             raise
-        (staged / _PENDING).write_json(paths)
-        self._publish(staged, paths)
+        (staged / _PENDING).write_json(sorted(paths))
+        self._publish(staged, emptied=paths - filled)
         staged.remove()
 
     @contextmanager
@@ -153,7 +154,7 @@ class StoredTable:
         wanted = {EVERYTHING} if partitions is None else set(map(self._path_of, partitions))
         with claim(self.folder / "_claims", wanted.union(*self._pending(wanted).values())):
             for staged, paths in self._pending(wanted).items():
-                self._publish(staged, paths)
+                self._publish(staged, emptied=set(paths) - self._filled_by(staged))
             yield
 
     def _pending(self, wanted: Collection[str]) -> dict[Location, list[str]]:
@@ -161,12 +162,15 @@ class StoredTable:
         listed = {area / name: (area / name / _PENDING).read_json() for name in area.entries()}
         return {staged: paths for staged, paths in listed.items() if overlap(paths or [], wanted)}
 
-    def _publish(self, staged: Location, paths: Collection[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet((staged / "rows").path)
-        filled = set(map(self._path_of, self.partitions_of(rows)))
-        if filled:
-            self.replace_partitions(rows)
-        self._write_no_rows(set(paths) - filled)
+    def _staged_rows(self, staged: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((staged / "rows").path)
+
+    def _filled_by(self, staged: Location) -> set[str]:
+        return set(map(self._path_of, self.partitions_of(self._staged_rows(staged))))
+
+    def _publish(self, staged: Location, emptied: Collection[str]) -> None:
+        self.replace_partitions(self._staged_rows(staged))
+        self._write_no_rows(emptied)
         (staged / _PENDING).write_json([])
 
     def _write_no_rows(self, paths: Collection[str]) -> None:
@@ -176,8 +180,8 @@ class StoredTable:
             in_parallel(lambda folder: nothing.write.parquet(folder.path, "overwrite"), folders)
 
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
-        typed = self._typed(rows)
-        arranged = self._with_derived(typed) if clustered else self.clustered(typed)
+        typed = self._with_derived(self._typed(rows))
+        arranged = typed if clustered else cluster_by(typed, self.partition_by)
         return arranged.write.partitionBy(*self.partition_by)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
@@ -190,8 +194,7 @@ class StoredTable:
         return (rows.withColumns(casts) if casts else rows).select(*self.schema.names)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        columns = {name: F.expr(expression) for name, expression in self.derived.items()}
-        return rows.withColumns(columns) if columns else rows
+        return rows.withColumns(dict(self.derived)) if self.derived else rows
 
     def _path_of(self, partition: Partition) -> str:
         return partition_path(self.partition_by, partition)

@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tieout.sources.locations import Location
-from tieout.sources.schemas import DECLARED
+from tieout.sources.schemas import DECLARED, FORM_ROW_DESCRIPTORS
 
 _SUFFIX = ".parquet"
 
@@ -17,8 +17,8 @@ _SUFFIX = ".parquet"
 class Tables(Mapping[str, DataFrame]):
     """A data folder's tables by name, each opened on first use.
 
-    Jobs that need several tables take any mapping of names to DataFrames, so a plain dict of
-    catalog tables serves as well.
+    Jobs that need several tables take any mapping of names to DataFrames, such as a plain dict
+    or ``catalog_tables``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -30,7 +30,7 @@ class Tables(Mapping[str, DataFrame]):
             stored = self._folder / f"{name}{_SUFFIX}"
             if not stored.exists():
                 raise KeyError(f"no table {name} in {self._folder.path}")
-            schema = DECLARED.get(name)
+            schema = _form_schema(stored) if name == "form_rows" else DECLARED.get(name)
             self._opened[name] = stored.spark.read.load(stored.path, "parquet", schema)
         return self._opened[name]
 
@@ -42,6 +42,24 @@ class Tables(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
 
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The tables and views of a catalog database, for the jobs to read in place of a folder."""
+    names = (table.name for table in spark.catalog.listTables(database) if not table.isTemporary)
+    tables = {name: spark.table(f"{database}.`{name}`") for name in names}
+    return {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in tables.items()}
+
+
+def _form_schema(stored: Location) -> StructType:
+    """The columns of all files in lower case, so that forms of different widths can lie together.
+
+    Descriptors take their declared types, which Spark would guess where they name partitions.
+    """
+    declared = {field.name: field.dataType for field in StructType.fromDDL(FORM_ROW_DESCRIPTORS)}
+    found = stored.spark.read.parquet(stored.path, mergeSchema=True).schema
+    types = {field.name.lower(): field.dataType for field in found}
+    return StructType([StructField(name, declared.get(name, types[name])) for name in types])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of Python rows as a DataFrame of known size that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

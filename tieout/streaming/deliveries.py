@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tieout.sources.locations import Location
+from tieout.sources.scratch import scratch_scope
 
 # Takes one micro-batch and its number. Called again with both after a stop, it must change nothing.
 Absorber = Callable[[DataFrame, int], None]
@@ -37,8 +38,13 @@ def follow(
     stream: DataFrame, absorb: Absorber, checkpoint: Location, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a job: at an interval such as '5 minutes', or just for what has arrived."""
+
+    def absorb_and_tidy(rows: DataFrame, delivery: int) -> None:
+        with scratch_scope():
+            absorb(rows, delivery)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(absorb_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint.path).start()
 
 

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.logic import sum_if
+from tieout.functions.aggregates import sum_if
 from tieout.functions.values import date_text
-from tieout.operators.reconcile import CORRECT, LABELS, difference, label_counts, reconcile
+from tieout.operators.reconcile import (
+    CORRECT,
+    LABELS,
+    difference,
+    is_break,
+    label_counts,
+    reconcile,
+)
 from tieout.plans.calendar import cut_dates
 from tieout.plans.extracts.reading import typed_detail
-from tieout.plans.recon.accounts import ACCOUNTS, is_break, warehouse_accounts
+from tieout.plans.recon.accounts import ACCOUNTS, warehouse_accounts
 from tieout.sources.extract_records import FOLDER, data_records
 from tieout.sources.locations import Location
 from tieout.sources.scratch import materialize, work_folder

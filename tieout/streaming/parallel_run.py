@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.operators.reconcile import difference, reconcile, without_partners
-from tieout.operators.sides import LEFT, RIGHT, on_side
+from tieout.operators.reconcile import difference, either_side, reconcile, without_partners
 from tieout.plans.extracts.reading import typed_detail
-from tieout.plans.recon.accounts import ACCOUNTS, KEY, MEASURES, either_side, warehouse_accounts
-from tieout.plans.recon.rematching import stack_by_id
+from tieout.plans.recon.accounts import (
+    ACCOUNTS,
+    KEY,
+    MEASURES,
+    stack_by_id,
+    unstack_by_id,
+    warehouse_accounts,
+)
 from tieout.sources.locations import Location
 from tieout.sources.scratch import work_folder
 from tieout.sources.stored_table import StoredTable
@@ -73,7 +78,7 @@ class ParallelRun:
             F.col("arrived").between(*(F.lit(end.isoformat()).cast("timestamp_ntz") for end in reach))
         )
         patience = F.make_dt_interval(secs=F.lit(self.patience.total_seconds()))
-        pairs = reconcile(*_sides(nearby), ACCOUNTS, "inner").where(
+        pairs = reconcile(*unstack_by_id(nearby), ACCOUNTS, "inner").where(
             (F.abs(F.col("arrived") - F.col("arrived_az")) <= patience)
             & (F.greatest("delivery", "delivery_az") == delivery)
         )
@@ -85,18 +90,13 @@ class ParallelRun:
         ids = F.posexplode(F.array(*ACCOUNTS.row_ids)).alias("side", "id")
         paired = self.results.read().where(F.col("delivery") != _UNPAIRED).select(ids).distinct()
         waiting = self.arrivals.read().join(paired, ["side", "id"], "anti")
-        labelled = without_partners(*_sides(waiting), ACCOUNTS)
+        labelled = without_partners(*unstack_by_id(waiting), ACCOUNTS)
         store_delivery(self.results, _result_rows(labelled), _UNPAIRED)
 
     def read(self) -> DataFrame:
         return self.results.read().drop("delivery")
 
 
-def _sides(arrivals: DataFrame) -> list[DataFrame]:
-    names = zip((LEFT, RIGHT), ACCOUNTS.row_ids)
-    return [arrivals.where(on_side(side)).withColumnRenamed("id", name) for side, name in names]
-
-
 def _result_rows(labelled: DataFrame) -> DataFrame:
     money = difference("saldo").alias("diferencia")
     return labelled.select(*ACCOUNTS.row_ids, *either_side("fecha_corte"), money, "estado")
