@@ -75,7 +75,7 @@ def _steps_of(width: int) -> Column:
 
 
 def _cut_into_clusters(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """No pair spans an empty cell that is ``reach`` wide, so runs of filled cells are independent."""
+    """No pair spans an empty cell of width ``reach``, so each run of filled ones stands alone."""
     celled = rows.withColumn("cell", _steps_of(max(reach, 1)))
     runs = consecutive_runs(celled.select(*keys, "cell").distinct(), keys, "cell", "cluster")
     return lookup(celled, materialize(runs), [*keys, "cell"], "inner")
@@ -88,7 +88,8 @@ def _smallest_gap(rows: DataFrame, keys: Sequence[str], reach: int) -> int | Non
     overlapping = levels.withColumn("cell", F.explode(F.array(cell, cell + 1)))
     in_order = Window.partitionBy(*keys, "cell").orderBy("position", "side")
     step = F.col("position") - F.lag("position").over(in_order)
-    gaps = overlapping.select(F.when(F.lag("side").over(in_order) != F.col("side"), step).alias("gap"))
+    changes_side = F.lag("side").over(in_order) != F.col("side")
+    gaps = overlapping.select(F.when(changes_side, step).alias("gap"))
     return gaps.where(F.col("gap") <= reach).agg(F.min("gap").cast("int")).first()[0]
 
 
@@ -123,7 +124,8 @@ def _heads(rows: DataFrame, chain: Sequence[str], gap: int) -> DataFrame:
     neighbours = F.explode(F.array(F.col("position") - gap, F.col("position") + gap))
     level = [*chain, "position"]
     demand = lefts.select(*chain, neighbours.alias("position")).groupBy(*level).count()
-    rights = number_rows(lookup(rows.where(on_side(RIGHT)), demand, level, "inner"), level, ["id"], "place")
+    wanted = lookup(rows.where(on_side(RIGHT)), demand, level, "inner")
+    rights = number_rows(wanted, level, ["id"], "place")
     return lefts.unionByName(rights.where(F.col("place") <= F.col("count")).drop("count"))
 
 
@@ -147,7 +149,8 @@ def _sweeper(gaps: Sequence[int]) -> Callable:
         for gap in gaps:
             unmatched = []
             for left_id, position in waiting:
-                options = [(queues[p][0], p) for p in (position - gap, position + gap) if queues.get(p)]
+                either_way = (position - gap, position + gap)
+                options = [(queues[at][0], at) for at in either_way if queues.get(at)]
                 if options:
                     right_id, chosen = min(options)
                     queues[chosen].popleft()

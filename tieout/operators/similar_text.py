@@ -50,7 +50,7 @@ def similar_texts(
 
 
 def _signed(texts: DataFrame, block: Sequence[str], edits: int, slack: int, name: str) -> DataFrame:
-    """One row per text and signature, for right texts whose length is within ``slack`` of its own."""
+    """One row per text and signature, for right texts within ``slack`` of its own length."""
     length = F.length("text")
     longest_by_remainders = F.floor(F.pow("partners", 1 / max(edits, 1)))
     few = F.col("partners") <= _FEW_TEXTS
@@ -59,8 +59,8 @@ def _signed(texts: DataFrame, block: Sequence[str], edits: int, slack: int, name
     by_pieces = texts.where(few | (length + slack > longest_by_remainders))
     by_pieces = by_pieces.select(*block, "text", F.explode(pieces).alias("signature"))
 
-    by_remainders = _remainders(texts.where(~few & (length - slack <= longest_by_remainders)), edits)
-    by_remainders = by_remainders.select(*block, "text", F.xxhash64("rest").alias("signature"))
+    rests = _remainders(texts.where(~few & (length - slack <= longest_by_remainders)), edits)
+    by_remainders = rests.select(*block, "text", F.xxhash64("rest").alias("signature"))
     return by_pieces.union(by_remainders).withColumnRenamed("text", name)
 
 

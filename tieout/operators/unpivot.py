@@ -24,7 +24,7 @@ def unpivot_values(rows: DataFrame) -> DataFrame:
         raise ValueError(f"none of the columns {rows.columns} is a value column such as col1")
     others = [name for name in rows.columns if name not in numbers]
     cells = (
-        F.struct(F.lit(number).alias("numero_columna"), F.col(name).cast("string").alias("raw_text"))
-        for name, number in numbers.items()
+        F.struct(F.lit(n).alias("numero_columna"), F.col(name).cast("string").alias("raw_text"))
+        for name, n in numbers.items()
     )
     return rows.select(*others, F.inline(F.array(*cells)))

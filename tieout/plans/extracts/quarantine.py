@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.values import date_text, text_amount, whole_number
 from tieout.operators.joins import lookup
+from tieout.sizing import spread
 from tieout.sources.extract_records import FILE, field_at, file_headers, has_text, split_records
 from tieout.sources.locations import Location
 from tieout.sources.scratch import materialize, work_folder
@@ -27,15 +28,16 @@ def with_faults(records: DataFrame) -> DataFrame:
     }
     listed = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
     widths = materialize(file_headers(records).select(*FILE, "width"))
-    checked = split_records(lookup(records.where(F.col("line_no") > 0), widths, FILE), 6)
+    checked = split_records(lookup(spread(records).where(F.col("line_no") > 0), widths, FILE), 6)
     reasons = F.when(has_text(), listed).otherwise("empty")
     return checked.select(*records.columns, reasons.alias("reasons"))
 
 
 def screen_records(records: DataFrame, folder: Location) -> tuple[StoredTable, StoredTable]:
-    """Store the accepted and the quarantined records as two tables, in one pass."""
+    """Store accepted and quarantined records as two tables, in one pass without shuffle."""
     verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
-    both = StoredTable.copy_of(with_faults(records).withColumn("verdict", verdict), folder, "verdict")
+    judged = with_faults(records).withColumn("verdict", verdict)
+    both = StoredTable.copy_of(judged, folder, "verdict", clustered=True)
     return both.section("accepted"), both.section("quarantined")
 
 

@@ -49,7 +49,7 @@ def _typed(records: DataFrame, kind: str, carried: tuple[str, ...], **columns: C
 
 
 def infer_types(rows: DataFrame) -> DataFrame:
-    """Per origin, rule and field: how many values fit each type, and the narrowest that fits all."""
+    """Per origin, rule and field: how many values fit each type, and the narrowest for all."""
     value = F.col("value")
 
     def all_fit(count: str) -> Column:

@@ -61,13 +61,20 @@ def integrity_audit(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
 
 def lineage(register: DataFrame, facts: DataFrame) -> DataFrame:
     """Per batch id: its register entries, its facts, and whether the two fit together."""
-    entries = form_load_entries(register).groupBy("sk_lote").agg(
-        F.count("*").alias("n_registered"),
-        count_variants(*TRANSMISSION).alias("n_transmissions"),
-        F.min("fecha_ejecucion").alias("first_run"),
+    entries = (
+        form_load_entries(register)
+        .groupBy("sk_lote")
+        .agg(
+            F.count("*").alias("n_registered"),
+            count_variants(*TRANSMISSION).alias("n_transmissions"),
+            F.min("fecha_ejecucion").alias("first_run"),
+        )
+    )
+    loaded = (
+        facts.dropna(subset=["sk_lote"])
+        .groupBy("sk_lote")
+        .agg(F.count("*").alias("n_facts"), F.count_distinct("fcsc_for_id").alias("n_versions"))
     )
-    loaded = facts.dropna(subset=["sk_lote"]).groupBy("sk_lote")
-    loaded = loaded.agg(F.count("*").alias("n_facts"), F.count_distinct("fcsc_for_id").alias("n_versions"))
     state = (
         F.when(F.col("n_registered") == 0, "unregistered")
         .when(F.col("n_transmissions") > 1, "shared")

@@ -20,13 +20,16 @@ from tieout.sources.tables import Tables
 STORED_SUBMISSION = (*FACT_PARTITION, "fcsc_ent_id")
 STORED_BATCH = ("sk_lote", FACT_DATE)
 
+# The batch id with which the ready-made queries mark the facts that they update.
+MAINTENANCE_BATCH = 1743500000
 
-def in_every_version(submissions: DataFrame, versions: DataFrame) -> DataFrame:
+
+def in_every_version(submissions: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
     """Each submission with the fact partition of every version of its form, valid or not."""
     codes = versions.select(
         F.col("for_codigo").alias("codigo_formato"), F.col("for_id").alias("fcsc_for_id")
     )
-    versioned = lookup(submissions, codes, ["codigo_formato"], "inner")
+    versioned = lookup(submissions, codes, ["codigo_formato"], how)
     return versioned.withColumn(FACT_DATE, F.col("fecha_corte"))
 
 
@@ -134,7 +137,7 @@ def form_facts_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_entity_backfill(
-    spark: SparkSession, data_dir: str, batch_id: int = 1743500000
+    spark: SparkSession, data_dir: str, batch_id: int = MAINTENANCE_BATCH
 ) -> DataFrame:
     """A copy of the fact table after filling in entities that weren't listed yet when loaded."""
     tables = Tables(spark, data_dir)

@@ -27,14 +27,14 @@ def to_wide(facts: DataFrame, form_columns: DataFrame, width: int = 12) -> DataF
 
     Facts keep no sequence, so the vintages of a line are added up.
     """
-    code = F.col("col_codigo")
+    code, figure = F.col("col_codigo"), F.col("figure")
     line = ("fcsc_for_id", "fcsc_ent_id", "fcsc_uca_id", "fcsc_rgl_id", FACT_DATE)
     return (
         facts.join(form_columns, F.col("fcsc_col_id") == F.col("col_id"), "left")
         .withColumn("figure", F.coalesce(fact_amount(), "fcsc_columna_numero"))
         .groupBy(*line)
         .agg(
-            *(F.sum(F.when(code == n, F.col("figure"))).alias(f"col{n}") for n in range(1, width + 1)),
+            *(F.sum(F.when(code == n, figure)).alias(f"col{n}") for n in range(1, width + 1)),
             F.min("fcsc_columna_fecha").alias("first_date"),
             F.count("*").alias("n_facts"),
             F.count_if(code.isNull() | ~code.between(1, width)).alias("n_unplaced"),

@@ -16,3 +16,4 @@ SERIES = (*FILER, *LINE_KEY)
 
 # What the forms report in their first value columns.
 OPENED, LOANS, LENT, BALANCE, OVERDUE = "col1", "col2", "col3", "col4", "col5"
+OVERDUE_LOANS, PROVISIONS = "col6", "col7"

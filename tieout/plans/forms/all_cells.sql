@@ -4,7 +4,7 @@ SELECT
   CASE WHEN regexp_full_match(raw_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast(raw_text AS DOUBLE))
        THEN try_cast(raw_text AS DOUBLE) END AS valor,
-  CASE WHEN valor NOTNULL THEN try_cast(trim(raw_text) AS DECIMAL(29, 2)) END AS amount,
+  try_cast(valor::VARCHAR AS DECIMAL(29, 2)) AS amount,
   CASE WHEN valor >= 0 AND valor < 1e8 AND trunc(valor) % 10000 > 0
        THEN try_strptime(lpad(try_cast(trunc(valor) AS INT)::VARCHAR, 8, '0'), '%d%m%Y')::DATE
   END AS own_date

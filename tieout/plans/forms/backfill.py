@@ -55,7 +55,7 @@ class StoppingLoad(FormLoad):
 
 
 def restart_drill(load: FormLoad, rows: DataFrame, stop_on: date) -> RunLog:
-    """Rehearse recovery: a backfill stops at its worst moment and is restarted from what is stored."""
+    """Rehearse recovery: a backfill stops at its worst moment and restarts from stored state."""
     name = f"drill-{load.log.run_id}"
     stopping = StoppingLoad.into(load.warehouse, load.tables, load.log.process, stop_on=stop_on)
     with suppress(PlannedStop):

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.aggregates import sums
 from tieout.functions.logic import all_of, none_null
-from tieout.functions.values import is_number, or_zero, packed_date
+from tieout.functions.values import is_number, packed_date
 from tieout.operators.joins import lookup
 from tieout.operators.unpivot import value_columns
 from tieout.plans.forms import ENTITY, LINE_KEY, SUBMISSION
@@ -25,8 +26,11 @@ from tieout.sources.tables import Tables
 
 def count_rejected_cells(rows: DataFrame) -> Column:
     """The number of a row's cells that are neither null nor numbers."""
-    cells = F.array(*value_columns(rows)).cast("array<string>")
-    return F.array_size(F.filter(cells, lambda text: ~is_number(text)))
+    return F.array_size(F.filter(_cell_texts(rows), lambda text: ~is_number(text)))
+
+
+def _cell_texts(rows: DataFrame) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in value_columns(rows)))
 
 
 def _all_cells(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,12 +51,29 @@ def load_balance(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     A cell becomes one fact per row with its line key. That is counted as a product per line key,
     so the combinations are never listed.
     """
-    width = len(value_columns(rows))
-    filled = F.array_size(F.array_compact(F.array(*value_columns(rows))))
+    has_partners = none_null(LINE_KEY)
+    partners = F.when(has_partners, F.col("n_rows")).otherwise(1)
+    undated_partners = F.when(has_partners, F.col("undated_rows")).otherwise(1)
+    n_cells = len(value_columns(rows)) * F.col("n_rows") - F.col("n_null") - F.col("n_rejected")
+    n_facts = F.col("resolved") * partners
+    figures = {
+        **{name: F.col(name) for name in ("n_rows", "n_null", "n_rejected")},
+        "n_cells": n_cells,
+        "n_dropped": F.col("n_dropped"),
+        "n_facts": n_facts,
+        "n_valueless": F.col("untyped") * partners + F.col("date_cells") * undated_partners,
+        "n_extra": n_facts - n_cells + F.col("n_dropped"),
+    }
+    totals = (F.sum(value).alias(name) for name, value in figures.items())
+    return _counts_per_line(rows, tables).groupBy(*SUBMISSION).agg(*totals)
+
+
+def _counts_per_line(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    filled = F.array_size(F.array_compact(_cell_texts(rows)))
     of_rows = rows.select(
         *LINE,
         F.lit(1).alias("n_rows"),
-        (width - filled).alias("n_null"),
+        (len(value_columns(rows)) - filled).alias("n_null"),
         count_rejected_cells(rows).alias("n_rejected"),
         opening_date().isNull().cast("int").alias("undated_rows"),
     )
@@ -69,33 +90,20 @@ def load_balance(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     counted = of_rows.unionByName(of_cells, allowMissingColumns=True)
     counts = [name for name in counted.columns if name not in LINE]
-    lines = counted.groupBy(*LINE).agg(*(or_zero(F.sum(n)).alias(n) for n in counts))
-
-    has_partners = none_null(LINE_KEY)
-    partners, undated = (F.when(has_partners, F.col(n)).otherwise(1) for n in ("n_rows", "undated_rows"))
-    n_cells = width * F.col("n_rows") - F.col("n_null") - F.col("n_rejected")
-    n_facts = F.col("resolved") * partners
-    figures = {
-        **{name: F.col(name) for name in ("n_rows", "n_null", "n_rejected")},
-        "n_cells": n_cells,
-        "n_dropped": F.col("n_dropped"),
-        "n_facts": n_facts,
-        "n_valueless": F.col("untyped") * partners + F.col("date_cells") * undated,
-        "n_extra": n_facts - n_cells + F.col("n_dropped"),
-    }
-    return lines.groupBy(*SUBMISSION).agg(*(F.sum(value).alias(n) for n, value in figures.items()))
+    return counted.groupBy(*LINE).agg(*sums(*counts)).fillna(0, counts)
 
 
 def unresolved_codes(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per form and cut date: each code that a lookup misses, with the cells and entities affected."""
+    """Per form and cut date: each code that a lookup misses, with its cells and entities."""
     version, entity, column, unit, line = (
         F.col(name).isNotNull() for name in ("for_id", "listings", "col_id", "uca_id", "rgl_id")
     )
     typed = F.coalesce(F.col("tipdat_nombre").isin(*DATA_TYPES), F.lit(False))
 
-    def miss(kind: str, occurs: Column, code_a: str | None = None, code_b: str | None = None) -> Column:
-        a, b = ((F.col(code) if code else F.lit(None)).cast("bigint") for code in (code_a, code_b))
-        return F.when(occurs, F.struct(F.lit(kind).alias("missing"), a.alias("code_a"), b.alias("code_b")))
+    def miss(kind: str, occurs: Column, *codes: str) -> Column:
+        two_codes = [*codes, F.lit(None), F.lit(None)][:2]
+        found = F.struct(F.lit(kind), *two_codes)
+        return F.when(occurs, found.cast("struct<missing: string, code_a: bigint, code_b: bigint>"))
 
     misses = F.array(
         miss("version", ~version),

@@ -1,9 +1,9 @@
 """The reported cells: those that are numbers, and those that the load has to leave out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import is_number
+from tieout.functions.values import double_amount, is_number, number
 from tieout.operators.unpivot import unpivot_values
 from tieout.plans.forms import LINE_KEY, SENDING
 from tieout.sizing import spread
@@ -14,8 +14,18 @@ from tieout.sources.tables import Tables
 CELL = (*SENDING, *LINE_KEY, "numero_columna")
 
 
+def cell_number(column: str) -> Column:
+    """A wide row's cell as a double; null if it is no number."""
+    return number(F.col(column).cast("string"))
+
+
+def cell_amount(column: str) -> Column:
+    """A wide row's cell as an amount, by way of the double that the load would store."""
+    return double_amount(cell_number(column))
+
+
 def numeric_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell that is a number, as ``numero_columna`` and ``valor``, with its row's rest."""
+    """One row per cell that is a number, as ``numero_columna`` and ``valor``."""
     numbers = unpivot_values(rows).where(is_number(F.col("raw_text")))
     return numbers.withColumn("valor", F.col("raw_text").try_cast("double")).drop("raw_text")
 

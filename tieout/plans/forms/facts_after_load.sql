@@ -6,8 +6,8 @@ WHERE fcsc_ent_id NOTNULL OR NOT EXISTS (
   FROM form_rows r
   JOIN registered_batches b USING (fecha_corte, tipo_entidad, codigo_entidad)
   JOIN form_versions ON for_codigo = codigo_formato
-  WHERE b.cidt IS NOT DISTINCT FROM r.cidt
-    AND for_id = f.fcsc_for_id AND fecha_corte = f.fcsc_fecha_balance AND registered_lote = f.sk_lote
+  WHERE b.cidt IS NOT DISTINCT FROM r.cidt AND registered_lote = f.sk_lote
+    AND for_id = f.fcsc_for_id AND fecha_corte = f.fcsc_fecha_balance
 )
 UNION ALL
 SELECT

@@ -10,7 +10,7 @@ from tieout.functions.values import month_number, or_zero
 from tieout.operators.chains import follow_links
 from tieout.operators.joins import lookup
 from tieout.operators.unpivot import value_columns
-from tieout.plans.forms import FILER, LINE_KEY, SUBMISSION
+from tieout.plans.forms import FILER, LINE_KEY, SENDING, SUBMISSION
 from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
@@ -21,18 +21,17 @@ def latest_transmissions(rows: DataFrame) -> DataFrame:
 
     Of two that end at the same time, the one with the larger control id counts.
     """
-    sent = (*SUBMISSION, "cidt")
     latest = (
-        rows.groupBy(*sent)
+        rows.groupBy(*SENDING)
         .agg(F.max("recibido_en").alias("received"))
         .groupBy(*SUBMISSION)
         .agg(F.max(F.struct("received", "cidt"))["cidt"].alias("cidt"))
     )
-    return lookup(rows, latest, sent, "semi", nulls_match=True).distinct()
+    return lookup(rows, latest, SENDING, "semi", nulls_match=True).distinct()
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
-    """Line keys with several rows in a submission: a ``conflict``, ``resent`` or a mere ``copy``."""
+    """Line keys with several rows in a submission: a ``conflict``, ``resent`` or a ``copy``."""
     line, values = (*SUBMISSION, *LINE_KEY), list(value_columns(rows))
     repeated = rows.groupBy(*line).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     kind = (
@@ -124,7 +123,7 @@ def homologation_chains(entities: DataFrame) -> DataFrame:
 def form_partition_scan(
     spark: SparkSession, data_dir: str, cut_date: date = date(2024, 9, 30)
 ) -> DataFrame:
-    """What each entity filed for one cut date, read from that date's folders of the stored forms."""
+    """What each entity filed for one cut date, read from only that date's folders of forms."""
     tables = Tables(spark, data_dir)
     folder = work_folder(spark, "accepted") / "form_rows"
     stored = StoredTable.copy_of(tables["form_rows"], folder, "fecha_corte", "codigo_formato")

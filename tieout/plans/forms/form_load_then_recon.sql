@@ -1,6 +1,7 @@
 -- uses: all_cells, facts_after_load
 WITH reported AS (
-  SELECT codigo_formato, fecha_corte, tipo_entidad, codigo_entidad, sum(amount) AS saldo, count(*) AS n
+  SELECT
+    codigo_formato, fecha_corte, tipo_entidad, codigo_entidad, sum(amount) AS saldo, count(*) AS n
   FROM all_cells
   WHERE numero_columna = 4 AND valor NOTNULL
   GROUP BY ALL

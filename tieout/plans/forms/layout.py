@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +14,41 @@ from tieout.plans.forms.cells import CELL, numeric_cells
 from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
-# Per layout table: the prefix of its validity columns, what it gives a cell, and the columns that
-# identify a member, each under the name of the cell's column that it must equal.
+
+class Dimension(NamedTuple):
+    """How a layout table is used.
+
+    ``prefix`` begins the names of its validity columns, and ``gives`` is what a cell takes from it.
+    ``member`` maps the cell's columns to those that identify a member of the table.
+    """
+
+    prefix: str
+    gives: str
+    member: Mapping[str, str]
+
+
 LAYOUT = {
-    "form_versions": ("for", "for_id", {"codigo_formato": "for_codigo"}),
-    "form_columns": ("col", "col_id", {"for_id": "col_for_id", "numero_columna": "col_codigo"}),
-    "capture_units": ("uca", "uca_id", {"for_id": "uca_for_id", "cod_unidad_captura": "uca_codigo"}),
-    "form_lines": (
+    "form_versions": Dimension("for", "for_id", {"codigo_formato": "for_codigo"}),
+    "form_columns": Dimension(
+        "col", "col_id", {"for_id": "col_for_id", "numero_columna": "col_codigo"}
+    ),
+    "capture_units": Dimension(
+        "uca", "uca_id", {"for_id": "uca_for_id", "cod_unidad_captura": "uca_codigo"}
+    ),
+    "form_lines": Dimension(
         "rgl",
         "rgl_id",
         {"for_id": "rgl_for_id", "uca_id": "rgl_uca_id", "cod_subcuenta": "rgl_codigo"},
     ),
-    "unit_column_types": (
-        "relucacol",
-        "tipdat_nombre",
-        {"uca_id": "relucacol_uca_id", "col_id": "relucacol_col_id"},
+    "unit_column_types": Dimension(
+        "relucacol", "tipdat_nombre", {"uca_id": "relucacol_uca_id", "col_id": "relucacol_col_id"}
     ),
 }
 
 
 def layout_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """A layout table with its validity range as ``desde`` and ``hasta``."""
-    prefix, _, _ = LAYOUT[name]
+    prefix = LAYOUT[name].prefix
     return tables[name].withColumnsRenamed({f"{prefix}_fecha_{end}": end for end in (START, END)})
 
 
@@ -44,6 +58,16 @@ def with_entity_id(rows: DataFrame, entities: DataFrame, how: str = "left") -> D
     return lookup(rows, entities.select("ent_id", *codes).withColumnsRenamed(codes), ENTITY, how)
 
 
+def with_layout_ids(
+    rows: DataFrame, tables: Mapping[str, DataFrame], *names: str, how: str = "left"
+) -> DataFrame:
+    """Look the rows up in the named layout tables, in that order, as of their cut date."""
+    for name in names:
+        _, gives, member = LAYOUT[name]
+        rows = join_in_force(rows, layout_table(tables, name), member, "fecha_corte", gives, how)
+    return rows
+
+
 def resolved_cells(
     rows: DataFrame, tables: Mapping[str, DataFrame], keep_unversioned: bool = False
 ) -> DataFrame:
@@ -53,22 +77,17 @@ def resolved_cells(
     unit and line are the same for a whole row, so they are looked up before it becomes a dozen
     cells.
     """
-
-    def resolve(frame: DataFrame, name: str, how: str = "left") -> DataFrame:
-        _, gives, member = LAYOUT[name]
-        return join_in_force(frame, layout_table(tables, name), member, "fecha_corte", gives, how)
-
-    versioned = resolve(rows, "form_versions", "left" if keep_unversioned else "inner")
-    lines = reduce(resolve, ("capture_units", "form_lines"), versioned)
-    return reduce(resolve, ("form_columns", "unit_column_types"), numeric_cells(lines))
+    how = "left" if keep_unversioned else "inner"
+    versioned = with_layout_ids(rows, tables, "form_versions", how=how)
+    lines = with_layout_ids(versioned, tables, "capture_units", "form_lines")
+    return with_layout_ids(numeric_cells(lines), tables, "form_columns", "unit_column_types")
 
 
 def validity_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The layout rows whose validity range is open, runs backwards, overlaps or follows a gap."""
 
     def ranges(name: str) -> DataFrame:
-        _, _, member = LAYOUT[name]
-        label = F.concat_ws("/", *member.values()).alias("member")
+        label = F.concat_ws("/", *LAYOUT[name].member.values()).alias("member")
         return layout_table(tables, name).select(F.lit(name).alias("dimension"), label, START, END)
 
     return range_issues(reduce(DataFrame.union, map(ranges, LAYOUT)), ["dimension", "member"])

@@ -1,14 +1,27 @@
 """What the reported numbers look like, and which of them look wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import double_amount, number, ratio
+from tieout.functions.values import double_amount, number, packed_date, ratio
 from tieout.operators.parsing import with_parsed
 from tieout.operators.ranking import with_median_and_spread
 from tieout.operators.unpivot import unpivot_values, value_columns
-from tieout.plans.forms import BALANCE, LINE_KEY, OVERDUE, SERIES, SUBMISSION
-from tieout.plans.forms.cells import CELL, numeric_cells
+from tieout.plans.forms import (
+    BALANCE,
+    LENT,
+    LINE_KEY,
+    LOANS,
+    OPENED,
+    OVERDUE,
+    OVERDUE_LOANS,
+    PROVISIONS,
+    SERIES,
+    SUBMISSION,
+)
+from tieout.plans.forms.cells import CELL, cell_number, numeric_cells
 from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
@@ -60,6 +73,48 @@ def value_outliers(rows: DataFrame, min_cells: int = 6, spreads: int = 10) -> Da
     )
 
 
+def consistency_checks() -> dict[str, Column]:
+    """What must hold between the numbers of one row; a check that lacks one of its own is null."""
+    loans, balance = F.col(LOANS), F.col(BALANCE)
+    return {
+        "opened_by_cut_date": packed_date(F.col(OPENED)) <= F.col("fecha_corte"),
+        "loans_are_a_count": (loans >= 0) & (loans == F.rint(loans)),
+        "balance_within_lent": balance <= F.col(LENT),
+        "balance_not_negative": balance >= 0,
+        "overdue_within_balance": F.col(OVERDUE) <= balance,
+        "overdue_loans_within_loans": F.col(OVERDUE_LOANS) <= loans,
+        "provisions_within_balance": F.col(PROVISIONS) <= balance,
+    }
+
+
+def failed_checks(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Per submission and check that it fails: how many rows could be checked, and how many fail.
+
+    The checks see the value columns as numbers.
+    """
+    counts = (
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.count(name).alias("n_checked"),
+            F.count_if(~F.col(name)).alias("n_failed"),
+        )
+        for name in checks
+    )
+    return (
+        rows.withColumns({name: cell_number(name) for name in value_columns(rows)})
+        .select(*SUBMISSION, *(holds.alias(name) for name, holds in checks.items()))
+        .groupBy(*SUBMISSION)
+        .agg(F.array(*counts).alias("counts"))
+        .select(*SUBMISSION, F.inline("counts"))
+        .where(F.col("n_failed") > 0)
+    )
+
+
+def form_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions whose numbers contradict each other, such as more overdue than outstanding."""
+    return failed_checks(spread(Tables(spark, data_dir)["form_rows"]), consistency_checks())
+
+
 def form_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filled and readable every column of every form is, with its range, variety and median."""
     return column_profiles(spread(Tables(spark, data_dir)["form_rows"]))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from datetime import date
 
@@ -17,8 +16,6 @@ from tieout.plans.forms import SUBMISSION
 from tieout.plans.forms.batches import PROCESS_NAME
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.run_log import FAILED, RUNNING, SUCCESSFUL
-from tieout.plans.forms.warehouse import Warehouse
-from tieout.sources.claims import RetryPolicy
 from tieout.sources.tables import Tables, small_frame
 
 _log = logging.getLogger(__name__)
@@ -54,17 +51,11 @@ class Submission:
 
     def rows_in(self, forms: DataFrame) -> DataFrame:
         """Plain equalities, which reach the scan and prune partitions and row groups."""
-        return forms.where(all_of(F.col(n) == value for n, value in zip(SUBMISSION, astuple(self))))
+        wanted = zip(SUBMISSION, astuple(self))
+        return forms.where(all_of(F.col(name) == value for name, value in wanted))
 
 
-def reload_submission(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    *,
-    process: str = PROCESS_NAME,
-    retry: RetryPolicy = RetryPolicy(),
-    **submission: str,
-) -> str:
+def reload_submission(load: FormLoad, **submission: str) -> str:
     """Entry point for a scheduler, taking the parameters of ``Submission.parse`` as text.
 
     It doesn't raise. The answer is JSON: ``state`` says whether the load succeeded, and ``logs``
@@ -78,10 +69,10 @@ def reload_submission(
 
     try:
         wanted = Submission.parse(**submission)
-        load = FormLoad.into(warehouse, tables, process=process, retry=retry)
         note(f"{RUNNING}: {wanted}, run {load.log.run_id}")
         load.run(_required_rows(wanted, load))
-        first, last = load.log.entries().agg(F.min("sk_lote"), F.max("sk_lote")).first()
+        entries = wanted.rows_in(load.log.entries())
+        first, last = entries.agg(F.min("sk_lote"), F.max("sk_lote")).first()
     except Exception as error:
         note(f"{FAILED}: {error}")
         return json.dumps({"state": False, "logs": lines})
@@ -100,7 +91,9 @@ def _required_rows(wanted: Submission, load: FormLoad) -> DataFrame:
     raise error
 
 
-def form_load_one(spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
+def form_load_one(
+    spark: SparkSession, data_dir: str, process: str = PROCESS_NAME, **parameters: str
+) -> DataFrame:
     """The whole fact table after reloading one submission; unchanged if there is no such one."""
     usual = {
         "form": "453",
@@ -110,11 +103,10 @@ def form_load_one(spark: SparkSession, data_dir: str, **parameters: str) -> Data
         "homologated_type": "1",
         "homologated": "true",
     }
-    tables = Tables(spark, data_dir)
-    warehouse = load_into_copy(tables).warehouse
-    answer = json.loads(reload_submission(warehouse, tables, **{**usual, **parameters}))
+    load = load_into_copy(Tables(spark, data_dir), process=process)
+    answer = json.loads(reload_submission(load, **(usual | parameters)))
     if not answer["state"]:
         _log.warning("%s", answer["logs"][-1])
-        if not warehouse.log.read().where(F.col("status") == RUNNING).isEmpty():
+        if not load.log.entries().where(F.col("status") == RUNNING).isEmpty():
             raise RuntimeError(f"the load broke off midway: {answer['logs'][-1]}")
-    return warehouse.facts.read()
+    return load.warehouse.facts.read()

@@ -5,22 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import double_text, number, packed_date, truncated_int
+from tieout.functions.values import double_text, packed_date, truncated_int
 from tieout.operators.joins import pair_rows
 from tieout.plans.forms import FILER, LINE_KEY, OPENED, SUBMISSION
+from tieout.plans.forms.cells import cell_number
 from tieout.plans.forms.layout import resolved_cells, with_entity_id
 from tieout.sizing import spread
 from tieout.sources.tables import Tables
 
 # The data types, as the layout names them.
-AMOUNT_TYPE, COUNT_TYPE, DATE_TYPE, TEXT_TYPE = DATA_TYPES = ("VALOR", "NUMERO", "FECHA", "DESCRIPCION")
+DATA_TYPES = ("VALOR", "NUMERO", "FECHA", "DESCRIPCION")
+AMOUNT_TYPE, COUNT_TYPE, DATE_TYPE, TEXT_TYPE = DATA_TYPES
 
 LINE = (*SUBMISSION, *LINE_KEY)
 
 
 def opening_date() -> Column:
     """The date in a row's first value column."""
-    return packed_date(number(F.col(OPENED).cast("string")))
+    return packed_date(cell_number(OPENED))
 
 
 def takes_line_date() -> Column:
@@ -60,7 +62,7 @@ def with_counted_line_dates(rows: DataFrame) -> DataFrame:
 
 
 def typed_facts(rows: DataFrame, tables: Mapping[str, DataFrame], *carried: str) -> DataFrame:
-    """The facts of wide rows that have their ``line_date`` and ``ent_id``, without batch columns."""
+    """The facts of wide rows that have ``line_date`` and ``ent_id``, without batch columns."""
     ids = ("for_id", "ent_id", "col_id", "uca_id", "rgl_id")
     return resolved_cells(rows, tables).select(
         *carried,

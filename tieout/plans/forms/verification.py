@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import double_amount, is_number, text_amount
+from tieout.functions.aggregates import sums
+from tieout.functions.values import double_amount
 from tieout.operators.joins import lookup
 from tieout.operators.reconcile import CORRECT, INCONSISTENT, MISSING, SURPLUS, agree
 from tieout.operators.unpivot import value_columns
 from tieout.plans.calendar import cut_dates
 from tieout.plans.facts import FACT_DATE, FACT_IDS, FACT_VALUES
 from tieout.plans.facts.changes import STORED_SUBMISSION, stored_submissions
+from tieout.plans.facts.reports import fact_amount
 from tieout.plans.forms import BALANCE, SUBMISSION
+from tieout.plans.forms.cells import numeric_cells
 from tieout.plans.forms.load import load_into_copy
 from tieout.plans.forms.typed_facts import typed_facts, with_counted_line_dates
 from tieout.sources.scratch import materialize
@@ -40,62 +43,65 @@ def restatements(rows: DataFrame, facts: DataFrame, tables: Mapping[str, DataFra
 
     Only submissions that were loaded before count, so only their rows are turned into facts.
     """
-    stored = facts.select(*STORED_SUBMISSION).distinct()
-    reloaded = materialize(lookup(stored, stored_submissions(rows, tables), STORED_SUBMISSION, "semi"))
+    stored, waiting = facts.select(*STORED_SUBMISSION).distinct(), stored_submissions(rows, tables)
+    reloaded = materialize(lookup(stored, waiting, STORED_SUBMISSION, "semi"))
     old = lookup(facts, reloaded, STORED_SUBMISSION, "semi")
 
-    owners = trace_submissions(reloaded, tables).select(*SUBMISSION, F.col("fcsc_ent_id").alias("ent_id"))
-    owners = materialize(owners.distinct())
+    owners = trace_submissions(reloaded, tables).withColumnRenamed("fcsc_ent_id", "ent_id")
+    owners = materialize(owners.select(*SUBMISSION, "ent_id").distinct())
     resent = with_counted_line_dates(lookup(rows, owners, SUBMISSION, "semi"))
     new = typed_facts(lookup(resent, owners, SUBMISSION, "inner"), tables, "copies")
+    return _changed_figures(old, new)
 
-    figure = (*FACT_IDS, FACT_DATE)
-    value, *others = FACT_VALUES
-    content = (double_amount(F.col(value)).alias("amount"), *others)
-    both = old.select(*figure, *content, F.lit(1).alias("n_old"), F.lit(0).alias("n_new")).union(
-        new.select(*figure, *content, F.lit(0), "copies")
-    )
-    counts = [F.sum(name).alias(name) for name in ("n_old", "n_new")]
+
+def _changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The figures whose old and new facts don't hold the same values equally often."""
+    figure, other_values = (*FACT_IDS, FACT_DATE), FACT_VALUES[1:]
+    content = (*figure, *other_values, fact_amount().alias("amount"))
     n_old, n_new = F.col("n_old"), F.col("n_new")
+    change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
     return (
-        both.groupBy(*figure, "amount", *others)
-        .agg(*counts)
+        old.select(*content, F.lit(1).alias("n_old"), F.lit(0).alias("n_new"))
+        .union(new.select(*content, F.lit(0), "copies"))
+        .groupBy(*figure, *other_values, "amount")
+        .agg(*sums("n_old", "n_new"))
         .groupBy(*figure)
         .agg(
-            *counts,
+            *sums("n_old", "n_new"),
             F.sum(F.when(n_old > 0, F.col("amount") * n_old)).alias("valor_old"),
             F.sum(F.when(n_new > 0, F.col("amount") * n_new)).alias("valor_new"),
             F.bool_or(n_old != n_new).alias("differs"),
         )
         .where("differs")
-        .withColumn("change", F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed"))
+        .withColumn("change", change)
         .drop("differs")
     )
 
 
-def reconcile_balances(rows: DataFrame, facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_balances(
+    rows: DataFrame, facts: DataFrame, tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """Per submission: the sum and number of reported balances against those of stored ones."""
-    cell = F.col(BALANCE).cast("string")
-    reported = rows.where(is_number(cell)).groupBy(*SUBMISSION)
-    reported = reported.agg(F.sum(text_amount(cell)).alias("saldo"), F.count("*").alias("n"))
-
+    reported = (
+        numeric_cells(rows.select(*SUBMISSION, BALANCE))
+        .groupBy(*SUBMISSION)
+        .agg(F.sum(double_amount(F.col("valor"))).alias("saldo"), F.count("*").alias("n"))
+    )
     columns = tables["form_columns"].where(F.col("col_codigo") == value_columns(rows)[BALANCE])
     by_ids = (
         facts.join(columns, F.col("fcsc_col_id") == F.col("col_id"), "semi")
         .groupBy(*STORED_SUBMISSION)
-        .agg(F.sum(double_amount(F.col("fcsc_columna_valor"))).alias("saldo_az"), F.count("*").alias("n_az"))
+        .agg(F.sum(fact_amount()).alias("saldo_az"), F.count("*").alias("n_az"))
     )
-    stored = trace_submissions(by_ids, tables).groupBy(*SUBMISSION)
-    stored = stored.agg(*(F.sum(name).alias(name) for name in ("saldo_az", "n_az")))
-
-    label = (
+    stored = trace_submissions(by_ids, tables).groupBy(*SUBMISSION).agg(*sums("saldo_az", "n_az"))
+    verdict = (
         F.when(F.col("n_az").isNull(), MISSING)
         .when(F.col("n").isNull(), SURPLUS)
         .when((F.col("n") == F.col("n_az")) & agree("saldo", "saldo_az"), CORRECT)
         .otherwise(INCONSISTENT)
     )
     return reported.join(stored, list(SUBMISSION), "full").select(
-        *SUBMISSION, "saldo", "saldo_az", "n", "n_az", label.alias("estado")
+        *SUBMISSION, "saldo", "saldo_az", "n", "n_az", verdict.alias("estado")
     )
 
 
@@ -112,4 +118,5 @@ def form_load_then_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run(rows)
     stored = load.warehouse.facts.read([(day,) for day in cut_dates(rows)])
     labels = reconcile_balances(rows, stored, tables)
-    return StoredTable.copy_of(labels, load.warehouse.folder / "balance_labels", "fecha_corte").read()
+    results = load.warehouse.folder / "balance_labels"
+    return StoredTable.copy_of(labels, results, "fecha_corte").read()

@@ -1,31 +1,39 @@
 """Loan vintage analysis, which is what the forms are filed for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of
-from tieout.functions.values import is_number, month_number, ratio, text_amount
-from tieout.plans.forms import BALANCE, ENTITY, LENT, LINE_KEY, OVERDUE, SUBMISSION
+from tieout.functions.aggregates import sums
+from tieout.functions.logic import none_null
+from tieout.functions.values import double_amount, month_number, packed_date, ratio
+from tieout.operators.parsing import with_parsed
+from tieout.operators.ranking import per_key
+from tieout.plans.forms import BALANCE, ENTITY, LENT, LINE_KEY, OPENED, OVERDUE, SERIES, SUBMISSION
+from tieout.plans.forms.cells import cell_number
 from tieout.plans.forms.filings import latest_transmissions
-from tieout.plans.forms.typed_facts import opening_date
 from tieout.sources.tables import Tables
 
+# A band of overdue share is named by the percentage at which it begins; the first is 0.
+OVERDUE_BANDS = (1, 5, 10, 25)
+
 _FIGURES = {"lent": LENT, "balance": BALANCE, "overdue": OVERDUE}
 
 
 def vintage_lines(rows: DataFrame) -> DataFrame:
     """The current lines that report a whole vintage, with its opening month and age in months."""
+    numbers = {name: cell_number(column) for name, column in _FIGURES.items()}
+    parsed = with_parsed(latest_transmissions(rows), packed=cell_number(OPENED), **numbers)
     return (
-        latest_transmissions(rows)
-        .withColumn("opened", opening_date())
-        .where(F.col("opened") <= F.col("fecha_corte"))
-        .where(all_of(is_number(F.col(column)) for column in _FIGURES.values()))
+        parsed.withColumn("opened", packed_date(F.col("packed")))
+        .where((F.col("opened") <= F.col("fecha_corte")) & none_null(_FIGURES))
         .select(
             *SUBMISSION,
             *LINE_KEY,
             F.trunc("opened", "month").alias("cohort"),
             (month_number("fecha_corte") - month_number("opened")).alias("age_months"),
-            *(text_amount(F.col(column)).alias(name) for name, column in _FIGURES.items()),
+            *(double_amount(F.col(name)).alias(name) for name in _FIGURES),
         )
     )
 
@@ -45,6 +53,42 @@ def curves(rows: DataFrame) -> DataFrame:
     )
 
 
+def roll_rates(rows: DataFrame, bands: Sequence[int] = OVERDUE_BANDS) -> DataFrame:
+    """Per form and month: how series moved between bands of overdue share since the month before.
+
+    ``balance`` is what they owed before the move, and ``roll_rate`` its share of all that came from
+    their band. Only series with a positive balance in both months count.
+    """
+    reached = (F.when(F.col("overdue") * 100 >= F.col("balance") * each, each) for each in bands)
+    month, history = month_number("month_end"), per_key(SERIES).orderBy("month_end")
+    origin = ("codigo_formato", "month_end", "from_band")
+    whole_band = F.sum("balance").over(Window.partitionBy(*origin))
+    return (
+        vintage_lines(rows)
+        .dropna(subset=LINE_KEY)
+        .groupBy(*SERIES, F.last_day("fecha_corte").alias("month_end"))
+        .agg(*sums("balance", "overdue"))
+        .where(F.col("balance") > 0)
+        .withColumn("to_band", F.greatest(F.lit(0), *reached))
+        .withColumns(
+            {
+                "from_band": F.lag("to_band").over(history),
+                "owed": F.lag("balance").over(history),
+                "months_since": month - F.lag(month).over(history),
+            }
+        )
+        .where(F.col("months_since") == 1)
+        .groupBy(*origin, "to_band")
+        .agg(F.count("*").alias("n_series"), F.sum("owed").alias("balance"))
+        .withColumn("roll_rate", ratio("balance", whole_band))
+    )
+
+
+def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the balance rolls into a worse or better overdue band from month to month."""
+    return roll_rates(Tables(spark, data_dir)["form_rows"])
+
+
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vintage curves: the overdue share of loans by opening month and age."""
     return curves(Tables(spark, data_dir)["form_rows"])

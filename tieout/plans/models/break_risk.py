@@ -74,7 +74,8 @@ def risk_features(rows: DataFrame, cutoff: date) -> DataFrame:
         "jumped": F.abs(magnitude - F.col("last_magnitude")) > 1,
         "changed_sign": F.signum("saldo") != F.col("last_sign"),
     }
-    described = lookup(lookup(rows, history, KEY, nulls_match=True), forms, ["formato"], nulls_match=True)
+    described = lookup(rows, history, KEY, nulls_match=True)
+    described = lookup(described, materialize(forms), ["formato"], nulls_match=True)
     values = (or_zero(value.cast("double")).alias(name) for name, value in features.items())
     return described.select("row_id", "fecha_corte", "label", *values)
 
@@ -89,12 +90,13 @@ def fit_risk(examples: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(weighted)
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25).fit(vectors)
     # Four places keep the order in which partial sums were added out of the scores.
-    terms = (round(float(w), 4) * F.col(name) for w, name in zip(model.coefficients.toArray(), features))
+    weights = model.coefficients.toArray().round(4).tolist()
+    terms = (weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))
 
 
 def break_risk(source: DataFrame, target: DataFrame, cutoff: date) -> DataFrame:
-    """Scores for the rows from the cutoff on, learned from those before; ``label`` is to evaluate."""
+    """Scores for the rows from the cutoff on, learned from those before, with their labels."""
     rows = materialize(labelled_rows(source, target.dropna(subset=["fecha_corte"])))
     examples = materialize(risk_features(rows, cutoff))
     is_past = F.col("fecha_corte") < cutoff

@@ -12,6 +12,7 @@ from tieout.functions.values import packed_date
 from tieout.plans.forms import SUBMISSION
 from tieout.plans.forms.layout import resolved_cells
 from tieout.plans.forms.typed_facts import DATA_TYPES
+from tieout.sizing import spread
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
@@ -60,7 +61,8 @@ def predict_types(rows: DataFrame, tables: Mapping[str, DataFrame], cutoff: date
     else:
         tree = DecisionTreeClassifier(maxDepth=7, maxBins=128, impurity="entropy", seed=1)
         predicted = tree.fit(training).transform(recent)
-    known, proposed = (F.get(F.lit(list(DATA_TYPES)), F.col(n).cast("int")) for n in ("label", "prediction"))
+    names = F.lit(list(DATA_TYPES))
+    known, proposed = (F.get(names, F.col(index).cast("int")) for index in ("label", "prediction"))
     return predicted.select(*EXAMPLE, known.alias("known_type"), proposed.alias("predicted_type"))
 
 
@@ -69,4 +71,4 @@ def form_cell_type_model(
 ) -> DataFrame:
     """Predicted data types of recent columns, to propose missing types and spot shifted columns."""
     tables = Tables(spark, data_dir)
-    return predict_types(tables["form_rows"], tables, cutoff)
+    return predict_types(spread(tables["form_rows"]), tables, cutoff)

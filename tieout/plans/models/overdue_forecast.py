@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import month_number, number
+from tieout.functions.values import month_number
 from tieout.operators.joins import lookup
+from tieout.operators.parsing import with_parsed
 from tieout.plans.forms import BALANCE, LINE_KEY, OVERDUE, SERIES
+from tieout.plans.forms.cells import cell_number
 from tieout.plans.forms.typed_facts import opening_date
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
@@ -16,15 +18,17 @@ from tieout.sources.tables import Tables
 _MATURE_AGE = 24
 # An age with fewer observed developments than this is forecast to stay as it is.
 _MIN_OBSERVATIONS = 3
+# Growth by this factor or more is a filing error, not a development.
+_WILDEST_FACTOR = 100
 
 
 def overdue_ratios(rows: DataFrame) -> DataFrame:
-    """Per series and cut date: overdue over balance in its plausible rows, and the vintage's age."""
+    """Per series and cut date: overdue over balance in its plausible rows, and its age."""
     balance, overdue = F.col("balance"), F.col("overdue")
     age = month_number("fecha_corte") - month_number(F.min("opened"))
+    lines = rows.dropna(subset=LINE_KEY)
     return (
-        rows.dropna(subset=LINE_KEY)
-        .withColumns({"balance": number(F.col(BALANCE)), "overdue": number(F.col(OVERDUE))})
+        with_parsed(lines, balance=cell_number(BALANCE), overdue=cell_number(OVERDUE))
         .where((balance > 0) & overdue.between(0, balance))
         .withColumn("opened", opening_date())
         .groupBy(*SERIES, "fecha_corte")
@@ -42,9 +46,10 @@ def development_factors(ratios: DataFrame, months: int) -> DataFrame:
     values, which bounds their memory and makes them independent of the order of rows.
     """
     dated = ratios.withColumn("month", month_number("fecha_corte"))
-    later = dated.select(*SERIES, (F.col("month") - months).alias("month"), F.col("ratio").alias("later"))
-    factor = F.round(F.when(F.col("later") < 100 * F.col("ratio"), F.col("later") / F.col("ratio")), 3)
-    onset = F.round(F.when(F.col("ratio") == 0, F.col("later")), 4)
+    start, end = F.col("ratio"), F.col("later")
+    later = dated.select(*SERIES, (F.col("month") - months).alias("month"), start.alias("later"))
+    factor = F.round(F.when(end < _WILDEST_FACTOR * start, end / start), 3)
+    onset = F.round(F.when(start == 0, end), 4)
     medians = (
         F.when(F.count(value) >= _MIN_OBSERVATIONS, F.median(value)).alias(name)
         for name, value in (("factor", factor), ("onset", onset))

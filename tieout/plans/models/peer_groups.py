@@ -5,22 +5,32 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.values import number
+from tieout.functions.values import ratio
+from tieout.operators.joins import lookup
+from tieout.operators.parsing import with_parsed
 from tieout.plans.forms import BALANCE, ENTITY, LENT, LOANS, OVERDUE
+from tieout.plans.forms.cells import cell_number
 from tieout.session import in_parallel
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 FEATURES = ["loan_size", "overdue_ratio"]
 
+# A variance below this is the rounding error of sums of equal ratios.
+_NEGLIGIBLE_VARIANCE = 1e-12
 
-def loan_books(rows: DataFrame) -> DataFrame:
-    """Per entity, over its plausible rows: the mean log size of a loan and the mean overdue share."""
-    loans, lent, balance, overdue = map(F.col, (LOANS, LENT, BALANCE, OVERDUE))
+
+def loan_books(rows: DataFrame, *per: str) -> DataFrame:
+    """The mean log size of a loan and the mean overdue share, per entity and any further columns.
+
+    Only plausible rows count.
+    """
+    columns = {"loans": LOANS, "lent": LENT, "balance": BALANCE, "overdue": OVERDUE}
+    loans, lent, balance, overdue = map(F.col, columns)
     return (
-        rows.withColumns({name: number(F.col(name)) for name in (LOANS, LENT, BALANCE, OVERDUE)})
+        with_parsed(rows, **{name: cell_number(column) for name, column in columns.items()})
         .where((loans > 0) & (lent > 0) & (balance > 0) & overdue.between(0, balance))
-        .groupBy(*ENTITY)
+        .groupBy(*ENTITY, *per)
         .agg(
             F.avg(F.log(lent) - F.log(loans)).alias("loan_size"),
             F.avg(overdue / balance).alias("overdue_ratio"),
@@ -34,7 +44,8 @@ def peer_groups(books: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame
     if books.isEmpty():
         return books.withColumn("peer_group", F.lit(0))
     raw = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(books)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    scaled = scaler.fit(raw).transform(raw)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=groups, seed=seed, maxIter=100).fit(scaled)
@@ -42,9 +53,45 @@ def peer_groups(books: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame
     best = min(in_parallel(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(scaled).select(*books.columns, numbers[F.col("prediction")].alias("peer_group"))
+    group = numbers[F.col("prediction")].alias("peer_group")
+    return best.transform(scaled).select(*books.columns, group)
+
+
+def peer_deviations(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each entity's overdue share per cut date, beside the mean of the others in its peer group.
+
+    ``score`` is the distance in standard deviations of those others. It is null unless there are
+    at least two of them and they differ.
+    """
+    peers, own = ("peer_group", "fecha_corte"), F.col("overdue_ratio")
+    monthly = loan_books(rows, "fecha_corte")
+    monthly = materialize(lookup(monthly, groups.select(*ENTITY, "peer_group"), ENTITY, "inner"))
+    totals = monthly.groupBy(*peers).agg(
+        (F.count("*") - 1).alias("n_peers"),
+        F.sum(own).alias("total"),
+        F.sum(own * own).alias("squares"),
+    )
+    count = F.col("n_peers")
+    mean = ratio(F.col("total") - own, count)
+    variance = ratio(F.col("squares") - own * own - count * mean * mean, count - 1)
+    score = F.when(variance > _NEGLIGIBLE_VARIANCE, (own - mean) / F.sqrt(variance))
+    return lookup(monthly, totals, peers).select(
+        *ENTITY,
+        "fecha_corte",
+        "peer_group",
+        own,
+        count,
+        mean.alias("peer_ratio"),
+        score.alias("score"),
+    )
 
 
 def entity_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's peer group, so that its filings can be judged against similar ones."""
     return peer_groups(loan_books(Tables(spark, data_dir)["form_rows"]))
+
+
+def entity_peer_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each entity's overdue share lies from that of its peers, cut date by cut date."""
+    rows = Tables(spark, data_dir)["form_rows"]
+    return peer_deviations(rows, peer_groups(loan_books(rows)))

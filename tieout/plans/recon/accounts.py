@@ -38,7 +38,7 @@ def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def account_status(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One labelled row per pair or unpaired row, with both sides' measures and the money at stake."""
+    """One labelled row per pair or unpaired row, with all measures and the money at stake."""
     return reconcile(source, target, ACCOUNTS).select(
         "record_id",
         "row_id",
@@ -72,6 +72,12 @@ def unstack_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return source, target
 
 
+def side_counts() -> list[Column]:
+    """Aggregates: how many stacked rows are from the source, and how many from the target."""
+    source, target = (F.count_if(on_side(side)) for side in (LEFT, RIGHT))
+    return [source.alias("n_source"), target.alias("n_target")]
+
+
 def leftovers(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The source rows and the target rows that find no partner."""
     rows = stack_by_id(source, target, *KEY, *MEASURES)

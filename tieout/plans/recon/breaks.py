@@ -38,6 +38,18 @@ from tieout.sources.scratch import materialize
 from tieout.sources.tables import small_frame
 
 
+def error_kind(ours: Column, theirs: Column) -> Column:
+    """The kind of error that would turn the source's amount into the target's."""
+    return (
+        F.when(ours.isNull(), "source_null")
+        .when(theirs.isNull(), "target_null")
+        .when(ours + theirs == 0, "sign")
+        .when((ours == theirs * 1000) | (theirs == ours * 1000), "scale")
+        .when(theirs == F.round(ours, 0), "rounded")
+        .otherwise("other")
+    )
+
+
 def measure_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per pair and measure that is off, with the kind of error that would explain it."""
     by_measure = (
@@ -50,20 +62,12 @@ def measure_differences(source: DataFrame, target: DataFrame) -> DataFrame:
         for measure in MEASURES
     )
     ours, theirs = F.col("source_value"), F.col("target_value")
-    cause = (
-        F.when(ours.isNull(), "source_null")
-        .when(theirs.isNull(), "target_null")
-        .when(ours + theirs == 0, "sign")
-        .when((ours == theirs * 1000) | (theirs == ours * 1000), "scale")
-        .when(theirs == F.round(ours, 0), "rounded")
-        .otherwise("other")
-    )
     return (
         pair(source, target, ACCOUNTS, "inner")
         .where(~measures_agree(ACCOUNTS))
         .select("record_id", "row_id", F.inline(F.array(*by_measure)))
         .where(~agree(ours, theirs))
-        .withColumn("cause", cause)
+        .withColumn("cause", error_kind(ours, theirs))
     )
 
 
@@ -83,7 +87,7 @@ def top_breaks(status: DataFrame, count: int = 10) -> DataFrame:
 
 
 def audit_sample(status: DataFrame, size: int = 20, seed: int = 1) -> DataFrame:
-    """A uniform sample per cut date and label: the rows with the smallest seeded hash of their ids."""
+    """A uniform sample per cut date and label: the rows whose ids have the least seeded hash."""
     stratum = ("fecha_corte", "estado")
     rows = materialize(status.select("record_id", "row_id", *stratum, "diferencia"))
     lot = F.xxhash64(F.lit(seed), F.col("record_id").isNull(), "record_id", "row_id")

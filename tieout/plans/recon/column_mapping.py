@@ -18,6 +18,7 @@ from tieout.plans.recon.rules import (
     proven_results,
     read_rules,
 )
+from tieout.sizing import spread
 from tieout.sources.extract_records import FILE, FOLDER, data_records, file_headers
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables, small_frame
@@ -45,7 +46,8 @@ def propose_mappings(tables: Mapping[str, DataFrame], period: Period) -> DataFra
 
     headers = materialize(file_headers(records))
     cells = [_target_cells(rule_id, result) for rule_id, result in results.items()]
-    counts = materialize(_value_counts(reduce(DataFrame.union, cells, _extract_cells(records, headers))))
+    all_cells = reduce(DataFrame.union, cells, _extract_cells(spread(records), headers))
+    counts = materialize(_value_counts(all_cells))
     profiles = materialize(_profiles(counts))
     overlaps = _overlaps(counts, profiles).collect()
     columns = lookup(profiles, _header_names(headers), _COLUMN).collect()
@@ -85,17 +87,20 @@ def _target_cells(rule_id: int, result: DataFrame) -> DataFrame:
 
 
 def _header_names(headers: DataFrame) -> DataFrame:
-    names = headers.select(*FOLDER, F.posexplode(raw_fields(F.col("header"))).alias("position", "name"))
+    fields = F.posexplode(raw_fields(F.col("header")))
+    names = headers.select(*FOLDER, fields.alias("position", "name"))
     return names.groupBy(*_COLUMN).agg(F.min(unquoted(F.col("name"))).alias("name"))
 
 
 def _value_counts(cells: DataFrame) -> DataFrame:
     """How often each column holds each value; '007' and '7.00' are one, as are 'Sur' and 'SUR'."""
     text = F.col("text")
-    typed = cells.withColumns({"day": date_text(text), "number": text_amount(text)})
-    plain = F.coalesce(F.col("day").cast("string"), F.col("number").cast("string"), F.lower(F.trim(text)))
+    spellings = cells.groupBy(*_COLUMN, "text").count()
+    typed = spellings.withColumns({"day": date_text(text), "number": text_amount(text)})
+    readings = (F.col(name).cast("string") for name in ("day", "number"))
+    plain = F.coalesce(*readings, F.lower(F.trim(text)))
     value = F.when(plain != "", F.xxhash64(plain)).alias("value")
-    return typed.groupBy(*_COLUMN, value, "day", "number").agg(F.count("*").alias("n"))
+    return typed.groupBy(*_COLUMN, value, "day", "number").agg(F.sum("count").alias("n"))
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
@@ -132,7 +137,9 @@ def _overlaps(counts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _assign(overlaps: Iterable[Row], fields: Iterable[int], columns: Iterable[int]) -> Iterator[tuple]:
+def _assign(
+    overlaps: Iterable[Row], fields: Iterable[int], columns: Iterable[int]
+) -> Iterator[tuple]:
     """(field, column, overlap), best pairs first and one to one; then what is left, with None."""
     fields, columns = set(fields), set(columns)
     for row in sorted(overlaps, key=lambda row: (-row.overlap, row.position, row.column)):

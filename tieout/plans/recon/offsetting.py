@@ -9,7 +9,7 @@ the ways of ``BONDS``. Every such set is tried, whatever its size and however la
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
@@ -25,7 +25,9 @@ BONDS = (
     "booked_together",  # consecutive ids
     "same_operations",  # the same number of operations
     "remainder",  # all that is left of the ledger
+    "few_left",  # any rows at all, once so few are left that a chance hit is unlikely
 )
+FEW_ROWS = 6
 
 _SIDE = (*LEDGER, "side")
 _SET = (*_SIDE, "bond", "tag")
@@ -69,10 +71,24 @@ def _memberships(rows: DataFrame) -> DataFrame:
     """Each row once per bond, with the ``tag`` that it shares with the rest of that set."""
     rows = rows.withColumn("cents", (F.col("saldo") * 100).cast("decimal(29,0)"))
     shares = consecutive_runs(rows.select(*_SIDE, "cents").distinct(), _SIDE, "cents", "share")
-    rows = lookup(consecutive_runs(rows, _SIDE, "id", "booking"), shares, [*_SIDE, "cents"])
+    in_runs = lookup(consecutive_runs(rows, _SIDE, "id", "booking"), shares, [*_SIDE, "cents"])
     tags = (F.col("id"), F.col("share"), F.col("booking"), F.col("cantidad"), F.lit(0))
     tagged = F.posexplode(F.array(*(tag.cast("decimal(38,2)") for tag in tags)))
-    return rows.select(*_SIDE, "id", "saldo", tagged.alias("bond", "tag")).dropna(subset=["tag"])
+    bonded = in_runs.select(*_SIDE, "id", "saldo", tagged.alias("bond", "tag"))
+    return bonded.dropna(subset=["tag"]).unionByName(_subset_memberships(rows))
+
+
+def _subset_memberships(rows: DataFrame) -> DataFrame:
+    """Where few rows are left, each once per subset that holds it, tagged by the subset's bits."""
+    few = rows.groupBy(*_SIDE).count().where(F.col("count").between(3, FEW_ROWS))
+    subsets = F.sequence(F.lit(1), F.pow(2, "count").cast("int") - 1)
+    return (
+        lookup(rows, few, _SIDE, "inner")
+        .withColumn("bit", F.row_number().over(Window.partitionBy(*_SIDE).orderBy("id")) - 1)
+        .withColumn("tag", F.explode(subsets))
+        .where(F.getbit("tag", "bit") == 1)
+        .select(*_SIDE, "id", "saldo", F.lit(BONDS.index("few_left")).alias("bond"), "tag")
+    )
 
 
 def _proposals(rows: DataFrame) -> DataFrame:
@@ -85,7 +101,8 @@ def _proposals(rows: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("id")).alias("content"),
     )
     identity = ["size", "first", "content"]
-    strongest = sets.groupBy(*_SIDE, "total", *identity).agg(F.min(F.struct("bond", "tag")).alias("by"))
+    strongest_bond = F.min(F.struct("bond", "tag")).alias("by")
+    strongest = sets.groupBy(*_SIDE, "total", *identity).agg(strongest_bond)
     placed = number_rows(strongest.select("*", "by.*"), [*_SIDE, "total"], identity, "place")
 
     def of_side(side: int, name: str) -> Column:
@@ -98,7 +115,8 @@ def _proposals(rows: DataFrame) -> DataFrame:
         F.array(of_side(LEFT, "by"), of_side(RIGHT, "by")).alias("sets"),
     )
     halves = groups.dropna().select("*", F.posexplode("sets").alias("side", "by"))
-    return materialize(lookup(members, halves.select("*", "by.*").drop("sets", "by"), _SET, "inner"))
+    paired_sets = halves.select("*", "by.*").drop("sets", "by")
+    return materialize(lookup(members, paired_sets, _SET, "inner"))
 
 
 def _undisputed(proposals: DataFrame) -> DataFrame:

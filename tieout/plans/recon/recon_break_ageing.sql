@@ -9,7 +9,8 @@ WITH dated AS (
 ), breaks AS (
   SELECT
     *,
-    month_no - dense_rank() OVER (PARTITION BY formato, entidad, cuenta ORDER BY month_no) AS stretch
+    month_no - dense_rank() OVER (PARTITION BY formato, entidad, cuenta ORDER BY month_no)
+      AS stretch
   FROM dated
   WHERE estado <> 'correcto'
 )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import fold
-from tieout.functions.values import TOTAL, month_number
+from tieout.functions.values import CENT, TOTAL, month_number
 from tieout.operators.joins import lookup, pair_rows
 from tieout.operators.matching import match_nearest, zip_in_order
 from tieout.operators.reconcile import (
@@ -22,7 +22,6 @@ from tieout.operators.reconcile import (
     measures_agree,
     pair_agreeing,
 )
-from tieout.operators.sides import LEFT, RIGHT, on_side
 from tieout.operators.similar_text import similar_texts
 from tieout.plans.recon.accounts import (
     ACCOUNT,
@@ -33,6 +32,7 @@ from tieout.plans.recon.accounts import (
     leftovers,
     read_sides,
     stack_by_id,
+    unstack_by_id,
 )
 from tieout.sources.scratch import materialize
 
@@ -71,10 +71,10 @@ def key_near_matches(missing: DataFrame, surplus: DataFrame, max_edits: int = 2)
         .dropna()
         .withColumns({name: fold(F.col(name)) for name in ("entidad", "cuenta")})
     )
-    lefts, rights = (folded.where(on_side(side)) for side in (LEFT, RIGHT))
-    close = similar_texts(lefts, rights, block, "cuenta", max_edits)
-    records = lefts.select(*block, F.col("cuenta").alias("left_text"), F.col("id").alias("record_id"))
-    rows = rights.select(*block, F.col("cuenta").alias("right_text"), F.col("id").alias("row_id"))
+    records, rows = unstack_by_id(folded)
+    close = similar_texts(records, rows, block, "cuenta", max_edits)
+    records = records.withColumnRenamed("cuenta", "left_text")
+    rows = rows.withColumnRenamed("cuenta", "right_text")
     near = materialize(lookup(records, close, [*block, "left_text"], "inner").drop("left_text"))
     candidates = pair_rows(near, rows, [*block, "right_text"], "inner")
     return candidates.select("record_id", "row_id", "distance")
@@ -107,9 +107,10 @@ def split_matches(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     )
     # Only lists that appear in the result are ever gathered.
     claimed = lookup(pieces, missing.select(*KEY).distinct(), KEY, "semi")
+    row_ids = F.sort_array(F.collect_list("row_id"))
     wholes = (
         claimed.groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"), F.sum("saldo").alias("saldo_az"))
+        .agg(row_ids.alias("row_ids"), F.sum("saldo").alias("saldo_az"))
         .where(F.size("row_ids") >= 2)
     )
     return lookup(missing, wholes, KEY, "inner").select(
@@ -126,12 +127,12 @@ def residual_matches(
     return match_nearest(rows, LEDGER, int(reach * 100)).select(
         F.col("left_id").alias("record_id"),
         F.col("right_id").alias("row_id"),
-        (F.col("offset") * F.lit(Decimal("0.01"))).cast(TOTAL).alias("diferencia"),
+        (F.col("offset") * F.lit(CENT)).cast(TOTAL).alias("diferencia"),
     )
 
 
 def recon_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reconciliation in which every row is used exactly once, even with repeated or blank keys."""
+    """A reconciliation that uses every row exactly once, even with repeated or blank keys."""
     return one_to_one(*read_sides(spark, data_dir))
 
 

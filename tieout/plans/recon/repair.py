@@ -46,7 +46,8 @@ def merge_extract(balances: StoredTable, source: DataFrame) -> None:
             .otherwise(UPDATED)
         )
         measures = {m: F.when(action == KEPT, of_target(m)).otherwise(F.col(m)) for m in MEASURES}
-        merged = winners.join(survivors, list(KEY), "left").withColumns({"action": action, **measures})
+        merged = winners.join(survivors, list(KEY), "left")
+        merged = merged.withColumns({"action": action, **measures})
         untouched = current.where(~none_null(KEY))
         balances.rewrite(cut_dates, merged.select(*current.columns).union(untouched))
 

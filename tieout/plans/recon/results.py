@@ -1,6 +1,7 @@
 """The history of reconciliations: one result table per origin."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +10,38 @@ from pyspark.sql import functions as F
 from tieout.operators.reconcile import SURPLUS, TARGET_SUFFIX, label_counts
 from tieout.sources.locations import Location
 from tieout.sources.stored_table import StoredTable
+from tieout.sources.tables import small_frame
 
 PARTITION = ("fecha_validacion", "fecha_corte", "id_parametro")
 POSITIONS = 5
 
+# How a run can end, apart from the verdicts of ``RuleRefused``. All but the first are failures.
+WRITTEN = "written"
+BAD_PARAMETER = "bad_parameter"
+NO_CUT_DATE = "no_cut_date"
+WRITE_ERROR = "write_error"
+
 _LABELLED, _UNDATED = "labelled", "undated"
+_REPORT = "fecha_validacion date, id_parametro bigint, origen string, outcome string, detail string"
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """What became of one rule and origin."""
+
+    rule_id: int | None
+    origin: str | None
+    outcome: str
+    detail: str = ""
+
+    @property
+    def succeeded(self) -> bool:
+        return self.outcome == WRITTEN
 
 
 @dataclass(frozen=True)
 class ResultStore:
-    """Result tables under ``origen=<origin>/rows=labelled``, partitioned as in ``PARTITION``.
+    """Result tables in ``tables/origen=<origin>/rows=labelled``, partitioned by ``PARTITION``.
 
     Rows without any cut date fit no partition. They are set aside in ``rows=undated`` by the same
     write. All rules share one layout of text columns, ``valorN`` for the source and ``valorN_az``
@@ -47,6 +70,15 @@ class ResultStore:
         table.empty_partitions([(_UNDATED, validation_date, None, rule_id)])
         table.replace_partitions(rows)
 
+    def write_reports(self, reports: Iterable[RunReport], validation_date: date) -> None:
+        """Store the reports of a run of all rules, in place of any earlier ones of that date."""
+        rows = [(validation_date, *astuple(report)) for report in reports]
+        self._reports().replace_partitions(small_frame(self.folder.spark, rows, _REPORT))
+
+    def table_of(self, origin: str) -> StoredTable:
+        """One origin's result table."""
+        return self._all(POSITIONS).section(origin).section(_LABELLED)
+
     def read(self, positions: int = POSITIONS) -> DataFrame:
         """The stored rows of all origins; ask for more positions if some rule is wider."""
         return self._all(positions).read().where(F.col("rows") == _LABELLED).drop("rows")
@@ -60,6 +92,22 @@ class ResultStore:
         counts = [F.count("*").alias("n_rows"), *label_counts()]
         return self.read().groupBy("origen", *PARTITION).agg(*counts)
 
+    def scorecard(self) -> DataFrame:
+        """The stored reports with their rows per label, and the number of rows set aside."""
+        run = ["fecha_validacion", "id_parametro", "origen"]
+        is_labelled = F.col("rows") == _LABELLED
+        counts = (
+            self._all(POSITIONS)
+            .read()
+            .withColumn("estado", F.when(is_labelled, F.col("estado")))
+            .groupBy(*run)
+            .agg(*label_counts(), F.count_if(~is_labelled).alias("n_undated"))
+        )
+        return self._reports().read().drop("detail").join(counts, run, "left").fillna(0)
+
+    def _reports(self) -> StoredTable:
+        return StoredTable.declare(self.folder / "reports", _REPORT, "fecha_validacion")
+
     def _position(self, n: int, width: int) -> list[Column]:
         names = f"valor{n}", f"valor{n}{TARGET_SUFFIX}"
         if n > width:
@@ -75,7 +123,7 @@ class ResultStore:
             "origen string, `rows` string, id_parametro bigint, fecha_validacion date,"
             f" fecha_corte date, fecha_corte_az string, {values}estado string"
         )
-        return StoredTable.declare(self.folder, ddl, "origen", "rows", *PARTITION)
+        return StoredTable.declare(self.folder / "tables", ddl, "origen", "rows", *PARTITION)
 
 
 def _as_text(name: str) -> Column:

@@ -43,7 +43,10 @@ _log = logging.getLogger(__name__)
 
 
 class RuleRefused(Exception):
-    """A rule can't be reconciled, for the reason in ``verdict``."""
+    """A rule can't be reconciled, for the reason in ``verdict``.
+
+    That is ``no_rule``, ``bad_query``, ``no_date``, ``no_extract`` or ``width``.
+    """
 
     def __init__(self, verdict: str, detail: str):
         super().__init__(f"{verdict}: {detail}")
@@ -111,14 +114,14 @@ class Assignment:
 
 @dataclass(frozen=True)
 class Target:
-    """A rule's warehouse side: ``fecha_corte``, then its other columns as ``valor1`` to ``valorN``."""
+    """A rule's warehouse side: ``fecha_corte``, then the others as ``valor1`` to ``valorN``."""
 
     rows: DataFrame
     comparison: Comparison
 
     @classmethod
     def of(cls, result: DataFrame, rule: Rule) -> Target:
-        """Give a query result's columns their roles: cut date and measures by name, the rest keys."""
+        """Give a result's columns their roles: cut date and measures by name, the rest keys."""
         is_date = [name.upper() in CUT_DATE_NAMES for name in result.columns]
         if sum(is_date) != 1:
             raise RuleRefused("no_date", f"exactly one column must be named as in {CUT_DATE_NAMES}")
@@ -132,7 +135,7 @@ class Target:
         typed = {name: amount(F.col(name), renamed.schema[name].dataType) for name in compared}
         if renamed.schema["fecha_corte"].dataType != T.DateType():
             typed["fecha_corte"] = date_text(F.col("fecha_corte").cast("string"))
-        rows = renamed.select(*(typed.get(n, F.col(n)).alias(n) for n in ("fecha_corte", *originals)))
+        rows = renamed.withColumns(typed).select("fecha_corte", *originals)
         return cls(rows, Comparison(keys, compared))
 
     @property
@@ -144,10 +147,11 @@ class Target:
 
         def typed(text: Column, column: T.StructField) -> Column:
             is_measure = column.name in self.comparison.measures
-            return text_amount(text) if is_measure else read_as(text, column.dataType)
+            value = text_amount(text) if is_measure else read_as(text, column.dataType)
+            return value.alias(column.name)
 
         columns = enumerate(self.rows.schema, start=1)
-        return fields.select(*(typed(field_at(n), column).alias(column.name) for n, column in columns))
+        return fields.select(*(typed(field_at(n), column) for n, column in columns))
 
 
 def read_rules(rules: DataFrame) -> dict[int, Rule]:
@@ -176,7 +180,7 @@ def plan_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame])
 
 
 def prove_runnable(result: DataFrame) -> None:
-    """Run a planned query without keeping its rows, to meet the errors that only data brings out."""
+    """Run a planned query without keeping its rows, to meet errors that only data brings out."""
     with _blaming_the_query():
         result.write.format("noop").mode("overwrite").save()
 
@@ -235,7 +239,7 @@ def assignments(rule_ids: Collection[int], files: DataFrame) -> list[Assignment]
 
 
 def check_rules(tables: Mapping[str, DataFrame], files: DataFrame, period: Period) -> DataFrame:
-    """A verdict per rule and origin on whether the target query and the inventoried files line up."""
+    """A verdict per rule and origin on whether the target query and the files line up."""
     targets = proven_targets(tables, period)
 
     def finding(assignment: Assignment) -> tuple:
@@ -279,7 +283,9 @@ def target_rows(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
     return reduce(DataFrame.union, usable, shape)
 
 
-def recon_rule_check(spark: SparkSession, data_dir: str, period: Period = THROUGH_2024) -> DataFrame:
+def recon_rule_check(
+    spark: SparkSession, data_dir: str, period: Period = THROUGH_2024
+) -> DataFrame:
     """Before a run: does each rule's target query line up with its extract files?"""
     tables = Tables(spark, data_dir)
     return check_rules(tables, file_inventory(tables["extract_records"]), period)

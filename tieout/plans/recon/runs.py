@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from tieout.operators.reconcile import TOLERANCE, reconcile
 from tieout.parameters import local_now, parse_date, parse_integer
 from tieout.plans.extracts.reading import land
-from tieout.plans.recon.results import ResultStore
+from tieout.plans.recon.results import (
+    BAD_PARAMETER,
+    NO_CUT_DATE,
+    WRITE_ERROR,
+    WRITTEN,
+    ResultStore,
+    RunReport,
+)
 from tieout.plans.recon.rules import (
     THROUGH_2024,
     Assignment,
@@ -34,32 +41,13 @@ from tieout.sources.extract_files import ExtractFiles
 from tieout.sources.scratch import work_folder
 from tieout.sources.tables import Tables
 
-# How a run can end. All but the first are failures.
-WRITTEN = "written"
-REFUSED = "refused"
-NO_CUT_DATE = "no_cut_date"
-WRITE_ERROR = "write_error"
-
+# The validation dates of the ready-made queries.
 EARLY_VALIDATION = date(2025, 1, 15)
 FINAL_VALIDATION = date(2025, 4, 1)
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunReport:
-    """What became of one rule and origin."""
-
-    rule_id: int | None
-    origin: str | None
-    outcome: str
-    detail: str = ""
-
-    @property
-    def succeeded(self) -> bool:
-        return self.outcome == WRITTEN
-
-
 @dataclass(frozen=True)
 class Reconciliation:
     """One validation run.
@@ -77,10 +65,12 @@ class Reconciliation:
     limit_source: bool = False
 
     def run_all(self) -> list[RunReport]:
-        """Reconcile every rule with each origin that has files for it, several at a time."""
+        """Reconcile every rule with each origin that has files for it, and store the reports."""
         rules = read_rules(self.tables["recon_rules"])
         work = assignments(rules, self.extracts.inventory)
-        return in_parallel(lambda each: self._report(rules.get(each.rule_id), each), work)
+        reports = in_parallel(lambda each: self._report(rules.get(each.rule_id), each), work)
+        self.results.write_reports(reports, self.validation_date)
+        return reports
 
     def run_one(self, rule_id: int, origin: str) -> RunReport:
         """Reconcile one rule with one origin."""
@@ -94,7 +84,7 @@ class Reconciliation:
         try:
             outcome, detail = self._run(self._lined_up(rule, assignment), assignment), ""
         except RuleRefused as refusal:
-            outcome, detail = REFUSED, str(refusal)
+            outcome, detail = refusal.verdict, str(refusal)
         except (PySparkException, Py4JJavaError) as error:
             outcome, detail = WRITE_ERROR, str(error)
         report = RunReport(assignment.rule_id, assignment.origin, outcome, detail)
@@ -153,7 +143,7 @@ def run_scheduled(
         day = parse_date("validation date", validation_date or local_now().date().isoformat())
     except ValueError as error:
         _log.warning("%s", error)
-        return RunReport(None, origin, REFUSED, f"bad_parameter: {error}")
+        return RunReport(None, origin, BAD_PARAMETER, str(error))
     if extracts is None:
         chosen = (F.col("id_parametro") == rule) & (F.col("origen") == origin)
         extracts = land(tables["extract_records"].where(chosen))
@@ -172,11 +162,14 @@ def recon_run(
     spark: SparkSession, data_dir: str, validation_date: date = FINAL_VALIDATION
 ) -> DataFrame:
     """The whole reconciliation: every rule's extract against its target query, as stored."""
-    tables, results = Tables(spark, data_dir), _new_store(spark)
-    extracts = land(tables["extract_records"])
-    run = Reconciliation(tables, extracts, results, THROUGH_2024, validation_date)
-    raise_write_errors(*run.run_all())
-    return results.read()
+    return _run_all_rules(Tables(spark, data_dir), validation_date).read()
+
+
+def recon_run_report(
+    spark: SparkSession, data_dir: str, validation_date: date = FINAL_VALIDATION
+) -> DataFrame:
+    """The scorecard of a whole reconciliation: each rule's outcome and its counts per label."""
+    return _run_all_rules(Tables(spark, data_dir), validation_date).scorecard()
 
 
 def recon_run_one_rule(spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
@@ -198,7 +191,15 @@ def recon_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_store(spark: SparkSession) -> ResultStore:
-    return ResultStore(work_folder(spark, "reconciliation") / "results")
+    return ResultStore(work_folder(spark, "reconciliation"))
+
+
+def _run_all_rules(tables: Tables, validation_date: date) -> ResultStore:
+    records = tables["extract_records"]
+    results = _new_store(records.sparkSession)
+    run = Reconciliation(tables, land(records), results, THROUGH_2024, validation_date)
+    raise_write_errors(*run.run_all())
+    return results
 
 
 def _run_first_rule(tables: Tables, results: ResultStore, **parameters: str) -> None:
@@ -209,4 +210,4 @@ def _run_first_rule(tables: Tables, results: ResultStore, **parameters: str) ->
         "operator": ">=",
         "validation_date": FINAL_VALIDATION.isoformat(),
     }
-    raise_write_errors(run_scheduled(tables, results, **{**usual, **parameters}))
+    raise_write_errors(run_scheduled(tables, results, **(usual | parameters)))

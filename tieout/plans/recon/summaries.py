@@ -11,7 +11,7 @@ from tieout.functions.aggregates import sum_if, sums
 from tieout.functions.logic import all_of, any_of, is_blank, none_null
 from tieout.functions.values import AMOUNT, or_zero, ratio
 from tieout.operators.reconcile import agree, is_break, label_counts, measures_agree
-from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
+from tieout.operators.sides import stack_sides
 from tieout.operators.tallies import label_under, tally_pairs
 from tieout.plans.extracts.reading import typed_totals
 from tieout.plans.recon.accounts import (
@@ -20,6 +20,7 @@ from tieout.plans.recon.accounts import (
     MEASURES,
     account_tallies,
     read_sides,
+    side_counts,
     warehouse_accounts,
 )
 from tieout.sources.tables import Tables, small_frame
@@ -98,7 +99,7 @@ def control_totals(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Keys that are incomplete or repeated, with the number of result rows that each would cause."""
+    """Keys that are incomplete or repeated, with the number of result rows that each causes."""
     n_source, n_target = F.col("n_source"), F.col("n_target")
     pairs_up = none_null(KEY) & (n_source > 0) & (n_target > 0)
     n_result = F.when(pairs_up, n_source * n_target).otherwise(n_source + n_target)
@@ -108,7 +109,8 @@ def duplicate_keys(source: DataFrame, target: DataFrame) -> DataFrame:
         .when(n_source > 1, "source_repeated")
         .when(n_target > 1, "target_repeated")
     )
-    judged = _count_sides(source, target, KEY).withColumns({"n_result": n_result, "problem": problem})
+    counts = _count_sides(source, target, KEY)
+    judged = counts.withColumns({"n_result": n_result, "problem": problem})
     return judged.where(F.col("problem").isNotNull())
 
 
@@ -144,7 +146,7 @@ def _count_sides(source: DataFrame, target: DataFrame, columns: Sequence[str]) -
     return (
         stack_sides(source.select(*columns), target.select(*columns))
         .groupBy(*columns)
-        .agg(F.count_if(on_side(LEFT)).alias("n_source"), F.count_if(on_side(RIGHT)).alias("n_target"))
+        .agg(*side_counts())
     )
 
 
@@ -164,7 +166,7 @@ def recon_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that distort a reconciliation: repeated ones multiply rows, incomplete ones never pair."""
+    """Keys that distort a reconciliation: repeats multiply rows, incomplete ones never pair."""
     return duplicate_keys(*read_sides(spark, data_dir))
 
 

@@ -58,7 +58,9 @@ class ExtractFiles:
         )
         width = F.array_size(raw_fields(F.min_by("value", "position")))
         inventory = opening.groupBy(*FILE).agg(
-            (F.count("*") - 1).alias("n_records"), width.alias("min_width"), width.alias("max_width")
+            (F.count("*") - 1).alias("n_records"),
+            width.alias("min_width"),
+            width.alias("max_width"),
         )
         return cls(root, inventory)
 
@@ -95,7 +97,8 @@ class LandedFiles(ExtractFiles):
             F.lit(0).alias("line_no"),
             F.col("header").alias("csv_text"),
         )
-        bodies = lookup(data_records(records), files.select(*FILE, "width", "n_parts"), FILE, "inner")
+        shapes = files.select(*FILE, "width", "n_parts")
+        bodies = lookup(data_records(records), shapes, FILE, "inner")
         bodies = bodies.withColumn("part", F.pmod(F.xxhash64("record_id"), F.col("n_parts")))
         lines = headers.unionByName(bodies.select(*headers.columns)).select(
             *FOLDER,

@@ -85,4 +85,6 @@ class OwnLocation(Location):
 
 @lru_cache(maxsize=4)
 def _hadoop_of(spark: SparkSession) -> tuple[Any, Any]:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+    """Hadoop's path class, and its settings with any storage credentials set on the session."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.Path, settings

@@ -1,5 +1,7 @@
 """The columns of the input tables. Timestamps are local time, without zone."""
 
+from pyspark.sql.types import StructType
+
 # One row per line of a filed form; ``tieout.plans.forms`` explains the terms. Beside these, each
 # form has as many value columns, col1 to colN, as it needs.
 FORM_ROW_DESCRIPTORS = """
@@ -74,3 +76,9 @@ DECLARED = {
     "extract_records": EXTRACT_RECORDS,
     "report_rows": REPORT_ROWS,
 }
+
+
+def form_row_schema(value_columns: int) -> StructType:
+    """The columns of forms with up to this many value columns, which hold text as typed in."""
+    values = "".join(f", col{n} string" for n in range(1, value_columns + 1))
+    return StructType.fromDDL(FORM_ROW_DESCRIPTORS + values)

@@ -51,10 +51,12 @@ class StoredTable:
         return cls(folder, StructType.fromDDL(ddl), (*partition_by, *derived), derived)
 
     @classmethod
-    def copy_of(cls, rows: DataFrame, folder: Location, *partition_by: str) -> Self:
-        """Store the rows as a new table; fails if the folder exists."""
+    def copy_of(
+        cls, rows: DataFrame, folder: Location, *partition_by: str, clustered: bool = False
+    ) -> Self:
+        """Store the rows as a new table, as ``append`` would; fails if the folder exists."""
         table = cls(folder, rows.schema, partition_by)
-        table._writer(rows).mode("errorifexists").parquet(folder.path)
+        table._writer(rows, clustered).mode("errorifexists").parquet(folder.path)
         return table
 
     @property

@@ -4,14 +4,16 @@ Each ``.sql`` file lies beside the code it describes and is written for clarity,
 tests compare the two. A file names the other files that it reads from in a ``-- uses:`` line.
 """
 
+import re
 from pathlib import Path
 from textwrap import indent
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_sql_form(name: str) -> bool:
+    """Whether there is a SQL file of this name."""
     return name in _FILES
 
 
@@ -26,6 +28,8 @@ def _text(name: str) -> str:
 
 
 def _with_sources(name: str) -> list[str]:
-    declared = (line.removeprefix(_USES) for line in _text(name).splitlines() if line.startswith(_USES))
-    sources = (source.strip() for line in declared for source in line.split(","))
-    return list(dict.fromkeys([*(step for source in sources for step in _with_sources(source)), name]))
+    """The file after all those that it needs, each once."""
+    declared = _USES.search(_text(name))
+    sources = declared[1].split(", ") if declared else []
+    needed = [step for source in sources for step in _with_sources(source)]
+    return list(dict.fromkeys([*needed, name]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.aggregates import sum_if
+from tieout.functions.aggregates import sum_if, sums
 from tieout.functions.values import date_text
 from tieout.operators.reconcile import (
     CORRECT,
@@ -21,7 +21,7 @@ from tieout.operators.reconcile import (
 from tieout.plans.calendar import cut_dates
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import ACCOUNTS, warehouse_accounts
-from tieout.sources.extract_records import FOLDER, data_records
+from tieout.sources.extract_records import FILE, FOLDER, data_records
 from tieout.sources.locations import Location
 from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.stored_table import StoredTable
@@ -77,11 +77,13 @@ class LandingReconciliation:
         return cls(report_rows, delivery_table(folder / "labelled", schema), verdicts)
 
     def absorb(self, records: DataFrame, delivery: int) -> None:
+        """Label a delivery against the warehouse rows of its cut dates only."""
         source = materialize(typed_detail(records, "file_name"))
         in_period = F.col("tie_fecha").isin(cut_dates(source))
         target = warehouse_accounts(self.report_rows.where(in_period))
         labelled = reconcile(source, target, ACCOUNTS, "left")
-        store_delivery(self.labelled, labelled.withColumn("diferencia", difference("saldo")), delivery)
+        labelled = labelled.withColumn("diferencia", difference("saldo"))
+        store_delivery(self.labelled, labelled, delivery)
         self.verdicts.absorb(self.labelled.read([(delivery,)]), delivery)
 
 
@@ -96,7 +98,7 @@ def _file_counts(labelled: DataFrame) -> DataFrame:
 def _file_verdicts(partials: DataFrame) -> DataFrame:
     figures = ("n_records", *(f"n_{label}" for label in LABELS), "abs_diferencia")
     breaks = sum(F.col(f"n_{label}") for label in LABELS if label != CORRECT)
-    totals = partials.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in figures))
+    totals = partials.groupBy("file_name").agg(*sums(*figures))
     return totals.withColumn("passed", breaks == 0)
 
 
@@ -105,7 +107,7 @@ def stream_extract_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = Tables(spark, data_dir)["extract_records"], work_folder(spark, "stream")
     table = distinct_records(folder / "records", records.schema)
     replay(by_arrival((records, "extraido_en")), table.absorb, folder)
-    return table.read().select("record_id", *FOLDER, "file_name", "first_seen", "last_seen", "n_copies")
+    return table.read().select("record_id", *FILE, "first_seen", "last_seen", "n_copies")
 
 
 def stream_extract_recon(spark: SparkSession, data_dir: str) -> DataFrame:

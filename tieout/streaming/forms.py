@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.values import text_amount
+from tieout.functions.aggregates import sums
 from tieout.operators.joins import lookup
 from tieout.plans.calendar import cut_dates
-from tieout.plans.forms import BALANCE, ENTITY, SUBMISSION
+from tieout.plans.forms import BALANCE, ENTITY, SENDING, SUBMISSION
 from tieout.plans.forms.balance import count_rejected_cells
 from tieout.plans.forms.batches import form_load_entries
+from tieout.plans.forms.cells import cell_amount
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.sources.locations import Location
@@ -64,13 +65,15 @@ class ContinuousLoad:
 
 def current_transmissions(folder: Location, schema: StructType) -> LiveTable:
     """Per submission: its last received transmission, with its number of rows and its balance."""
-    sent = (*SUBMISSION, "cidt")
-    span = [F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
+    span = (
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*sent).agg(
+        return rows.groupBy(*SENDING).agg(
             F.count("*").alias("n_rows"),
-            F.sum(text_amount(F.col(BALANCE))).alias("balance"),
+            F.sum(cell_amount(BALANCE)).alias("balance"),
             F.min("recibido_en").alias("first_received"),
             F.max("recibido_en").alias("last_received"),
         )
@@ -78,8 +81,8 @@ def current_transmissions(folder: Location, schema: StructType) -> LiveTable:
     def combine(partials: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_received", "cidt", "n_rows", "balance")).alias("latest")
         return (
-            partials.groupBy(*sent)
-            .agg(*(F.sum(name).alias(name) for name in ("n_rows", "balance")), *span)
+            partials.groupBy(*SENDING)
+            .agg(*sums("n_rows", "balance"), *span)
             .groupBy(*SUBMISSION)
             .agg(latest, F.count("*").alias("n_cidt"), *span)
             .select(
@@ -116,7 +119,7 @@ def daily_intake(folder: Location, schema: StructType) -> LiveTable:
         return partials.groupBy(*day, "codigo_formato").agg(
             F.sum("n_rows").alias("n_rows"),
             F.count_distinct("fecha_corte", *ENTITY).alias("n_submissions"),
-            *(F.sum(name).alias(name) for name in ("n_late", "n_rejected_cells")),
+            *sums("n_late", "n_rejected_cells"),
         )
 
     return LiveTable.declare(folder, schema, summarise, combine, "received_month")

@@ -23,12 +23,13 @@ def delivery_table(folder: Location, schema: StructType, *partition_by: str) ->
 
 
 def store_delivery(table: StoredTable, rows: DataFrame, delivery: int) -> None:
+    """Store a delivery's rows in a ``delivery_table``."""
     table.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``summarise`` reduces a delivery to partial results, and ``combine`` merges any number of them.
+    """``summarise`` reduces a delivery to partial results, and ``combine`` merges those.
 
     The partials are kept, and a delivery upserts by recombining those of the partitions that it
     touches. So the order and division of deliveries don't matter, and nothing is ever too late.
@@ -41,7 +42,12 @@ class LiveTable:
 
     @classmethod
     def declare(
-        cls, folder: Location, schema: StructType, summarise: Step, combine: Step, *partition_by: str
+        cls,
+        folder: Location,
+        schema: StructType,
+        summarise: Step,
+        combine: Step,
+        *partition_by: str,
     ) -> LiveTable:
         """For deliveries of the given schema. Both steps must keep the partition columns."""
         partial = summarise(empty_frame(folder.spark, schema))
@@ -50,6 +56,7 @@ class LiveTable:
         return cls(partials, current, summarise, combine)
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
+        """Take in a delivery; taking it in again changes nothing."""
         partial = self.summarise(rows)
         touched = self.current.partitions_of(partial)
         if touched:
@@ -57,4 +64,5 @@ class LiveTable:
             self.current.replace_partitions(self.combine(self.partials.read(touched)))
 
     def read(self) -> DataFrame:
+        """The aggregate of all deliveries so far."""
         return self.current.read()

@@ -32,8 +32,8 @@ _UNPAIRED = -1
 
 def both_sides(records: DataFrame, report_rows: DataFrame) -> DataFrame:
     """Extract records and warehouse rows, streaming or not, as one typed flow of arrivals."""
-    source = typed_detail(records, "extraido_en").withColumnRenamed("extraido_en", "arrived")
-    target = warehouse_accounts(report_rows, "cargado_en").withColumnRenamed("cargado_en", "arrived")
+    source = typed_detail(records.withColumnRenamed("extraido_en", "arrived"), "arrived")
+    target = warehouse_accounts(report_rows.withColumnRenamed("cargado_en", "arrived"), "arrived")
     return stack_by_id(source, target, "arrived", *KEY, *MEASURES)
 
 
@@ -72,11 +72,11 @@ class ParallelRun:
         if not spans:
             return
         store_delivery(self.arrivals, rows, delivery)
-        cut_dates, firsts, lasts = zip(*spans)
+        days, firsts, lasts = zip(*spans)
         reach = (min(firsts) - self.patience, max(lasts) + self.patience)
-        nearby = self.arrivals.read([(day,) for day in cut_dates]).where(
-            F.col("arrived").between(*(F.lit(end.isoformat()).cast("timestamp_ntz") for end in reach))
-        )
+        earliest, latest = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in reach)
+        same_periods = self.arrivals.read([(day,) for day in days])
+        nearby = same_periods.where(F.col("arrived").between(earliest, latest))
         patience = F.make_dt_interval(secs=F.lit(self.patience.total_seconds()))
         pairs = reconcile(*unstack_by_id(nearby), ACCOUNTS, "inner").where(
             (F.abs(F.col("arrived") - F.col("arrived_az")) <= patience)
@@ -85,7 +85,7 @@ class ParallelRun:
         store_delivery(self.results, _result_rows(pairs), delivery)
 
     def report_unpaired(self) -> None:
-        """Store the rows that are still waiting as unpaired, in place of any earlier such report."""
+        """Store the rows that are still waiting as unpaired, in place of any earlier report."""
         self.results.empty_partitions([(_UNPAIRED,)])
         ids = F.posexplode(F.array(*ACCOUNTS.row_ids)).alias("side", "id")
         paired = self.results.read().where(F.col("delivery") != _UNPAIRED).select(ids).distinct()
