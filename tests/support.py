@@ -1,14 +1,19 @@
 """Comparing results, and reading a data folder with DuckDB."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from tieout.sql_forms import sql_form
+from tieout.sources.locations import Location
+from tieout.sql_forms import has_sql_form, sql_form
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,3 +63,41 @@ def differences(actual, expected) -> str:
 def assert_same_rows(actual, expected) -> None:
     found = differences(actual, expected)
     assert not found, found
+
+
+def records_by_sql(statement: str, data_dir: str) -> list[SimpleNamespace]:
+    """The rows of a SQL file or of a statement, with their columns as attributes."""
+    text = sql_form(statement) if has_sql_form(statement) else statement
+    rows = duckdb_over(data_dir).sql(text).to_arrow_table().to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(folder: Location) -> set[Path]:
+    """The Parquet files under a folder, whose names change whenever they are written anew."""
+    return set(Path(folder.path).rglob("*.parquet"))
+
+
+class Stop(BaseException):
+    """Ends a job as a killed process would, past every ``except Exception``."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, its first call of a method."""
+    original = getattr(owner, method)
+
+    def stop(*args, **options):
+        if after:
+            original(*args, **options)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, method, stop)
+        yield

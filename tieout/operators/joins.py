@@ -55,19 +55,23 @@ def pair_rows(
     twins = {key: f"{key}{suffix}" for key in keys}
     hot = None if balanced or is_small(left, right) else hot_keys([left, right], keys, row_ids)
     if hot is None:
-        right = right.withColumnsRenamed(twins)
-        return left.join(right, _same_key(left, right, twins), how)
+        return _merge_join(left, right, twins, how)
 
-    left, right = _salted(left, keys, hot, side=0), _salted(right, keys, hot, side=1)
-    twins["_salt"] = "_right_salt"
-    right = right.withColumnsRenamed({**twins, "_copy": "_right_copy"})
+    left = _salted(left, keys, hot, side=0)
+    right = _salted(right, keys, hot, side=1).withColumnRenamed("_copy", "_right_copy")
     lone_copy = F.when(F.col("_salt").isNull(), F.col("_right_copy")).otherwise(
         F.col("_right_salt").isNull() & F.col("_copy")
     )
-    joined = left.join(right, _same_key(left, right, twins), how)
+    joined = _merge_join(left, right, {**twins, "_salt": "_right_salt"}, how)
     return joined.where(~lone_copy).drop("_salt", "_copy", "_right_salt", "_right_copy")
 
 
+def _merge_join(left: DataFrame, right: DataFrame, twins: Mapping[str, str], how: str) -> DataFrame:
+    """Judging by compressed file sizes, Spark might broadcast a few columns of a large table."""
+    right = right.withColumnsRenamed(dict(twins))
+    return left.join(right.hint("merge"), _same_key(left, right, twins), how)
+
+
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: int) -> DataFrame:
     splits = F.coalesce("_splits", F.lit(1))
     copied = F.coalesce(F.col("_heavy_side") != side, F.lit(False)) & none_null(keys)

@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from tieout.functions.values import AMOUNT, date_text, is_number, text_amount, whole_number
 from tieout.operators.parsing import with_parsed
+from tieout.sizing import spread
 from tieout.sources.extract_files import LandedFiles
-from tieout.sources.extract_records import FOLDER, data_records, field_at, split_records
-from tieout.sources.scratch import work_folder
+from tieout.sources.extract_records import (
+    FOLDER,
+    data_records,
+    field_at,
+    file_headers,
+    record_cells,
+    split_records,
+)
+from tieout.sources.scratch import materialize, work_folder
 from tieout.sources.tables import Tables
 
 
-def land(records: DataFrame) -> LandedFiles:
-    """The records as CSV files in a new work folder."""
-    return LandedFiles.land(records, work_folder(records.sparkSession, "extracts") / "files")
+def land(records: DataFrame, keep_names: bool = False) -> LandedFiles:
+    """The records as CSV files in a new work folder; see ``LandedFiles.land``."""
+    root = work_folder(records.sparkSession, "extracts") / "files"
+    return LandedFiles.land(records, root, keep_names)
 
 
 def typed_detail(records: DataFrame, *carried: str) -> DataFrame:
@@ -48,9 +57,9 @@ def _typed(records: DataFrame, kind: str, carried: tuple[str, ...], **columns: C
     return with_parsed(split, **columns).select(*carried, *columns)
 
 
-def infer_types(rows: DataFrame) -> DataFrame:
+def infer_types(records: DataFrame) -> DataFrame:
     """Per origin, rule and field: how many values fit each type, and the narrowest for all."""
-    value = F.col("value")
+    value = F.col("text")
 
     def all_fit(count: str) -> Column:
         return (F.col(count) == F.col("n_values")) & (F.col("n_values") > 0)
@@ -62,7 +71,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        rows.select(*FOLDER, F.posexplode("fields").alias("position", "value"))
+        record_cells(spread(records), materialize(file_headers(records)))
         .groupBy(*FOLDER, (F.col("position") + 1).alias("field_no"))
         .agg(
             F.count_if(value.isNull()).alias("n_null"),
@@ -77,12 +86,12 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
 def extract_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data record as a list of text fields, read from CSV files of several layouts."""
-    return land(Tables(spark, data_dir)["extract_records"]).read_all()
+    return land(Tables(spark, data_dir)["extract_records"], keep_names=True).read_all()
 
 
 def extract_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's column types, and how many values keep a column from a narrower one."""
-    return infer_types(extract_csv_read(spark, data_dir))
+    return infer_types(Tables(spark, data_dir)["extract_records"])
 
 
 def extract_detail_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,22 @@ from tieout.sources.tables import Tables
 
 
 def fact_amount() -> Column:
+    """A fact's money value as a two-place decimal."""
     return double_amount(F.col("fcsc_columna_valor"))
 
 
 def entity_totals(facts: DataFrame) -> DataFrame:
     """Per date and entity: its numbers of facts, form versions and batches, and their total."""
-    return facts.groupBy(FACT_DATE, "fcsc_ent_id").agg(
-        F.count("*").alias("n_facts"),
-        F.count_distinct("fcsc_for_id").alias("n_versions"),
-        F.count_distinct("sk_lote").alias("n_batches"),
-        F.sum(fact_amount()).alias("total"),
+    return (
+        facts.groupBy(FACT_DATE, "fcsc_ent_id", "fcsc_for_id", "sk_lote")
+        .agg(F.count("*").alias("n_facts"), F.sum(fact_amount()).alias("total"))
+        .groupBy(FACT_DATE, "fcsc_ent_id")
+        .agg(
+            F.sum("n_facts").alias("n_facts"),
+            F.count_distinct("fcsc_for_id").alias("n_versions"),
+            F.count_distinct("sk_lote").alias("n_batches"),
+            F.sum("total").alias("total"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ from tieout.plans.recon.rules import (
     read_rules,
 )
 from tieout.sizing import spread
-from tieout.sources.extract_records import FILE, FOLDER, data_records, file_headers
+from tieout.sources.extract_records import FOLDER, file_headers, record_cells
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables, small_frame
 
@@ -46,7 +46,7 @@ def propose_mappings(tables: Mapping[str, DataFrame], period: Period) -> DataFra
 
     headers = materialize(file_headers(records))
     cells = [_target_cells(rule_id, result) for rule_id, result in results.items()]
-    all_cells = reduce(DataFrame.union, cells, _extract_cells(spread(records), headers))
+    all_cells = reduce(DataFrame.union, cells, record_cells(spread(records), headers))
     counts = materialize(_value_counts(all_cells))
     profiles = materialize(_profiles(counts))
     overlaps = _overlaps(counts, profiles).collect()
@@ -72,14 +72,6 @@ def propose_mappings(tables: Mapping[str, DataFrame], period: Period) -> DataFra
     )
 
 
-def _extract_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
-    rows = lookup(data_records(records), headers.select(*FILE, "width"), FILE, "inner")
-    filled = F.concat("csv_text", F.repeat(F.lit(","), F.col("width")))
-    fields = F.slice(raw_fields(filled), F.lit(1), F.col("width"))
-    cells = rows.select(*FOLDER, F.posexplode(fields).alias("position", "text"))
-    return cells.withColumn("text", unquoted(F.col("text")))
-
-
 def _target_cells(rule_id: int, result: DataFrame) -> DataFrame:
     by_position = result.toDF(*(f"c{n}" for n in range(len(result.columns))))
     texts = F.array(*(F.col(name).cast("string") for name in by_position.columns))

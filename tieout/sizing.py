@@ -11,6 +11,7 @@ Two session settings apply. Neither changes any result.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = "spark.tieout.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.tieout.smallInputBytes"
@@ -18,16 +19,25 @@ SMALL_INPUT_BYTES = "spark.tieout.smallInputBytes"
 _MIB = 2**20
 # Less than this is parsed by one task sooner than a shuffle could hand it to several.
 _WORTH_SPREADING_BYTES = _MIB
+_WORTH_A_TASK_ROWS = 20_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key that are left to one task."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, as the measure of its cluster's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: Column) -> Column:
+    """Among how many tasks to divide so many rows: a few for speed, and more as they need them."""
+    for_speed = F.least(n_rows / _WORTH_A_TASK_ROWS, F.lit(_tasks_for_small_input(spark) - 1))
+    return F.floor(F.greatest(n_rows / rows_per_task(spark), for_speed)) + 1
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that a frame reads, as Spark knows it from listing the files."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

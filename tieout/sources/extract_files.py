@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.csv_fields import raw_fields, with_sound_quoting
 from tieout.operators.joins import lookup
-from tieout.sizing import rows_per_task, shuffle_partitions
+from tieout.sizing import shuffle_partitions, tasks_for
 from tieout.sources.extract_records import (
     FILE,
     FOLDER,
@@ -80,34 +80,34 @@ class LandedFiles(ExtractFiles):
     """Extract files written out from the table of received records."""
 
     @classmethod
-    def land(cls, records: DataFrame, root: Location) -> LandedFiles:
+    def land(cls, records: DataFrame, root: Location, keep_names: bool = True) -> LandedFiles:
         """Write every file that has a header, its records in line order; ``root`` must be new.
 
         A CSV file with quoted line feeds can only be read by one task, so a large file becomes
-        several parts that each repeat the header.
+        several parts that each repeat the header. Without ``keep_names``, the files of one folder
+        and width are pooled, so that many small ones cost no more than a few large ones.
         """
         spark = records.sparkSession
         inventory = materialize(file_inventory(records))
-        n_parts = F.floor(F.col("n_records") / rows_per_task(spark)) + 1
-        files = inventory.where(F.col("header").isNotNull()).withColumn("n_parts", n_parts)
-        headers = files.select(
-            *FILE,
-            "width",
+        pool = (*FOLDER, "stem", "width")
+        stem = F.url_encode("file_name") if keep_names else F.lit("pooled")
+        files = inventory.where(F.col("header").isNotNull()).withColumn("stem", stem)
+        pools = files.groupBy(*pool).agg(
+            F.min("header").alias("header"), tasks_for(spark, F.sum("n_records")).alias("n_parts")
+        )
+        headers = pools.select(
+            *pool,
             F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
             F.lit(0).alias("line_no"),
             F.col("header").alias("csv_text"),
         )
-        shapes = files.select(*FILE, "width", "n_parts")
-        bodies = lookup(data_records(records), shapes, FILE, "inner")
+        routes = lookup(files.select("file_name", *pool), pools.drop("header"), pool, "inner")
+        bodies = lookup(data_records(records), routes, FILE, "inner")
         bodies = bodies.withColumn("part", F.pmod(F.xxhash64("record_id"), F.col("n_parts")))
-        lines = headers.unionByName(bodies.select(*headers.columns)).select(
-            *FOLDER,
-            F.concat_ws("~", F.url_encode("file_name"), "width", "part").alias("file"),
-            "line_no",
-            "csv_text",
-        )
         (
-            lines.repartition(shuffle_partitions(spark), *FOLDER, "file")
+            headers.unionByName(bodies.select(*headers.columns))
+            .withColumn("file", F.concat_ws("~", "stem", "width", "part"))
+            .repartition(shuffle_partitions(spark), *FOLDER, "file")
             .sortWithinPartitions(*FOLDER, "file", "line_no")
             .select(*FOLDER, "file", with_sound_quoting(F.col("csv_text")).alias("value"))
             .write.partitionBy(*FOLDER, "file")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.csv_fields import raw_fields, unquoted
+from tieout.operators.joins import lookup
 
 FOLDER = ("origen", "id_parametro")
 FILE = (*FOLDER, "file_name")
@@ -53,6 +54,18 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
 
+def record_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per data record and field of its header, with ``position`` from 0 and its ``text``.
+
+    These are the values that reading the records as files would give, without writing any.
+    """
+    rows = lookup(data_records(records), headers.select(*FILE, "width"), FILE, "inner")
+    filled = F.concat("csv_text", F.repeat(F.lit(","), F.col("width")))
+    fields = F.slice(raw_fields(filled), F.lit(1), F.col("width"))
+    cells = rows.select(*FOLDER, F.posexplode(fields).alias("position", "text"))
+    return cells.withColumn("text", unquoted(F.col("text")))
+
+
 def file_inventory(records: DataFrame) -> DataFrame:
     """Per file: its number of data records and the columns of ``file_headers``, if it has one."""
     is_data = (F.col("line_no") > 0) & has_text()
