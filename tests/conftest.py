@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from tieout.session import start_session
 from tieout.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from tieout.sources.locations import Location
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+FAST_SPAWNING = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,11 +21,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which compiling less is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        # The rest only trims the overhead of thousands of tiny jobs on local files.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC" + FAST_SPAWNING,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.sources.locations import Location
 from tieout.sql_forms import has_sql_form, sql_form
@@ -101,3 +102,11 @@ def stopping_at(owner: type, method: str, after: bool = False) -> Iterator[None]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(owner, method, stop)
         yield
+
+
+def with_new_ids_masked(facts: DataFrame, data_dir: str) -> DataFrame:
+    """The facts with -1 for every batch id that the input doesn't know, as in the SQL."""
+    known = "SELECT sk_lote FROM batch_register UNION SELECT sk_lote FROM form_facts"
+    ids = [row.sk_lote for row in records_by_sql(known, data_dir) if row.sk_lote is not None]
+    batch = F.col("sk_lote")
+    return facts.withColumn("sk_lote", F.when(~batch.isin(ids), -1).otherwise(batch))

@@ -1,57 +1,54 @@
-"""Moving facts that were loaded under an outdated form version to the version in force."""
+"""Moving facts that point into an outdated form layout to the layout in force on their date."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of
+from tieout.functions.logic import all_of, any_of
 from tieout.operators.joins import lookup
-from tieout.operators.validity import valid_on
+from tieout.operators.validity import END, START, valid_on
 from tieout.plans.facts import FACT_DATE, FACT_PARTITION
 from tieout.plans.facts.changes import MAINTENANCE_BATCH
 from tieout.plans.facts.storage import working_copy
-from tieout.plans.forms.layout import layout_table, with_layout_ids
+from tieout.plans.forms.layout import LAYOUT, layout_table, with_layout_ids
 from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 
 # A fact's place in the layout.
-_LAYOUT_IDS = ("for_id", "col_id", "uca_id", "rgl_id")
-_PLACE = (FACT_DATE, *(f"fcsc_{name}" for name in _LAYOUT_IDS))
+_TABLES = ("form_versions", "form_columns", "capture_units", "form_lines")
+_IDS = tuple(LAYOUT[name].gives for name in _TABLES)
+_PLACE = (FACT_DATE, *(f"fcsc_{name}" for name in _IDS))
 
 
 def corrected_places(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each place under a version that isn't valid on its date, with the ids valid for its codes.
+    """Each place with an id that isn't valid on its date, with the ids valid for the same codes.
 
-    A place is only corrected if every id that it has leads to exactly one new id.
+    A form version that is valid stays. A place is only corrected if every id that it has leads to
+    exactly one valid id.
     """
-    versions = layout_table(tables, "form_versions")
-    outdated = (
-        facts.select(*_PLACE)
-        .distinct()
-        .join(versions, F.col("fcsc_for_id") == F.col("for_id"))
-        .where(~F.coalesce(valid_on(FACT_DATE), F.lit(False)))
+    places = facts.select(*_PLACE).distinct()
+    for name, own_id in zip(_TABLES, _IDS):
+        same_id = F.col(f"fcsc_{own_id}") == F.col(own_id)
+        listed = places.join(layout_table(tables, name), same_id, "left")
+        lapsed = F.col(own_id).isNotNull() & ~F.coalesce(valid_on(FACT_DATE), F.lit(False))
+        places = listed.withColumn(f"lapsed_{own_id}", lapsed).drop(START, END)
+    coded = places.where(any_of(F.col(f"lapsed_{name}") for name in _IDS)).select(
+        *_PLACE,
+        "lapsed_for_id",
+        F.col(FACT_DATE).alias("fecha_corte"),
+        F.col("for_codigo").alias("codigo_formato"),
+        F.col("col_codigo").alias("numero_columna"),
+        F.col("uca_codigo").alias("cod_unidad_captura"),
+        F.col("rgl_codigo").alias("cod_subcuenta"),
     )
-    coded = (
-        outdated.join(tables["form_columns"], F.col("fcsc_col_id") == F.col("col_id"), "left")
-        .join(tables["capture_units"], F.col("fcsc_uca_id") == F.col("uca_id"), "left")
-        .join(tables["form_lines"], F.col("fcsc_rgl_id") == F.col("rgl_id"), "left")
-        .select(
-            *_PLACE,
-            F.col(FACT_DATE).alias("fecha_corte"),
-            F.col("for_codigo").alias("codigo_formato"),
-            F.col("col_codigo").alias("numero_columna"),
-            F.col("uca_codigo").alias("cod_unidad_captura"),
-            F.col("rgl_codigo").alias("cod_subcuenta"),
-        )
-    )
-    names = ("form_versions", "form_columns", "capture_units", "form_lines")
-    loses_no_id = all_of(F.col(f"fcsc_{n}").isNull() | F.col(n).isNotNull() for n in _LAYOUT_IDS)
+    loses_no_id = all_of(F.col(f"fcsc_{name}").isNull() | F.col(name).isNotNull() for name in _IDS)
     return (
-        with_layout_ids(materialize(coded), tables, *names)
+        with_layout_ids(materialize(coded), tables, *_TABLES)
+        .where(F.col("lapsed_for_id") | (F.col("for_id") == F.col("fcsc_for_id")))
         .groupBy(*_PLACE)
-        .agg(F.count("*").alias("matches"), *(F.min(name).alias(name) for name in _LAYOUT_IDS))
+        .agg(F.count("*").alias("matches"), *(F.min(name).alias(name) for name in _IDS))
         .where((F.col("matches") == 1) & loses_no_id)
         .drop("matches")
     )
@@ -66,7 +63,7 @@ def relink_layout(facts: StoredTable, tables: Mapping[str, DataFrame], batch_id:
         before_and_after = F.explode(F.array("fcsc_for_id", "for_id"))
         touched = facts.partitions_of(moving.withColumn("fcsc_for_id", before_and_after))
 
-        changes = {f"fcsc_{name}": F.coalesce(name, f"fcsc_{name}") for name in _LAYOUT_IDS}
+        changes = {f"fcsc_{name}": F.coalesce(name, f"fcsc_{name}") for name in _IDS}
         changed_by = F.when(F.col("for_id").isNotNull(), batch_id).otherwise(F.col("sk_lote_upd"))
         current = lookup(facts.read(touched), fixes, _PLACE, nulls_match=True)
         facts.rewrite(touched, current.withColumns({**changes, "sk_lote_upd": changed_by}))
@@ -75,7 +72,7 @@ def relink_layout(facts: StoredTable, tables: Mapping[str, DataFrame], batch_id:
 def facts_relink_layout(
     spark: SparkSession, data_dir: str, batch_id: int = MAINTENANCE_BATCH
 ) -> DataFrame:
-    """A copy of the fact table after moving facts of outdated form versions to the valid ones."""
+    """A copy of the fact table after replacing outdated layout ids by those in force."""
     tables = Tables(spark, data_dir)
     facts = working_copy(tables["form_facts"])
     relink_layout(facts, tables, batch_id)

@@ -41,7 +41,7 @@ def loan_books(rows: DataFrame, *per: str) -> DataFrame:
 def peer_groups(books: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
     """Add ``peer_group``, numbered by loan size: the best of several k-means on scaled features."""
     books = materialize(books)
-    if books.isEmpty():
+    if books.select(*FEATURES).distinct().limit(2).count() < 2:
         return books.withColumn("peer_group", F.lit(0))
     raw = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(books)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def _value_counts(cells: DataFrame) -> DataFrame:
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """Per column: its number of values, and the role that they suggest.
+    """Per column: its number of values, the kind of most of them, and the role they suggest.
 
     Amounts have cents and counts span orders of magnitude, while numeric codes do neither.
     """
@@ -107,12 +108,13 @@ def _profiles(counts: DataFrame) -> DataFrame:
     size = F.abs("number")
     n_values = values_where(F.col("value").isNotNull())
     quantity = (values_where(size != F.floor(size)) > 0) | (F.max(size) > 10 * (F.min(size) + 1))
-    suggested = (
-        F.when(values_where(F.col("day").isNotNull()) * 2 > n_values, "cut_date")
-        .when((values_where(size.isNotNull()) * 2 > n_values) & quantity, "measure")
-        .otherwise("key")
+    dates, numbers = (values_where(F.col(n).isNotNull()) * 2 > n_values for n in ("day", "number"))
+    role = F.when(dates, "cut_date").when(numbers & quantity, "measure").otherwise("key")
+    return counts.groupBy(*_COLUMN).agg(
+        n_values.alias("n_values"),
+        F.when(dates, "date").when(numbers, "number").otherwise("text").alias("kind"),
+        role.alias("suggested"),
     )
-    return counts.groupBy(*_COLUMN).agg(n_values.alias("n_values"), suggested.alias("suggested"))
 
 
 def _overlaps(counts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -130,15 +132,25 @@ def _overlaps(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _assign(
-    overlaps: Iterable[Row], fields: Iterable[int], columns: Iterable[int]
+    overlaps: Iterable[Row], fields: Mapping[int, str | None], columns: Mapping[int, str | None]
 ) -> Iterator[tuple]:
-    """(field, column, overlap), best pairs first and one to one; then what is left, with None."""
-    fields, columns = set(fields), set(columns)
-    for row in sorted(overlaps, key=lambda row: (-row.overlap, row.position, row.column)):
-        if row.overlap >= MIN_OVERLAP and row.position in fields and row.column in columns:
-            fields.remove(row.position)
-            columns.remove(row.column)
-            yield row.position, row.column, row.overlap
+    """(field, column, overlap) one to one, from the kinds of value that each position holds.
+
+    The largest overlaps go first. Of the rest, those of one kind pair in order and without an
+    overlap, as a measure may be off in every row. What is left then comes with None.
+    """
+    fields, columns = dict(fields), dict(columns)
+    ranked = sorted(overlaps, key=lambda row: (-row.overlap, row.position, row.column))
+    candidates = [(r.position, r.column, r.overlap) for r in ranked if r.overlap >= MIN_OVERLAP]
+    candidates += [
+        (field, column, None)
+        for field, column in product(sorted(fields), sorted(columns))
+        if fields[field] == columns[column]
+    ]
+    for field, column, overlap in candidates:
+        if field in fields and column in columns:
+            del fields[field], columns[column]
+            yield field, column, overlap
     yield from ((field, None, None) for field in sorted(fields))
     yield from ((None, column, None) for column in sorted(columns))
 
@@ -150,7 +162,9 @@ def _propose(
     targets: Mapping[int, Row],
     overlaps: Iterable[Row],
 ) -> Iterator[tuple]:
-    assigned = list(_assign(overlaps, fields, range(len(names))))
+    field_kinds = {position: profile.kind for position, profile in fields.items()}
+    column_kinds = {n: targets[n].kind if n in targets else None for n in range(len(names))}
+    assigned = list(_assign(overlaps, field_kinds, column_kinds))
     dates = [n for n, name in enumerate(names) if name.upper() in CUT_DATE_NAMES]
     by_position = enumerate([*dates, *(n for n in range(len(names)) if n not in dates)])
     lines_up = len(dates) == 1 and {row[:2] for row in assigned} == set(by_position)

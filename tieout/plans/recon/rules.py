@@ -36,8 +36,8 @@ OPERATORS = {
 
 # SQLSTATE classes that blame the query or its data, rather than the cluster.
 _QUERY_FAULTS = ("0A", "21", "22", "42", "P0")
-# The ways in which even a SELECT can run code of its own.
-_RUNS_CODE = re.compile(r"\b(?:ScriptTransformation|(?:try_)?reflect\(|java_method\()")
+# The nodes of a plan by which even a SELECT can run code of its own.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection)"')
 
 _log = logging.getLogger(__name__)
 
@@ -174,7 +174,7 @@ def plan_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame])
         named, body = f"WITH {named}", body.replace("{", "{{").replace("}", "}}")
     with _blaming_the_query():
         result = spark.sql(f"{named} SELECT * FROM (\n{body}\n)", **used)
-    if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toString()):
+    if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
         raise RuleRefused("bad_query", "a target query may not call scripts or Java methods")
     return result
 

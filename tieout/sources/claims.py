@@ -3,10 +3,10 @@
 import logging
 import random
 import threading
-import time
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from tieout.sources.locations import Location
@@ -38,7 +38,7 @@ class RetryPolicy:
             except WriteConflict as conflict:
                 _log.warning("%s; trying again in %s s", conflict, self.pause)
                 # Writers that yielded to each other must not come back in step.
-                time.sleep(self.pause * random.uniform(0.9, 1.1))
+                sleep(self.pause * random.uniform(0.9, 1.1))
         return write()
 
 
