@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.made_up import FEB, JAN, MAR, form_row, form_rows, form_tables, frame, write_folder
@@ -107,6 +108,14 @@ def test_a_request_that_cannot_be_met_changes_no_facts(spark):
     assert (balances(load), statuses(load)) == ([], [FAILED])
 
 
+def test_rows_of_the_wrong_shape_delete_nothing(spark):
+    load = load_into_copy(form_tables(spark, form_row()))
+    load.run(load.tables["form_rows"])
+    with pytest.raises(AnalysisException):
+        load.run(load.tables["form_rows"].drop("consecutivo"))
+    assert (balances(load), statuses(load)) == ([100.5], [RUNNING, SUCCESSFUL, RUNNING, FAILED])
+
+
 def test_a_reload_rewrites_only_its_entitys_bucket(spark, folder):
     tables = form_tables(spark, *ROWS)
     unregistered = frame(spark, FORM_FACTS, {"fcsc_for_id": 1, FACT_DATE: MAR, "sk_lote": 500})

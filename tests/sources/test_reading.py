@@ -23,7 +23,7 @@ HEADER = "d,f,e,c,s,n"
 def test_files_give_the_fields_that_splitting_by_hand_gives(spark):
     files = {
         ("teradata", 1, "wide.csv"): [HEADER, *HOSTILE_RECORDS, HEADER],
-        ("teradata", 1, "_odd/na~me%.csv"): ['"a,b",c', *HOSTILE_RECORDS],
+        ("teradata", 1, "_odd/na~me%ñ" * 40): ['"a,b",c', *HOSTILE_RECORDS],
         ("or/acle", 2, "one.csv"): ["only", "x" * 50_000],
     }
     widths = dict(zip(files, (6, 2, 1)))

@@ -48,10 +48,10 @@ class StoppingLoad(FormLoad):
 
     stop_on: date | None = None
 
-    def store_facts(self, rows: DataFrame, sendings: DataFrame) -> None:
+    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
         if not sendings.where(F.col("fecha_corte") == self.stop_on).isEmpty():
             raise PlannedStop(f"stopped before storing the facts of {self.stop_on}")
-        super().store_facts(rows, sendings)
+        super().store_facts(facts, sendings)
 
 
 def restart_drill(load: FormLoad, rows: DataFrame, stop_on: date) -> RunLog:

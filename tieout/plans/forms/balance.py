@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.aggregates import sums
-from tieout.functions.logic import all_of, none_null
+from tieout.functions.aggregates import sum_if
+from tieout.functions.logic import all_of
 from tieout.functions.values import is_number, packed_date
 from tieout.operators.joins import lookup
 from tieout.operators.unpivot import value_columns
-from tieout.plans.forms import ENTITY, LINE_KEY, SUBMISSION
+from tieout.plans.forms import ENTITY, SUBMISSION
 from tieout.plans.forms.layout import resolved_cells, with_entity_id
 from tieout.plans.forms.typed_facts import (
     DATA_TYPES,
@@ -46,51 +46,46 @@ def _all_cells(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_balance(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per submission: how many of its cells are empty, rejected, dropped, loaded or multiplied.
+    """Per submission: how many of its cells are empty, rejected, dropped, loaded or multiplied."""
+    width = len(value_columns(rows))
+    filled = F.array_size(F.array_compact(_cell_texts(rows)))
+    reported = rows.groupBy(*SUBMISSION).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(width - filled).alias("n_null"),
+        F.sum(count_rejected_cells(rows)).alias("n_rejected"),
+    )
+    n_cells = width * F.col("n_rows") - F.col("n_null") - F.col("n_rejected")
+    return (
+        reported.withColumn("n_cells", n_cells)
+        .join(fact_counts(rows, tables), list(SUBMISSION), "left")
+        .fillna(0, ["n_dropped", "n_facts", "n_valueless"])
+        .withColumn("n_extra", F.col("n_facts") - F.col("n_cells") + F.col("n_dropped"))
+    )
+
 
-    A cell becomes one fact per row with its line key. That is counted as a product per line key,
-    so the combinations are never listed.
+def fact_counts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per submission with any number: ``n_dropped`` cells, ``n_facts``, and ``n_valueless`` facts.
+
+    A cell becomes one fact per row with its line key. That is counted as a product, so the
+    combinations are never listed.
     """
-    has_partners = none_null(LINE_KEY)
-    partners = F.when(has_partners, F.col("n_rows")).otherwise(1)
-    undated_partners = F.when(has_partners, F.col("undated_rows")).otherwise(1)
-    n_cells = len(value_columns(rows)) * F.col("n_rows") - F.col("n_null") - F.col("n_rejected")
-    n_facts = F.col("resolved") * partners
-    figures = {
-        **{name: F.col(name) for name in ("n_rows", "n_null", "n_rejected")},
-        "n_cells": n_cells,
-        "n_dropped": F.col("n_dropped"),
-        "n_facts": n_facts,
-        "n_valueless": F.col("untyped") * partners + F.col("date_cells") * undated_partners,
-        "n_extra": n_facts - n_cells + F.col("n_dropped"),
-    }
-    totals = (F.sum(value).alias(name) for name, value in figures.items())
-    return _counts_per_line(rows, tables).groupBy(*SUBMISSION).agg(*totals)
-
-
-def _counts_per_line(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    filled = F.array_size(F.array_compact(_cell_texts(rows)))
-    of_rows = rows.select(
-        *LINE,
-        F.lit(1).alias("n_rows"),
-        (len(value_columns(rows)) - filled).alias("n_null"),
-        count_rejected_cells(rows).alias("n_rejected"),
-        opening_date().isNull().cast("int").alias("undated_rows"),
+    lines = rows.groupBy(*LINE).agg(
+        F.count("*").alias("partners"), F.count_if(opening_date().isNull()).alias("undated")
     )
-    versioned = F.col("for_id").isNotNull()
-    valueless = all_of(value.isNull() for value in fact_values(F.col("fecha_corte")).values())
-    kinds = {
-        "n_dropped": ~versioned,
-        "resolved": versioned,
-        "untyped": versioned & valueless,
-        "date_cells": takes_line_date(),
-    }
-    of_cells = _all_cells(rows, tables).select(
-        *LINE, *(F.when(is_kind, F.col("copies")).alias(name) for name, is_kind in kinds.items())
+    # A row with a null in its line key has no partner, and gives facts as if it had an undated one.
+    partnered = lookup(rows, lines.hint("merge"), LINE).fillna(1, ["partners", "undated"])
+    versioned, copies = F.col("for_id").isNotNull(), F.col("copies")
+    untyped = all_of(value.isNull() for value in fact_values(F.lit(None)).values())
+    valueless = F.when(takes_line_date(), F.col("undated")).when(untyped, F.col("partners"))
+    return (
+        _all_cells(partnered, tables)
+        .groupBy(*SUBMISSION)
+        .agg(
+            sum_if(~versioned, copies).alias("n_dropped"),
+            sum_if(versioned, copies * F.col("partners")).alias("n_facts"),
+            sum_if(versioned, copies * valueless).alias("n_valueless"),
+        )
     )
-    counted = of_rows.unionByName(of_cells, allowMissingColumns=True)
-    counts = [name for name in counted.columns if name not in LINE]
-    return counted.groupBy(*LINE).agg(*sums(*counts)).fillna(0, counts)
 
 
 def unresolved_codes(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

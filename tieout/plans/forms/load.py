@@ -12,13 +12,13 @@ from tieout.plans.facts.changes import STORED_SUBMISSION, delete_facts, in_every
 from tieout.plans.facts.reports import entity_totals
 from tieout.plans.facts.storage import entity_bucket
 from tieout.plans.forms import SENDING, SUBMISSION
-from tieout.plans.forms.balance import load_balance
+from tieout.plans.forms.balance import fact_counts
 from tieout.plans.forms.batches import PROCESS_NAME, register_transmissions, with_batch_id
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
-from tieout.session import in_parallel
+from tieout.session import in_parallel, side_by_side
 from tieout.sizing import cluster_by
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.scratch import materialize, scratch_scope, work_folder
@@ -69,18 +69,9 @@ class FormLoad:
             filters = [F.col("codigo_formato") == form.codigo_formato for form in forms]
             in_parallel(lambda own: self._load(rows.where(own), sendings.where(own)), filters)
 
-    def store_facts(self, rows: DataFrame, sendings: DataFrame) -> None:
-        """Append the rows' facts under the batch and entity ids of their sendings.
-
-        The rows are brought to their partition's task while still wide, so no fact is shuffled.
-        """
-        identified = lookup(with_line_dates(rows), sendings, SENDING, nulls_match=True)
-        bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
-        partition = ["fecha_corte", "codigo_formato", "bucket"]
-        arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
-        facts = typed_facts(arranged, self.tables, "sk_lote")
-        fresh = {"sk_lote_upd": F.lit(None), "cod_severidad": F.lit(SEVERITY)}
-        self.warehouse.facts.append(facts.withColumns(fresh), clustered=True)
+    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
+        """The insert step: append the new facts of these sendings."""
+        self.warehouse.facts.append(facts, clustered=True)
 
     def _identified_sendings(self, rows: DataFrame) -> DataFrame:
         """The rows' sendings, registered, with ``sk_lote`` and every ``ent_id`` of their entity."""
@@ -93,24 +84,40 @@ class FormLoad:
             return materialize(with_entity_id(batched, self.tables["entities"]))
 
     def _load(self, rows: DataFrame, sendings: DataFrame) -> None:
-        self.log.record(sendings, RUNNING)
         with self.log.recording_failure(sendings):
-            self.retry.run(lambda: self._replace(rows, sendings))
+            # The new facts are planned first, so that rows of the wrong shape delete nothing.
+            _, new, doomed = side_by_side(
+                lambda: self.log.record(sendings, RUNNING),
+                lambda: self._new_facts(rows, sendings),
+                lambda: self._keys_of_old_facts(sendings),
+            )
+            self.retry.run(lambda: self._replace(doomed, new, sendings))
         if self.count_facts:
-            counts = load_balance(rows, self.tables).select(*SUBMISSION, "n_facts")
-            sendings = lookup(sendings, counts, SUBMISSION)
+            counted = lookup(sendings, fact_counts(rows, self.tables), SUBMISSION)
+            sendings = counted.fillna(0, "n_facts")
         self.log.record(sendings, SUCCESSFUL)
 
-    def _replace(self, rows: DataFrame, sendings: DataFrame) -> None:
-        facts = self.warehouse.facts
+    def _new_facts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
+        """The rows go to their partition's task while still wide, so that no fact is shuffled."""
+        identified = lookup(with_line_dates(rows), sendings, SENDING, nulls_match=True)
+        bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
+        partition = ["fecha_corte", "codigo_formato", "bucket"]
+        arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
+        fresh = {"sk_lote_upd": F.lit(None), "cod_severidad": F.lit(SEVERITY)}
+        return typed_facts(arranged, self.tables, "sk_lote").withColumns(fresh)
+
+    def _keys_of_old_facts(self, sendings: DataFrame) -> DataFrame:
         earlier = in_every_version(sendings, self.tables["form_versions"])
         with_and_without_id = F.explode(F.array("ent_id", F.lit(None)))
         earlier = _with_orphan_batch(earlier.withColumn("fcsc_ent_id", with_and_without_id))
-        doomed = materialize(earlier.select(*STORED_SUBMISSION, "orphan_batch").distinct())
+        return materialize(earlier.select(*STORED_SUBMISSION, "orphan_batch").distinct())
+
+    def _replace(self, doomed: DataFrame, new: DataFrame, sendings: DataFrame) -> None:
+        facts = self.warehouse.facts
         partitions = facts.partitions_of(doomed)
         with facts.writing(partitions):
             delete_facts(facts, doomed, partitions, _with_orphan_batch)
-            self.store_facts(rows, sendings)
+            self.store_facts(new, sendings)
 
 
 def _with_orphan_batch(facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from tieout.functions.csv_fields import raw_fields, with_sound_quoting
@@ -90,7 +90,7 @@ class LandedFiles(ExtractFiles):
         spark = records.sparkSession
         inventory = materialize(file_inventory(records))
         pool = (*FOLDER, "stem", "width")
-        stem = F.url_encode("file_name") if keep_names else F.lit("pooled")
+        stem = _stem() if keep_names else F.lit("pooled")
         files = inventory.where(F.col("header").isNotNull()).withColumn("stem", stem)
         pools = files.groupBy(*pool).agg(
             F.min("header").alias("header"), tasks_for(spark, F.sum("n_records")).alias("n_parts")
@@ -120,17 +120,20 @@ class LandedFiles(ExtractFiles):
 
         One scan serves all layouts: it reads as wide as the widest and cuts to each file's width.
         """
-        widest = self.inventory.agg(F.max("width")).first()[0]
-        ddl = f"{_fields_ddl(widest or 1)}, origen string, id_parametro bigint, file string"
+        widest = self.inventory.agg(F.max("width")).first()[0] or 1
+        ddl = f"{_fields_ddl(widest)}, origen string, id_parametro bigint, file string"
+        fields = F.array(*map(field_at, range(1, widest + 1))).alias("fields")
         rows = self._reader(ddl).csv(self.root.path)
-        name, width = (F.split_part("file", F.lit("~"), F.lit(part)) for part in (1, 2))
-        fields = F.array(*(field_at(n) for n in range(1, (widest or 1) + 1)))
-        return rows.select(
-            F.coalesce("origen", F.lit("")).alias("origen"),
-            "id_parametro",
-            F.url_decode(name).alias("file_name"),
-            F.slice(fields, F.lit(1), width.cast("int")).alias("fields"),
-        )
+        rows = rows.select(F.substring_index("file", "~", 1).alias("stem"), fields)
+        files = self.inventory.select(*FILE, "width", _stem().alias("stem"))
+        as_wide_as_header = F.slice("fields", 1, F.col("width")).alias("fields")
+        return lookup(rows, files, ["stem"]).select(*FILE, as_wide_as_header)
+
+
+def _stem() -> Column:
+    """A name for a received file that is safe in a path, however long or odd its own is."""
+    legible = F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 60)
+    return F.concat_ws("-", legible, F.md5(F.to_json(F.struct(*FILE))))
 
 
 def _fields_ddl(width: int) -> str:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tieout.session import side_by_side
 from tieout.sources.locations import Location
 from tieout.sources.scratch import scratch_scope
 
@@ -20,17 +21,23 @@ Absorber = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which Parquet files of a declared schema are delivered."""
+    """A folder into which Parquet files of a declared schema are delivered.
+
+    A backlog is taken in micro-batches of ``batch_bytes``, so that a stop loses little work.
+    """
 
     folder: Location
     schema: StructType
+    batch_bytes: int = 2**40
 
     def deliver(self, rows: DataFrame) -> None:
+        """Add the rows as new files."""
         rows.select(*self.schema.names).write.parquet(self.folder.new_child("delivery").path)
 
     def stream(self) -> DataFrame:
         """Every file once. By default Spark would skip one that is a week older than the newest."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        reader = self.folder.spark.readStream.schema(self.schema)
+        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
@@ -74,7 +81,6 @@ def replay(
     """
     inboxes = [Inbox(folder / f"inbox-{n}", rows.schema) for n, rows in enumerate(deliveries[0])]
     for delivery in deliveries:
-        for inbox, rows in zip(inboxes, delivery, strict=True):
-            inbox.deliver(rows)
+        side_by_side(*(partial(inbox.deliver, rows) for inbox, rows in zip(inboxes, delivery)))
         stream = combine(*(inbox.stream() for inbox in inboxes))
         follow(stream, absorb, folder / "checkpoint").awaitTermination()
