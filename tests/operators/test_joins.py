@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import frame
 from tests.support import assert_same_rows
-from tieout.operators.joins import lookup, pair_rows
+from tieout.operators.joins import lookup, narrowed_for, pair_rows
 from tieout.operators.sides import one_sided, stack_sides
 from tieout.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 
@@ -58,6 +58,14 @@ def test_keys_that_are_equal_but_stored_differently_match(spark):
     assert_same_rows(lookup(rows, table, ["k", "x"]).select("name"), [("zero",), ("nan",)])
 
 
+def test_only_a_large_table_is_narrowed_and_only_for_few_rows(spark, settings):
+    settings({SMALL_INPUT_BYTES: 1000})
+    few, some, many = (spark.range(n) for n in (3, 10, 1000))
+    assert narrowed_for(many, few, ["id"]).count() == 3
+    assert narrowed_for(some, few, ["id"]) is some
+    assert narrowed_for(many, many, ["id"]) is many
+
+
 def test_one_sided_rows(spark, both_paths):
     left, right = numbered(LEFT_KEYS), numbered(RIGHT_KEYS)
     stacked = stack_sides(*(frame(spark, "k string, id int", *rows) for rows in (left, right)))

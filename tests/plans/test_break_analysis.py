@@ -14,11 +14,11 @@ from tests.support import assert_same_rows, duckdb_over, records_by_sql, rows_of
 from tieout.functions.aggregates import sums
 from tieout.operators.reconcile import CORRECT
 from tieout.plans.recon.accounts import LEDGER, read_sides
-from tieout.plans.recon.breaks import recon_break_segments
 from tieout.plans.recon.bridge import account_crosswalk, difference_bridge, recon_difference_bridge
 from tieout.plans.recon.offsetting import offsetting_groups, recon_offsetting_groups
 from tieout.plans.recon.rematching import recon_key_near_matches, recon_residual_matching
 from tieout.plans.recon.repair import merge_extract, store_balances
+from tieout.plans.recon.segments import break_segments, recon_break_segments
 from tieout.sources.tables import Tables
 from tieout.sql_forms import sql_form
 
@@ -72,6 +72,7 @@ def test_segments(spark, awkward_data):
         expected.append((step, *best, sizes[best], breaks[best], float(excess[best])))
         rows = [row for row in rows if best not in segments_of(row)]
     assert_same_rows(recon_break_segments(spark, awkward_data), expected)
+    assert_same_rows(break_segments(*read_sides(spark, awkward_data), contenders=6), expected)
 
 
 def test_planted_offsetting_groups_are_found(spark):

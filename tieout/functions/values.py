@@ -90,13 +90,10 @@ def truncated_int(value: Column) -> Column:
 
 def packed_date(value: Column) -> Column:
     """The date that a number spells as ``ddMMyyyy``: 1022024 is 2024-02-01. Null if none."""
-    digits = F.when((value >= 1e6) & (value < 32e6), value.try_cast("int"))
-    day = (digits / 1_000_000).cast("int")
-    month = (digits / 10_000).cast("int") % 100
-    year = digits % 10_000
-    # Counting from a fixed day can't fail. An impossible date ends up in another month.
-    reached = F.date_add(F.add_months(F.lit("2000-01-01"), (year - 2000) * 12 + month - 1), day - 1)
-    return F.when((year > 0) & (F.month(reached) == month), reached)
+    digits, midnight = F.floor(value), [F.lit(0)] * 3
+    day, month, year = F.floor(digits / 1_000_000), F.floor(digits / 10_000) % 100, digits % 10_000
+    plausible = value.between(1e6, 32e6) & month.between(1, 12) & (year > 0)
+    return F.when(plausible, F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date"))
 
 
 def double_text(value: Column) -> Column:
@@ -107,12 +104,12 @@ def double_text(value: Column) -> Column:
 
 def _fewest_digits(value: Column) -> Column:
     """Scientific notation with the first of 15, 16 and 17 digits that loses nothing."""
-    short, medium, full = (F.format_string(f"%.{places}E", value) for places in (14, 15, 16))
-    return (
-        F.when(short.try_cast("double") == value, short)
-        .when(medium.try_cast("double") == value, medium)
-        .when(value.isNotNull(), full)
-    )
+
+    def suffices(pattern: str) -> Column:
+        return F.format_string(pattern, value).try_cast("double") == value
+
+    pattern = F.when(suffices("%.14E"), "%.14E").when(suffices("%.15E"), "%.15E")
+    return F.printf(pattern.when(value.isNotNull(), "%.16E"), value)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both take key columns of the same name on the two sides; all other names must differ.
+All take key columns of the same name on the two sides; all other names must differ.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,6 +32,16 @@ def lookup(
     return rows.join(table, _same_key(rows, table, twins, nulls_match), how).drop(*twins.values())
 
 
+def narrowed_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a few rows, so that joining them won't shuffle it all.
+
+    With many rows, or a small table, that wouldn't pay and the table stays whole.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return lookup(table, rows.select(*keys).distinct(), keys, "semi", nulls_match=True)
+
+
 def pair_rows(
     left: DataFrame,
     right: DataFrame,

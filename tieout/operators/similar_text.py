@@ -1,6 +1,7 @@
 """Join texts that are a few edits apart, without comparing every text with every other."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,16 +71,19 @@ def _pieces(text: Column, edits: int, slack: int) -> Column:
     Some unchanged piece has exactly as many edits before it as pieces, which bounds how far it can
     have moved, seen from either end.
     """
-    signatures = []
-    for longer in range(-slack, slack + 1):
-        length = F.length(text) - longer
-        cuts = [(length * n / (edits + 1)).cast("int") for n in range(edits + 2)]
-        for piece in range(edits + 1):
-            for shift in range(-min(piece, slack), min(piece, slack) + 1):
-                if abs(longer - shift) <= edits - piece:
-                    found = text.substr(cuts[piece] + (shift + 1), cuts[piece + 1] - cuts[piece])
-                    signatures.append(F.xxhash64(length, F.lit(piece), found))
-    return F.array_distinct(F.array(*signatures))
+    moves = range(-slack, slack + 1)
+    cases = [
+        [longer, piece, shift]
+        for longer, piece, shift in product(moves, range(edits + 1), moves)
+        if abs(shift) <= piece and abs(longer - shift) <= edits - piece
+    ]
+
+    def signature(case: Column) -> Column:
+        length, piece, shift = F.length(text) - case[0], case[1], case[2]
+        start, end = ((length * cut / (edits + 1)).cast("int") for cut in (piece, piece + 1))
+        return F.xxhash64(length, piece, text.substr(start + shift + 1, end - start))
+
+    return F.array_distinct(F.transform(F.lit(cases), signature))
 
 
 def _remainders(texts: DataFrame, edits: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, narrowed_for
 from tieout.operators.ranking import number_uniquely
 from tieout.parameters import local_now
 from tieout.plans.forms import TRANSMISSION
@@ -34,7 +34,7 @@ def with_batch_id(
     rows: DataFrame, register: DataFrame, process: str = PROCESS_NAME, name: str = "sk_lote"
 ) -> DataFrame:
     """Add the smallest batch id registered for each row's transmission; null if there is none."""
-    entries = form_load_entries(register, process)
+    entries = narrowed_for(form_load_entries(register, process), rows, TRANSMISSION)
     ids = entries.groupBy(*TRANSMISSION).agg(F.min("sk_lote").alias(name))
     return lookup(rows, ids, TRANSMISSION, nulls_match=True)
 
@@ -45,33 +45,33 @@ def register_transmissions(
     process: str = PROCESS_NAME,
     above: int = 0,
     retry: RetryPolicy = RetryPolicy(),
-) -> None:
-    """Register every transmission among the rows that has no batch id yet.
+) -> DataFrame:
+    """Add ``sk_lote`` to the rows, after registering every transmission that has none yet.
 
     New ids lie beyond the largest in the register and beyond ``above``. They are handed out while
     no other writer can register, after a second look, so that nothing is registered twice.
     """
+    days = register.partitions_of(rows)
 
-    def unregistered(known: DataFrame) -> DataFrame:
-        entries = form_load_entries(known, process).select(*TRANSMISSION).distinct()
-        transmissions = rows.select(*TRANSMISSION).distinct()
-        return lookup(transmissions, entries, TRANSMISSION, "anti", nulls_match=True)
+    def unregistered() -> DataFrame:
+        found = with_batch_id(rows.select(*TRANSMISSION), register.read(days), process)
+        return found.where(F.col("sk_lote").isNull())
 
     def register_new() -> None:
         with register.writing():
-            known = register.read()
-            last = max(known.agg(F.max("sk_lote")).first()[0] or 0, above, 0)
+            last = max(register.read().agg(F.max("sk_lote")).first()[0] or 0, above, 0)
             entry = {
                 "n_proceso": F.lit(PROCESS_NUMBER),
                 "proceso": F.lit(process),
                 "sk_lote": F.col("serial") + last,
                 "fecha_ejecucion": F.lit(local_now().isoformat()),
             }
-            numbered = number_uniquely(unregistered(known), TRANSMISSION, "serial")
+            numbered = number_uniquely(unregistered().distinct(), TRANSMISSION, "serial")
             register.append(numbered.withColumns(entry))
 
-    if not unregistered(register.read()).isEmpty():
+    if not unregistered().isEmpty():
         retry.run(register_new)
+    return with_batch_id(rows, register.read(days), process)
 
 
 def assign_batches(register: StoredTable, rows: DataFrame) -> DataFrame:
@@ -79,8 +79,7 @@ def assign_batches(register: StoredTable, rows: DataFrame) -> DataFrame:
     transmissions = rows.select(*TRANSMISSION).distinct()
     before = with_batch_id(transmissions, register.read(), name="registered_lote")
     before = materialize(before.withColumn("is_new", F.col("registered_lote").isNull()))
-    register_transmissions(register, before.where("is_new"))
-    return with_batch_id(before, register.read())
+    return register_transmissions(register, before)
 
 
 def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tieout.plans.facts.reports import entity_totals
 from tieout.plans.facts.storage import entity_bucket
 from tieout.plans.forms import SENDING, SUBMISSION
 from tieout.plans.forms.balance import fact_counts
-from tieout.plans.forms.batches import PROCESS_NAME, register_transmissions, with_batch_id
+from tieout.plans.forms.batches import PROCESS_NAME, register_transmissions
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
@@ -79,8 +79,7 @@ class FormLoad:
         sendings = materialize(rows.select(*SENDING).distinct())
         with self.log.recording_failure(sendings):
             above = self.warehouse.highest_inherited_id
-            register_transmissions(register, sendings, process, above, self.retry)
-            batched = with_batch_id(sendings, register.read(), process)
+            batched = register_transmissions(register, sendings, process, above, self.retry)
             return materialize(with_entity_id(batched, self.tables["entities"]))
 
     def _load(self, rows: DataFrame, sendings: DataFrame) -> None:

@@ -26,7 +26,7 @@ def vintage_lines(rows: DataFrame) -> DataFrame:
     numbers = {name: cell_number(column) for name, column in _FIGURES.items()}
     parsed = with_parsed(latest_transmissions(rows), packed=cell_number(OPENED), **numbers)
     return (
-        parsed.withColumn("opened", packed_date(F.col("packed")))
+        with_parsed(parsed, opened=packed_date(F.col("packed")))
         .where((F.col("opened") <= F.col("fecha_corte")) & none_null(_FIGURES))
         .select(
             *SUBMISSION,

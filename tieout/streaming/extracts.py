@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.aggregates import sum_if, sums
 from tieout.functions.values import date_text
+from tieout.operators.joins import narrowed_for
 from tieout.operators.reconcile import (
     CORRECT,
     LABELS,
@@ -20,7 +21,7 @@ from tieout.operators.reconcile import (
 )
 from tieout.plans.calendar import cut_dates
 from tieout.plans.extracts.reading import typed_detail
-from tieout.plans.recon.accounts import ACCOUNTS, warehouse_accounts
+from tieout.plans.recon.accounts import ACCOUNTS, KEY, warehouse_accounts
 from tieout.sources.extract_records import FILE, FOLDER, data_records
 from tieout.sources.locations import Location
 from tieout.sources.scratch import materialize, work_folder
@@ -81,7 +82,7 @@ class LandingReconciliation:
         source = materialize(typed_detail(records, "file_name"))
         in_period = F.col("tie_fecha").isin(cut_dates(source))
         target = warehouse_accounts(self.report_rows.where(in_period))
-        labelled = reconcile(source, target, ACCOUNTS, "left")
+        labelled = reconcile(source, narrowed_for(target, source, KEY), ACCOUNTS, "left")
         labelled = labelled.withColumn("diferencia", difference("saldo"))
         store_delivery(self.labelled, labelled, delivery)
         self.verdicts.absorb(self.labelled.read([(delivery,)]), delivery)

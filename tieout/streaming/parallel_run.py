@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.operators.joins import narrowed_for
 from tieout.operators.reconcile import difference, either_side, reconcile, without_partners
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import (
@@ -77,6 +78,7 @@ class ParallelRun:
         earliest, latest = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in reach)
         same_periods = self.arrivals.read([(day,) for day in days])
         nearby = same_periods.where(F.col("arrived").between(earliest, latest))
+        nearby = narrowed_for(nearby, self.arrivals.read([(day, delivery) for day in days]), KEY)
         patience = F.make_dt_interval(secs=F.lit(self.patience.total_seconds()))
         pairs = reconcile(*unstack_by_id(nearby), ACCOUNTS, "inner").where(
             (F.abs(F.col("arrived") - F.col("arrived_az")) <= patience)
