@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

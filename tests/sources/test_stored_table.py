@@ -2,8 +2,10 @@
 
 import os
 import time
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.made_up import frame
@@ -21,6 +23,10 @@ def table(spark, folder):
     return StoredTable.copy_of(frame(spark, DDL, *ROWS), folder / "table", "part")
 
 
+def rewrite_first(table, rows):
+    table.rewrite([("a",)], rows)
+
+
 def test_a_table_that_was_never_written_is_empty(folder):
     assert StoredTable.declare(folder / "absent", DDL, "part").read().collect() == []
 
@@ -72,6 +78,18 @@ def test_a_failed_append_leaves_nothing_for_the_next_to_publish(spark, table):
     assert_same_rows(table.read(), [*ROWS, (6, "a")])
 
 
+@pytest.mark.parametrize("write", [partial(StoredTable.append, clustered=True), rewrite_first])
+def test_tasks_that_fail_once_double_no_row(spark, table, write):
+    def fail_after_writing(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    rows = table.read([("a",)]).withColumn("n", F.col("n") + 10)
+    write(table, rows.mapInArrow(fail_after_writing, rows.schema))
+    assert_same_rows(table.read().where("n > 10"), [(11, "a"), (12, "a")])
+
+
 def test_writers_conflict_only_on_shared_partitions(table):
     with table.writing([("a",)]):
         with table.writing([("b",)]):

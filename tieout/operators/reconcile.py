@@ -38,10 +38,12 @@ class Comparison:
 
     @property
     def pairing_key(self) -> tuple[str, ...]:
+        """The columns in which the two rows of a pair are equal."""
         return (self.cut_date, *self.keys)
 
     @property
     def values(self) -> tuple[str, ...]:
+        """All compared columns but the cut date."""
         return (*self.keys, *self.measures)
 
 
@@ -61,6 +63,7 @@ def is_break() -> Column:
 
 
 def is_paired() -> Column:
+    """Whether a row of ``pair`` has both sides."""
     return F.col("in_source") & F.col("in_target")
 
 
@@ -153,6 +156,7 @@ def break_label(comparison: Comparison) -> Column:
 
 
 def measures_agree(comparison: Comparison) -> Column:
+    """Whether every measure of a pair is within the tolerance."""
     return all_of(agree(m, of_target(m), comparison.tolerance) for m in comparison.measures)
 
 

@@ -96,4 +96,4 @@ def extract_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_detail_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account-level extract with a typed cut date, typed keys and two-place measures."""
-    return typed_detail(Tables(spark, data_dir)["extract_records"])
+    return typed_detail(spread(Tables(spark, data_dir)["extract_records"]))

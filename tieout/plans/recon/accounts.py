@@ -8,6 +8,7 @@ from tieout.operators.reconcile import Comparison, difference, either_side, reco
 from tieout.operators.sides import LEFT, RIGHT, on_side, one_sided, stack_sides
 from tieout.operators.tallies import tally_pairs
 from tieout.plans.extracts.reading import typed_detail
+from tieout.sizing import spread
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
@@ -33,7 +34,7 @@ def warehouse_accounts(report_rows: DataFrame, *carried: str) -> DataFrame:
 def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Source and target of a data folder, each with its id and its time of arrival."""
     tables = Tables(spark, data_dir)
-    source = typed_detail(tables["extract_records"], "extraido_en")
+    source = typed_detail(spread(tables["extract_records"]), "extraido_en")
     return source, warehouse_accounts(tables["report_rows"], "cargado_en")
 
 

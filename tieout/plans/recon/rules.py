@@ -82,9 +82,11 @@ class Rule:
     measures: str
 
     def names_measure(self, column: str) -> bool:
+        """Whether the rule's comma-separated list names the column, in any case."""
         return column.upper() in self.measures.upper().split(",")
 
     def filled_query(self, period: Period) -> str:
+        """The query with its placeholders filled in."""
         values = {
             "{formatos}": self.forms,
             "{informe}": self.report,

@@ -20,6 +20,7 @@ def field_name(position: int) -> str:
 
 
 def has_text() -> Column:
+    """Whether a record is neither null nor empty."""
     return F.coalesce(F.col("csv_text") != "", F.lit(False))
 
 

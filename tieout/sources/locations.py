@@ -72,6 +72,7 @@ class OwnLocation(Location):
     """A path that this run has made up itself. Only such a path can be removed."""
 
     def remove(self) -> None:
+        """Delete the path and all under it."""
         files, path = self._hadoop()
         files.delete(path, True)
         files.cancelDeleteOnExit(path)

@@ -70,6 +70,7 @@ class LandingReconciliation:
 
     @classmethod
     def declare(cls, folder: Location, report_rows: DataFrame) -> LandingReconciliation:
+        """The job with its tables in a folder, new or from earlier deliveries."""
         schema = StructType.fromDDL(
             "file_name string, record_id bigint, row_id bigint, fecha_corte date,"
             " diferencia decimal(38,2), estado string"

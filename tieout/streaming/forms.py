@@ -38,6 +38,7 @@ class ContinuousLoad:
     accepted: Location
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
+        """Keep a delivery's rows and reload their submissions."""
         touched = [(day,) for day in cut_dates(rows)]
         if not touched:
             return

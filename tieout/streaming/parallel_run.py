@@ -53,6 +53,7 @@ class ParallelRun:
 
     @classmethod
     def declare(cls, folder: Location, patience: timedelta = timedelta(hours=240)) -> ParallelRun:
+        """The job with its tables in a folder, new or from earlier deliveries."""
         arrivals = StructType.fromDDL(
             "side int, id bigint, arrived timestamp_ntz, fecha_corte date, formato int,"
             " entidad string, cuenta string, saldo decimal(29,2), cantidad decimal(29,2)"
@@ -96,6 +97,7 @@ class ParallelRun:
         store_delivery(self.results, _result_rows(labelled), _UNPAIRED)
 
     def read(self) -> DataFrame:
+        """All pairs so far, and the unpaired rows as last reported."""
         return self.results.read().drop("delivery")
 
 
