@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, differences, records_by_sql
 from tieout.plans.forms.plausibility import form_column_profile
-from tieout.plans.recon.accounts import KEY, account_status, read_sides
+from tieout.plans.recon.accounts import KEY, read_sides
 from tieout.plans.recon.breaks import audit_sample, recon_audit_sample
 from tieout.plans.recon.estimates import recon_difference_quantiles, recon_key_overlap_estimate
 
@@ -82,6 +82,6 @@ def test_the_audit_sample_is_fair_and_repeatable(spark, small_data, status):
         in_lower_half += [2 * n < len(members) for n in places if len(members) >= 100]
     assert 0.35 <= statistics.mean(in_lower_half) <= 0.65
 
-    shuffled = account_status(*(side.repartition(7) for side in read_sides(spark, small_data)))
-    assert_same_rows(audit_sample(shuffled), drawn.values())
-    assert differences(audit_sample(shuffled, seed=2), drawn.values())
+    shuffled = [side.repartition(7) for side in read_sides(spark, small_data)]
+    assert_same_rows(audit_sample(*shuffled), drawn.values())
+    assert differences(audit_sample(*shuffled, seed=2), drawn.values())

@@ -45,7 +45,7 @@ def hot_keys(
         .groupBy(*keys)
         .agg(F.product("_rows").alias("_work"), F.max_by("_side", "_rows").alias("_heavy_side"))
         .where(F.col("_work") > budget)
-        .orderBy(F.desc("_work"))
+        .orderBy(F.desc("_work"), *keys)
         .limit(_MOST_HOT_KEYS)
         .select(*keys, splits.cast("int").alias("_splits"), "_heavy_side")
     )

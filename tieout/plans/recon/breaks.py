@@ -1,12 +1,14 @@
 """Work lists and explanations for breaks: the rows that a reconciliation doesn't find correct."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.aggregates import sum_if
 from tieout.functions.values import month_number, ratio
+from tieout.operators.copies import pair_disagreeing
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import top_rows
 from tieout.operators.reconcile import (
@@ -17,9 +19,7 @@ from tieout.operators.reconcile import (
     agree,
     difference,
     is_break,
-    measures_agree,
     of_target,
-    pair,
 )
 from tieout.operators.tallies import tally_pairs
 from tieout.plans.recon.accounts import (
@@ -27,9 +27,9 @@ from tieout.plans.recon.accounts import (
     ACCOUNTS,
     KEY,
     MEASURES,
-    account_status,
     account_tallies,
     read_sides,
+    thinned_status,
 )
 from tieout.sources.scratch import materialize
 
@@ -59,39 +59,63 @@ def measure_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     )
     ours, theirs = F.col("source_value"), F.col("target_value")
     return (
-        pair(source, target, ACCOUNTS, "inner")
-        .where(~measures_agree(ACCOUNTS))
+        pair_disagreeing(source, target, ACCOUNTS)
         .select("record_id", "row_id", F.inline(F.array(*by_measure)))
         .where(~agree(ours, theirs))
         .withColumn("cause", error_kind(ours, theirs))
     )
 
 
-def top_breaks(status: DataFrame, count: int = 10) -> DataFrame:
+def top_breaks(source: DataFrame, target: DataFrame, count: int = 10) -> DataFrame:
     """The largest differences per cut date and form, with the share of its total they add up to."""
     group = ("fecha_corte", "formato")
     shown = ("record_id", "row_id", "entidad", "cuenta", "estado", "diferencia")
     size = F.abs("diferencia")
-    breaks = materialize(status.where(is_break() & (size > 0)).select(*group, *shown))
+    status = thinned_status(source, target, keep=count)
+    breaks = materialize(status.where(is_break() & (size > 0)).select(*group, *shown, "weight"))
     order = [size.desc(), F.asc_nulls_last("record_id"), F.asc_nulls_last("row_id")]
     so_far = F.sum(size).over(Window.partitionBy(*group).orderBy("place"))
     top = top_rows(breaks, group, order, count, "place").withColumn("so_far", so_far)
-    totals = breaks.groupBy(*group).agg(F.sum(size).alias("total"))
+    totals = breaks.groupBy(*group).agg(F.sum(size * F.col("weight")).alias("total"))
     return lookup(top, totals, group, nulls_match=True).select(
         *group, "place", *shown, ratio("so_far", "total").alias("running_share")
     )
 
 
-def audit_sample(status: DataFrame, size: int = 20, seed: int = 1) -> DataFrame:
-    """A uniform sample per cut date and label: the rows whose ids have the least seeded hash."""
-    stratum = ("fecha_corte", "estado")
-    rows = materialize(status.select("record_id", "row_id", *stratum, "diferencia"))
-    lot = F.xxhash64(F.lit(seed), F.col("record_id").isNull(), "record_id", "row_id")
-    drawn = top_rows(rows, stratum, [lot, "record_id", "row_id"], size, "place").drop("place")
-    sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+def audit_sample(source: DataFrame, target: DataFrame, size: int = 20, seed: int = 1) -> DataFrame:
+    """A uniform sample per cut date and label: the rows that finish first in a seeded race.
+
+    Each row takes an exponentially distributed time. Of n rows that are alike, the first finishes
+    n times as fast, the next n - 1 times as fast after it, and so on. So a few of them, picked by
+    lot, can run for all.
+    """
+    stratum, ids = ("fecha_corte", "estado"), ACCOUNTS.row_ids
+    shown = (*ids, *stratum, "diferencia")
+    alike = F.struct(*ACCOUNT, *MEASURES, *map(of_target, MEASURES), "in_source", "in_target")
+    copied = F.col("n_alike") > 1
+    rows = thinned_status(source, target, keep=size, order=partial(_lot, seed, "copy"))
+    rows = rows.select(*shown, "n_alike", "weight", F.when(copied, alike).alias("team"))
+    rows = materialize(rows)
+
+    own_time = -F.log(_lot(seed, "time", *ids))
+    team = Window.partitionBy("fecha_corte", "team").orderBy(_lot(seed, "turn", *ids), *ids)
+    relays = (
+        rows.where(copied)
+        .withColumn("leg", own_time / (F.col("n_alike") - F.row_number().over(team) + 1))
+        .select(*shown, F.sum("leg").over(team).alias("time"))
+    )
+    timed = relays.union(rows.where(~copied).select(*shown, own_time))
+    drawn = top_rows(timed, stratum, ["time", *ids], size, "place").select(*shown)
+    sizes = rows.groupBy(*stratum).agg(F.sum("weight").alias("stratum_rows"))
     return lookup(drawn, sizes, stratum, nulls_match=True)
 
 
+def _lot(seed: int, purpose: str, *ids: str) -> Column:
+    """A number above 0 and up to 1 that looks random but depends on nothing else."""
+    marked = (part for name in ids for part in (F.lit(name), F.col(name)))
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *marked), 11) + 1) / 2**53
+
+
 def break_ageing(source: DataFrame, target: DataFrame) -> DataFrame:
     """Each account's stretches of consecutive months with a break.
 
@@ -172,12 +196,12 @@ def recon_measure_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_top_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list: the ten largest money differences per cut date and form."""
-    return top_breaks(account_status(*read_sides(spark, data_dir)))
+    return top_breaks(*read_sides(spark, data_dir))
 
 
 def recon_audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable random sample of twenty rows per cut date and label, for auditors."""
-    return audit_sample(account_status(*read_sides(spark, data_dir)), seed=seed)
+    return audit_sample(*read_sides(spark, data_dir), seed=seed)
 
 
 def recon_break_ageing(spark: SparkSession, data_dir: str) -> DataFrame:

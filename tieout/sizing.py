@@ -1,6 +1,6 @@
 """Fitting the division of work to the size of the input.
 
-Two session settings apply. Neither changes any result.
+Two session settings apply. Neither changes a result, beyond which rows a random sample draws.
 
 ``spark.tieout.rowsPerTask``
     The most rows of one key that are left to one task; a key with more is hot and is split.
