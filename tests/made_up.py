@@ -51,7 +51,12 @@ def write_awkward_copy(data_dir: str, folder: Path) -> str:
             **{name: [None, -5] for name in (*FACT_IDS[1:], "sk_lote")},
             "fcsc_columna_valor": [None, 2.675, 1e30, math.nan],
         },
-        "batch_register": {"cidt": [None], "proceso": ["CARGA_FORMATO"], "n_proceso": [9]},
+        "batch_register": {
+            "cidt": [None],
+            "proceso": ["CARGA_FORMATO"],
+            "n_proceso": [9],
+            "sk_lote": [2**63 - 1],
+        },
         "report_rows": {
             **{name: [None] for name in ("tie_fecha", "formato", "cantidad")},
             **{name: [None, ""] for name in ("entidad", "cuenta")},

@@ -7,9 +7,10 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.by_hand import edit_distance, folded, greedy_pairs
-from tests.made_up import FEB, JAN, account, sides
+from tests.made_up import FEB, JAN, account, extract_records, frame, sides
 from tests.support import assert_same_rows, duckdb_over, records_by_sql, rows_of
 from tieout.functions.aggregates import sums
 from tieout.operators.reconcile import CORRECT
@@ -19,6 +20,8 @@ from tieout.plans.recon.offsetting import offsetting_groups, recon_offsetting_gr
 from tieout.plans.recon.rematching import recon_key_near_matches, recon_residual_matching
 from tieout.plans.recon.repair import merge_extract, store_balances
 from tieout.plans.recon.segments import break_segments, recon_break_segments
+from tieout.plans.recon.summaries import SYSTEMS, WAREHOUSE, origin_compare
+from tieout.sources.schemas import REPORT_ROWS
 from tieout.sources.tables import Tables
 from tieout.sql_forms import sql_form
 
@@ -144,6 +147,13 @@ def test_a_crosswalk_needs_a_clear_favourite_on_several_cut_dates(spark):
     assert_same_rows(shown, [("steady", "a", 2, 2 / 3)])
 
 
+def test_no_extract_counts_for_the_warehouse_whatever_its_origin_is_called(spark):
+    files = {(origin, 4, "f"): ["day,name,total", "2024-01-31,Sur,5"] for origin in SYSTEMS}
+    records = extract_records(spark, files).withColumn("extracto", F.lit("totales"))
+    compared = origin_compare(records, frame(spark, REPORT_ROWS), "PROVISIONES")
+    assert_same_rows(compared, [(JAN, "Sur", 5, 5, None, WAREHOUSE)])
+
+
 def test_merging_again_changes_no_key_or_measure(spark, awkward_data, folder):
     stored = store_balances(Tables(spark, awkward_data)["report_rows"], folder / "balances")
     source, _ = read_sides(spark, awkward_data)

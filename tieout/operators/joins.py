@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, none_null
 from tieout.operators.skew import hot_keys, mark_hot
-from tieout.sizing import is_small
+from tieout.sizing import input_bytes, is_small
 
 
 def lookup(
@@ -35,9 +35,9 @@ def lookup(
 def narrowed_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of a few rows, so that joining them won't shuffle it all.
 
-    With many rows, or a small table, that wouldn't pay and the table stays whole.
+    With many rows, or a table not much larger, that wouldn't pay and the table stays whole.
     """
-    if is_small(table) or not is_small(rows):
+    if is_small(table) or not is_small(rows) or input_bytes(table) < 10 * input_bytes(rows):
         return table
     return lookup(table, rows.select(*keys).distinct(), keys, "semi", nulls_match=True)
 

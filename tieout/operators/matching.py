@@ -1,5 +1,6 @@
 """One-to-one matching of two sets of rows: by order, or by closeness of a value."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -146,6 +147,12 @@ def _sweeper(gaps: Sequence[int]) -> Callable:
                 waiting.append((row_id, int(position)))
             else:
                 queues[int(position)].append(row_id)
+        offered, reach = sorted(queues), max(gaps)
+        waiting = [
+            (left_id, position)
+            for left_id, position in waiting
+            if bisect_left(offered, position - reach) < bisect_right(offered, position + reach)
+        ]
         for gap in gaps:
             unmatched = []
             for left_id, position in waiting:
@@ -158,6 +165,8 @@ def _sweeper(gaps: Sequence[int]) -> Callable:
                 else:
                     unmatched.append((left_id, position))
             waiting = unmatched
+            if not waiting:
+                return
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         cluster = 0

@@ -18,12 +18,21 @@ from tieout.sources.tables import Tables
 PROCESS_NUMBER = 8
 PROCESS_NAME = "carga_formato"
 
+# Ids from here on are some system's placeholders, and counting on from them would overflow.
+_PLACEHOLDER_IDS = 2**62
+
 
 def register_table(folder: Location) -> StoredTable:
     """The batch register in a folder, partitioned by cut date."""
     return StoredTable.declare(folder, BATCH_REGISTER, "fecha_corte")
 
 
+def highest_batch_id(rows: DataFrame, *columns: str) -> int:
+    """The largest id in the columns that new ones must exceed; 0 if there is none."""
+    ids = (F.when(F.col(name) < _PLACEHOLDER_IDS, F.col(name)) for name in columns)
+    return rows.agg(F.max(F.greatest(F.lit(0), *ids))).first()[0] or 0
+
+
 def form_load_entries(register: DataFrame, process: str | None = None) -> DataFrame:
     """The register rows of the form load, under the given process name or under any."""
     entries = register.where(F.col("n_proceso") == PROCESS_NUMBER)
@@ -59,7 +68,7 @@ def register_transmissions(
 
     def register_new() -> None:
         with register.writing():
-            last = max(register.read().agg(F.max("sk_lote")).first()[0] or 0, above, 0)
+            last = max(highest_batch_id(register.read(), "sk_lote"), above)
             entry = {
                 "n_proceso": F.lit(PROCESS_NUMBER),
                 "proceso": F.lit(process),

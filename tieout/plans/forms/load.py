@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
+from tieout.operators.parsing import with_parsed
 from tieout.plans.facts.changes import STORED_SUBMISSION, delete_facts, in_every_version
 from tieout.plans.facts.reports import entity_totals
 from tieout.plans.facts.storage import entity_bucket
@@ -103,7 +104,10 @@ class FormLoad:
         partition = ["fecha_corte", "codigo_formato", "bucket"]
         arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
         fresh = {"sk_lote_upd": F.lit(None), "cod_severidad": F.lit(SEVERITY)}
-        return typed_facts(arranged, self.tables, "sk_lote").withColumns(fresh)
+        # Sorted rows leave the writer's own sort little to do. The optimizer would drop a sort
+        # before joins, but can't see it behind ``with_parsed``.
+        ordered = with_parsed(arranged.sortWithinPartitions(*partition), **fresh)
+        return typed_facts(ordered, self.tables, "sk_lote", *fresh)
 
     def _keys_of_old_facts(self, sendings: DataFrame) -> DataFrame:
         earlier = in_every_version(sendings, self.tables["form_versions"])

@@ -49,6 +49,10 @@ class Submission:
         code = parse_integer("entity code", entity_code)
         return cls(form, parse_date("cut date", cut_date), filing_type, code)
 
+    def __str__(self) -> str:
+        entity = f"{self.entity_type}/{self.entity_code}"
+        return f"form {self.form} of entity {entity} at {self.cut_date}"
+
     def rows_in(self, forms: DataFrame) -> DataFrame:
         """Plain equalities, which reach the scan and prune partitions and row groups."""
         wanted = zip(SUBMISSION, astuple(self))

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.plans.facts.storage import buckets_for, fact_table
-from tieout.plans.forms.batches import register_table
+from tieout.plans.forms.batches import highest_batch_id, register_table
 from tieout.plans.forms.run_log import log_table
 from tieout.session import side_by_side
 from tieout.sources.locations import Location
@@ -43,11 +42,11 @@ class Warehouse:
             raise FileExistsError(f"{folder.path} is not empty")
         draft = cls(folder, entity_buckets or buckets_for(facts), highest_inherited_id=0)
         highest, _, _ = side_by_side(
-            lambda: facts.agg(F.max(F.greatest("sk_lote", "sk_lote_upd"))).first()[0],
+            lambda: highest_batch_id(facts, "sk_lote", "sk_lote_upd"),
             lambda: draft.facts.append(facts),
             lambda: draft.register.append(register),
         )
-        settings = {"entity_buckets": draft.entity_buckets, "highest_inherited_id": highest or 0}
+        settings = {"entity_buckets": draft.entity_buckets, "highest_inherited_id": highest}
         (folder / _SETTINGS).write_json(settings)
         return cls.open(folder)
 

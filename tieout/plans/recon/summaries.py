@@ -28,7 +28,9 @@ from tieout.sources.tables import Tables, small_frame
 TRIAL_TOLERANCES = tuple(map(Decimal, ("0.00", "0.01", "0.10", "1.00", "100.00")))
 
 # The two legacy systems and the warehouse, as the three-way comparison names them.
-SYSTEMS = ("teradata", "oracle", "azure")
+LEGACY_SYSTEMS = ("teradata", "oracle")
+WAREHOUSE = "azure"
+SYSTEMS = (*LEGACY_SYSTEMS, WAREHOUSE)
 
 
 def status_summary(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def duplicate_keys(source: DataFrame, target: DataFrame) -> DataFrame:
 def origin_compare(records: DataFrame, report_rows: DataFrame, report: str) -> DataFrame:
     """Both legacy systems' totals beside the warehouse's, naming a system that disagrees alone."""
     warehouse = warehouse_accounts(report_rows.where(F.col("informe") == report)).select(
-        F.lit(SYSTEMS[-1]).alias("origen"), "fecha_corte", "entidad", F.col("saldo").alias("total")
+        F.lit(WAREHOUSE).alias("origen"), "fecha_corte", "entidad", F.col("saldo").alias("total")
     )
     totals = [
         F.sum(F.when(F.col("origen") == system, F.col("total"))).alias(f"total_{system}")
@@ -132,10 +134,9 @@ def origin_compare(records: DataFrame, report_rows: DataFrame, report: str) -> D
     for system, agreed in others_agree.items():
         verdict = verdict.when(one_pair & agreed, system)
     return (
-        typed_totals(records)
+        typed_totals(records.where(F.col("origen").isin(*LEGACY_SYSTEMS)))
         .unionByName(warehouse)
         .where(F.col("fecha_corte").isNotNull() & (F.col("entidad") != ""))
-        .where(F.col("origen").isin(*SYSTEMS))
         .groupBy("fecha_corte", "entidad")
         .agg(*totals)
         .withColumn("verdict", verdict.otherwise("unclear"))
