@@ -9,7 +9,6 @@ from tieout.catalogue import ready_made_queries
 from tieout.plans.extracts.quarantine import screen_records
 from tieout.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from tieout.sources.tables import Tables
-from tieout.sql_forms import has_sql_form
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_sql_form(name)}
 WITH_HOT_PATHS = [

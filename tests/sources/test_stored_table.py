@@ -3,6 +3,7 @@
 import os
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -101,6 +102,21 @@ def test_writers_conflict_only_on_shared_partitions(table):
         pass
 
 
+def test_a_claim_on_something_else_is_no_conflict_even_if_caught_half_written(folder, monkeypatch):
+    rival = folder / "claim-unfinished"
+    Path(rival.path).touch()
+    monkeypatch.setattr("tieout.sources.claims.sleep", lambda seconds: rival.write_json(["b"]))
+    with claim(folder, ["a"]):
+        pass
+
+
+def test_a_claim_that_stays_unreadable_counts_as_held(folder, monkeypatch):
+    monkeypatch.setattr("tieout.sources.claims.sleep", lambda seconds: None)
+    Path((folder / "claim-unfinished").path).touch()
+    with pytest.raises(WriteConflict), claim(folder, ["a"]):
+        pass
+
+
 def test_the_claim_of_a_dead_writer_expires(folder):
     (folder / "claim-dead").write_json(["a"])
     with pytest.raises(WriteConflict), claim(folder, ["a"]):

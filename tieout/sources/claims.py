@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 EVERYTHING = "*"
 LEASE_SECONDS = 300.0
+_REREAD_PAUSES = [0.05] * 10 + [0.5] * 10
 
 _log = logging.getLogger(__name__)
 
@@ -74,11 +75,15 @@ def claim(folder: Location, names: Collection[str], lease: float = LEASE_SECONDS
 
 
 def _overlaps(rival: Location, names: Collection[str]) -> bool:
-    held = rival.read_json()
-    if held is None:
-        # Caught while being written, which counts as held, or while being released.
-        return rival.exists()
-    return overlap(held, names)
+    """A claim caught while being written is read again; one that stays unreadable is held."""
+    for pause in _REREAD_PAUSES:
+        held = rival.read_json()
+        if held is not None:
+            return overlap(held, names)
+        if not rival.exists():
+            return False
+        sleep(pause)
+    return True
 
 
 def overlap(some: Collection[str], others: Collection[str]) -> bool:
