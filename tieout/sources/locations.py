@@ -58,9 +58,13 @@ class Location:
 
     def write_json(self, value: Any) -> None:
         """Store a small value as a JSON file, creating the folders above it."""
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file, creating the folders above it."""
         files, path = self._hadoop()
         with closing(files.create(path)) as stream:
-            stream.write(bytearray(json.dumps(value).encode()))
+            stream.write(bytearray(content))
 
     def _hadoop(self) -> tuple[Any, Any]:
         path_class, configuration = _hadoop_of(self.spark)
