@@ -9,7 +9,7 @@ Texts are equal if their SHA-256 digests are; null equals empty. Of equal texts
 largest ``doc_id`` stays. A null id loses to any other, and of repeated rows exactly one stays.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import document_id, whole_text
@@ -62,7 +62,9 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(item, {counters:d}) AS summary"))
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters:d}) AS summary"))
+    # Spark can't merge no summaries, and grouping by a constant never asks it to.
+    combined = F.expr(f"approx_top_k_combine(summary, {counters:d}) AS summary")
+    merged = summaries.groupBy(F.lit("all")).agg(combined)
     reported = merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters:d})")))
     candidates = reported.select(F.unhex("item").alias("digest"))
     verified = (
@@ -89,5 +91,5 @@ def _is_beaten() -> Column:
     return F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 
-def _by_descending_id():
+def _by_descending_id() -> WindowSpec:
     return Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))

@@ -45,8 +45,8 @@ class QualitySettings:
     longest_ngram: int = 4
     sample_rows: int = 6_000
     sample_bytes: int = 24 * 2**20
-    steps: int = 30_000
-    learning_rate: float = 1.0
+    steps: int = 12_000
+    learning_rate: float = 0.5
     seed: int = 0
 
 
