@@ -25,13 +25,13 @@ REPLACEMENT = "[SECRET]"
 DICTIONARY_WORDS = 20_000
 CONTEXT_CHARS = 40
 
-_CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,31}-----",
-        r"""(?<=:)[^\s:/@"']{6,}+(?=@)""",
-        r"""(?<=[=:] ?["']?)(?![/=])[\x21-\x7e&&[^"',;()\[\]]]{8,}+""",
-        r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:\.[\w-]{8,}+){0,2}+(?:==?(?![\w\"']))?",
-    )
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]++-----END [A-Z ]{0,31}-----"
+_ADDRESS_PASSWORD = r"""(?<=:)[^\s:/@"']{6,}+(?=@)"""
+_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![/=])[\x21-\x7e&&[^"',;()\[\]]]{8,}+"""
+_LONG_TOKEN = r"""(?<![_+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}+(?:==?(?![\w"']))?"""
+# Two cheap tests rule out nearly every place in prose before the alternatives are tried.
+_CANDIDATE = r"(?<!\p{Alnum})(?=\S{7})(?:%s)" % "|".join(
+    (_PRIVATE_KEY, _ADDRESS_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN)
 )
 _SHORTEST_WORD, _LONGEST_WORD = 4, 12
 _CHARACTER_RUN = r"[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"

@@ -5,7 +5,7 @@ and equal the library's with ``add_special_tokens=False``; the string of a speci
 becomes that token. Ids travel as one binary value per document, little-endian unsigned 32-bit
 numbers, which is what training loaders read.
 
-Most words of a corpus are repeats. So a task cuts its texts at spaces, encodes only the words that
+Most words of a corpus are repeats. So a task cuts its texts into words, encodes only those that
 it hasn't seen lately, and puts the ids together with Arrow. Nothing is shuffled. A null or empty
 text has no ids, and rows are independent.
 """
@@ -13,8 +13,10 @@ text has no ids, and rows are independent.
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,10 +33,12 @@ from tieout.llm.corpus import document_id, whole_text
 from tieout.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_TRIAL_TEXT = "It's  1 2,345 ,. -- Ünï café \n\n two\t words' 's "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_TRIAL_TEXT = "It's  1 2,345 ,. a--b Ünï camelCase, café \n\n two\t words' 's e.g. "
 
 
 class Codec:
@@ -44,6 +48,7 @@ class Codec:
         self._definition = definition
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._idle_for = np.empty(0, np.int32)
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> "Codec":
@@ -61,10 +66,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and bounds such that text i has ``ids[bounds[i]:bounds[i + 1]]``."""
         content, text_bounds = from_binary(texts, np.uint8)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[content[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._word_encoder.cuts(content, text_bounds)
         ids = self._ids_of_words(as_binary(content, cuts).view(pa.string()))
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return ids.flatten().to_numpy().astype(ID_TYPE, copy=False), bounds.astype(np.int64)
@@ -79,21 +81,31 @@ class Codec:
         return pa.array([text.as_py().decode(errors="replace") for text in joined], pa.string())
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        if len(self._known_words) > _REMEMBERED_WORDS:
+            self._forget_idle_words()
         coded = words.dictionary_encode()
         place_of_known = pc.index_in(self._known_words, coded.dictionary).fill_null(-1).to_numpy()
-        used, idle = np.flatnonzero(place_of_known >= 0), np.flatnonzero(place_of_known < 0)
+        used = np.flatnonzero(place_of_known >= 0)
         entries = np.full(len(coded.dictionary), -1)
         entries[place_of_known[used]] = used
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._known_words) + np.arange(len(unseen))
-
-        new_words = coded.dictionary.take(unseen)
-        encoded = map(self._word_encoder.encode, new_words.to_numpy(zero_copy_only=False))
-        all_ids = pa.concat_arrays([self._known_ids, pa.array(encoded, self._known_ids.type)])
-        latest = np.concatenate([entries, idle])[:_REMEMBERED_WORDS]
-        self._known_words = pa.concat_arrays([self._known_words, new_words]).take(latest)
-        self._known_ids = all_ids.take(latest)
-        return all_ids.take(entries[coded.indices.to_numpy()])
+        self._learn_words(coded.dictionary.take(unseen))
+        self._idle_for += 1
+        self._idle_for[used] = 0
+        return self._known_ids.take(entries[coded.indices.to_numpy()])
+
+    def _learn_words(self, words: pa.Array) -> None:
+        encoded = map(self._word_encoder.encode, words.to_numpy(zero_copy_only=False))
+        ids = pa.array(encoded, self._known_ids.type)
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        self._idle_for = np.pad(self._idle_for, (0, len(words)))
+
+    def _forget_idle_words(self) -> None:
+        kept = np.argsort(self._idle_for, kind="stable")[: _REMEMBERED_WORDS * 3 // 4]
+        self._known_words, self._known_ids = self._known_words.take(kept), self._known_ids.take(kept)
+        self._idle_for = self._idle_for[kept]
 
     @cached_property
     def _word_encoder(self) -> "_WordEncoder":
@@ -164,11 +176,38 @@ class _WordEncoder:
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
 
-        word_by_word = map(self.encode, re.split(r"(?= \S)", _TRIAL_TEXT))
-        if [token for ids in word_by_word for token in ids] != self.encode(_TRIAL_TEXT):
-            raise ValueError("the pre-tokenizer must part words at the space between them")
+        # A plain word is one piece, and what the steps make of each of its characters is known.
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x100)))
+        self._symbols = {ord(letter): self._only_piece(letter) for letter in letters}
+        self._symbols[ord(" ")] = self._only_piece(" a").removesuffix("a")
+        signs = set(string.punctuation).difference(*self._added)
+        self._ends_word = np.isin(np.arange(256), list(map(ord, signs)))
+
+        trial = _TRIAL_TEXT.encode()
+        cuts = self.cuts(np.frombuffer(trial, np.uint8), np.array([0, len(trial)]))
+        word_by_word = (self.encode(trial[start:stop].decode()) for start, stop in pairwise(cuts))
+        if [token for ids in word_by_word for token in ids] != self._by_all_steps(_TRIAL_TEXT):
+            raise ValueError("the pre-tokenizer must part words at spaces and punctuation only")
+
+    def cuts(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Places in UTF-8 that no token spans: the space before a word, the sign after a letter."""
+        this, following = content[:-1], content[1:]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[:-2] = (this == ord(" ")) & ~_MAY_BEGIN_SPACE.take(following)
+        is_cut[1:-1] |= _IS_LETTER.take(this) & self._ends_word.take(following)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
 
     def encode(self, text: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(text) and not self._around_added.search(text):
+            return self._merges.encode(text.translate(self._symbols))
+        return self._by_all_steps(text)
+
+    def _only_piece(self, text: str) -> str:
+        ((piece, _),) = self._split(self._normalize(text))
+        return piece
+
+    def _by_all_steps(self, text: str) -> list[int]:
         ids = []
         for part in self._around_added.split(text):
             if part in self._added:
