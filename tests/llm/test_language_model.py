@@ -50,7 +50,8 @@ def by_brute_force(training, rows, settings):
 
 
 def assert_close(actual, expected):
-    assert rows_of(actual) == [pytest.approx(row, rel=1e-9) for row in rows_of(expected)]
+    close = [(row[0], pytest.approx(row[1:], rel=1e-9)) for row in rows_of(expected)]
+    assert [(row[0], row[1:]) for row in rows_of(actual)] == close
 
 
 def test_the_filter_never_reads_low_and_seldom_high():

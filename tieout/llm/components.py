@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.joins import lookup
 from tieout.sources.scratch import materialize
 
 
@@ -44,13 +45,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = lookup(edges, lowest, ["root"])
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = lookup(edges, _lowest_neighbours(edges), ["node"], "inner")
     moving = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moving.alias("node"), F.col("lowest").alias("root")).distinct()
 

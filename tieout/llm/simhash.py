@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import run_starts
 from tieout.llm.components import connected_components, merge_labels
 from tieout.llm.corpus import document_key, whole_text
+from tieout.operators.joins import lookup
 from tieout.shipping import ship_package
 from tieout.sources.scratch import materialize
 
@@ -126,7 +127,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(members.join(names, "root"), "fingerprint")
+    return lookup(hashed, lookup(members, names, ["root"]), ["fingerprint"])
 
 
 def _block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
