@@ -95,7 +95,8 @@ def test_the_query_has_the_exact_baseline_and_beats_it_on_held_out_texts(spark,
     for doc_id, text in rows:
         found = np.array([counts[token] for token in tokens_of(text)])
         base_score = np.log10((found + 0.5) / (total + 0.5 * (len(counts) + 1))).sum()
-        expected.append((doc_id, doc_id in held_out, len(found), (found > 0).sum(), total, base_score))
+        figures = len(found), (found > 0).sum(), total, base_score
+        expected.append((doc_id, doc_id in held_out, *figures))
     scored = language_model_scores(spark, small_data).collect()
     assert_close([row[:6] for row in scored], expected)
     assert np.mean([row.base_score < row.score < 0 for row in scored if row.held_out]) > 0.9

@@ -23,7 +23,7 @@ def longest_common(one, other):
     for item in one:
         above, lengths = lengths, [0]
         for place, candidate in enumerate(other):
-            lengths.append(above[place] + 1 if item == candidate else max(above[place + 1], lengths[-1]))
+            lengths.append(max(above[place] + (item == candidate), above[place + 1], lengths[-1]))
     return lengths[-1]
 
 
@@ -67,7 +67,8 @@ def test_blocks_go_from_the_later_document(spark):
 @pytest.mark.parametrize("rare_copies", [2, 1000])
 def test_mass_copies_and_long_documents_keep_only_the_first(spark, rare_copies):
     long_text = text_of(*(f"line {n}" for n in range(20_000)))
-    rows = [(n, text_of(f"own {n}", A, B)) for n in range(300)] + [(500, long_text), (501, long_text)]
+    rows = [(n, text_of(f"own {n}", A, B)) for n in range(300)]
+    rows += [(500, long_text), (501, long_text)]
     cleaned = remove_repeated_blocks(documents(spark, rows), rare_copies=rare_copies)
     expected = [rows[0], *((n, f"own {n}") for n in range(1, 300)), rows[300], (501, "")]
     assert_same_rows(cleaned.select("doc_id", "text"), expected)

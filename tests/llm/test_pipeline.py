@@ -17,7 +17,8 @@ def test_each_stage_s_decisions_take_effect(spark, small_data):
     credential = Random(0).randbytes(20).hex()
     texts = {1: one, 2: one, 3: other, 4: f"{other} more", 5: third.replace(" ", "$$$ ")}
     texts[6] = f'{third} token = "{credential}"'
-    rows = [(n, text, None, None, text and len(text) or None) for n, text in [*texts.items(), *ODD_ROWS]]
+    rows = [(n, text, "en", "web", len(text)) for n, text in texts.items()]
+    rows += [(*row, None, None, None) for row in ODD_ROWS]
     docs = with_clashing_columns(small_frame(spark, rows, given.schema.toDDL()))
 
     planted, remaining = F.col("doc_id").between(1, 6), []

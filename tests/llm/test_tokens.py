@@ -2,7 +2,7 @@ import hashlib
 import json
 import os
 from functools import cache
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from random import Random
 
@@ -23,8 +23,10 @@ from tieout.llm.tokens import Codec, decode_documents, encode_documents
 BOTH_FILES = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 FRAGMENTS = [
     *" \n\t\r\x1c\x85\xa0 　́'sΣİß€",
-    *("  ", "'ll", "aaaa", "the", "123", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("  ", "'ll", "aaaa", "the", "123", ".", ",", "-", "é", "</w>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @cache
@@ -52,7 +54,7 @@ def assert_like_library(name, texts):
 
 def by_merging(word, merges):
     parts = list(word)
-    while ranked := [(merges.index(p), n) for n, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+    while ranked := [(merges.index(p), n) for n, p in enumerate(pairwise(parts)) if p in merges]:
         _, place = min(ranked)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     return parts
@@ -73,7 +75,7 @@ def test_all_short_words_under_random_merges(seed):
 
 @BOTH_FILES
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=5))
+@given(st.lists(TEXTS, max_size=5))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
     assert_like_library(name, texts)
 

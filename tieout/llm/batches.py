@@ -29,7 +29,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
 
 
 class Words(NamedTuple):
-    """The words of several texts in order: word i is ``distinct[codes[i]]`` of text ``owners[i]``."""
+    """The words of several texts: word i is ``distinct[codes[i]]``, in text ``owners[i]``."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -39,7 +39,7 @@ class FilterSettings:
 
     @cached_property
     def typical_counts(self) -> np.ndarray:
-        """The count that each level stands for: the geometric middle of its range, 0 for level 0."""
+        """What each level stands for: the geometric middle of its counts, and 0 for level 0."""
         lowest = self.thresholds.astype(float)
         return np.concatenate([[0], np.sqrt(lowest[:-1] * (lowest[1:] - 1)), lowest[-1:]])
 

@@ -154,7 +154,9 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     return shards[starts], np.append(starts, len(keys))
 
 
-def _count(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    order: int, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def packed(tally: Tally) -> pa.RecordBatch:
         keys, counts = tally.totals()
         shards, bounds = _by_shard(keys, n_shards)
@@ -184,7 +186,7 @@ def _build(settings: FilterSettings, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _most_frequent(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted tokens and their counts: all from the lowest power of two that leaves at most so many."""
+    """Sorted tokens and counts, from the lowest power of two that leaves at most so many."""
     powers = vocabulary.groupBy(F.length(F.bin("count")).alias("digits")).count().collect()
     least_digits, n_taken = 65, 0
     for digits, n_tokens in sorted(powers, reverse=True):

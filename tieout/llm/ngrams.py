@@ -59,7 +59,7 @@ def is_token(keys: np.ndarray) -> np.ndarray:
 
 
 class Tally:
-    """Counts by key. Parts are summed whenever they have doubled, so memory follows distinct keys."""
+    """Counts by key. Parts are summed whenever they have doubled, which bounds the memory."""
 
     def __init__(self):
         self._keys, self._counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]

@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences by bounded-space online best fit.
 
-A packer keeps a fixed number of sequences open. Each piece, as it arrives, goes to the open sequence
-with the least room that holds it. If there is none a new one is opened, and if that is one too many
-the fullest closes (Csirik and Johnson, Algorithmica 2001). Memory is fixed and nothing is revisited.
+A packer keeps a fixed number of sequences open. Each piece, as it arrives, goes to the open
+sequence with the least room that holds it. If there is none a new one is opened, and if that is one
+too many the fullest closes (Csirik and Johnson, Algorithmica 2001). Memory is fixed and nothing is
+revisited.
 
 Pieces are dealt to independent streams by a hash of their place in the corpus, so the streams are
 even and a repeated task packs alike. Within a stream they arrive in waves, longest first, which
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tieout.llm.batches import as_binary, small_batches
 from tieout.llm.corpus import document_id, whole_text
-from tieout.llm.tokens import ID_TYPE, Codec
+from tieout.llm.tokens import Codec
 from tieout.shipping import ship_package
 
 SEQUENCE_TOKENS = 1024
@@ -118,7 +119,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: sequence_id, ids, and the doc_ids and lengths of its pieces in order."""
+    """One row per sequence: sequence_id, ids, and its pieces' doc_ids and lengths in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

@@ -3,7 +3,8 @@
 Words, their character n-grams and pairs of neighbouring words are hashed to rows of an embedding
 table. A word's vector is the mean of its own row and its n-grams' rows, so unseen words still have
 one. A document is the mean of its words, its pairs and an end mark, and a softmax layer turns that
-into the probabilities of the labels 0 and 1. Both layers are learned by stochastic gradient descent.
+into the probabilities of the labels 0 and 1. Both layers are learned by stochastic gradient
+descent.
 
 Training reads a sample of bounded size. Scoring is one pass without a shuffle, and depends on the
 text alone. A text without words is scored by the end mark.

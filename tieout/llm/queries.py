@@ -76,7 +76,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs, codec = read_documents(spark, data_dir), Codec.from_file(WORD_TOKENIZER)
     return encode_documents(docs, codec, with_decoded=True).select(
         "doc_id",

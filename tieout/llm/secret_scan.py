@@ -99,7 +99,7 @@ def redact_secrets(
     threshold: float = THRESHOLD,
     replacement: str = REPLACEMENT,
 ) -> DataFrame:
-    """``scan_secrets``, with the candidates that score at least the threshold replaced in the text."""
+    """``scan_secrets``, with the candidates from the threshold up replaced in the text."""
 
     def redacted(parts: Column) -> Column:
         def shown(part: Column) -> Column:
@@ -111,13 +111,14 @@ def redact_secrets(
 
     # A generator makes Spark scan each text once for both columns.
     outcome = F.inline(F.transform(F.array(_scan(model, path)), redacted))
-    scanned = docs.drop("findings").select(F.struct("*").alias("row"), outcome.alias("new", "found"))
+    row = F.struct("*").alias("row")
+    scanned = docs.drop("findings").select(row, outcome.alias("new", "found"))
     edited = F.col("row").withField("text", F.col("new")).withField("findings", F.col("found"))
     return scanned.select(edited.alias("row")).select("row.*")
 
 
 def _scan(model: SecretModel, path: str | None) -> Column:
-    """The text as parts (gap, value, score), each a candidate and what precedes it, then the rest."""
+    """The text as parts (gap, value, score): each candidate with what precedes it, and the rest."""
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
 
     def parts(values: Column, gaps: Column) -> Column:

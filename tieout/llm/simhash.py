@@ -131,7 +131,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
 
 
 def _block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """The bits of every choice of all blocks but ``max_distance``; more rows call for more blocks."""
+    """The bits of each choice of all but ``max_distance`` blocks; more rows need more blocks."""
     for n_blocks in range(max_distance + 1, _BITS + 1):
         agreeing = n_blocks - max_distance
         if n_fingerprints <= _CHANCE_MATES * 2 ** (_BITS * agreeing / n_blocks):
@@ -178,7 +178,7 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _spanning_links(
     buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> pa.RecordBatch:
-    """Compare each entry with the next of its bucket, then the next but one, in all buckets at once."""
+    """Compare each entry with the next of its bucket, then the next but one, all at once."""
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     labels = np.arange(len(nodes))
     bits = fingerprints.view(np.uint64)

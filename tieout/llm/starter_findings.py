@@ -46,7 +46,11 @@ _SECRET_NAMES = (
     " passwd password private_key pwd secret SECRET_KEY token"
 ).split()
 _DIGEST_NAMES = "checksum commit digest etag hash id md5 request_id revision sha1 sha256".split()
-_SIGNS = (("=", ""), (" = ", ""), (": ", ""), ('="', '"'), (' = "', '"'), (": '", "'"), ('": "', '"'))
+# What stands between a name and its value, and what follows the value.
+_SIGNS = (
+    *(("=", ""), (" = ", ""), (": ", "")),
+    *(('="', '"'), (' = "', '"'), (": '", "'"), ('": "', '"')),
+)
 _NEUTRAL_PATHS = ("", "crawl/page.html", "forum/thread", "notes.txt", "src/app/main.py")
 _SECRET_PATHS = (".env", "config/settings.yml", "deploy/values.yaml", ".aws/credentials")
 _HARMLESS_PATHS = ("CHANGELOG.md", "README.md", "docs/guide.md", "poetry.lock", "tests/test_api.py")

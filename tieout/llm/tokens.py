@@ -64,7 +64,7 @@ class Codec:
         return spark.sparkContext.broadcast(self)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and bounds such that text i has ``ids[bounds[i]:bounds[i + 1]]``."""
+        """All ids of the texts, and bounds: text i has ``ids[bounds[i]:bounds[i + 1]]``."""
         content, text_bounds = from_binary(texts, np.uint8)
         cuts = self._word_encoder.cuts(content, text_bounds)
         ids = self._ids_of_words(as_binary(content, cuts).view(pa.string()))
@@ -104,7 +104,8 @@ class Codec:
 
     def _forget_idle_words(self) -> None:
         kept = np.argsort(self._idle_for, kind="stable")[: _REMEMBERED_WORDS * 3 // 4]
-        self._known_words, self._known_ids = self._known_words.take(kept), self._known_ids.take(kept)
+        self._known_words = self._known_words.take(kept)
+        self._known_ids = self._known_ids.take(kept)
         self._idle_for = self._idle_for[kept]
 
     @cached_property
