@@ -13,6 +13,7 @@ from tests.made_up import frame
 from tests.support import assert_same_rows, data_files, stopping_at
 from tieout.session import in_parallel
 from tieout.sources.claims import LEASE_SECONDS, RetryPolicy, WriteConflict, claim
+from tieout.sources.locations import Location
 from tieout.sources.stored_table import StoredTable
 
 ROWS = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "x/y=%z")]
@@ -57,13 +58,62 @@ def test_a_rewrite_refuses_rows_that_would_replace_another_partition(spark, tabl
 
 def test_the_next_writer_finishes_a_rewrite_that_stopped_half_way(table):
     touched = [("a",), ("b",)]
-    with stopping_at(StoredTable, "replace_partitions"):
+    with stopping_at(StoredTable, "_write_no_rows"):
         table.rewrite(touched, table.read(touched).where("n = 2"))
     table.empty_partitions([("a",)])
     with table.writing([("a",)]):
         assert_same_rows(table.read(), [(2, "a"), *ROWS[3:]])
 
 
+def test_the_next_writer_keeps_the_files_that_a_stopped_rewrite_had_moved_in(table):
+    touched = [("a",), ("b",)]
+    with stopping_at(Location, "move_into", after=True):
+        table.rewrite(touched, table.read(touched).where("n > 1"))
+    with table.reading([("b",)]):
+        assert_same_rows(table.read(), ROWS[1:])
+
+
+def test_surviving_rows_are_written_once(table):
+    with stopping_at(StoredTable, "_publish"):
+        rewrite_first(table, table.read([("a",)]))
+    staged = {file.name for file in data_files(table.folder / "_staged")}
+    with table.writing():
+        assert staged and staged <= {file.name for file in data_files(table.section("a").folder)}
+
+
+@pytest.mark.parametrize("write", [StoredTable.append, rewrite_first])
+def test_a_writer_whose_claim_has_lapsed_publishes_nothing(spark, table, monkeypatch, write):
+    later = time.monotonic() + 2 * LEASE_SECONDS
+    with pytest.raises(WriteConflict, match="lapsed"), table.writing():
+        monkeypatch.setattr("tieout.sources.claims.monotonic", lambda: later)
+        write(table, frame(spark, DDL, (9, "a")))
+    with table.writing():
+        assert_same_rows(table.read(), ROWS)
+
+
+def test_a_claim_is_renewed_after_a_storage_error(folder, monkeypatch):
+    calls, write = [], Location.write_json
+
+    def fail_once(location, value):
+        calls.append(value)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        write(location, value)
+
+    monkeypatch.setattr(Location, "write_json", fail_once)
+    with claim(folder, ["a"], lease=1):
+        time.sleep(0.7)
+    assert len(calls) > 2
+
+
+def test_readers_share_a_partition_but_keep_writers_out(table):
+    with table.reading([("a",)]), table.reading([("a",)]):
+        with pytest.raises(WriteConflict), table.writing():
+            pass
+    with table.writing([("a",)]), pytest.raises(WriteConflict), table.reading([("a",)]):
+        pass
+
+
 def test_simultaneous_appends_lose_nothing(spark, table):
     added = [(n, "a") for n in range(10, 18)]
     in_parallel(lambda row: table.append(frame(spark, DDL, row)), added)

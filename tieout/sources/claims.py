@@ -5,16 +5,21 @@ import random
 import threading
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from time import sleep
+from time import monotonic, sleep
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
+
 from tieout.sources.locations import Location
 
 Result = TypeVar("Result")
 
 EVERYTHING = "*"
 LEASE_SECONDS = 300.0
+# Before a name in a claim: the holder only reads it, and shares it with other readers.
+_READING = "?"
 _REREAD_PAUSES = [0.05] * 10 + [0.5] * 10
 
 _log = logging.getLogger(__name__)
@@ -43,24 +48,46 @@ class RetryPolicy:
         return write()
 
 
+@dataclass
+class _Lease:
+    """Until when rivals respect a claim. Once that has passed, no renewal brings it back."""
+
+    path: str
+    expires: float
+
+
+_leases: ContextVar[tuple[_Lease, ...]] = ContextVar("leases", default=())
+
+
 @contextmanager
-def claim(folder: Location, names: Collection[str], lease: float = LEASE_SECONDS) -> Iterator[None]:
+def claim(
+    folder: Location, names: Collection[str], lease: float = LEASE_SECONDS, to_read: bool = False
+) -> Iterator[None]:
     """Hold the named things for the length of the block, or raise ``WriteConflict``.
 
     A writer first announces itself in a file and then looks for rivals, so of two writers at
     least one sees the other. That needs no atomic rename and so holds on object stores. The file
     is renewed while the block runs; that of a dead process stops counting after ``lease`` seconds.
+    Claims ``to_read`` keep out writers but not each other.
     """
+    names = sorted(_READING + name if to_read else name for name in names)
     mine = folder.new_child("claim")
-    finished = threading.Event()
+    held, finished = _Lease(mine.path, monotonic() + lease), threading.Event()
 
     def renew() -> None:
-        while not finished.wait(lease / 5):
-            mine.write_json(sorted(names))
+        while not finished.wait(lease / 10):
+            try:
+                started = monotonic()
+                mine.write_json(names)
+                if monotonic() < held.expires:
+                    held.expires = started + lease
+            except (OSError, Py4JError) as error:
+                _log.warning("%s wasn't renewed, and will be tried again: %s", mine.path, error)
 
     renewal = threading.Thread(target=renew, daemon=True)
-    mine.write_json(sorted(names))
+    mine.write_json(names)
     renewal.start()
+    outer = _leases.set((*_leases.get(), held))
     try:
         claims = folder.entries()
         now = claims.pop(mine.name)
@@ -69,11 +96,19 @@ def claim(folder: Location, names: Collection[str], lease: float = LEASE_SECONDS
                 raise WriteConflict(f"{(folder / name).path} is held by another writer")
         yield
     finally:
+        _leases.reset(outer)
         finished.set()
         renewal.join()
         mine.remove()
 
 
+def confirm_claims() -> None:
+    """Before a change: raise ``WriteConflict`` if a claim of an enclosing block has lapsed."""
+    for held in _leases.get():
+        if monotonic() >= held.expires:
+            raise WriteConflict(f"{held.path} has lapsed, so another writer may be at work")
+
+
 def _overlaps(rival: Location, names: Collection[str]) -> bool:
     """A claim caught while being written is read again; one that stays unreadable is held."""
     for pause in _REREAD_PAUSES:
@@ -87,7 +122,11 @@ def _overlaps(rival: Location, names: Collection[str]) -> bool:
 
 
 def overlap(some: Collection[str], others: Collection[str]) -> bool:
-    """Whether two claims have anything in common."""
-    if EVERYTHING in some or EVERYTHING in others:
-        return bool(some and others)
-    return not set(some).isdisjoint(others)
+    """Whether one of two claims writes something that the other reads or writes."""
+
+    def disturbs(writer: Collection[str], other: Collection[str]) -> bool:
+        written = {name for name in writer if not name.startswith(_READING)}
+        used = {name.removeprefix(_READING) for name in other}
+        return bool(written and used) if EVERYTHING in written | used else bool(written & used)
+
+    return disturbs(some, others) or disturbs(others, some)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
@@ -43,6 +44,20 @@ class Location:
         listed = files.listStatus(path) if files.exists(path) else []
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listed}
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a pattern such as ``*/part-*``, relative to it."""
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        files, path = (literal / pattern)._hadoop()
+        found = (entry.getPath().toString() for entry in files.globStatus(path) or [])
+        return ["/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found]
+
+    def move_into(self, folder: Location) -> None:
+        """Put this file into a folder, which is created if need be."""
+        (files, path), (_, destination) = self._hadoop(), (folder / self.name)._hadoop()
+        files.mkdirs(destination.getParent())
+        if not files.rename(path, destination):
+            raise OSError(f"{self.path} could not be moved into {folder.path}")
+
     def read_json(self) -> Any:
         """The value stored by ``write_json``; None if the file is absent or half written."""
         files, path = self._hadoop()

@@ -21,10 +21,9 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnLocation:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
-        shared = context.getCheckpointDir()
+        shared = f"file://{tempfile.gettempdir()}"
     folder = Location(spark, shared).new_child(f"tieout-{purpose}")
     folder.create_until_exit()
     return folder

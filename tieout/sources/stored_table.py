@@ -1,15 +1,15 @@
 """A partitioned Parquet table and the three ways in which jobs change it.
 
 The table is an ordinary ``column=value`` folder tree that any engine can read. Spark's own writer
-makes every change, and each change can be repeated after a stop.
+makes every file and replaces every partition, and each change can be repeated after a stop.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from posixpath import dirname
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tieout.session import in_parallel
 from tieout.sizing import cluster_by
-from tieout.sources.claims import EVERYTHING, claim, overlap
+from tieout.sources.claims import EVERYTHING, claim, confirm_claims, overlap
 from tieout.sources.locations import Location, OwnLocation
 from tieout.sources.tables import empty_frame
 
@@ -28,8 +28,9 @@ Partition = tuple
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = {*range(1, 32), 127, *b"\"#%'*/:=?\\{[]^"}
 
-# Beside the rows of a rewrite: the partitions that they have yet to replace.
-_PENDING = "pending.json"
+# Beside the rows of a rewrite: the partitions that they have yet to replace, and the note that
+# those have been emptied, after which any rows in them are the new ones.
+_PENDING, _EMPTIED = "pending.json", "emptied.json"
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,18 @@ class StoredTable:
         partitions = self._with_derived(rows).select(*self.partition_by).distinct()
         return [tuple(row) for row in partitions.collect()]
 
+    def partition_sums(self, rows: DataFrame, column: str) -> dict[Partition, int]:
+        """``partitions_of`` the rows, each with the sum of a column over its rows."""
+        sums = self._with_derived(rows).groupBy(*self.partition_by).agg(F.sum(column))
+        return {tuple(row[:-1]): row[-1] for row in sums.collect() if row[-1] is not None}
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the partitions that begin with one of the given tuples.
 
         Other partitions aren't even listed, so other writers may change them meanwhile.
         """
-        wanted = [self.folder]
-        if partitions is not None:
-            wanted = {self.folder / self._path_of(partition) for partition in partitions}
-        paths = sorted(folder.path for folder in wanted if folder.exists())
+        wanted = [""] if partitions is None else map(self._path_of, partitions)
+        paths = [folder.path for folder in self._existing(wanted)]
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
@@ -101,17 +105,13 @@ class StoredTable:
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows; ``clustered`` says that each task already holds few partitions' rows.
 
-        Spark's appends to one folder normally share a temporary folder, so that one may publish
-        or discard the files of another, running or dead. This one works in a folder of its own.
+        Spark's appends to one folder share a temporary folder, so that one may publish or discard
+        the files of another, running or dead. So the rows are written aside and then moved in.
         """
-        attempt = secrets.randbelow(2**31 - 1) + 1
-        writer = self._writer(rows, clustered).mode("append")
-        writer.option("mapreduce.job.application.attempt.id", attempt)
-        writer.option("mapreduce.fileoutputcommitter.cleanup.skipped", True)
-        try:
-            writer.parquet(self.folder.path)
-        finally:
-            OwnLocation(self.spark, (self.folder / f"_temporary/{attempt}").path).remove()
+        with self._staging(rows, clustered) as staged:
+            confirm_claims()
+            self._move_in(staged)
+        staged.remove()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are rows, adding those that are new.
@@ -128,23 +128,19 @@ class StoredTable:
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make the rows, which may come from this table, the whole content of the partitions.
 
-        Spark swaps a partition in two steps, and a stop between them would lose rows that nothing
-        can recompute. So they are first stored aside, where ``writing`` finds them after a stop.
+        The rows are written once, aside. Then the partitions are emptied and the files moved in.
+        A stop between those two loses nothing, as ``writing`` finds the files and goes on.
         """
         if not partitions:
             return
         paths = set(map(self._path_of, partitions))
-        staged = (self.folder / "_staged").new_child("rewrite")
-        try:
-            self._typed(rows).write.parquet((staged / "rows").path)
-            filled = self._filled_by(staged)
-            if not filled <= paths:
-                raise ValueError(f"rows would replace other partitions: {sorted(filled - paths)}")
-        except Exception:
-            staged.remove()
-            raise
+        with self._staging(rows) as staged:
+            others = set(map(dirname, self._staged_files(staged))) - paths
+            if others:
+                raise ValueError(f"rows would replace other partitions: {sorted(others)}")
+            confirm_claims()
         (staged / _PENDING).write_json(sorted(paths))
-        self._publish(staged, emptied=paths - filled)
+        self._publish(staged, paths)
         staged.remove()
 
     @contextmanager
@@ -156,7 +152,16 @@ class StoredTable:
         wanted = {EVERYTHING} if partitions is None else set(map(self._path_of, partitions))
         with claim(self.folder / "_claims", wanted.union(*self._pending(wanted).values())):
             for staged, paths in self._pending(wanted).items():
-                self._publish(staged, emptied=set(paths) - self._filled_by(staged))
+                self._publish(staged, paths)
+            yield
+
+    @contextmanager
+    def reading(self, partitions: Collection[Partition]) -> Iterator[None]:
+        """Keep writers, but not readers, out of the partitions; else raise ``WriteConflict``."""
+        wanted = set(map(self._path_of, partitions))
+        half_published = bool(self._pending(wanted))
+        shared = claim(self.folder / "_claims", wanted, to_read=True)
+        with self.writing(partitions) if half_published else shared:
             yield
 
     def _pending(self, wanted: Collection[str]) -> dict[Location, list[str]]:
@@ -164,19 +169,36 @@ class StoredTable:
         listed = {area / name: (area / name / _PENDING).read_json() for name in area.entries()}
         return {staged: paths for staged, paths in listed.items() if overlap(paths or [], wanted)}
 
-    def _staged_rows(self, staged: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((staged / "rows").path)
+    @contextmanager
+    def _staging(self, rows: DataFrame, clustered: bool = False) -> Iterator[OwnLocation]:
+        """Write the rows beside the table, in its layout. They are discarded if the block fails."""
+        staged = (self.folder / "_staged").new_child("write")
+        try:
+            self._writer(rows, clustered).parquet((staged / "rows").path)
+            yield staged
+        except Exception:
+            staged.remove()
+            raise
+
+    def _staged_files(self, staged: Location) -> list[str]:
+        return (staged / "rows").matching("*=*/" * len(self.partition_by) + "part-*")
 
-    def _filled_by(self, staged: Location) -> set[str]:
-        return set(map(self._path_of, self.partitions_of(self._staged_rows(staged))))
+    def _move_in(self, staged: Location) -> None:
+        for name in self._staged_files(staged):
+            (staged / "rows" / name).move_into(self.folder / dirname(name))
 
-    def _publish(self, staged: Location, emptied: Collection[str]) -> None:
-        self.replace_partitions(self._staged_rows(staged))
-        self._write_no_rows(emptied)
+    def _publish(self, staged: Location, paths: Collection[str]) -> None:
+        if not (staged / _EMPTIED).exists():
+            self._write_no_rows(paths)
+            (staged / _EMPTIED).write_json(True)
+        self._move_in(staged)
         (staged / _PENDING).write_json([])
 
+    def _existing(self, paths: Iterable[str]) -> list[Location]:
+        return [folder for path in sorted(set(paths)) if (folder := self.folder / path).exists()]
+
     def _write_no_rows(self, paths: Collection[str]) -> None:
-        folders = [self.folder / path for path in paths if (self.folder / path).exists()]
+        folders = self._existing(paths)
         if folders:
             nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
             in_parallel(lambda folder: nothing.write.parquet(folder.path, "overwrite"), folders)
