@@ -10,6 +10,7 @@ from tests.made_up import frame
 from tests.support import assert_same_rows
 from tieout.operators.joins import lookup, narrowed_for, pair_rows
 from tieout.operators.sides import one_sided, stack_sides
+from tieout.operators.skew import hot_keys
 from tieout.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 # "many" is hot on the left, "much" on the right, "both" on both, and the others on their only side.
@@ -44,6 +45,19 @@ def test_copies_that_make_a_third_of_the_rows_are_spread_over_the_tasks(spark, s
     assert max(row[1] for row in per_task) < 7_000
 
 
+def test_a_small_input_s_hot_key_is_split_too(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    left, right = (spark.range(1_500).selectExpr("0 AS k", f"id AS {name}") for name in "ab")
+    joined = pair_rows(left, right, ["k"], "full", row_ids="ab")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_500**2 > 1.2 * max(per_task)
+
+
+def test_all_hot_keys_are_listed_however_many(spark, settings):
+    settings({ROWS_PER_TASK: 2})
+    assert hot_keys([spark.range(6_000).selectExpr("id % 2000 AS k")], ["k"]).count() == 2_000
+
+
 @pytest.mark.parametrize(("nulls_match", "for_null"), [(False, None), (True, "none")])
 def test_lookup_matches_nulls_only_on_request(spark, nulls_match, for_null):
     rows = frame(spark, "k int", (1,), (2,), (None,))

@@ -1,16 +1,20 @@
-"""Reports on an account that is copied so often on both sides that its pairs can't be listed."""
+"""Reports on an account that has so many rows on both sides that its pairs can't be listed."""
 
 import statistics
+from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import account
-from tests.support import assert_same_rows
+from tests.made_up import account, sides
+from tests.support import assert_same_rows, rows_of
 from tieout.functions.values import AMOUNT
 from tieout.plans.recon.accounts import ACCOUNTS, KEY
 from tieout.plans.recon.breaks import audit_sample, measure_differences, top_breaks
 from tieout.plans.recon.estimates import difference_quantiles
+from tieout.plans.recon.summaries import TRIAL_TOLERANCES, tolerance_sweep
+from tieout.sizing import ROWS_PER_TASK
 
 COPIES = 100_000
 
@@ -49,3 +53,65 @@ def test_the_audit_sample_draws_groups_of_copies_by_their_size(spark):
     assert {row.stratum_rows for row in drawn} == {COPIES**2}
     assert statistics.mean(row.diferencia == 1 for row in drawn) == pytest.approx(0.2, abs=0.06)
     assert statistics.mean(row.row_id / COPIES for row in drawn) == pytest.approx(0.5, abs=0.07)
+
+
+def pairs_within(cents):
+    """Of all pairs of the amounts from 0 to ``COPIES`` - 1 cents, those at most so far apart."""
+    return COPIES * (2 * cents + 1) - cents * (cents + 1)
+
+
+@pytest.fixture
+def all_distinct(spark):
+    return copied_sides(spark, "id / 100", "id / 100")
+
+
+def test_top_breaks_among_distinct_amounts(all_distinct):
+    top = top_breaks(*all_distinct, count=4).select("place", "record_id", "row_id")
+    last = COPIES - 1
+    assert rows_of(top) == [(1, 0, last), (2, last, 0), (3, 0, last - 1), (4, 1, last)]
+
+
+def test_quantiles_among_distinct_amounts(all_distinct):
+    n_pairs = COPIES**2 - COPIES
+    cents = (
+        next(size for size in range(COPIES) if pairs_within(size) - COPIES >= share * n_pairs)
+        for share in (0.5, 0.9, 0.99, 1)
+    )
+    expected = (n_pairs, *(Decimal(size) / 100 for size in cents))
+    assert_same_rows(difference_quantiles(*all_distinct), [(453, *expected), (None, *expected)])
+
+
+def test_the_sweep_among_distinct_amounts(all_distinct):
+    agreeing = {tolerance: pairs_within(int(tolerance * 100)) for tolerance in TRIAL_TOLERANCES}
+    expected = [(tolerance, 453, n, COPIES**2 - n, 0, 0) for tolerance, n in agreeing.items()]
+    assert_same_rows(tolerance_sweep(*all_distinct), expected)
+
+
+def test_the_audit_sample_among_distinct_amounts(all_distinct):
+    strata = audit_sample(*all_distinct).groupBy("stratum_rows", F.abs("diferencia") <= 0.1).count()
+    n_correct = pairs_within(10)
+    assert rows_of(strata) == [(n_correct, True, 20), (COPIES**2 - n_correct, False, 20)]
+
+
+@pytest.mark.parametrize(
+    "report", [top_breaks, audit_sample, difference_quantiles, tolerance_sweep]
+)
+def test_no_report_depends_on_which_keys_count_as_hot(spark, settings, report):
+    random = Random(0)
+
+    def amount(scale):
+        return random.choice([None, *(Decimal(random.randint(-scale, scale)) / 100,) * 5])
+
+    def side(own):
+        # Balances of the second form all agree, so that only its operations make breaks.
+        spreads = {("wide", 1): 20_000, ("near", 1): 15, ("level", 2): 5}
+        spreads |= {(own, 3): 90, (None, 3): 90}
+        return [
+            account(name, amount(scale), amount(random.choice([20, 20_000])), formato=form)
+            for (name, form), scale in [*spreads.items()] * 25 + [(("alone", 1), 900)]
+        ]
+
+    both = sides(spark, side("ours"), side("theirs"))
+    listed = report(*both).toArrow()
+    settings({ROWS_PER_TASK: 10})
+    assert_same_rows(report(*both), listed)

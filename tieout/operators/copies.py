@@ -1,61 +1,50 @@
-"""Pairing a hot key's exact copies without listing every combination of them.
+"""Listing some of a hot key's pairs without going through every combination.
 
-Copies are rows of one side that differ in nothing but their ids. Both functions need a comparison
-that names the two sides' ``row_ids``.
+Both functions need a comparison that names the two sides' ``row_ids``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.logic import all_of
+from tieout.functions.values import CENT, or_zero
 from tieout.operators.joins import lookup, pair_rows
 from tieout.operators.ranking import top_rows
-from tieout.operators.reconcile import Comparison, label, measures_agree, of_target, pair
-from tieout.operators.sides import RIGHT
-from tieout.operators.skew import divide_rows, hot_keys
+from tieout.operators.reconcile import Comparison, agree, measures_agree, of_target, pair
+from tieout.operators.sides import LEFT, RIGHT
+from tieout.operators.skew import split_hot_sides
 from tieout.sources.scratch import materialize
 
 
-def reconcile_thinned(
-    source: DataFrame,
-    target: DataFrame,
-    comparison: Comparison,
-    keep: int = 1,
-    order: Callable[[str], Column] = F.col,
+def worst_source_rows(
+    source: DataFrame, target: DataFrame, comparison: Comparison, money: str, count: int
 ) -> DataFrame:
-    """``reconcile`` with each group of a hot key's copies represented by its first ``keep`` rows.
+    """Per key: ``count`` source rows, whose pairs include its so many largest breaks in ``money``.
 
-    ``order`` gives their order from the name of their id column. A row of the result is one of
-    ``n_alike`` rows of the whole reconciliation that differ only in their ids. ``weight`` is that
-    number on one of them and 0 on the others, so weighted sums are those of the whole.
+    They are the rows whose own largest break is largest, ties going by id. That break is with the
+    lowest or the highest target amount, unless both are within the tolerance. Then the target has
+    only a few amounts, and the extremes of each one's other measures tell whether it gives a break.
     """
-    key = comparison.pairing_key
-    content = [*key, *comparison.measures]
-    hot = hot_keys([source, target], key, comparison.row_ids)
-
-    def thinned(rows: DataFrame, row_id: str) -> DataFrame:
-        alone = {"copy": F.lit(1), "copies": F.lit(1).cast("bigint")}
-        if hot is None:
-            return rows.withColumns(alone)
-        ordinary, crowded = divide_rows(rows, key, hot)
-        crowded = materialize(crowded)
-        first = top_rows(crowded, content, [order(row_id), row_id], keep, "copy")
-        counts = crowded.groupBy(*content).agg(F.count("*").alias("copies"))
-        kept = lookup(first, counts, content, nulls_match=True)
-        return ordinary.withColumns(alone).unionByName(materialize(kept))
+    key, amount = comparison.pairing_key, F.col("amount")
+    extremes = [(measure, end) for measure in comparison.measures for end in (F.min, F.max)]
+    ends = F.array(*(end(or_zero(measure)) for measure, end in extremes)).alias("ends")
+    amounts = materialize(target.groupBy(*key, or_zero(money).alias("amount")).agg(ends))
+    lowest = top_rows(amounts, key, [amount], int(2 * comparison.tolerance / CENT) + 1, "place")
+    telling = lowest.union(top_rows(amounts, key, [amount.desc()], 1, "place"))
+    summaries = telling.groupBy(*key).agg(F.collect_list(F.struct(amount, "ends")).alias("others"))
 
-    def on_both_sides(name: str) -> Column:
-        return F.coalesce(name, F.lit(1)) * F.coalesce(of_target(name), F.lit(1))
+    def break_size(other: Column) -> Column:
+        agreeing = (
+            agree(measure, other["ends"][place], comparison.tolerance)
+            for place, (measure, _) in enumerate(extremes)
+        )
+        return F.when(~all_of(agreeing), F.abs(or_zero(money) - other["amount"]))
 
-    sides = map(thinned, (source, target), comparison.row_ids)
-    return pair(*sides, comparison, balanced=hot is None).withColumns(
-        {
-            "estado": label(comparison),
-            "n_alike": on_both_sides("copies"),
-            "weight": F.when(on_both_sides("copy") == 1, on_both_sides("copies")).otherwise(0),
-        }
-    )
+    unpaired = F.when(F.col("others").isNull(), F.abs(or_zero(money)))
+    largest = unpaired.otherwise(F.array_max(F.transform("others", break_size))).alias("largest")
+    judged = lookup(source, summaries, key).select(*source.columns, largest)
+    order = [F.desc_nulls_last("largest"), comparison.row_ids[LEFT]]
+    return materialize(top_rows(judged, key, order, count, "place").select(*source.columns))
 
 
 def pair_disagreeing(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
@@ -71,10 +60,10 @@ def pair_disagreeing(source: DataFrame, target: DataFrame, comparison: Compariso
     def listed(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         return pair(ours, theirs, comparison, "inner", balanced=True).where(disagree).select(*shown)
 
-    hot = hot_keys([source, target], key, comparison.row_ids)
-    if hot is None:
-        return listed(source, target)
-    ordinary, (ours, theirs) = zip(*(divide_rows(side, key, hot) for side in (source, target)))
+    ordinary, crowded = split_hot_sides([source, target], key, comparison.row_ids)
+    if crowded is None:
+        return listed(*ordinary)
+    ours, theirs = crowded
     theirs = materialize(theirs.withColumn("values", F.struct(*measures)))
     distinct = theirs.select(*key, *measures, "values").distinct()
     off = materialize(pair(ours, distinct, comparison, "inner").where(disagree))

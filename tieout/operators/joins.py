@@ -63,7 +63,7 @@ def pair_rows(
     Keys with a null are scattered on both sides and never copied.
     """
     twins = {key: f"{key}{suffix}" for key in keys}
-    hot = None if balanced or is_small(left, right) else hot_keys([left, right], keys, row_ids)
+    hot = None if balanced else hot_keys([left, right], keys, row_ids)
     if hot is None:
         return _merge_join(left, right, twins, how)
 

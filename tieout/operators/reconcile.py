@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.aggregates import sum_if
 from tieout.functions.logic import all_of, any_of, is_blank
 from tieout.functions.values import CENT, TOTAL, or_zero
-from tieout.operators.joins import lookup, pair_rows
+from tieout.operators.joins import pair_rows
 
 # The labels, as the result tables spell them.
 CORRECT = "correcto"
@@ -123,8 +123,10 @@ def pair_agreeing(
     for name, value in cells.items():
         reached = F.array_distinct(F.array(cell(value - reach), cell(value + reach)))
         source = source.withColumn(name, F.explode(reached))
-    pairs = lookup(source, target, [*keys, *cells], "inner").drop(*cells)
-    return pairs.where(measures_agree(comparison))
+    options = {"suffix": TARGET_SUFFIX, "row_ids": comparison.row_ids}
+    pairs = pair_rows(source, target, [*keys, *cells], "inner", **options)
+    agreeing = pairs.where(measures_agree(comparison))
+    return agreeing.drop(*cells, *(f"{name}{TARGET_SUFFIX}" for name in cells))
 
 
 def _suffixed(target: DataFrame, source: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding the hot keys: those that cause more rows than one task should take."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,10 +11,11 @@ from tieout.functions.logic import all_of
 from tieout.sizing import is_small, rows_per_task, shuffle_partitions
 from tieout.sources.scratch import materialize
 
-# Only the heaviest keys are split, which bounds the broadcast. Any other key then holds under a
-# thousandth of the work and takes the ordinary path, which is just as exact.
-_MOST_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+# How many rows the sample has of a key that is just hot: by its own rows, and by the product of
+# two equal sides.
+_SAMPLED_ROWS, _SAMPLED_ROWS_PER_SIDE = 200, 12
+# A list of hot keys that is no longer than this is held in memory, and a longer one is stored.
+_SHORT_LIST = 1000
 
 
 def hot_keys(
@@ -31,13 +33,14 @@ def hot_keys(
     """
     spark = sides[0].sparkSession
     budget = rows_per_task(spark)
-    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / budget)
+    for_products = _SAMPLED_ROWS_PER_SIDE / math.sqrt(budget) if len(sides) > 1 else 0
+    share = min(1.0, max(_SAMPLED_ROWS / budget, for_products))
     samples = (
         _sample(side, share, row_ids).select(*keys, F.lit(position).alias("_side"))
         for position, side in enumerate(sides)
     )
     splits = F.ceil(F.least(F.col("_work") / budget, F.lit(4 * shuffle_partitions(spark))))
-    hot = materialize(
+    hot = (
         reduce(DataFrame.union, samples)
         .groupBy(*keys, "_side")
         .agg(((F.count("*") - 1) / share + 1).alias("_rows"))
@@ -45,18 +48,19 @@ def hot_keys(
         .groupBy(*keys)
         .agg(F.product("_rows").alias("_work"), F.max_by("_side", "_rows").alias("_heavy_side"))
         .where(F.col("_work") > budget)
-        .orderBy(F.desc("_work"), *keys)
-        .limit(_MOST_HOT_KEYS)
         .select(*keys, splits.cast("int").alias("_splits"), "_heavy_side")
     )
-    return None if hot.isEmpty() else hot
+    first = hot.limit(_SHORT_LIST + 1).toArrow()
+    if len(first) > _SHORT_LIST:
+        return materialize(hot)
+    return spark.createDataFrame(first, hot.schema) if len(first) else None
 
 
 def mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_splits`` and ``_heavy_side`` from ``hot_keys``; both are null for other keys."""
     twins = {key: f"_hot_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    listed = F.broadcast(hot.withColumnsRenamed(twins))
+    listed = (F.broadcast(hot) if is_small(hot) else hot).withColumnsRenamed(twins)
     return rows.join(listed, same_key, "left").drop(*twins.values())
 
 
@@ -71,11 +75,22 @@ def divide_rows(
 def split_hot(
     rows: DataFrame, keys: Sequence[str], row_ids: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if the input is large and has any."""
-    hot = None if is_small(rows) else hot_keys([rows], keys, row_ids)
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = hot_keys([rows], keys, row_ids)
     return (rows, None) if hot is None else divide_rows(rows, keys, hot)
 
 
+def split_hot_sides(
+    sides: Sequence[DataFrame], keys: Sequence[str], row_ids: Sequence[str] = ()
+) -> tuple[Sequence[DataFrame], Sequence[DataFrame] | None]:
+    """The sides' rows of ordinary keys, and of keys that are hot in their join if there are any."""
+    hot = hot_keys(sides, keys, row_ids)
+    if hot is None:
+        return sides, None
+    ordinary, crowded = zip(*(divide_rows(side, keys, hot) for side in sides))
+    return ordinary, crowded
+
+
 def _sample(rows: DataFrame, share: float, row_ids: Sequence[str]) -> DataFrame:
     ids = [name for name in row_ids if name in rows.columns]
     if not ids:

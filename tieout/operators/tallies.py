@@ -6,6 +6,7 @@ their number and their money, and those follow from sorting the two million rows
 * A pair beyond the tolerance gets its label from nothing but which measures are null. Rows that
   are alike in that are of one *kind*, and all pairs of two kinds are counted as a product.
 * The pairs within the tolerance are few per distinct row. They are listed, and taken off again.
+  Under wide tolerances they aren't few, and ``tally_under_tolerances`` counts them by ranges.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.aggregates import sums
-from tieout.functions.values import or_zero
+from tieout.functions.values import AMOUNT, CENT, or_zero
 from tieout.operators.joins import lookup
+from tieout.operators.range_counts import agreeing_counts
 from tieout.operators.ranking import running_totals
 from tieout.operators.reconcile import (
     CORRECT,
@@ -26,12 +28,14 @@ from tieout.operators.reconcile import (
     difference,
     either_side,
     is_paired,
+    label,
     of_target,
     pair,
     pair_agreeing,
+    without_partners,
 )
 from tieout.operators.sides import LEFT, RIGHT, on_side, stack_sides
-from tieout.operators.skew import divide_rows, hot_keys
+from tieout.operators.skew import split_hot_sides
 from tieout.sources.scratch import materialize
 
 _FIGURES = ("weight", "net", "gross")
@@ -49,30 +53,93 @@ def tally_pairs(
 
     ``net`` sums their differences in the measure ``money`` and ``gross`` the absolute ones.
     ``flags`` are columns of both sides with few values, which come out as in ``pair``.
-    ``label_under`` gives the label for a smaller tolerance than the comparison's.
     """
-    key = comparison.pairing_key
+    ordinary, crowded = _divided(source, target, comparison)
+    listed = _listed_tallies(*ordinary, comparison, money, flags)
+    if crowded is None:
+        return listed
+    return listed.unionByName(tally_crowded(*crowded, comparison, money, flags))
 
-    def tallied(pairs: DataFrame) -> DataFrame:
+
+def tally_crowded(
+    source: DataFrame,
+    target: DataFrame,
+    comparison: Comparison,
+    money: str,
+    flags: Sequence[str] = (),
+) -> DataFrame:
+    """``tally_pairs`` for rows of keys that are known to be hot."""
+    counted = _counted_pairs(_distinct_rows(source, target, comparison, flags), comparison, money)
+    return _tallied(_as_pairs(counted, comparison.pairing_key), comparison, flags)
+
+
+def tally_under_tolerances(
+    source: DataFrame, target: DataFrame, comparison: Comparison, tolerances: Sequence[Decimal]
+) -> DataFrame:
+    """Rows with the key and a ``weight``, whose sums by ``label_under`` count the reconciled rows.
+
+    That holds for each of the tolerances. A hot key's pairs are first all counted as breaks; those
+    that agree under a tolerance are then added for it, and taken off from the next one on.
+    """
+    key, shown = comparison.pairing_key, (*comparison.pairing_key, "break_label", "gap", "weight")
+    ordinary, crowded = _divided(source, target, comparison)
+    listed = _listed_tallies(*ordinary, comparison, comparison.measures[0]).select(*shown)
+    if crowded is None:
+        return listed
+
+    rows = _distinct_rows(*crowded, comparison)
+    sides = [rows.where(on_side(side)).drop("side") for side in (LEFT, RIGHT)]
+    kinds = (side.groupBy(*key, *_presence(comparison)).agg(*sums("copies")) for side in sides)
+    products = F.coalesce("copies", F.lit(1)) * F.coalesce(of_target("copies"), F.lit(1))
+    everything = pair(*kinds, comparison, balanced=True).withColumn("weight", products)
+
+    steps = sorted({tolerance // CENT * CENT for tolerance in tolerances})
+    agreeing = _as_pairs(agreeing_counts(*sides, comparison, steps), key)
+    ladder = F.array(*(F.lit(step).cast(AMOUNT) for step in steps))
+    agreeing = agreeing.withColumnRenamed("weight", "n").withColumn(
+        "next", F.array_min(F.filter(ladder, lambda step: step > F.col("tolerance")))
+    )
+    moved = agreeing.selectExpr("*", "stack(2, tolerance, n, next, -n) AS (gap, weight)")
+    counted = moved.unionByName(everything, allowMissingColumns=True)
+    labelled = counted.select(*either_side(*key), break_label(comparison), "gap", "weight")
+    return listed.union(labelled)
+
+
+def tally_by_row(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """Per source row, or target row without partner, and label: its ``weight`` in reconciled rows.
+
+    The columns are ``side``, ``id``, the cut date, ``estado`` and ``weight``. The rows are the same
+    whichever keys count as hot.
+    """
+    key, ids = comparison.pairing_key, comparison.row_ids
+
+    def weighed(pairs: DataFrame, state: Column, weight: Column) -> DataFrame:
         return pairs.select(
-            *either_side(*key),
-            *(side for flag in flags for side in (F.col(flag), of_target(flag))),
-            break_label(comparison).alias("break_label"),
-            "gap",
-            *_FIGURES,
-        ).withColumn("estado", label_under(comparison.tolerance))
-
-    def listed(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-        pairs = pair(ours, theirs, comparison, balanced=True)
-        gap = F.when(is_paired(), _widest_gap(comparison))
-        return tallied(pairs.withColumns({"gap": gap, **_figures(money, F.lit(1))}))
-
-    hot = hot_keys([source, target], key, comparison.row_ids)
-    if hot is None:
-        return listed(source, target)
-    ordinary, crowded = zip(*(divide_rows(side, key, hot) for side in (source, target)))
-    counted = _counted_pairs(_distinct_rows(*crowded, comparison, flags), comparison, money)
-    return listed(*ordinary).unionByName(tallied(_as_pairs(counted, key)))
+            F.when(F.col(ids[LEFT]).isNotNull(), LEFT).otherwise(RIGHT).alias("side"),
+            F.coalesce(*(name for name in ids if name in pairs.columns)).alias("id"),
+            *either_side(comparison.cut_date),
+            state.alias("estado"),
+            weight.cast("bigint").alias("weight"),
+        )
+
+    ordinary, crowded = _divided(source, target, comparison)
+    rows = weighed(pair(*ordinary, comparison, balanced=True), label(comparison), F.lit(1))
+    if crowded is not None:
+        ours, theirs = map(materialize, crowded)
+        n_targets, as_break = F.col("count"), break_label(comparison)
+        distinct = materialize(theirs.groupBy(*key, *comparison.measures).count())
+        kinds = materialize(distinct.groupBy(*key, *_presence(comparison)).agg(*sums("count")))
+        agreeing = pair_agreeing(ours, distinct, key, comparison)
+        agreeing = agreeing.withColumn("sign", F.explode(F.lit([1, -1])))
+        corrected = F.when(F.col("sign") == 1, CORRECT).otherwise(as_break)
+        lone = lookup(theirs, ours.select(*key).distinct(), key, "anti")
+        for part in (
+            (pair(ours, kinds, comparison, "left"), as_break, F.coalesce(n_targets, F.lit(1))),
+            (agreeing, corrected, F.col("sign") * n_targets),
+            (without_partners(ours.limit(0), lone, comparison), as_break, F.lit(1)),
+        ):
+            rows = rows.union(weighed(*part))
+    return rows.groupBy(*rows.columns[:-1]).agg(*sums("weight")).where("weight > 0")
 
 
 def label_under(tolerance: Decimal) -> Column:
@@ -80,6 +147,39 @@ def label_under(tolerance: Decimal) -> Column:
     return F.when(F.col("gap") <= F.lit(tolerance), CORRECT).otherwise(F.col("break_label"))
 
 
+def _divided(
+    source: DataFrame, target: DataFrame, comparison: Comparison
+) -> tuple[Sequence[DataFrame], Sequence[DataFrame] | None]:
+    return split_hot_sides([source, target], comparison.pairing_key, comparison.row_ids)
+
+
+def _listed_tallies(
+    source: DataFrame,
+    target: DataFrame,
+    comparison: Comparison,
+    money: str,
+    flags: Sequence[str] = (),
+) -> DataFrame:
+    pairs = pair(source, target, comparison, balanced=True)
+    gap = F.when(is_paired(), _widest_gap(comparison))
+    return _tallied(pairs.withColumns({"gap": gap, **_figures(money, F.lit(1))}), comparison, flags)
+
+
+def _tallied(pairs: DataFrame, comparison: Comparison, flags: Sequence[str]) -> DataFrame:
+    return pairs.select(
+        *either_side(*comparison.pairing_key),
+        *(side for flag in flags for side in (F.col(flag), of_target(flag))),
+        break_label(comparison).alias("break_label"),
+        "gap",
+        *_FIGURES,
+    ).withColumn("estado", label_under(comparison.tolerance))
+
+
+def _presence(comparison: Comparison) -> list[Column]:
+    """Each measure as 0, or null where it is null."""
+    return [F.when(F.col(name).isNotNull(), 0).alias(name) for name in comparison.measures]
+
+
 def _widest_gap(comparison: Comparison) -> Column:
     return F.greatest(F.lit(0), *(F.abs(difference(measure)) for measure in comparison.measures))
 
@@ -90,16 +190,15 @@ def _figures(money: str, weight: Column) -> dict[str, Column]:
 
 
 def _distinct_rows(
-    source: DataFrame, target: DataFrame, comparison: Comparison, flags: Sequence[str]
+    source: DataFrame, target: DataFrame, comparison: Comparison, flags: Sequence[str] = ()
 ) -> DataFrame:
     """Both sides stacked, each distinct row once with its number of ``copies`` and its ``kind``."""
     compared = [*comparison.pairing_key, *comparison.measures, *flags]
-    presence = (F.when(F.col(name).isNotNull(), 0).alias(name) for name in comparison.measures)
     return materialize(
         stack_sides(source.select(*compared), target.select(*compared))
         .groupBy("side", *compared)
         .agg(F.count("*").alias("copies"))
-        .withColumn("kind", F.struct(*presence, *flags))
+        .withColumn("kind", F.struct(*_presence(comparison), *flags))
     )
 
 

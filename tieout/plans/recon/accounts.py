@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.values import amount
-from tieout.operators.copies import reconcile_thinned
 from tieout.operators.reconcile import Comparison, difference, either_side, reconcile
 from tieout.operators.sides import LEFT, RIGHT, on_side, one_sided, stack_sides
 from tieout.operators.tallies import tally_pairs
@@ -54,12 +53,6 @@ def account_status(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def thinned_status(source: DataFrame, target: DataFrame, **thinning) -> DataFrame:
-    """The status for reports that show only a few of its rows; see ``reconcile_thinned``."""
-    shown = dict(zip(KEY, either_side(*KEY)), diferencia=difference("saldo"))
-    return reconcile_thinned(source, target, ACCOUNTS, **thinning).withColumns(shown)
-
-
 def account_tallies(source: DataFrame, target: DataFrame) -> DataFrame:
     """The status for reports that only count rows and add up balances; see ``tally_pairs``."""
     return tally_pairs(source, target, ACCOUNTS, "saldo")

@@ -1,14 +1,13 @@
 """Work lists and explanations for breaks: the rows that a reconciliation doesn't find correct."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.aggregates import sum_if
 from tieout.functions.values import month_number, ratio
-from tieout.operators.copies import pair_disagreeing
+from tieout.operators.copies import pair_disagreeing, worst_source_rows
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import top_rows
 from tieout.operators.reconcile import (
@@ -18,10 +17,17 @@ from tieout.operators.reconcile import (
     SURPLUS,
     agree,
     difference,
+    either_side,
     is_break,
+    label,
     of_target,
+    pair,
+    reconcile,
+    without_partners,
 )
-from tieout.operators.tallies import tally_pairs
+from tieout.operators.sides import LEFT, RIGHT, on_side
+from tieout.operators.skew import split_hot_sides
+from tieout.operators.tallies import tally_by_row, tally_crowded, tally_pairs
 from tieout.plans.recon.accounts import (
     ACCOUNT,
     ACCOUNTS,
@@ -29,7 +35,6 @@ from tieout.plans.recon.accounts import (
     MEASURES,
     account_tallies,
     read_sides,
-    thinned_status,
 )
 from tieout.sources.scratch import materialize
 
@@ -67,16 +72,32 @@ def measure_differences(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def top_breaks(source: DataFrame, target: DataFrame, count: int = 10) -> DataFrame:
-    """The largest differences per cut date and form, with the share of its total they add up to."""
+    """The largest differences per cut date and form, with the share of its total they add up to.
+
+    Of a hot key only the few source rows that can be among them are paired, and its part of the
+    total is counted.
+    """
     group = ("fecha_corte", "formato")
     shown = ("record_id", "row_id", "entidad", "cuenta", "estado", "diferencia")
     size = F.abs("diferencia")
-    status = thinned_status(source, target, keep=count)
-    breaks = materialize(status.where(is_break() & (size > 0)).select(*group, *shown, "weight"))
+
+    def breaks_of(pairs: DataFrame) -> DataFrame:
+        return _with_status(pairs).where(is_break() & (size > 0)).select(*group, *shown)
+
+    ordinary, crowded = split_hot_sides([source, target], KEY, ACCOUNTS.row_ids)
+    breaks = materialize(breaks_of(pair(*ordinary, ACCOUNTS, balanced=True)))
+    sizes = breaks.select(*group, size.alias("gross"))
+    if crowded is not None:
+        ours, theirs = map(materialize, crowded)
+        worst = worst_source_rows(ours, theirs, ACCOUNTS, "saldo", count)
+        breaks = breaks.union(breaks_of(pair(worst, theirs, ACCOUNTS)))
+        counted = tally_crowded(ours, theirs, ACCOUNTS, "saldo").where(is_break())
+        sizes = sizes.union(counted.select(*sizes.columns))
+
     order = [size.desc(), F.asc_nulls_last("record_id"), F.asc_nulls_last("row_id")]
     so_far = F.sum(size).over(Window.partitionBy(*group).orderBy("place"))
     top = top_rows(breaks, group, order, count, "place").withColumn("so_far", so_far)
-    totals = breaks.groupBy(*group).agg(F.sum(size * F.col("weight")).alias("total"))
+    totals = sizes.groupBy(*group).agg(F.sum("gross").alias("total"))
     return lookup(top, totals, group, nulls_match=True).select(
         *group, "place", *shown, ratio("so_far", "total").alias("running_share")
     )
@@ -85,35 +106,51 @@ def top_breaks(source: DataFrame, target: DataFrame, count: int = 10) -> DataFra
 def audit_sample(source: DataFrame, target: DataFrame, size: int = 20, seed: int = 1) -> DataFrame:
     """A uniform sample per cut date and label: the rows that finish first in a seeded race.
 
-    Each row takes an exponentially distributed time. Of n rows that are alike, the first finishes
-    n times as fast, the next n - 1 times as fast after it, and so on. So a few of them, picked by
-    lot, can run for all.
+    Each reconciled row takes an exponentially distributed time. Of the n that share a source row
+    and a label, the first finishes n times as fast, the next n - 1 times as fast after it, and so
+    on. So the race needs only their number. Just the winning source rows are then paired, and lots
+    say which of their partners have run. All keys, hot or not, are drawn from in this one way.
     """
-    stratum, ids = ("fecha_corte", "estado"), ACCOUNTS.row_ids
-    shown = (*ids, *stratum, "diferencia")
-    alike = F.struct(*ACCOUNT, *MEASURES, *map(of_target, MEASURES), "in_source", "in_target")
-    copied = F.col("n_alike") > 1
-    rows = thinned_status(source, target, keep=size, order=partial(_lot, seed, "copy"))
-    rows = rows.select(*shown, "n_alike", "weight", F.when(copied, alike).alias("team"))
-    rows = materialize(rows)
-
-    own_time = -F.log(_lot(seed, "time", *ids))
-    team = Window.partitionBy("fecha_corte", "team").orderBy(_lot(seed, "turn", *ids), *ids)
-    relays = (
-        rows.where(copied)
-        .withColumn("leg", own_time / (F.col("n_alike") - F.row_number().over(team) + 1))
-        .select(*shown, F.sum("leg").over(team).alias("time"))
+    stratum, team, ids = ("fecha_corte", "estado"), ("side", "id", "estado"), ACCOUNTS.row_ids
+    teams = materialize(tally_by_row(source, target, ACCOUNTS))
+
+    def leg_time(leg: Column) -> Column:
+        return -F.log(_lot(seed, leg, *team)) / (F.col("weight") - leg)
+
+    leading = top_rows(teams, stratum, [leg_time(F.lit(0)), *team], size, "place")
+    legs = F.explode(F.sequence(F.lit(0), F.least("weight", F.lit(size)).cast("int") - 1))
+    finish = F.sum(leg_time(F.col("leg"))).over(Window.partitionBy(*team).orderBy("leg"))
+    timed = leading.withColumn("leg", legs).withColumn("time", finish)
+    first = top_rows(timed, stratum, ["time", *team], size, "place")
+    winners = materialize(first.groupBy(*team, "weight").agg(F.count("*").alias("n_drawn")))
+
+    ours, lone = (
+        lookup(rows, winners.where(on_side(side)).select(F.col("id").alias(name)), [name], "semi")
+        for rows, side, name in zip((source, target), (LEFT, RIGHT), ids)
     )
-    timed = relays.union(rows.where(~copied).select(*shown, own_time))
-    drawn = top_rows(timed, stratum, ["time", *ids], size, "place").select(*shown)
-    sizes = rows.groupBy(*stratum).agg(F.sum("weight").alias("stratum_rows"))
-    return lookup(drawn, sizes, stratum, nulls_match=True)
-
-
-def _lot(seed: int, purpose: str, *ids: str) -> Column:
+    ours = materialize(ours)
+    partners = materialize(lookup(target, ours.select(*KEY).distinct(), KEY, "semi"))
+    shown = (*ids, *either_side("fecha_corte"), "estado", difference("saldo").alias("diferencia"))
+    runners = reconcile(ours, partners, ACCOUNTS, "left").select(*shown, F.lit(LEFT).alias("side"))
+    unpaired = without_partners(ours.limit(0), lone, ACCOUNTS).select(*shown, F.lit(RIGHT))
+    runners = runners.union(unpaired).withColumn("id", F.coalesce(*ids))
+    # Only low lots are worth sorting. That too few lie under this bound is less likely than 1e-25.
+    lot, bound = _lot(seed, F.lit(-1), *ids), (4 * F.col("n_drawn") + 64) / F.col("weight")
+    contenders = lookup(runners, winners, team, "inner").where(lot <= bound)
+    drawn = top_rows(contenders, team, [lot, *ids], size, "turn").where("turn <= n_drawn")
+    sizes = teams.groupBy(*stratum).agg(F.sum("weight").alias("stratum_rows"))
+    return lookup(drawn.select(*ids, *stratum, "diferencia"), sizes, stratum, nulls_match=True)
+
+
+def _with_status(pairs: DataFrame) -> DataFrame:
+    labelled = pairs.withColumns({"estado": label(ACCOUNTS), "diferencia": difference("saldo")})
+    return labelled.withColumns(dict(zip(KEY, either_side(*KEY))))
+
+
+def _lot(seed: int, draw: Column, *ids: str) -> Column:
     """A number above 0 and up to 1 that looks random but depends on nothing else."""
     marked = (part for name in ids for part in (F.lit(name), F.col(name)))
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *marked), 11) + 1) / 2**53
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, *marked), 11) + 1) / 2**53
 
 
 def break_ageing(source: DataFrame, target: DataFrame) -> DataFrame:

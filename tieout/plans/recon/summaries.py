@@ -1,7 +1,6 @@
 """Totals that say whether a reconciliation can be signed off, and where to look if not."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tieout.functions.logic import all_of, any_of, is_blank, none_null
 from tieout.functions.values import AMOUNT, or_zero, ratio
 from tieout.operators.reconcile import agree, is_break, label_counts, measures_agree
 from tieout.operators.sides import stack_sides
-from tieout.operators.tallies import label_under, tally_pairs
+from tieout.operators.tallies import label_under, tally_under_tolerances
 from tieout.plans.extracts.reading import typed_totals
 from tieout.plans.recon.accounts import (
     ACCOUNTS,
@@ -73,7 +72,7 @@ def tolerance_sweep(
         for each in tolerances
     )
     return (
-        tally_pairs(source, target, replace(ACCOUNTS, tolerance=max(tolerances)), "saldo")
+        tally_under_tolerances(source, target, ACCOUNTS, tolerances)
         .select("formato", "weight", F.inline(F.array(*trials)))
         .groupBy("tolerancia", "formato")
         .agg(*label_counts("weight"))

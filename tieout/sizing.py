@@ -1,11 +1,11 @@
 """Fitting the division of work to the size of the input.
 
-Two session settings apply. Neither changes a result, beyond which rows a random sample draws.
+Two session settings apply. Neither changes a result.
 
 ``spark.tieout.rowsPerTask``
     The most rows of one key that are left to one task; a key with more is hot and is split.
 ``spark.tieout.smallInputBytes``
-    Input up to this size is small: it isn't searched for hot keys, as one task could take it all.
+    Input up to this size is small: it may be broadcast, and is dealt out to the cores by a shuffle.
 """
 
 from collections.abc import Sequence
