@@ -4,18 +4,25 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
-from itertools import product
+from itertools import combinations, product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import edit_distance, folded, greedy_pairs
-from tests.made_up import FEB, JAN, account, extract_records, frame, sides
+from tests.made_up import FEB, JAN, NOON, account, extract_records, frame, sides, write_folder
 from tests.support import assert_same_rows, duckdb_over, records_by_sql, rows_of
 from tieout.functions.aggregates import sums
 from tieout.operators.reconcile import CORRECT
+from tieout.operators.two_sums import two_sums
 from tieout.plans.recon.accounts import LEDGER, read_sides
-from tieout.plans.recon.bridge import account_crosswalk, difference_bridge, recon_difference_bridge
+from tieout.plans.recon.bridge import (
+    account_crosswalk,
+    difference_bridge,
+    recon_account_crosswalk,
+    recon_difference_bridge,
+)
 from tieout.plans.recon.offsetting import offsetting_groups, recon_offsetting_groups
 from tieout.plans.recon.rematching import recon_key_near_matches, recon_residual_matching
 from tieout.plans.recon.repair import merge_extract, store_balances
@@ -87,9 +94,29 @@ def test_planted_offsetting_groups_are_found(spark):
     target = accounts(
         thirds=["33.33", 7777, "33.33", 8888, "33.34"], pairs=["5.51", 999, 25], cent_off=["50.01"]
     )
+    for n_rows in (6, 7, 1000):
+        unrelated = [1000 + 7 * n for n in range(n_rows - 2)]
+        source += accounts(**{f"among {n_rows}": [100]})
+        target += accounts(**{f"among {n_rows}": [30, *unrelated, 70]})
     groups = offsetting_groups(*sides(spark, source, target))
     found = groups.groupBy("entidad", "n_missing", "n_surplus", "total").count()
-    assert_same_rows(found, [("thirds", 1, 3, 100, 4), ("pairs", 2, 2, Decimal("30.51"), 4)])
+    expected = [("thirds", 1, 3, 100, 4), ("pairs", 2, 2, Decimal("30.51"), 4)]
+    assert_same_rows(found, expected + [(f"among {n}", 1, 2, 100, 3) for n in (6, 7, 1000)])
+    chances = dict(groups.groupBy("entidad").agg(F.max("chance")).collect())
+    assert chances["among 6"] < chances["among 7"] < 0.01 and chances["among 1000"] > 0.9
+
+
+def test_two_sums_equal_trying_all_pairs(spark):
+    random, huge = Random(0), 10**25
+    parts = [random.randint(-300, 300) for _ in range(40)] + [1001, 1001, 2003, huge]
+    totals = [*range(-600, 600, 7), 2002, 4006, huge + 2003]
+    ways = {a + b: (a, b) for a, b in combinations(sorted(parts), 2)}
+    frames = (
+        frame(spark, "k int, cents decimal(31,0)", *((1, Decimal(n)) for n in amounts))
+        for amounts in (totals, parts)
+    )
+    expected = [(1, total, *ways[total]) for total in totals if total in ways]
+    assert_same_rows(two_sums(*frames, ["k"], tile_amounts=20), expected)
 
 
 def test_offsetting_groups_cancel_share_no_row_and_recover_splits(spark, small_data):
@@ -110,6 +137,8 @@ def test_the_bridge_names_each_planted_cause(spark):
     target += [account(*row) for row in (("credito", "10"), ("whole /1", "14"), ("whole /2", "16"))]
     source += [account("late", "70"), account("lost", "90"), account(None, "110")]
     target += [account("late", "70", day=FEB), account("another", "50.5")]
+    source += [account("short", "1000")]
+    target += [account("short /1", "1"), account("short /2", "2")]
     expected = [
         (JAN, "within_tolerance", 1, 1, Decimal("0.05")),
         (JAN, "sign", 1, 1, 4),
@@ -119,7 +148,7 @@ def test_the_bridge_names_each_planted_cause(spark):
         (JAN, "renumbered", 1, 1, Decimal("-0.5")),
         (JAN, "date_shift", 1, 0, 70),
         (FEB, "date_shift", 0, 1, -70),
-        (JAN, "unexplained", 1, 0, 90),
+        (JAN, "unexplained", 2, 2, 90 + 997),
         (JAN, "incomplete_key", 1, 0, 110),
     ]
     assert_same_rows(difference_bridge(*sides(spark, source, target)), expected)
@@ -147,6 +176,19 @@ def test_a_crosswalk_needs_a_clear_favourite_on_several_cut_dates(spark):
     assert_same_rows(shown, [("steady", "a", 2, 2 / 3)])
 
 
+def test_the_crosswalk_from_a_data_folder(spark, folder):
+    days, olds = (JAN, FEB), {"old": 50, "same": 9}
+    lines = [f"{day},453,Sur,{name},{saldo},1" for day in days for name, saldo in olds.items()]
+    booked = product(days, {"new": 50.0, "same": 9.0}.items())
+    stored = [(n, day, "CARTERA", 453, "Sur", *row, 1, NOON) for n, (day, row) in enumerate(booked)]
+    tables = {
+        "extract_records": extract_records(spark, {("teradata", 1, "f"): ["a,b,c,d,e,f", *lines]}),
+        "report_rows": frame(spark, REPORT_ROWS, *stored),
+    }
+    proposals = recon_account_crosswalk(spark, write_folder(tables, folder))
+    assert_same_rows(proposals, [(453, "Sur", "old", "new", 2, JAN, FEB, 1.0)])
+
+
 def test_no_extract_counts_for_the_warehouse_whatever_its_origin_is_called(spark):
     files = {(origin, 4, "f"): ["day,name,total", "2024-01-31,Sur,5"] for origin in SYSTEMS}
     records = extract_records(spark, files).withColumn("extracto", F.lit("totales"))
@@ -158,6 +200,8 @@ def test_merging_again_changes_no_key_or_measure(spark, awkward_data, folder):
     stored = store_balances(Tables(spark, awkward_data)["report_rows"], folder / "balances")
     source, _ = read_sides(spark, awkward_data)
     merge_extract(stored, source)
+    inserted = stored.read().where("action = 'inserted' AND formato = 453").collect()
+    assert inserted and all(row.informe and row.cargado_en for row in inserted)
     once = stored.read().drop("action").toArrow()
     merge_extract(stored, source)
     assert_same_rows(stored.read().drop("action"), once)

@@ -26,7 +26,7 @@ from tieout.plans.recon.rematching import (
     date_shifts,
     key_near_matches,
     residual_matches,
-    split_matches,
+    rows_of_explained_splits,
 )
 from tieout.sources.scratch import materialize
 
@@ -58,16 +58,17 @@ def difference_bridge(source: DataFrame, target: DataFrame) -> DataFrame:
 def explain_leftovers(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     """The unpaired rows, stacked, each with the first ``cause`` that fits it.
 
-    The causes are ``respelled``, ``split`` and ``date_shift``; for what remains ``renumbered``,
-    which has only the balance to go by; then ``incomplete_key`` and ``unexplained``.
+    The causes are ``respelled``, ``split`` into pieces that add up, and ``date_shift``; for what
+    remains ``renumbered``, which has only the balance to go by; then ``incomplete_key`` and
+    ``unexplained``.
     """
     causes = ["respelled", "split", "date_shift"]
     found = (
-        key_near_matches(missing, surplus),
-        split_matches(missing, surplus).withColumn("row_id", F.explode("row_ids")),
-        date_shifts(missing, surplus),
+        _members(key_near_matches(missing, surplus)),
+        stack_by_id(*rows_of_explained_splits(missing, surplus)).select("side", "id"),
+        _members(date_shifts(missing, surplus)),
     )
-    ranked = (_members(pairs).withColumn("rank", F.lit(n)) for n, pairs in enumerate(found))
+    ranked = (members.withColumn("rank", F.lit(n)) for n, members in enumerate(found))
     best = F.lit(causes)[F.min("rank")].alias("cause")
     by_key = reduce(DataFrame.union, ranked).groupBy("side", "id").agg(best)
     rows = stack_by_id(missing, surplus, *KEY, *MEASURES)

@@ -4,17 +4,20 @@ Such a group is money that was regrouped, not lost. Accounts play no part in fin
 
 Trying every subset would not only take exponential time: among a few dozen amounts some subset
 hits any total by chance. So a set must hang together by something other than its sum, in one of
-the ways of ``BONDS``. Every such set is tried, whatever its size and however large its ledger.
+the ways of ``BONDS``, or be two rows against a single one. Every ledger is searched by these same
+rules, whatever its size, and ``chance`` tells how much a find is worth in a ledger of that size.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import consecutive_runs, number_rows
 from tieout.operators.sides import LEFT, RIGHT, on_side
+from tieout.operators.two_sums import two_sums
 from tieout.plans.recon.accounts import LEDGER, leftovers, read_sides, stack_by_id
 from tieout.sources.scratch import materialize
 
@@ -25,9 +28,10 @@ BONDS = (
     "booked_together",  # consecutive ids
     "same_operations",  # the same number of operations
     "remainder",  # all that is left of the ledger
-    "few_left",  # any rows at all, once so few are left that a chance hit is unlikely
+    "booked_nearby",  # any of ``NEIGHBOURS`` left-over rows that follow each other by id
+    "any_two",  # two rows from anywhere in the ledger that add up to one row of the other side
 )
-FEW_ROWS = 6
+NEIGHBOURS = 4
 
 _SIDE = (*LEDGER, "side")
 _SET = (*_SIDE, "bond", "tag")
@@ -38,27 +42,39 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     """One row per member of a group; no row is in two. ``group_id`` is its smallest record id.
 
     Each pass accepts the groups that none of their rows would leave for a smaller one. The rows
-    that remain form new sets, until no two sets cancel.
+    that remain form new sets, until no two sets cancel. Sets of any two rows come last, so that a
+    chance hit can't take a row from a set with a bond.
+
+    ``chance`` is roughly the probability that some set with the member's bond would have hit the
+    total by accident, were the sums of such sets spread evenly up to it.
     """
     rows = stack_by_id(missing, surplus, *LEDGER, "saldo", "cantidad")
-    free = rows.dropna(subset=LEDGER).where(F.col("saldo") != 0)
-    accepted = []
-    while True:
-        free = materialize(_in_two_sided_ledgers(free))
-        accepted.append(materialize(_undisputed(_proposals(free))))
-        if accepted[-1].isEmpty():
-            break
-        free = free.join(accepted[-1], ["side", "id"], "anti")
-    return reduce(DataFrame.union, accepted).select(
+    rows = rows.withColumn("cents", (F.col("saldo") * 100).cast("decimal(31,0)"))
+    free = materialize(_in_two_sided_ledgers(rows.dropna(subset=LEDGER).where("saldo != 0")))
+    sizes, accepted = free.groupBy(*_SIDE).count(), []
+    for memberships in (_bonded_memberships, _pair_memberships):
+        while True:
+            accepted.append(materialize(_undisputed(_proposals(free, memberships))))
+            if accepted[-1].isEmpty():
+                break
+            remaining = free.join(accepted[-1], ["side", "id"], "anti")
+            free = materialize(_in_two_sided_ledgers(remaining))
+
+    bond, n_rows = F.lit(list(BONDS))[F.col("bond")], F.col("count").cast("double")
+    sets_per_row = F.when(bond == "any_two", n_rows / 2)
+    sets_per_row = sets_per_row.when(bond == "booked_nearby", 2 ** (NEIGHBOURS - 1)).otherwise(1)
+    expected_hits = n_rows * sets_per_row / (F.abs(F.col("total").cast("double")) * 100 + 1)
+    return lookup(reduce(DataFrame.union, accepted), sizes, _SIDE).select(
         "group_id",
         *LEDGER,
         F.when(on_side(LEFT), F.col("id")).alias("record_id"),
         F.when(on_side(RIGHT), F.col("id")).alias("row_id"),
         "saldo",
-        F.lit(list(BONDS))[F.col("bond")].alias("bond"),
+        bond.alias("bond"),
         "n_missing",
         "n_surplus",
         "total",
+        (-F.expm1(-expected_hits)).alias("chance"),
     )
 
 
@@ -67,33 +83,48 @@ def _in_two_sided_ledgers(rows: DataFrame) -> DataFrame:
     return lookup(rows, sides.where("two_sided"), LEDGER, "semi")
 
 
-def _memberships(rows: DataFrame) -> DataFrame:
-    """Each row once per bond, with the ``tag`` that it shares with the rest of that set."""
-    rows = rows.withColumn("cents", (F.col("saldo") * 100).cast("decimal(29,0)"))
+def _members(rows: DataFrame, bond: Column, tag: Column) -> DataFrame:
+    """Rows as members of sets; ``tag`` is what a row shares with the rest of its set."""
+    return rows.select(*_SIDE, "id", "saldo", bond.alias("bond"), tag.cast("string").alias("tag"))
+
+
+def _bonded_memberships(rows: DataFrame) -> DataFrame:
+    """Each row once for every set with a bond that it is in."""
     shares = consecutive_runs(rows.select(*_SIDE, "cents").distinct(), _SIDE, "cents", "share")
-    in_runs = lookup(consecutive_runs(rows, _SIDE, "id", "booking"), shares, [*_SIDE, "cents"])
-    tags = (F.col("id"), F.col("share"), F.col("booking"), F.col("cantidad"), F.lit(0))
-    tagged = F.posexplode(F.array(*(tag.cast("decimal(38,2)") for tag in tags)))
-    bonded = in_runs.select(*_SIDE, "id", "saldo", tagged.alias("bond", "tag"))
-    return bonded.dropna(subset=["tag"]).unionByName(_subset_memberships(rows))
-
-
-def _subset_memberships(rows: DataFrame) -> DataFrame:
-    """Where few rows are left, each once per subset that holds it, tagged by the subset's bits."""
-    few = rows.groupBy(*_SIDE).count().where(F.col("count").between(3, FEW_ROWS))
-    subsets = F.sequence(F.lit(1), F.pow(2, "count").cast("int") - 1)
-    return (
-        lookup(rows, few, _SIDE, "inner")
-        .withColumn("bit", F.row_number().over(Window.partitionBy(*_SIDE).orderBy("id")) - 1)
-        .withColumn("tag", F.explode(subsets))
-        .where(F.getbit("tag", "bit") == 1)
-        .select(*_SIDE, "id", "saldo", F.lit(BONDS.index("few_left")).alias("bond"), "tag")
-    )
+    numbered = materialize(number_rows(rows, _SIDE, ["id"], "turn"))
+    tags = (F.col("id"), F.col("share"), F.col("id") - F.col("turn"), F.col("cantidad"), F.lit(0))
+    tagged = F.posexplode(F.array(*(tag.cast("string") for tag in tags))).alias("bond", "tag")
+    bonded = lookup(numbered, shares, [*_SIDE, "cents"]).select("*", tagged).dropna(subset="tag")
 
+    # A set of neighbours is its first row and one bit for each row from there on.
+    patterns = range(3, 2**NEIGHBOURS, 2)
+    seats = [[bits, seat] for bits in patterns for seat in range(NEIGHBOURS) if bits >> seat & 1]
+    seated = numbered.withColumn("seat", F.explode(F.lit(seats)))
+    pattern = F.concat_ws(" ", F.col("turn") - F.col("seat")[1], F.col("seat")[0])
+    nearby = _members(seated, F.lit(BONDS.index("booked_nearby")), pattern)
+    return _members(bonded, F.col("bond"), F.col("tag")).union(nearby)
 
-def _proposals(rows: DataFrame) -> DataFrame:
+
+def _pair_memberships(rows: DataFrame) -> DataFrame:
+    """Each row by itself, and in one set of two for some amount of the other side that it can make.
+
+    An amount serves one total in a pass, its rows taking turns, so a row is in two sets at most.
+    """
+    amount = (*_SIDE, "cents")
+    opposite = rows.withColumn("side", LEFT + RIGHT - F.col("side"))
+    sums = materialize(two_sums(opposite, rows, _SIDE))
+    parts = sums.withColumn("cents", F.explode(F.array("smaller", "larger")))
+    choices = parts.groupBy(*amount).agg(F.min("total").alias("total"))
+    numbered = number_rows(lookup(rows, choices, amount, "inner"), amount, ["id"], "turn")
+    rows_per_set = F.when(F.col("total") == 2 * F.col("cents"), 2).otherwise(1)
+    tag = F.concat_ws(" ", "total", F.ceil(F.col("turn") / rows_per_set))
+    pairs = _members(numbered, F.lit(BONDS.index("any_two")), tag)
+    return pairs.union(_members(rows, F.lit(BONDS.index("single")), F.col("id")))
+
+
+def _proposals(rows: DataFrame, memberships: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The members of sets that pair up by total, smaller sets first. Groups may overlap."""
-    members = materialize(_memberships(rows))
+    members = materialize(memberships(rows))
     sets = members.groupBy(*_SET).agg(
         F.sum("saldo").alias("total"),
         F.count("*").alias("size"),
@@ -103,7 +134,8 @@ def _proposals(rows: DataFrame) -> DataFrame:
     identity = ["size", "first", "content"]
     strongest_bond = F.min(F.struct("bond", "tag")).alias("by")
     strongest = sets.groupBy(*_SIDE, "total", *identity).agg(strongest_bond)
-    placed = number_rows(strongest.select("*", "by.*"), [*_SIDE, "total"], identity, "place")
+    strongest = materialize(strongest.select("*", "by.*"))
+    placed = number_rows(strongest, [*_SIDE, "total"], identity, "place")
 
     def of_side(side: int, name: str) -> Column:
         return F.max(F.when(on_side(side), F.col(name)))

@@ -102,11 +102,8 @@ def date_shifts(missing: DataFrame, surplus: DataFrame, max_months: int = 3) ->
 
 def split_matches(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     """Missing rows whose account the warehouse holds as two or more sub-accounts."""
-    pieces = surplus.where(F.col("cuenta").rlike(_SUB_ACCOUNT_SUFFIX)).withColumn(
-        "cuenta", F.regexp_replace("cuenta", _SUB_ACCOUNT_SUFFIX, "")
-    )
     # Only lists that appear in the result are ever gathered.
-    claimed = lookup(pieces, missing.select(*KEY).distinct(), KEY, "semi")
+    claimed = lookup(_sub_accounts(surplus), missing.select(*KEY).distinct(), KEY, "semi")
     row_ids = F.sort_array(F.collect_list("row_id"))
     wholes = (
         claimed.groupBy(*KEY)
@@ -118,6 +115,21 @@ def split_matches(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_explained_splits(missing: DataFrame, surplus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The missing rows of ``split_matches`` that their pieces add up to, and those pieces."""
+    pieces = _sub_accounts(surplus)
+    wholes = pieces.groupBy(*KEY).agg(F.count("*").alias("n"), F.sum("saldo").alias("saldo_az"))
+    matched = lookup(missing, wholes.where("n >= 2"), KEY, "inner")
+    explained = matched.where(agree("saldo", "saldo_az")).select(*missing.columns)
+    return explained, lookup(pieces, explained.select(*KEY).distinct(), KEY, "semi")
+
+
+def _sub_accounts(surplus: DataFrame) -> DataFrame:
+    """The rows of sub-accounts, under the name of their main account."""
+    pieces = surplus.where(F.col("cuenta").rlike(_SUB_ACCOUNT_SUFFIX))
+    return pieces.withColumn("cuenta", F.regexp_replace("cuenta", _SUB_ACCOUNT_SUFFIX, ""))
+
+
 def residual_matches(
     missing: DataFrame, surplus: DataFrame, reach: Decimal = Decimal("1.00")
 ) -> DataFrame:

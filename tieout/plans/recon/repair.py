@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import none_null
+from tieout.operators.joins import lookup
 from tieout.operators.reconcile import measures_agree, of_target
+from tieout.parameters import local_now
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import ACCOUNTS, KEY, MEASURES, warehouse_accounts
 from tieout.sources.locations import Location
@@ -27,6 +29,9 @@ def merge_extract(balances: StoredTable, source: DataFrame) -> None:
     Only the cut dates that the source covers are rewritten. Of a key's rows the one with the
     smallest id survives, and rows with an incomplete key stay as they are. Both sides are reduced
     to one row per key before they meet, so no key can weigh on the join.
+
+    An inserted row is stamped with the time of the merge and joins the report in which most rows
+    of its form are, so that the rules select it.
     """
     latest = F.max(F.struct("extraido_en", "record_id", *MEASURES)).alias("latest")
     winners = source.dropna(subset=KEY).groupBy(*KEY).agg(latest)
@@ -47,11 +52,23 @@ def merge_extract(balances: StoredTable, source: DataFrame) -> None:
         )
         measures = {m: F.when(action == KEPT, of_target(m)).otherwise(F.col(m)) for m in MEASURES}
         merged = winners.join(survivors, list(KEY), "left")
-        merged = merged.withColumns({"action": action, **measures})
+        merged = lookup(merged, _usual_reports(current), ["formato"])
+        fresh = {"informe": F.col("usual"), "cargado_en": F.lit(local_now().isoformat())}
+        details = {
+            name: F.when(action == INSERTED, value).otherwise(F.col(name))
+            for name, value in fresh.items()
+        }
+        merged = merged.withColumns({"action": action, **measures, **details})
         untouched = current.where(~none_null(KEY))
         balances.rewrite(cut_dates, merged.select(*current.columns).union(untouched))
 
 
+def _usual_reports(balances: DataFrame) -> DataFrame:
+    sizes = balances.groupBy("formato", "informe").count().dropna()
+    usual = F.max(F.struct("count", "informe"))["informe"].alias("usual")
+    return sizes.groupBy("formato").agg(usual)
+
+
 def recon_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse's balances after merging the legacy extract into it."""
     tables = Tables(spark, data_dir)
