@@ -13,6 +13,7 @@ from tests.made_up import FEB, JAN, extract_records, frame, write_folder
 from tests.support import assert_same_rows, data_files, duckdb_over, records_by_sql, rows_of
 from tieout.operators.reconcile import CORRECT, INCONSISTENT, LABELS, SURPLUS
 from tieout.parameters import local_now
+from tieout.plans.extracts.reading import land
 from tieout.plans.recon.column_mapping import recon_column_mapping
 from tieout.plans.recon.results import (
     BAD_PARAMETER,
@@ -34,6 +35,7 @@ from tieout.plans.recon.rules import (
 from tieout.plans.recon.runs import (
     EARLY_VALIDATION,
     FINAL_VALIDATION,
+    Reconciliation,
     raise_write_errors,
     recon_rerun_replace,
     recon_run,
@@ -243,6 +245,22 @@ def test_a_run_that_breaks_off_leaves_the_earlier_results_whole(spark, folder):
     assert (report.outcome, data_files(folder)) == ("bad_query", earlier)
 
 
+def test_set_aside_rows_go_only_when_a_whole_run_finds_none(spark, folder):
+    results, with_undated = ResultStore(folder), [*LINES, "undated,1,Sur"]
+
+    def set_aside_after(query, lines, **options):
+        tables = made_up_tables(spark, [query], {1: lines})
+        files = land(tables["extract_records"])
+        run = Reconciliation(tables, files, results, THROUGH_2024, FINAL_VALIDATION, **options)
+        return run.run_one(1, "oracle").succeeded, results.read_undated().count()
+
+    assert set_aside_after(QUERY, with_undated) == (True, 1)
+    assert set_aside_after(QUERY, with_undated) == (True, 1)
+    assert set_aside_after(QUERY, with_undated, limit_source=True) == (True, 1)
+    assert set_aside_after(f"{QUERY} AND 1 / (saldo - 2) < 0", LINES) == (False, 1)
+    assert set_aside_after(QUERY, LINES) == (True, 0)
+
+
 def test_mappings_are_proposed_for_swapped_and_extra_fields_only(spark, folder):
     swapped = ["name,day,note,total", "SUR,2024-01-31,x,1", "Sur,2024-02-29,y,2.00"]
     data_dir = write_folder(made_up_tables(spark, [QUERY] * 2, {1: LINES, 2: swapped}), folder)

@@ -52,8 +52,19 @@ class ResultStore:
     folder: Location
     backfill: tuple[int, ...] = (2,)
 
-    def write(self, labelled: DataFrame, origin: str, rule_id: int, validation_date: date) -> None:
-        """Store a run's rows, replacing exactly the partitions for which it has some."""
+    def write(
+        self,
+        labelled: DataFrame,
+        origin: str,
+        rule_id: int,
+        validation_date: date,
+        whole_source: bool = False,
+    ) -> None:
+        """Store a run's rows, replacing exactly the partitions for which it has some.
+
+        Only a run over the ``whole_source`` can tell that no row is undated any more. It then
+        clears those that were set aside earlier, once its own rows are stored.
+        """
         width = sum(name.startswith("valor") for name in labelled.columns) // 2
         positions = max(width, POSITIONS)
         cut_date = F.coalesce("fecha_corte", "fecha_corte_az")
@@ -67,8 +78,11 @@ class ResultStore:
             "estado",
         )
         table = self._all(positions).section(origin)
-        table.empty_partitions([(_UNDATED, validation_date, None, rule_id)])
+        set_aside = [(_UNDATED, validation_date, None, rule_id)]
+        earlier_files = set(table.read(set_aside).inputFiles()) if whole_source else set()
         table.replace_partitions(rows)
+        if earlier_files and earlier_files == set(table.read(set_aside).inputFiles()):
+            table.empty_partitions(set_aside)
 
     def write_reports(self, reports: Iterable[RunReport], validation_date: date) -> None:
         """Store the reports of a run of all rules, in place of any earlier ones of that date."""

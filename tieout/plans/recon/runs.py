@@ -112,7 +112,8 @@ class Reconciliation:
                 return NO_CUT_DATE
             comparison = replace(target.comparison, tolerance=self.tolerance)
             labelled = reconcile(source, target.rows, comparison)
-            self.results.write(labelled, origin, rule_id, self.validation_date)
+            whole_source = not self.limit_source
+            self.results.write(labelled, origin, rule_id, self.validation_date, whole_source)
         except (PySparkException, Py4JJavaError):
             # Only a run that has failed pays for finding out whether its query is to blame.
             prove_runnable(target.rows)
