@@ -65,6 +65,17 @@ def test_files_of_another_system_are_read_as_they_lie(folder):
     assert_same_rows(files.read("oracle", 3, 2), [("2024-01-31", "Sur, S.A.")])
 
 
+def test_the_inventory_counts_whole_files_by_records_not_lines(folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 100})
+    place = Path(folder.path) / "origen=oracle" / "id_parametro=3"
+    place.mkdir(parents=True)
+    (place / "a.csv").write_text('day,"full\nname",sum\n' + '2024-01-31,"Sur\nS.A.",1\n' * 500)
+    (place / "b.csv").write_text("day\n")
+    files = ExtractFiles.found_in(folder)
+    inventory = files.inventory.select("file_name", "n_records", "max_width")
+    assert_same_rows(inventory, [("a.csv", 500, 3), ("b.csv", 0, 1)])
+
+
 def test_partitioned_forms_of_different_widths_are_one_table(spark, folder):
     forms = folder / "form_rows.parquet"
     frame(spark, "COL1 string", ("1",)).write.parquet((forms / "Codigo_Formato=0453").path)

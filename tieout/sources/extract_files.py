@@ -47,17 +47,17 @@ class ExtractFiles:
     def found_in(cls, root: Location) -> ExtractFiles:
         """Files that another system has put directly into the folders, with any line ending.
 
-        The inventory takes a file's first line for its header and reads no more than its first
-        block, so ``n_records`` is only good for telling whether there are any.
+        The inventory reads them whole with the CSV reader, so a quoted line feed ends no record.
+        Asked for one field, the reader hands over the raw text of every record that has more.
         """
-        lines = root.spark.read.schema("value string, origen string, id_parametro bigint")
-        opening = (
-            lines.text(root.path)
-            .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-            .select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("position"))
-        )
-        width = F.array_size(raw_fields(F.min_by("value", "position")))
-        inventory = opening.groupBy(*FILE).agg(
+        ddl = "first_field string, raw string, origen string, id_parametro bigint"
+        options = _DIALECT | {"header": "false", "columnNameOfCorruptRecord": "raw"}
+        records = root.spark.read.schema(ddl).options(**options).csv(root.path)
+        position = F.monotonically_increasing_id().alias("n")
+        records = records.select("*", "_metadata.file_name", position)
+        header = F.min_by(F.struct("first_field", "raw"), "n")["raw"]
+        width = F.coalesce(F.array_size(raw_fields(F.btrim(header, F.lit("\r\n")))), F.lit(1))
+        inventory = records.groupBy(*FILE).agg(
             (F.count("*") - 1).alias("n_records"),
             width.alias("min_width"),
             width.alias("max_width"),
