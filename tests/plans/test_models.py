@@ -15,6 +15,7 @@ from tieout.plans.models.break_risk import break_risk, recon_break_risk
 from tieout.plans.models.cell_types import EXAMPLE, form_cell_type_model, predict_types
 from tieout.plans.models.overdue_forecast import forecast_overdue, vintage_overdue_forecast
 from tieout.plans.models.peer_groups import (
+    entity_peer_deviations,
     entity_peer_groups,
     loan_books,
     peer_deviations,
@@ -96,6 +97,16 @@ def test_an_entity_is_measured_against_its_peers_without_itself(spark):
     assert loner[-3:] == (0, None, None)
 
 
+def test_peer_deviations_from_a_data_folder(spark, small_data):
+    rows = entity_peer_deviations(spark, small_data).collect()
+    scored = [row for row in rows if row.score is not None]
+    assert len(scored) > len(rows) / 2 and len({row[:3] for row in rows}) == len(rows)
+    for row in scored[::25]:
+        peers = [other.overdue_ratio for other in rows if other[2:4] == row[2:4] and other != row]
+        score = (row.overdue_ratio - statistics.mean(peers)) / statistics.stdev(peers)
+        assert (row.n_peers, row.score) == pytest.approx((len(peers), score), rel=1e-4)
+
+
 def test_the_models_cope_without_a_past(spark):
     tables = form_tables(spark, form_row(col2="1", col3="200", col5="0"))
     rows = tables["form_rows"]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.values import month_number
@@ -16,9 +16,9 @@ from tieout.sources.tables import Tables
 
 # Vintages of this many months and more have settled and are learned as one age.
 _MATURE_AGE = 24
-# An age with fewer observed developments than this is forecast to stay as it is.
-_MIN_OBSERVATIONS = 3
-# Growth by this factor or more is a filing error, not a development.
+# What is learned from all ages together weighs as much as this many developments of one age.
+_PRIOR_OBSERVATIONS = 1
+# Greater growth counts as this much, which leaves the medians a bounded number of values to sort.
 _WILDEST_FACTOR = 100
 
 
@@ -43,18 +43,24 @@ def development_factors(ratios: DataFrame, months: int) -> DataFrame:
     """Per age: the median ``factor`` by which a ratio grows, and the median ``onset`` from zero.
 
     Medians suit an absolute error and shrug off slips of unit. They are taken on a fixed grid of
-    values, which bounds their memory and makes them independent of the order of rows.
+    values, which bounds their memory and makes them independent of the order of rows. The fewer
+    developments an age has, the nearer its figures stay to those of all ages.
     """
     dated = ratios.withColumn("month", month_number("fecha_corte"))
     start, end = F.col("ratio"), F.col("later")
     later = dated.select(*SERIES, (F.col("month") - months).alias("month"), start.alias("later"))
-    factor = F.round(F.when(end < _WILDEST_FACTOR * start, end / start), 3)
-    onset = F.round(F.when(start == 0, end), 4)
-    medians = (
-        F.when(F.count(value) >= _MIN_OBSERVATIONS, F.median(value)).alias(name)
-        for name, value in (("factor", factor), ("onset", onset))
-    )
-    return dated.join(later, [*SERIES, "month"]).groupBy("age").agg(*medians)
+    factor = F.round(F.when(start > 0, F.least(end / start, F.lit(_WILDEST_FACTOR))), 3)
+    observed = {"factor": factor, "onset": F.round(F.when(start == 0, end), 4)}
+    developments = dated.join(later, [*SERIES, "month"]).withColumns(observed)
+    developments = materialize(developments.select("age", *observed))
+    overall = developments.agg(*map(F.median, observed)).first()
+
+    def shrunk(name: str, prior: float | None) -> Column:
+        own = F.coalesce(F.count(name) * F.median(name), F.lit(0))
+        return (own + F.lit(prior) * _PRIOR_OBSERVATIONS) / (F.count(name) + _PRIOR_OBSERVATIONS)
+
+    figures = (shrunk(name, prior).alias(name) for name, prior in zip(observed, overall))
+    return developments.groupBy("age").agg(*figures)
 
 
 def forecast_overdue(rows: DataFrame, as_of: date, months: int = 3) -> DataFrame:
