@@ -1,13 +1,15 @@
 """Loading forms: whole, singly, side by side, again, and after a stop."""
 
 import json
+from collections import ChainMap
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.made_up import FEB, JAN, MAR, form_row, form_rows, form_tables, frame, write_folder
+from tests.made_up import FEB, JAN, MAR, NOON, form_row, form_rows, form_tables, frame, write_folder
 from tests.support import (
     assert_same_rows,
     by_sql,
@@ -21,11 +23,23 @@ from tieout.plans.facts import FACT_DATE, FACT_PARTITION
 from tieout.plans.facts.changes import MAINTENANCE_BATCH, backfill_entities, purge_superseded
 from tieout.plans.facts.relinking import relink_layout
 from tieout.plans.facts.storage import fact_table, working_copy
-from tieout.plans.forms.backfill import backfill
-from tieout.plans.forms.batches import assign_batches, register_table
+from tieout.plans.forms.backfill import backfill, restart_drill
+from tieout.plans.forms.batches import PROCESS_NAME, assign_batches, register_table
 from tieout.plans.forms.load import FormLoad, load_into_copy
+from tieout.plans.forms.load_queue import LOADED, NEW, NOTHING_TO_LOAD, OUTDATED, pending_loads
+from tieout.plans.forms.parallel_loads import (
+    BRISK_RETRY,
+    entity_outcomes,
+    load_entities_together,
+    load_forms_together,
+)
 from tieout.plans.forms.run_log import FAILED, RUNNING, SUCCESSFUL
-from tieout.plans.forms.single_load import Submission, form_load_one, reload_submission
+from tieout.plans.forms.single_load import (
+    Submission,
+    failure_drill,
+    form_load_one,
+    reload_submission,
+)
 from tieout.plans.forms.warehouse import Warehouse
 from tieout.session import in_parallel
 from tieout.sources.claims import RetryPolicy, WriteConflict
@@ -54,6 +68,17 @@ def statuses(load):
     return [row.status for row in load.log.entries().orderBy("logged_at").collect()]
 
 
+def queue(load, rows):
+    tables = ChainMap(load.warehouse.tables(), load.tables)
+    return pending_loads(rows, tables).select("codigo_entidad", "state")
+
+
+def with_register(spark, batches, *rows):
+    """Tables whose register gives each entity's January transmission a batch id."""
+    entries = [(8, PROCESS_NAME, JAN, 1, entity, "t1", n, NOON) for entity, n in batches.items()]
+    return form_tables(spark, *rows) | {"batch_register": frame(spark, BATCH_REGISTER, *entries)}
+
+
 def test_whole_load_and_its_repetition(spark, awkward_data):
     load = load_into_copy(Tables(spark, awkward_data))
     stored, states = (load.warehouse.facts, load.warehouse.register), []
@@ -66,6 +91,8 @@ def test_whole_load_and_its_repetition(spark, awkward_data):
     assert_same_rows(facts, by_sql("facts_after_load", awkward_data))
     entries = load.log.entries().select("process_code", "status", F.col("sk_lote").isNull())
     assert_same_rows(entries.distinct(), [("1005", RUNNING, False), ("1005", SUCCESSFUL, False)])
+    states = {row.state for row in queue(load, load.tables["form_rows"]).collect()}
+    assert LOADED in states and states <= {LOADED, NOTHING_TO_LOAD}
 
 
 def test_one_submission_loads_as_if_it_were_the_only_one(spark, tiny_data, folder):
@@ -142,7 +169,7 @@ def test_a_load_can_be_repeated_after_a_stop_at_any_step(spark):
     load = load_into_copy(form_tables(spark, *ROWS))
     load.run(load.tables["form_rows"])
     resent = form_rows(spark, form_row(balance="1", cidt="t2"), form_row(entity=99, balance="2"))
-    for step in ((StoredTable, "replace_partitions"), (FormLoad, "store_facts", True)):
+    for step in ((StoredTable, "_write_no_rows", True), (FormLoad, "store_facts", True)):
         with stopping_at(*step):
             load.run(resent)
     load.run(resent)
@@ -171,10 +198,71 @@ def test_independent_loads_at_the_same_time_share_batches_and_lose_nothing(spark
     assert used.count() == 2
 
 
+def test_a_stopped_backfill_has_not_started_later_dates(spark):
+    load = load_into_copy(form_tables(spark, *(form_row(day=day) for day in (MAR, JAN, FEB))))
+    entries = restart_drill(load, load.tables["form_rows"], FEB).entries().orderBy("logged_at")
+    assert entries.select("attempt", "fecha_corte", "status").collect() == [
+        *((1, JAN, RUNNING), (1, JAN, SUCCESSFUL), (1, FEB, RUNNING), (1, FEB, FAILED)),
+        *((2, FEB, RUNNING), (2, FEB, SUCCESSFUL), (2, MAR, RUNNING), (2, MAR, SUCCESSFUL)),
+    ]
+
+
+def test_entities_in_different_buckets_write_together_without_a_retry(spark, monkeypatch):
+    tables = with_register(spark, {7: 1, 8: 2})
+    load = load_into_copy(tables, entity_buckets=64, retry=RetryPolicy(retries=0))
+    both_hold_claims, store = Barrier(2, timeout=120), FormLoad.store_facts
+
+    def meet_and_store(*arguments):
+        both_hold_claims.wait()
+        store(*arguments)
+
+    monkeypatch.setattr(FormLoad, "store_facts", meet_and_store)
+    in_parallel(lambda entity: load.run(form_rows(spark, form_row(entity))), (7, 8))
+    assert balances(load) == [100.5] * 2
+
+
+def test_entities_are_dealt_among_loads_and_reported_from_what_is_stored(spark):
+    tables = with_register(spark, {7: 1}, *ROWS, form_row(entity=98, form="?"))
+    load = load_into_copy(tables, entity_buckets=2, retry=BRISK_RETRY)
+    load_entities_together(load, tables["form_rows"], 3)
+    figures = {7: (3, 1, 6, 301.5), 8: (1, 1, 2, 100.5), 98: (1, 1, 0, None), 99: (1, 1, 2, 100.5)}
+    expected = [(1, entity, SUCCESSFUL, *own) for entity, own in figures.items()]
+    assert_same_rows(entity_outcomes(load, tables["form_rows"]), expected)
+
+
+def test_the_queue_and_the_load_tell_apart_entities_that_share_a_batch(spark):
+    load = load_into_copy(with_register(spark, dict.fromkeys((7, 8, 98, 99), 500)))
+    first = [form_row(7, balance="7"), form_row(99, balance="99")]
+    others = [form_row(8, balance="8"), form_row(98, balance="98"), form_row(5, form="?")]
+    load.run(form_rows(spark, *first))
+    with_late_row = form_rows(spark, *first, *others, form_row(7, line=2))
+    expected = {7: OUTDATED, 99: LOADED, 8: NEW, 98: OUTDATED, 5: NOTHING_TO_LOAD}
+    assert_same_rows(queue(load, with_late_row), expected.items())
+    load.run(form_rows(spark, *others))
+    assert balances(load) == [7, 8, 98, 99]
+    load.run(form_rows(spark, *first, *others))
+    assert balances(load) == [7, 8, 98, 99] and load.warehouse.facts.read().count() == 8
+
+
+def test_the_answers_tell_whether_a_failure_came_after_the_delete(spark):
+    old = frame(spark, FORM_FACTS, *[{"fcsc_for_id": 1, "fcsc_ent_id": 70, FACT_DATE: JAN}] * 3)
+    load = load_into_copy(form_tables(spark, *ROWS) | {"form_facts": old})
+    answers = failure_drill(load, **ONE)
+    assert [[tuple(event.values()) for event in answer["steps"][1::2]] for answer in answers] == [
+        [("cast", "end", 1), ("batch", "end", 1), ("delete", "error", None)],
+        [("cast", "end", 1), ("batch", "end", 0), ("delete", "end", 3), ("insert", "error", None)],
+        [("cast", "end", 1), ("batch", "end", 0), ("delete", "end", 0), ("insert", "end", 2)],
+    ]
+    assert [answer["state"] for answer in answers] == [False, False, True]
+    assert statuses(load) == [RUNNING, FAILED, RUNNING, FAILED, RUNNING, SUCCESSFUL]
+    told, batch = "\n".join(answers[2]["logs"]), load.warehouse.register.read().first().sk_lote
+    assert all(detail in told for detail in ("col1, col2", "control ids t1", f"batch ids {batch}"))
+
+
 def test_a_load_that_runs_out_of_retries_fails_alone(spark):
-    load = load_into_copy(form_tables(spark, *ROWS[:2]), retry=IMPATIENT)
+    load = load_into_copy(with_register(spark, {7: 1}, *ROWS[:2]), retry=IMPATIENT)
     with load.warehouse.facts.writing([(JAN, 1)]), pytest.raises(WriteConflict):
-        load.run_forms_together(load.tables["form_rows"])
+        load_forms_together(load, load.tables["form_rows"])
     outcomes = load.log.outcomes().select("codigo_formato", "status")
     assert_same_rows(outcomes, [("453", FAILED), ("454", SUCCESSFUL)])
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.made_up import JAN, NOON, form_row, form_rows, form_tables, frame
-from tests.support import assert_same_rows, by_sql, with_new_ids_masked
+from tests.made_up import JAN, NOON, extract_records, form_row, form_rows, form_tables, frame
+from tests.support import assert_same_rows, by_sql, data_files, with_new_ids_masked
 from tieout.plans.forms.backfill import PlannedStop
 from tieout.plans.forms.batches import PROCESS_NAME
 from tieout.plans.forms.load import load_into_copy
@@ -50,6 +50,18 @@ def test_live_tables(spark, awkward_data, folder, declare, table, statement):
     assert_same_rows(live.read().select(*expected.column_names), expected)
 
 
+def test_a_small_delivery_rewrites_no_stored_record(spark, folder):
+    def records(*numbers):
+        return extract_records(spark, {("oracle", 1, "f"): ["", *(f"{JAN},{n}" for n in numbers)]})
+
+    job = distinct_records(folder, records().schema)
+    job.absorb(records(*range(100)), 0)
+    stored = data_files(folder)
+    job.absorb(records(5, 100), 1)
+    assert stored < data_files(folder)
+    assert (job.texts.read().count(), job.sightings.read().count()) == (101, 102)
+
+
 def test_file_verdicts(spark, awkward_data, folder):
     tables = Tables(spark, awkward_data)
     job = LandingReconciliation.declare(folder, tables["report_rows"])

@@ -5,11 +5,21 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import FEB, JAN, form_row, form_rows, form_tables, frame, write_folder
+from tests.made_up import (
+    FEB,
+    JAN,
+    extract_records,
+    form_row,
+    form_rows,
+    form_tables,
+    frame,
+    write_folder,
+)
 from tests.support import assert_same_rows, by_sql
 from tieout.cli import main
 from tieout.operators.reconcile import CORRECT, INCONSISTENT
 from tieout.plans.forms.warehouse import Warehouse
+from tieout.plans.recon.results import ResultStore
 from tieout.sources.schemas import RECON_RULES
 
 
@@ -63,6 +73,25 @@ def test_the_life_of_a_warehouse(spark, run, folder):
         assert Warehouse.open(folder / "warehouse").facts.read().count() == n_facts
 
 
+def test_later_commands_read_what_was_loaded(spark, run, folder):
+    query = "SELECT max(fcsc_fecha_balance) tie_fecha, sum(fcsc_columna_valor) s FROM form_facts"
+    tables = form_tables(spark, form_row(), form_row(entity=8)) | {
+        "recon_rules": frame(spark, RECON_RULES, (1, query, "", "", "s")),
+        "extract_records": extract_records(spark, {("oracle", 1, "f"): ["day,sum", f"{JAN},201"]}),
+    }
+    shared = f"--data {write_folder(tables, folder / 'data')} --warehouse {folder.path}/warehouse"
+    validate = f"validate-warehouse {shared} --reports {folder.path}/reports"
+
+    assert run(f"create-warehouse {shared} --entity-buckets 2")["state"]
+    assert run(validate) == {"state": False, "pending": 2}
+    assert run(f"load-forms {shared}")["state"]
+    assert run(validate) == {"state": True, "pending": 0}
+    assert run(f"reconcile-all {shared} --results {folder.path}/results --cut-date {JAN}")["state"]
+    assert_same_rows(ResultStore(folder / "results").read().select("estado"), [(CORRECT,)])
+    assert run(f"query form_pending_loads {shared} --out {folder.path}/queue")["rows"] == 2
+    assert {row.state for row in spark.read.parquet(f"{folder.path}/queue").collect()} == {"loaded"}
+
+
 def test_a_query_is_stored_but_never_over_another(run, tiny_data, tmp_path):
     command = f"query batch_lineage --data {tiny_data} --out {tmp_path}/out"
     assert run(command) == {"state": True, "rows": by_sql("batch_lineage", tiny_data).num_rows}

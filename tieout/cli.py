@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from decimal import Decimal
@@ -24,11 +25,13 @@ from tieout.plans.facts.relinking import relink_layout
 from tieout.plans.forms.backfill import backfill
 from tieout.plans.forms.batches import PROCESS_NAME
 from tieout.plans.forms.load import FormLoad
+from tieout.plans.forms.parallel_loads import load_entities_together, load_forms_together
 from tieout.plans.forms.single_load import reload_submission
 from tieout.plans.forms.warehouse import Warehouse
 from tieout.plans.recon.results import ResultStore, RunReport
 from tieout.plans.recon.rules import Period
 from tieout.plans.recon.runs import Reconciliation, run_scheduled
+from tieout.plans.validation import validate_loaded
 from tieout.session import start_session
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.extract_files import ExtractFiles
@@ -38,6 +41,8 @@ from tieout.sources.tables import Tables, catalog_tables
 from tieout.streaming.deliveries import Inbox, follow
 from tieout.streaming.forms import ContinuousLoad
 
+_READ_WAREHOUSE = "read form_facts and batch_register from this warehouse, not from the input"
+
 _log = logging.getLogger(__name__)
 
 
@@ -45,7 +50,7 @@ def reconcile_rule(spark: SparkSession, args: Namespace) -> dict:
     """Reconcile one rule with one origin."""
     results = ResultStore(Location(spark, args.results))
     report = run_scheduled(
-        _tables(spark, args),
+        _loaded_tables(spark, args),
         results,
         rule_id=args.rule,
         origin=args.origin,
@@ -62,7 +67,7 @@ def reconcile_all(spark: SparkSession, args: Namespace) -> dict:
     """Reconcile every rule with each origin that has files for it."""
     period = Period(args.operator, parse_date("cut date", args.cut_date))
     day = parse_date("validation date", args.validation_date)
-    tables, results = _tables(spark, args), ResultStore(Location(spark, args.results))
+    tables, results = _loaded_tables(spark, args), ResultStore(Location(spark, args.results))
     extracts = _extract_files(spark, args) or land(tables["extract_records"])
     run = Reconciliation(tables, extracts, results, period, day, args.tolerance, args.limit_source)
     return _reconciled(run.run_all(), results, args)
@@ -89,7 +94,9 @@ def load_forms(spark: SparkSession, args: Namespace) -> dict:
     if args.backfill:
         backfill(load, rows, args.backfill)
     elif args.forms_together:
-        load.run_forms_together(rows)
+        load_forms_together(load, rows)
+    elif args.entities_together:
+        load_entities_together(load, rows, args.entities_together)
     else:
         load.run(rows)
     return {"state": True, "run_id": args.backfill or load.log.run_id}
@@ -107,7 +114,7 @@ def follow_forms(spark: SparkSession, args: Namespace) -> dict:
 
 def repair_facts(spark: SparkSession, args: Namespace) -> dict:
     """Move facts to the layout in force, purge superseded ones and fill in missing entities."""
-    tables, warehouse = _tables(spark, args), Warehouse.open(Location(spark, args.warehouse))
+    tables, warehouse = _tables(spark, args), _warehouse(spark, args)
     facts, register = warehouse.facts, warehouse.register.read()
     relink_layout(facts, tables, args.batch_id)
     purged = purge_superseded(facts, register).agg(F.sum("n_removed")).first()[0]
@@ -115,9 +122,16 @@ def repair_facts(spark: SparkSession, args: Namespace) -> dict:
     return {"state": True, "purged": purged or 0}
 
 
+def validate_warehouse(spark: SparkSession, args: Namespace) -> dict:
+    """Store the load queue and the audit of the loaded facts; fail if a submission is pending."""
+    n_pending = validate_loaded(_loaded_tables(spark, args), Location(spark, args.reports))
+    return {"state": n_pending == 0, "pending": n_pending}
+
+
 def query(spark: SparkSession, args: Namespace) -> dict:
     """Run a ready-made query and store its result as Parquet in a new folder."""
-    ready_made_queries()[args.name](spark, args.data).write.parquet(args.out)
+    folders = [_warehouse(spark, args).folder.path, args.data] if args.warehouse else args.data
+    ready_made_queries()[args.name](spark, folders).write.parquet(args.out)
     return {"state": True, "rows": spark.read.parquet(args.out).count()}
 
 
@@ -125,14 +139,23 @@ def _tables(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
     return catalog_tables(spark, args.database) if args.database else Tables(spark, args.data)
 
 
+def _loaded_tables(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
+    """The input tables, with the facts and the register of the warehouse if one is given."""
+    loaded = _warehouse(spark, args).tables() if args.warehouse else {}
+    return ChainMap(loaded, _tables(spark, args))
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse.open(Location(spark, args.warehouse))
+
+
 def _extract_files(spark: SparkSession, args: Namespace) -> ExtractFiles | None:
     return ExtractFiles.found_in(Location(spark, args.extracts)) if args.extracts else None
 
 
 def _form_load(spark: SparkSession, args: Namespace) -> FormLoad:
-    warehouse = Warehouse.open(Location(spark, args.warehouse))
     retry = RetryPolicy(args.retries, args.retry_pause)
-    return FormLoad.into(warehouse, _tables(spark, args), args.process, retry=retry)
+    return FormLoad.into(_warehouse(spark, args), _tables(spark, args), args.process, retry=retry)
 
 
 def _reconciled(reports: Sequence[RunReport], results: ResultStore, args: Namespace) -> dict:
@@ -171,6 +194,7 @@ def _parser() -> ArgumentParser:
     manner = command(load_forms, _load_options()).add_mutually_exclusive_group()
     manner.add_argument("--backfill", metavar="NAME", help="date by date; repeat NAME to resume")
     manner.add_argument("--forms-together", action="store_true", help="one load per form, at once")
+    manner.add_argument("--entities-together", type=int, metavar="N", help="N loads, at once")
 
     options = command(follow_forms, _load_options())
     options.add_argument("--inbox", required=True, help="folder into which Parquet files arrive")
@@ -180,11 +204,15 @@ def _parser() -> ArgumentParser:
     options = command(repair_facts, _warehouse_options())
     options.add_argument("--batch-id", type=int, required=True, help="marks the updated facts")
 
+    options = command(validate_warehouse, _warehouse_options())
+    options.add_argument("--reports", required=True, help="folder of the queue and the audit")
+
     purposes = (f"{n}\n    {inspect.getdoc(q)}" for n, q in ready_made_queries().items())
     as_written = argparse.RawDescriptionHelpFormatter
     options = command(query, epilog="\n".join(purposes), formatter_class=as_written)
     options.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     options.add_argument("--data", required=True, help="folder of the input tables")
+    options.add_argument("--warehouse", help=_READ_WAREHOUSE)
     options.add_argument("--out", required=True, help="folder for the result")
     return parser
 
@@ -199,6 +227,7 @@ def _input_options() -> ArgumentParser:
 
 def _reconcile_options() -> ArgumentParser:
     options = _input_options()
+    options.add_argument("--warehouse", help=_READ_WAREHOUSE)
     options.add_argument("--results", required=True, help="folder of the result tables")
     options.add_argument("--cut-date", required=True, help="yyyy-MM-dd")
     options.add_argument("--operator", default="=", help="how cut dates relate to --cut-date")

@@ -45,17 +45,18 @@ def delete_facts(
     doomed: DataFrame,
     partitions: Collection[Partition] | None = None,
     with_key: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-) -> None:
-    """Delete the facts that equal a row of ``doomed`` in all its columns.
+) -> int:
+    """Delete the facts that equal a row of ``doomed`` in all its columns, and return how many.
 
     ``partitions`` narrows the search, and ``with_key`` adds any compared column that isn't stored.
     The caller holds ``facts.writing``.
     """
     key = doomed.columns
-    present = with_key(facts.read(partitions)).select(*{*key, *STORED_SUBMISSION}).distinct()
-    touched = facts.partitions_of(lookup(present, doomed, key, "semi", nulls_match=True))
+    present = with_key(facts.read(partitions)).groupBy(*{*key, *STORED_SUBMISSION}).count()
+    touched = facts.partition_sums(lookup(present, doomed, key, "semi", nulls_match=True), "count")
     survivors = lookup(with_key(facts.read(touched)), doomed, key, "anti", nulls_match=True)
     facts.rewrite(touched, survivors)
+    return sum(touched.values())
 
 
 def delete_submissions(

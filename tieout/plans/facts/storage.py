@@ -27,8 +27,12 @@ def fact_table(folder: Location, entity_buckets: int = 1) -> StoredTable:
 
 
 def entity_bucket(entity_id: str, buckets: int) -> Column:
-    """The bucket of the entity whose id is in the named column."""
-    return F.pmod(F.xxhash64(F.col(entity_id).cast("bigint")), F.lit(buckets))
+    """The bucket of the entity whose id is in the named column.
+
+    Any load may own facts without an entity, so among several buckets those get an extra one.
+    """
+    hashed = F.pmod(F.xxhash64(F.col(entity_id).cast("bigint")), F.lit(buckets))
+    return F.when(F.col(entity_id).isNull() & F.lit(buckets > 1), buckets).otherwise(hashed)
 
 
 def buckets_for(facts: DataFrame) -> int:

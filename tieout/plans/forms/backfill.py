@@ -59,9 +59,9 @@ def restart_drill(load: FormLoad, rows: DataFrame, stop_on: date) -> RunLog:
     name = f"drill-{load.log.run_id}"
     stopping = StoppingLoad.into(load.warehouse, load.tables, load.log.process, stop_on=stop_on)
     with suppress(PlannedStop):
-        backfill(stopping, rows.where(F.col("fecha_corte") <= stop_on), name, [stop_on])
+        backfill(stopping, rows, name)
     reopened = replace(load, warehouse=Warehouse.open(load.warehouse.folder))
-    return backfill(reopened, rows, name, [stop_on])
+    return backfill(reopened, rows, name)
 
 
 def form_load_resume(

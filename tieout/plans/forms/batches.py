@@ -1,12 +1,15 @@
 """The batch register, which gives each transmission one id for all its forms and all reloads."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.logic import any_of
 from tieout.operators.joins import lookup, narrowed_for
 from tieout.operators.ranking import number_uniquely
 from tieout.parameters import local_now
-from tieout.plans.forms import TRANSMISSION
+from tieout.plans.forms import ENTITY, TRANSMISSION
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.locations import Location
 from tieout.sources.schemas import BATCH_REGISTER
@@ -20,6 +23,8 @@ PROCESS_NAME = "carga_formato"
 
 # Ids from here on are some system's placeholders, and counting on from them would overflow.
 _PLACEHOLDER_IDS = 2**62
+# In the register's folder: its highest id, and a digest of the file names at the time.
+_HIGHEST = "_highest_id.json"
 
 
 def register_table(folder: Location) -> StoredTable:
@@ -48,6 +53,15 @@ def with_batch_id(
     return lookup(rows, ids, TRANSMISSION, nulls_match=True)
 
 
+def with_batch_sharing(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """Add ``batch_is_shared``: whether a row's id and date are registered to several entities."""
+    batch = ("fecha_corte", "sk_lote")
+    several = any_of(F.min(name) != F.max(name) for name in ENTITY).alias("batch_is_shared")
+    entries = narrowed_for(form_load_entries(register), rows, batch)
+    shared = entries.groupBy(*batch).agg(several).where("batch_is_shared")
+    return lookup(rows, shared, batch).fillna(False, "batch_is_shared")
+
+
 def register_transmissions(
     register: StoredTable,
     rows: DataFrame,
@@ -55,7 +69,7 @@ def register_transmissions(
     above: int = 0,
     retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
-    """Add ``sk_lote`` to the rows, after registering every transmission that has none yet.
+    """Add ``sk_lote`` and ``batch_is_shared``, after registering every transmission without an id.
 
     New ids lie beyond the largest in the register and beyond ``above``. They are handed out while
     no other writer can register, after a second look, so that nothing is registered twice.
@@ -68,7 +82,7 @@ def register_transmissions(
 
     def register_new() -> None:
         with register.writing():
-            last = max(highest_batch_id(register.read(), "sk_lote"), above)
+            last = max(_highest_registered(register), above)
             entry = {
                 "n_proceso": F.lit(PROCESS_NUMBER),
                 "proceso": F.lit(process),
@@ -77,10 +91,31 @@ def register_transmissions(
             }
             numbered = number_uniquely(unregistered().distinct(), TRANSMISSION, "serial")
             register.append(numbered.withColumns(entry))
+            highest = max(highest_batch_id(register.read(days), "sk_lote"), last)
+            (register.folder / _HIGHEST).write_json([highest, _files_digest(register)])
 
     if not unregistered().isEmpty():
         retry.run(register_new)
-    return with_batch_id(rows, register.read(days), process)
+    entries = register.read(days)
+    return with_batch_sharing(with_batch_id(rows, entries, process), entries)
+
+
+def count_registered(register: StoredTable, rows: DataFrame, process: str = PROCESS_NAME) -> int:
+    """How many of the rows' transmissions have a batch id."""
+    entries = register.read(register.partitions_of(rows))
+    found = with_batch_id(rows.select(*TRANSMISSION).distinct(), entries, process)
+    return found.dropna(subset="sk_lote").count()
+
+
+def _highest_registered(register: StoredTable) -> int:
+    """The noted id. The register is only scanned if something else has changed it since."""
+    highest, files = (register.folder / _HIGHEST).read_json() or (None, None)
+    unchanged = files is not None and files == _files_digest(register)
+    return highest if unchanged else highest_batch_id(register.read(), "sk_lote")
+
+
+def _files_digest(register: StoredTable) -> str:
+    return hashlib.sha256(repr(sorted(register.folder.matching("*=*/*"))).encode()).hexdigest()
 
 
 def assign_batches(register: StoredTable, rows: DataFrame) -> DataFrame:
@@ -88,7 +123,7 @@ def assign_batches(register: StoredTable, rows: DataFrame) -> DataFrame:
     transmissions = rows.select(*TRANSMISSION).distinct()
     before = with_batch_id(transmissions, register.read(), name="registered_lote")
     before = materialize(before.withColumn("is_new", F.col("registered_lote").isNull()))
-    return register_transmissions(register, before)
+    return register_transmissions(register, before).drop("batch_is_shared")
 
 
 def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:

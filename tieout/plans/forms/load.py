@@ -1,6 +1,7 @@
 """The form load: replace the stored facts of submissions with those of their rows."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,25 +10,29 @@ from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 from tieout.operators.parsing import with_parsed
+from tieout.operators.unpivot import value_columns
 from tieout.plans.facts.changes import STORED_SUBMISSION, delete_facts, in_every_version
-from tieout.plans.facts.reports import entity_totals
 from tieout.plans.facts.storage import entity_bucket
 from tieout.plans.forms import SENDING, SUBMISSION
 from tieout.plans.forms.balance import fact_counts
-from tieout.plans.forms.batches import PROCESS_NAME, register_transmissions
+from tieout.plans.forms.batches import PROCESS_NAME, count_registered, register_transmissions
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
+from tieout.plans.forms.steps import BATCH, CAST, DELETE, INSERT, Steps, listed
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
-from tieout.session import in_parallel, side_by_side
+from tieout.session import side_by_side
 from tieout.sizing import cluster_by
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.scratch import materialize, scratch_scope, work_folder
+from tieout.sources.stored_table import Partition
 from tieout.sources.tables import Tables
 
 # The severity code of a freshly loaded fact.
 SEVERITY = 1
 
+_STORED_KEY = (*STORED_SUBMISSION, "orphan_batch")
+
 
 @dataclass(frozen=True)
 class FormLoad:
@@ -36,7 +41,12 @@ class FormLoad:
     A load deletes its submissions' old facts and appends the new ones, so one that is the first
     for its submissions rewrites nothing. It can be repeated after a stop at any point: the delete
     also finds whatever the stopped attempt had appended. With ``count_facts`` the log gets each
-    submission's number of facts, at the price of a second pass over the rows.
+    submission's number of facts, at the price of a second pass over the rows. ``steps`` hears of
+    each step as it starts and ends.
+
+    Facts that were loaded while their entity was unlisted lack its id. Such *orphans* are known by
+    their batch, unless the register gives that to several entities. Then they may be another's, and
+    each new fact only takes the place of one that is equal to it.
     """
 
     warehouse: Warehouse
@@ -44,6 +54,7 @@ class FormLoad:
     log: RunLog
     retry: RetryPolicy = RetryPolicy()
     count_facts: bool = False
+    steps: Steps = Steps()
 
     @classmethod
     def into(
@@ -59,43 +70,73 @@ class FormLoad:
     def run(self, rows: DataFrame) -> None:
         """Load all submissions among the rows, which must include every row of each."""
         with scratch_scope():
-            self._load(rows, self._identified_sendings(rows))
+            sendings = materialize(rows.select(*SENDING).distinct())
+            with self.log.recording_failure(sendings):
+                with self.steps.step(CAST) as step:
+                    self.accept_rows(rows)
+                    step.note(lambda: f"value columns {', '.join(value_columns(rows))}")
+                    step.count(rows.count)
+                sendings = self._identified(sendings)
+            with self.log.recording_failure(sendings):
+                self._replace(rows, sendings)
+            if self.count_facts:
+                counted = lookup(sendings, fact_counts(rows, self.tables), SUBMISSION)
+                sendings = counted.fillna(0, "n_facts")
+            self.log.record(sendings, SUCCESSFUL)
+
+    def accept_rows(self, rows: DataFrame) -> None:
+        """The cast step: refuse rows that have no column to read numbers from."""
+        if not value_columns(rows):
+            raise ValueError("the rows have no value columns")
+
+    def remove_facts(self, doomed: DataFrame, claims: ExitStack) -> int:
+        """The delete step. It leaves the claim on the partitions in ``claims``, for the insert."""
+        facts = self.warehouse.facts
 
-    def run_forms_together(self, rows: DataFrame) -> None:
-        """Run one load per form at the same time. A load that fails doesn't stop the others."""
-        with scratch_scope():
-            # Each load could register for itself, but they would have to take turns at it.
-            sendings = self._identified_sendings(rows)
-            forms = sendings.select("codigo_formato").distinct().collect()
-            filters = [F.col("codigo_formato") == form.codigo_formato for form in forms]
-            in_parallel(lambda own: self._load(rows.where(own), sendings.where(own)), filters)
+        def take_turn() -> list[Partition]:
+            partitions = self._partitions_to_change(doomed)
+            claims.enter_context(facts.writing(partitions))
+            return partitions
+
+        certain = doomed.where("is_certain").select(*_STORED_KEY)
+        return delete_facts(facts, certain, self.retry.run(take_turn), _with_orphan_batch)
 
     def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
         """The insert step: append the new facts of these sendings."""
         self.warehouse.facts.append(facts, clustered=True)
 
-    def _identified_sendings(self, rows: DataFrame) -> DataFrame:
-        """The rows' sendings, registered, with ``sk_lote`` and every ``ent_id`` of their entity."""
+    def _identified(self, sendings: DataFrame) -> DataFrame:
+        """The batch step: the sendings with ``sk_lote`` and every ``ent_id`` of their entity."""
         register, process = self.warehouse.register, self.log.process
-        sendings = materialize(rows.select(*SENDING).distinct())
-        with self.log.recording_failure(sendings):
+        with self.steps.step(BATCH) as step:
+            step.note(lambda: f"control ids {listed(sendings, 'cidt')}")
+            step.count_growth(lambda: count_registered(register, sendings, process))
             above = self.warehouse.highest_inherited_id
             batched = register_transmissions(register, sendings, process, above, self.retry)
-            return materialize(with_entity_id(batched, self.tables["entities"]))
-
-    def _load(self, rows: DataFrame, sendings: DataFrame) -> None:
-        with self.log.recording_failure(sendings):
-            # The new facts are planned first, so that rows of the wrong shape delete nothing.
-            _, new, doomed = side_by_side(
-                lambda: self.log.record(sendings, RUNNING),
-                lambda: self._new_facts(rows, sendings),
-                lambda: self._keys_of_old_facts(sendings),
-            )
-            self.retry.run(lambda: self._replace(doomed, new, sendings))
-        if self.count_facts:
-            counted = lookup(sendings, fact_counts(rows, self.tables), SUBMISSION)
-            sendings = counted.fillna(0, "n_facts")
-        self.log.record(sendings, SUCCESSFUL)
+            identified = materialize(with_entity_id(batched, self.tables["entities"]))
+            step.note(lambda: f"batch ids {listed(identified, 'sk_lote')}")
+        return identified
+
+    def _replace(self, rows: DataFrame, sendings: DataFrame) -> None:
+        facts = self.warehouse.facts
+        contested = sendings.where("batch_is_shared AND ent_id IS NULL")
+        with ExitStack() as claims:
+            with self.steps.step(DELETE) as step:
+                # The new facts are planned first, so that rows of the wrong shape delete nothing.
+                _, new, doomed, uncontested = side_by_side(
+                    lambda: self.log.record(sendings, RUNNING),
+                    lambda: self._new_facts(rows, sendings),
+                    lambda: self._keys_of_old_facts(sendings),
+                    contested.isEmpty,
+                )
+                n_removed = self.remove_facts(doomed, claims)
+                step.count(lambda: n_removed)
+            with self.steps.step(INSERT) as step:
+                if not uncontested:
+                    new = self._without_stored_equals(new, rows, contested, doomed)
+                receiving = doomed.where("receives")
+                step.count_growth(lambda: facts.read(facts.partitions_of(receiving)).count())
+                self.store_facts(new, sendings)
 
     def _new_facts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
         """The rows go to their partition's task while still wide, so that no fact is shuffled."""
@@ -110,28 +151,60 @@ class FormLoad:
         return typed_facts(ordered, self.tables, "sk_lote", *fresh)
 
     def _keys_of_old_facts(self, sendings: DataFrame) -> DataFrame:
+        """Each ``_STORED_KEY`` under which facts of the sendings may lie.
+
+        ``is_certain`` says that all facts there are theirs, and ``receives`` that new ones may be.
+        """
         earlier = in_every_version(sendings, self.tables["form_versions"])
         with_and_without_id = F.explode(F.array("ent_id", F.lit(None)))
         earlier = _with_orphan_batch(earlier.withColumn("fcsc_ent_id", with_and_without_id))
-        return materialize(earlier.select(*STORED_SUBMISSION, "orphan_batch").distinct())
-
-    def _replace(self, doomed: DataFrame, new: DataFrame, sendings: DataFrame) -> None:
+        keys = earlier.selectExpr(
+            *_STORED_KEY,
+            "fcsc_ent_id IS NOT NULL OR NOT batch_is_shared AS is_certain",
+            "fcsc_ent_id <=> ent_id AS receives",
+        )
+        return materialize(keys.distinct())
+
+    def _partitions_to_change(self, doomed: DataFrame) -> list[Partition]:
+        """Orphans' buckets are common to all entities, so they count only if they hold work."""
         facts = self.warehouse.facts
-        partitions = facts.partitions_of(doomed)
-        with facts.writing(partitions):
-            delete_facts(facts, doomed, partitions, _with_orphan_batch)
-            self.store_facts(new, sendings)
+        receiving = facts.partition_sums(doomed.selectExpr("*", "int(receives) AS n"), "n")
+        needed = [partition for partition, n_keys in receiving.items() if n_keys]
+        if doubtful := receiving.keys() - needed:
+            with facts.reading(doubtful):
+                orphans = _with_orphan_batch(facts.read(doubtful))
+                certain = doomed.where("is_certain")
+                own = lookup(orphans, certain, _STORED_KEY, "semi", nulls_match=True)
+                needed += facts.partitions_of(own)
+        return needed
+
+    def _without_stored_equals(
+        self, new: DataFrame, rows: DataFrame, contested: DataFrame, doomed: DataFrame
+    ) -> DataFrame:
+        """Not storing a fact is the same as replacing its equal, and is safe to repeat."""
+        facts, keys = self.warehouse.facts, doomed.where("receives AND NOT is_certain")
+
+        def under_keys(some: DataFrame, how: str) -> DataFrame:
+            found = lookup(_with_orphan_batch(some), keys, _STORED_KEY, how, nulls_match=True)
+            return found.select(*(F.col(each.name).cast(each.dataType) for each in facts.schema))
+
+        own_rows = lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi")
+        wanted = under_keys(self._new_facts(own_rows, contested), "semi")
+        lacking = wanted.exceptAll(under_keys(facts.read(facts.partitions_of(keys)), "semi"))
+        return under_keys(new, "anti").union(materialize(lacking))
 
 
 def _with_orphan_batch(facts: DataFrame) -> DataFrame:
-    """Facts loaded while their entity was unlisted lack its id, and are known by their batch."""
     return facts.withColumn("orphan_batch", F.when(F.col("fcsc_ent_id").isNull(), F.col("sk_lote")))
 
 
-def load_into_copy(tables: Mapping[str, DataFrame], **options) -> FormLoad:
+def load_into_copy(
+    tables: Mapping[str, DataFrame], entity_buckets: int | None = None, **options
+) -> FormLoad:
     """A load into a new warehouse that starts as a copy of the tables' facts and register."""
     facts, register = tables["form_facts"], tables["batch_register"]
-    warehouse = Warehouse.create(work_folder(facts.sparkSession, "warehouse"), facts, register)
+    folder = work_folder(facts.sparkSession, "warehouse")
+    warehouse = Warehouse.create(folder, facts, register, entity_buckets)
     return FormLoad.into(warehouse, tables, **options)
 
 
@@ -140,10 +213,3 @@ def form_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = load_into_copy(Tables(spark, data_dir))
     load.run(load.tables["form_rows"])
     return load.warehouse.facts.read()
-
-
-def form_load_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table's totals per date and entity after loading all forms side by side."""
-    load = load_into_copy(Tables(spark, data_dir))
-    load.run_forms_together(load.tables["form_rows"])
-    return entity_totals(load.warehouse.facts.read())

@@ -1,6 +1,4 @@
-"""Submissions that were sent again: what the entity changed, and whether the facts are behind."""
-
-from collections.abc import Mapping
+"""Submissions that were sent again, and what the entity changed in them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,12 +6,8 @@ from pyspark.sql import functions as F
 from tieout.functions.values import double_amount, or_zero
 from tieout.operators.joins import lookup
 from tieout.operators.ranking import top_rows
-from tieout.plans.facts import FACT_PARTITION
-from tieout.plans.facts.changes import STORED_SUBMISSION, in_every_version
 from tieout.plans.forms import LINE_KEY, SENDING, SUBMISSION
-from tieout.plans.forms.batches import with_batch_id
 from tieout.plans.forms.cells import numeric_cells
-from tieout.plans.forms.layout import with_entity_id
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
@@ -50,49 +44,6 @@ def transmission_changes(rows: DataFrame) -> DataFrame:
     )
 
 
-def pending_loads(
-    rows: DataFrame, facts: DataFrame, register: DataFrame, tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Per submission: how many sendings it has, and how many of them have facts under their batch.
-
-    It is ``loaded`` if all have, ``outdated`` if it has facts but not of all its sendings, and
-    otherwise ``new``.
-    """
-    batch = (*FACT_PARTITION, "sk_lote")
-    stored = materialize(facts.select(*STORED_SUBMISSION, "sk_lote").distinct())
-    batches = stored.select(*batch, F.lit(True).alias("batch_found")).distinct()
-    entities = stored.select(*STORED_SUBMISSION, F.lit(True).alias("entity_found")).distinct()
-
-    sendings = with_batch_id(rows.select(*SENDING).distinct(), register)
-    sendings = with_entity_id(sendings, tables["entities"])
-    sendings = sendings.withColumnRenamed("ent_id", "fcsc_ent_id")
-    places = in_every_version(sendings, tables["form_versions"], "left")
-    state = (
-        F.when(F.col("n_loaded") == F.col("n_sendings"), "loaded")
-        .when(F.col("entity_found") | (F.col("n_loaded") > 0), "outdated")
-        .otherwise("new")
-    )
-    return (
-        lookup(lookup(places, batches, batch), entities, STORED_SUBMISSION)
-        .groupBy(*SENDING)
-        .agg(*(F.bool_or(name).alias(name) for name in ("batch_found", "entity_found")))
-        .groupBy(*SUBMISSION)
-        .agg(
-            F.count("*").alias("n_sendings"),
-            F.count("batch_found").alias("n_loaded"),
-            F.bool_or("entity_found").alias("entity_found"),
-        )
-        .select(*SUBMISSION, "n_sendings", "n_loaded", state.alias("state"))
-    )
-
-
 def form_transmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What entities corrected when they sent a form again, column by column."""
     return transmission_changes(Tables(spark, data_dir)["form_rows"])
-
-
-def form_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load queue: which submissions are new, outdated in the fact table, or already loaded."""
-    tables = Tables(spark, data_dir)
-    facts, register = tables["form_facts"], tables["batch_register"]
-    return pending_loads(tables["form_rows"], facts, register, tables)

@@ -4,20 +4,33 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import astuple, dataclass
+from contextlib import ExitStack
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
-from tieout.parameters import local_now, parse_date, parse_flag, parse_integer
+from tieout.parameters import parse_date, parse_flag, parse_integer
 from tieout.plans.forms import SUBMISSION
+from tieout.plans.forms.backfill import PlannedStop
 from tieout.plans.forms.batches import PROCESS_NAME
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.run_log import FAILED, RUNNING, SUCCESSFUL
+from tieout.plans.forms.steps import CAST, DELETE, INSERT, RecordedSteps
 from tieout.sources.tables import Tables, small_frame
 
+# The request that the ready-made queries make.
+USUAL_REQUEST = {
+    "form": "453",
+    "cut_date": "2024-09-30",
+    "entity_type": "41",
+    "entity_code": "7",
+    "homologated_type": "1",
+    "homologated": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -62,32 +75,27 @@ class Submission:
 def reload_submission(load: FormLoad, **submission: str) -> str:
     """Entry point for a scheduler, taking the parameters of ``Submission.parse`` as text.
 
-    It doesn't raise. The answer is JSON: ``state`` says whether the load succeeded, and ``logs``
-    holds its log lines.
+    It doesn't raise. The answer is JSON: ``state`` says whether the load succeeded, ``logs`` holds
+    its time-stamped lines, and ``steps`` the start, end or error of each step. So the caller can
+    tell whether a failure came after the old facts were deleted.
     """
-    lines = []
-
-    def note(message: str) -> None:
-        _log.info("%s", message)
-        lines.append(f"{local_now():%d/%m/%Y %H:%M:%S} - {message}")
-
+    steps, succeeded = RecordedSteps(), False
     try:
         wanted = Submission.parse(**submission)
-        note(f"{RUNNING}: {wanted}, run {load.log.run_id}")
-        load.run(_required_rows(wanted, load))
-        entries = wanted.rows_in(load.log.entries())
-        first, last = entries.agg(F.min("sk_lote"), F.max("sk_lote")).first()
+        steps.say(f"{RUNNING}: {wanted}, run {load.log.run_id}")
+        rows = wanted.rows_in(load.tables["form_rows"])
+        if rows.isEmpty():
+            with steps.step(CAST):
+                _refuse_absent(wanted, rows, load)
+        replace(load, steps=steps).run(rows)
+        steps.say(f"{SUCCESSFUL}: {wanted}")
+        succeeded = True
     except Exception as error:
-        note(f"{FAILED}: {error}")
-        return json.dumps({"state": False, "logs": lines})
-    note(f"{SUCCESSFUL}: " + (f"batch {first}" if first == last else f"batches {first} to {last}"))
-    return json.dumps({"state": True, "logs": lines})
+        steps.say(f"{FAILED}: {error}")
+    return json.dumps({"state": succeeded, "logs": steps.lines, "steps": steps.events})
 
 
-def _required_rows(wanted: Submission, load: FormLoad) -> DataFrame:
-    rows = wanted.rows_in(load.tables["form_rows"])
-    if not rows.isEmpty():
-        return rows
+def _refuse_absent(wanted: Submission, rows: DataFrame, load: FormLoad) -> None:
     error = LookupError(f"there are no rows for {wanted}")
     key_ddl = rows.select(*SUBMISSION).schema.toDDL()
     key = small_frame(rows.sparkSession, [astuple(wanted)], key_ddl)
@@ -95,22 +103,49 @@ def _required_rows(wanted: Submission, load: FormLoad) -> DataFrame:
     raise error
 
 
+@dataclass(frozen=True)
+class FailingLoad(FormLoad):
+    """A load for drills, which fails at the start of its delete or its insert."""
+
+    failing_step: str | None = None
+
+    def remove_facts(self, doomed: DataFrame, claims: ExitStack) -> int:
+        if self.failing_step == DELETE:
+            raise PlannedStop("stopped before removing any fact")
+        return super().remove_facts(doomed, claims)
+
+    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
+        if self.failing_step == INSERT:
+            raise PlannedStop("stopped before storing any fact")
+        super().store_facts(facts, sendings)
+
+
+def failure_drill(load: FormLoad, **submission: str) -> list[dict]:
+    """The answers to a request that fails in its delete, then in its insert, and then succeeds."""
+    loads = (FailingLoad(**vars(load), failing_step=step) for step in (DELETE, INSERT, None))
+    return [json.loads(reload_submission(each, **submission)) for each in loads]
+
+
 def form_load_one(
     spark: SparkSession, data_dir: str, process: str = PROCESS_NAME, **parameters: str
 ) -> DataFrame:
     """The whole fact table after reloading one submission; unchanged if there is no such one."""
-    usual = {
-        "form": "453",
-        "cut_date": "2024-09-30",
-        "entity_type": "41",
-        "entity_code": "7",
-        "homologated_type": "1",
-        "homologated": "true",
-    }
     load = load_into_copy(Tables(spark, data_dir), process=process)
-    answer = json.loads(reload_submission(load, **(usual | parameters)))
+    answer = json.loads(reload_submission(load, **(USUAL_REQUEST | parameters)))
     if not answer["state"]:
         _log.warning("%s", answer["logs"][-1])
         if not load.log.entries().where(F.col("status") == RUNNING).isEmpty():
             raise RuntimeError(f"the load broke off midway: {answer['logs'][-1]}")
     return load.warehouse.facts.read()
+
+
+def form_load_step_log(spark: SparkSession, data_dir: str, **parameters: str) -> DataFrame:
+    """The steps that a scheduler is told of when a reload fails twice and then succeeds."""
+    answers = failure_drill(load_into_copy(Tables(spark, data_dir)), **(USUAL_REQUEST | parameters))
+    events = (
+        (call_no, seq, event["step"], event["event"], event["n_rows"], answer["state"])
+        for call_no, answer in enumerate(answers, 1)
+        for seq, event in enumerate(answer["steps"], 1)
+    )
+    columns = "call_no int, seq int, step string, event string, n_rows bigint, state boolean"
+    return small_frame(spark, events, columns)

@@ -58,6 +58,10 @@ class Warehouse:
             raise FileNotFoundError(f"there is no warehouse in {folder.path}")
         return cls(folder, **settings)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The facts and the register as they are now, under the names by which jobs read them."""
+        return {table.folder.name: table.read() for table in (self.facts, self.register)}
+
     @cached_property
     def facts(self) -> StoredTable:
         return fact_table(self.folder / "form_facts", self.entity_buckets)

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` or ``<name>``."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
@@ -17,26 +17,35 @@ _SUFFIX = ".parquet"
 class Tables(Mapping[str, DataFrame]):
     """A data folder's tables by name, each opened on first use.
 
+    Of several folders, the first that has a table gives it. So a warehouse, named before the
+    input folder, supplies the facts and the register as they have been loaded.
+
     Jobs that need several tables take any mapping of names to DataFrames, such as a plain dict
     or ``catalog_tables``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._folder = Location(spark, str(data_dir))
+    def __init__(self, spark: SparkSession, data_dir: str | Sequence[str]):
+        paths = data_dir if isinstance(data_dir, (list, tuple)) else [data_dir]
+        self._folders = [Location(spark, str(path)) for path in paths]
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            stored = self._folder / f"{name}{_SUFFIX}"
-            if not stored.exists():
-                raise KeyError(f"no table {name} in {self._folder.path}")
+            places = (folder / f"{name}{end}" for folder in self._folders for end in (_SUFFIX, ""))
+            stored = next(filter(Location.exists, places), None)
+            if stored is None:
+                raise KeyError(f"no table {name} in {[folder.path for folder in self._folders]}")
             schema = _form_schema(stored) if name == "form_rows" else DECLARED.get(name)
-            self._opened[name] = stored.spark.read.load(stored.path, "parquet", schema)
+            rows = stored.spark.read.load(stored.path, "parquet", schema)
+            # Partition columns come last, and may include some that are no part of the table.
+            declared = StructType.fromDDL(schema).names if name in DECLARED else rows.columns
+            self._opened[name] = rows if rows.columns == declared else rows.select(*declared)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        names = sorted(self._folder.entries())
-        return (name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX))
+        names = {name for folder in self._folders for name in folder.entries()}
+        tables = {name for name in names if name.endswith(_SUFFIX) or name in DECLARED}
+        return iter(sorted({name.removesuffix(_SUFFIX) for name in tables}))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.aggregates import sum_if, sums
 from tieout.functions.values import date_text
-from tieout.operators.joins import narrowed_for
+from tieout.operators.joins import lookup, narrowed_for
 from tieout.operators.reconcile import (
     CORRECT,
     LABELS,
@@ -31,33 +31,64 @@ from tieout.streaming.deliveries import by_arrival, replay
 from tieout.streaming.live_table import LiveTable, delivery_table, store_delivery
 
 
-def distinct_records(folder: Location, schema: StructType) -> LiveTable:
+@dataclass(frozen=True)
+class DistinctRecords:
     """Each distinct record once, with its first copy's details and the number of its copies.
 
-    Copies begin with the same cut date, so partitioning by its month keeps them together however
-    far apart they arrive, while a delivery touches only the months that it reports on.
+    A delivery only adds files: to ``texts`` the records that haven't been seen, and to
+    ``sightings`` one narrow row per distinct record. Of what is stored it reads nothing but
+    digests. Copies begin with the same cut date, so those of the months that it reports on are
+    enough.
     """
-    record = ("cut_month", *FOLDER, "csv_text")
-    first_copy = ("first_seen", "record_id", "file_name")
-
-    def combine(copies: DataFrame) -> DataFrame:
-        merged = copies.groupBy(*record).agg(
-            F.min(F.struct(*first_copy)).alias("first"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_copies").alias("n_copies"),
-        )
-        return merged.select(*record, "first.*", "last_seen", "n_copies")
 
-    def summarise(records: DataFrame) -> DataFrame:
+    texts: StoredTable
+    sightings: StoredTable
+
+    def absorb(self, records: DataFrame, delivery: int) -> None:
+        """Take in a delivery; taking it in again changes nothing."""
         single = {
             "cut_month": F.trunc(date_text(F.substring("csv_text", 1, 10)), "month"),
+            "digest": F.unhex(F.sha2(F.to_json(F.struct(*FOLDER, "csv_text")), 256)),
             "first_seen": F.col("extraido_en"),
             "last_seen": F.col("extraido_en"),
             "n_copies": F.lit(1),
         }
-        return combine(data_records(records).withColumns(single))
+        copies = data_records(records).withColumns(single)
+        arrived = materialize(_merge_copies(copies, "cut_month", "csv_text"))
+        months = [tuple(month) for month in arrived.select("cut_month").distinct().collect()]
+        earlier = self.texts.read(months).where(F.col("delivery") < delivery).select("digest")
+        seen = narrowed_for(earlier, arrived, ["digest"])
+        store_delivery(self.texts, lookup(arrived, seen, ["digest"], "anti"), delivery)
+        store_delivery(self.sightings, arrived, delivery)
+
+    def read(self) -> DataFrame:
+        """The distinct records of all deliveries so far."""
+        texts = self.texts.read().select("digest", "csv_text")
+        merged = _merge_copies(self.sightings.read())
+        return lookup(merged, texts, ["digest"], "inner").drop("digest")
+
+
+def distinct_records(folder: Location, schema: StructType) -> DistinctRecords:
+    """The job for records of a schema, with its tables in a folder, new or from earlier."""
+    record = StructType([schema[name] for name in FOLDER]).add("digest", "binary").toDDL()
+    arrival = schema["extraido_en"].dataType.simpleString()
+    text = StructType.fromDDL(f"{record}, csv_text string, cut_month date")
+    sighting = StructType.fromDDL(
+        f"{record}, first_seen {arrival}, record_id bigint, file_name string,"
+        f" last_seen {arrival}, n_copies bigint"
+    )
+    texts = delivery_table(folder / "texts", text, "cut_month")
+    return DistinctRecords(texts, delivery_table(folder / "sightings", sighting))
+
 
-    return LiveTable.declare(folder, schema, summarise, combine, "cut_month")
+def _merge_copies(copies: DataFrame, *carried: str) -> DataFrame:
+    record = ("digest", *FOLDER, *carried)
+    merged = copies.groupBy(*record).agg(
+        F.min(F.struct("first_seen", "record_id", "file_name")).alias("first"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_copies").alias("n_copies"),
+    )
+    return merged.select(*record, "first.*", "last_seen", "n_copies")
 
 
 @dataclass(frozen=True)

@@ -44,24 +44,24 @@ class ContinuousLoad:
             return
         accepted = delivery_table(self.accepted, rows.schema, "fecha_corte")
         store_delivery(accepted, rows, delivery)
-        so_far = accepted.read(touched)
-        submissions = so_far.groupBy(*SUBMISSION).agg(F.max("delivery").alias("delivery"))
-        marked = lookup(submissions, self._entangled(touched), ["fecha_corte", *ENTITY])
-        due = marked.where((F.col("delivery") == delivery) | F.col("entangled")).select(*SUBMISSION)
-        self.load.run(lookup(so_far.drop("delivery"), materialize(due), SUBMISSION, "semi"))
+        so_far = accepted.read(touched).drop("delivery")
+        delivered = accepted.read([(*day, delivery) for day in touched])
+        due = materialize(delivered.select(*SUBMISSION).distinct())
+        due = materialize(due.union(self._entangled_with(due, touched)).distinct())
+        self.load.run(materialize(lookup(so_far, due, SUBMISSION, "semi")))
 
-    def _entangled(self, touched: list[Partition]) -> DataFrame:
-        """Unlisted entities that share a batch id with another entity on a cut date.
+    def _entangled_with(self, submissions: DataFrame, touched: list[Partition]) -> DataFrame:
+        """The same forms of other unlisted entities that share a batch id with an unlisted one.
 
-        Their facts are known by that id alone, so loading the other entity deletes them too.
+        Equal facts of such entities can't be told apart, so they are counted in one load.
         """
         batch = ("fecha_corte", "sk_lote")
-        users = form_load_entries(self.load.warehouse.register.read(touched))
-        users = users.select(*batch, *ENTITY).distinct()
-        shared = users.groupBy(*batch).count().where(F.col("count") > 1)
-        unlisted = with_entity_id(users, self.load.tables["entities"], "anti")
-        sharing = lookup(unlisted, shared, batch, "semi")
-        return sharing.select("fecha_corte", *ENTITY, F.lit(True).alias("entangled")).distinct()
+        register = self.load.warehouse.register.read(touched)
+        users = form_load_entries(register).select(*batch, *ENTITY)
+        unlisted = with_entity_id(users, self.load.tables["entities"], "anti").distinct()
+        batches = lookup(submissions, unlisted, ["fecha_corte", *ENTITY], "inner")
+        forms = batches.select("codigo_formato", *batch).distinct()
+        return lookup(unlisted, forms, batch, "inner").select(*SUBMISSION)
 
 
 def current_transmissions(folder: Location, schema: StructType) -> LiveTable:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tieout.sources.locations import Location
+from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import empty_frame
 
@@ -57,7 +58,7 @@ class LiveTable:
 
     def absorb(self, rows: DataFrame, delivery: int) -> None:
         """Take in a delivery; taking it in again changes nothing."""
-        partial = self.summarise(rows)
+        partial = materialize(self.summarise(rows))
         touched = self.current.partitions_of(partial)
         if touched:
             store_delivery(self.partials, partial, delivery)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.joins import narrowed_for
-from tieout.operators.reconcile import difference, either_side, reconcile, without_partners
+from tieout.operators.reconcile import difference, either_side, label, pair, without_partners
 from tieout.plans.extracts.reading import typed_detail
 from tieout.plans.recon.accounts import (
     ACCOUNTS,
@@ -80,12 +80,31 @@ class ParallelRun:
         same_periods = self.arrivals.read([(day,) for day in days])
         nearby = same_periods.where(F.col("arrived").between(earliest, latest))
         nearby = narrowed_for(nearby, self.arrivals.read([(day, delivery) for day in days]), KEY)
-        patience = F.make_dt_interval(secs=F.lit(self.patience.total_seconds()))
-        pairs = reconcile(*unstack_by_id(nearby), ACCOUNTS, "inner").where(
-            (F.abs(F.col("arrived") - F.col("arrived_az")) <= patience)
-            & (F.greatest("delivery", "delivery_az") == delivery)
-        )
-        store_delivery(self.results, _result_rows(pairs), delivery)
+        store_delivery(self.results, _result_rows(self._new_pairs(nearby, delivery)), delivery)
+
+    def _new_pairs(self, arrivals: DataFrame, delivery: int) -> DataFrame:
+        """New source rows meet all target rows, and old ones only the new: no pair comes up twice.
+
+        Time is cut into periods twice as long as the patience, and a source row looks only into
+        the periods within its reach.
+        """
+        reach = self.patience // timedelta(microseconds=1)
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+
+        def period(shift: int) -> Column:
+            moment = F.timestamp_diff("microsecond", epoch, F.col("arrived")) + shift
+            return moment - F.pmod(moment, 2 * reach + 1)
+
+        source, target = unstack_by_id(arrivals.where(F.col("delivery") <= delivery))
+        is_new = F.col("delivery") == delivery
+        reached = F.explode(F.array_distinct(F.array(period(-reach), period(reach))))
+        source = source.withColumn("period", reached).withColumn("source_is_new", is_new)
+        met = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+        target = target.withColumn("period", period(0)).withColumn("source_is_new", met)
+        meeting = replace(ACCOUNTS, keys=(*ACCOUNTS.keys, "period", "source_is_new"))
+        apart = F.abs(F.timestamp_diff("microsecond", F.col("arrived"), F.col("arrived_az")))
+        pairs = pair(source, target, meeting, "inner").where(apart <= reach)
+        return pairs.withColumn("estado", label(ACCOUNTS))
 
     def report_unpaired(self) -> None:
         """Store the rows that are still waiting as unpaired, in place of any earlier report."""
