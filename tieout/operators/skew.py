@@ -40,15 +40,17 @@ def hot_keys(
         for position, side in enumerate(sides)
     )
     splits = F.ceil(F.least(F.col("_work") / budget, F.lit(4 * shuffle_partitions(spark))))
+    sampled = (F.count_if(F.col("_side") == position) for position in range(len(sides)))
+    rows = F.array(*(F.greatest(n - 1, F.lit(0)) / share + 1 for n in sampled))
+    work = math.prod(F.col("_rows")[position] for position in range(len(sides)))
+    heavy_side = F.array_position("_rows", F.array_max("_rows")) - 1
     hot = (
         reduce(DataFrame.union, samples)
-        .groupBy(*keys, "_side")
-        .agg(((F.count("*") - 1) / share + 1).alias("_rows"))
-        .where(F.col("_rows") > 1)
         .groupBy(*keys)
-        .agg(F.product("_rows").alias("_work"), F.max_by("_side", "_rows").alias("_heavy_side"))
+        .agg(rows.alias("_rows"))
+        .withColumn("_work", work)
         .where(F.col("_work") > budget)
-        .select(*keys, splits.cast("int").alias("_splits"), "_heavy_side")
+        .select(*keys, splits.cast("int").alias("_splits"), heavy_side.alias("_heavy_side"))
     )
     first = hot.limit(_SHORT_LIST + 1).toArrow()
     if len(first) > _SHORT_LIST:
