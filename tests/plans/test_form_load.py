@@ -21,10 +21,11 @@ from tests.support import (
 from tieout.operators.joins import lookup
 from tieout.plans.facts import FACT_DATE, FACT_PARTITION
 from tieout.plans.facts.changes import MAINTENANCE_BATCH, backfill_entities, purge_superseded
-from tieout.plans.facts.relinking import relink_layout
+from tieout.plans.facts.relinking import facts_relink_layout, relink_layout
 from tieout.plans.facts.storage import fact_table, working_copy
 from tieout.plans.forms.backfill import backfill, restart_drill
 from tieout.plans.forms.batches import PROCESS_NAME, assign_batches, register_table
+from tieout.plans.forms.layout import LAYOUT
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.load_queue import LOADED, NEW, NOTHING_TO_LOAD, OUTDATED, pending_loads
 from tieout.plans.forms.parallel_loads import (
@@ -283,6 +284,13 @@ def test_updates_move_facts_between_buckets_and_can_be_repeated(spark, awkward_d
         assert_same_rows(facts.read(), expected.where(day == changed_on))
 
 
+def test_migrated_facts_are_relinked_whichever_of_their_ids_is_outdated(spark, tiny_data, folder):
+    given = Tables(spark, tiny_data)
+    tables = {name: given[name] for name in LAYOUT} | {"form_facts": given["migrated_facts"]}
+    data_dir = write_folder(tables, folder)
+    assert_same_rows(facts_relink_layout(spark, data_dir), by_sql("facts_relink_layout", data_dir))
+
+
 def test_purging_removes_exactly_what_it_lists(spark, awkward_data):
     tables = Tables(spark, awkward_data)
     facts = working_copy(tables["form_facts"])

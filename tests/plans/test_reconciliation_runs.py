@@ -6,11 +6,12 @@ from datetime import date
 from functools import partial
 from itertools import chain
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.by_hand import as_amount, as_date, as_whole, labelled_pairs, split_fields
 from tests.made_up import FEB, JAN, extract_records, frame, write_folder
-from tests.support import assert_same_rows, data_files, duckdb_over, records_by_sql, rows_of
+from tests.support import assert_same_rows, by_sql, data_files, duckdb_over, records_by_sql, rows_of
 from tieout.operators.reconcile import CORRECT, INCONSISTENT, LABELS, SURPLUS
 from tieout.parameters import local_now
 from tieout.plans.extracts.reading import land
@@ -43,7 +44,8 @@ from tieout.plans.recon.runs import (
     recon_run_report,
     run_scheduled,
 )
-from tieout.sources.schemas import RECON_RULES
+from tieout.plans.validation import warehouse_load_and_validate
+from tieout.sources.schemas import DECLARED, RECON_RULES
 
 QUERY = "SELECT saldo, tie_fecha, entidad FROM sums WHERE tie_fecha {operador} DATE '{fecha_corte}'"
 SUMS = "tie_fecha date, entidad string, saldo double"
@@ -125,6 +127,15 @@ def test_whole_run(spark, tiny_data):
     assert_same_rows(recon_run(spark, tiny_data), run_by_hand(tiny_data, FINAL_VALIDATION))
 
 
+def test_rules_see_the_facts_of_a_loaded_warehouse(spark, tiny_data, tmp_path):
+    pq.write_table(by_sql("facts_after_load", tiny_data), tmp_path / "form_facts.parquet")
+    for name in DECLARED.keys() - {"form_facts"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_data}/{name}.parquet")
+    expected = run_by_hand(str(tmp_path), FINAL_VALIDATION)
+    assert rows_of(expected) != rows_of(run_by_hand(tiny_data, FINAL_VALIDATION))
+    assert_same_rows(warehouse_load_and_validate(spark, tiny_data), expected)
+
+
 def test_one_rule(spark, tiny_data):
     assert_same_rows(recon_run_one_rule(spark, tiny_data), first_rule_by_hand(tiny_data))
 
