@@ -28,7 +28,7 @@ ODD_ROWS = [
 # Names that operators use for working columns, and some that need quoting.
 CLASHING = (
     "row key digest keep_id group_size rank slot hash lines blocks bucket root label draw new found"
-    " length piece ids fingerprint a.b"
+    " length piece ids fingerprint findings a.b"
 ).split() + ["odd `name`"]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, with_clashing_columns
+from tests.support import plan_of
 from tieout.llm.queries import read_documents
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import small_frame
@@ -23,8 +24,10 @@ def test_each_stage_s_decisions_take_effect(spark, small_data):
 
     planted, remaining = F.col("doc_id").between(1, 6), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        columns, docs = docs.dtypes, materialize(stage(spark, docs, small_data))
-        assert docs.dtypes == columns
+        planned = stage(spark, docs, small_data)
+        assert planned.dtypes == docs.dtypes
+        assert plan_of(planned).count("regexp_extract_all(coalesce(text") <= 1
+        docs = materialize(planned)
         remaining.append(sorted(row.doc_id for row in docs.where(planted).collect()))
     assert remaining == [[1, 2, 3, 4, 6], [2, 3, 4, 6], [2, 3, 6], [2, 3, 6]]
     redacted = docs.where("doc_id = 6").first()

@@ -64,7 +64,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of candidates, the secrets among them and its text without those."""
     docs = read_documents(spark, data_dir)
-    scanned = secret_scan.redact_secrets(docs, starter_secret_model(docs), path="source")
+    model = starter_secret_model(docs)
+    scanned = secret_scan.redact_secrets(docs, model, path="source", with_findings=True)
     secrets = F.filter("findings", lambda finding: finding["score"] >= secret_scan.THRESHOLD)
     return scanned.select(
         "doc_id",

@@ -98,19 +98,27 @@ def redact_secrets(
     path: str | None = None,
     threshold: float = THRESHOLD,
     replacement: str = REPLACEMENT,
+    with_findings: bool = False,
 ) -> DataFrame:
-    """``scan_secrets``, with the candidates from the threshold up replaced in the text."""
+    """The documents with the candidates that score at least the threshold replaced in the text.
+
+    ``with_findings`` adds the column of ``scan_secrets``, whose places are in the original text.
+    """
+
+    def shown(part: Column) -> Column:
+        value = F.when(part["score"] >= threshold, replacement).otherwise(part["value"])
+        return F.concat_ws("", part["gap"], value)
 
     def redacted(parts: Column) -> Column:
-        def shown(part: Column) -> Column:
-            value = F.when(part["score"] >= threshold, replacement).otherwise(part["value"])
-            return F.concat_ws("", part["gap"], value)
+        return F.when(F.col("text").isNotNull(), F.array_join(F.transform(parts, shown), ""))
 
-        text = F.when(F.col("text").isNotNull(), F.array_join(F.transform(parts, shown), ""))
-        return F.struct(text.alias("text"), _findings(parts).alias("findings"))
+    def both(parts: Column) -> Column:
+        return F.struct(redacted(parts).alias("text"), _findings(parts).alias("findings"))
 
+    if not with_findings:
+        return docs.withColumn("text", once(_scan(model, path), redacted))
     # A generator makes Spark scan each text once for both columns.
-    outcome = F.inline(F.transform(F.array(_scan(model, path)), redacted))
+    outcome = F.inline(F.transform(F.array(_scan(model, path)), both))
     row = F.struct("*").alias("row")
     scanned = docs.drop("findings").select(row, outcome.alias("new", "found"))
     edited = F.col("row").withField("text", F.col("new")).withField("findings", F.col("found"))
