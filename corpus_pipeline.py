@@ -1,7 +1,11 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents.
+but the last return documents, with exactly the columns that they were given.
+
+A null text is treated as empty and stays null, so at most one text without words passes the two
+deduplications; it is packed as the end token alone. Of repeated rows one stays. A null id loses to
+any other. Texts of any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,7 @@ from tieout.llm.queries import (
     read_documents,
     starter_secret_model,
 )
-from tieout.llm.secret_scan import THRESHOLD, redact_secrets
+from tieout.llm.secret_scan import REPLACEMENT, redact_secrets
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.sources.scratch import materialize
 
@@ -38,9 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker, and correct ``n_chars`` where that happened."""
     redacted = redact_secrets(docs, starter_secret_model(docs), path="source")
-    changed = F.exists("findings", lambda finding: finding["score"] >= THRESHOLD)
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", n_chars).drop("findings")
+    recounted = F.when(F.col("text").contains(REPLACEMENT), F.length("text"))
+    return redacted.withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
