@@ -208,9 +208,15 @@ def test_a_stopped_backfill_has_not_started_later_dates(spark):
     ]
 
 
-def test_entities_in_different_buckets_write_together_without_a_retry(spark, monkeypatch):
-    tables = with_register(spark, {7: 1, 8: 2})
-    load = load_into_copy(tables, entity_buckets=64, retry=RetryPolicy(retries=0))
+@pytest.mark.parametrize(
+    ("orphan_batches", "retry"), [((3,), RetryPolicy(retries=0)), ((1, 2, 3), BRISK_RETRY)]
+)
+def test_entities_write_together_and_retry_only_to_delete_orphans(
+    spark, monkeypatch, orphan_batches, retry
+):
+    orphans = ({"fcsc_for_id": 1, FACT_DATE: JAN, "sk_lote": n} for n in orphan_batches)
+    tables = with_register(spark, {7: 1, 8: 2}) | {"form_facts": frame(spark, FORM_FACTS, *orphans)}
+    load = load_into_copy(tables, entity_buckets=64, retry=retry)
     both_hold_claims, store = Barrier(2, timeout=120), FormLoad.store_facts
 
     def meet_and_store(*arguments):
@@ -220,6 +226,8 @@ def test_entities_in_different_buckets_write_together_without_a_retry(spark, mon
     monkeypatch.setattr(FormLoad, "store_facts", meet_and_store)
     in_parallel(lambda entity: load.run(form_rows(spark, form_row(entity))), (7, 8))
     assert balances(load) == [100.5] * 2
+    left = load.warehouse.facts.read().where("fcsc_ent_id IS NULL")
+    assert_same_rows(left.select("sk_lote"), [(3,)])
 
 
 def test_entities_are_dealt_among_loads_and_reported_from_what_is_stored(spark):

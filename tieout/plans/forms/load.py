@@ -90,16 +90,14 @@ class FormLoad:
             raise ValueError("the rows have no value columns")
 
     def remove_facts(self, doomed: DataFrame, claims: ExitStack) -> int:
-        """The delete step. It leaves the claim on the partitions in ``claims``, for the insert."""
-        facts = self.warehouse.facts
-
-        def take_turn() -> list[Partition]:
-            partitions = self._partitions_to_change(doomed)
-            claims.enter_context(facts.writing(partitions))
-            return partitions
-
-        certain = doomed.where("is_certain").select(*_STORED_KEY)
-        return delete_facts(facts, certain, self.retry.run(take_turn), _with_orphan_batch)
+        """The delete step. It leaves in ``claims`` the claim on the partitions of the insert."""
+        facts, certain = self.warehouse.facts, doomed.where("is_certain").select(*_STORED_KEY)
+        candidates = facts.partition_sums(doomed.selectExpr("*", "int(receives) AS n"), "n")
+        receiving = {partition for partition, n_keys in candidates.items() if n_keys}
+        claims.enter_context(self.retry.holding(lambda: facts.writing(receiving)))
+        n_removed = delete_facts(facts, certain, receiving, _with_orphan_batch)
+        others = candidates.keys() - receiving
+        return n_removed + (self._remove_orphans(certain, others) if others else 0)
 
     def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
         """The insert step: append the new facts of these sendings."""
@@ -165,18 +163,17 @@ class FormLoad:
         )
         return materialize(keys.distinct())
 
-    def _partitions_to_change(self, doomed: DataFrame) -> list[Partition]:
-        """Orphans' buckets are common to all entities, so they count only if they hold work."""
+    def _remove_orphans(self, keys: DataFrame, partitions: set[Partition]) -> int:
+        """Their bucket is common to all entities, so it is held only to look and to delete."""
         facts = self.warehouse.facts
-        receiving = facts.partition_sums(doomed.selectExpr("*", "int(receives) AS n"), "n")
-        needed = [partition for partition, n_keys in receiving.items() if n_keys]
-        if doubtful := receiving.keys() - needed:
-            with facts.reading(doubtful):
-                orphans = _with_orphan_batch(facts.read(doubtful))
-                certain = doomed.where("is_certain")
-                own = lookup(orphans, certain, _STORED_KEY, "semi", nulls_match=True)
-                needed += facts.partitions_of(own)
-        return needed
+        with self.retry.holding(lambda: facts.reading(partitions)):
+            orphans = _with_orphan_batch(facts.read(partitions))
+            own = lookup(orphans, keys, _STORED_KEY, "semi", nulls_match=True)
+            touched = facts.partitions_of(own)
+        if not touched:
+            return 0
+        with self.retry.holding(lambda: facts.writing(touched)):
+            return delete_facts(facts, keys, touched, _with_orphan_batch)
 
     def _without_stored_equals(
         self, new: DataFrame, rows: DataFrame, contested: DataFrame, doomed: DataFrame

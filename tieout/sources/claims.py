@@ -4,7 +4,7 @@ import logging
 import random
 import threading
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from time import monotonic, sleep
@@ -47,6 +47,13 @@ class RetryPolicy:
                 sleep(self.pause * random.uniform(0.9, 1.1))
         return write()
 
+    @contextmanager
+    def holding(self, new_claim: Callable[[], AbstractContextManager]) -> Iterator[None]:
+        """Run the block under a claim, of which only the taking is retried."""
+        with ExitStack() as held:
+            self.run(lambda: held.enter_context(new_claim()))
+            yield
+
 
 @dataclass
 class _Lease:
