@@ -21,7 +21,7 @@ from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.steps import BATCH, CAST, DELETE, INSERT, Steps, listed
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
-from tieout.session import side_by_side
+from tieout.session import in_parallel, side_by_side
 from tieout.sizing import cluster_by
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.scratch import materialize, scratch_scope, work_folder
@@ -117,28 +117,30 @@ class FormLoad:
 
     def _replace(self, rows: DataFrame, sendings: DataFrame) -> None:
         facts = self.warehouse.facts
-        contested = sendings.where("batch_is_shared AND ent_id IS NULL")
+        is_contested = F.col("batch_is_shared") & F.col("ent_id").isNull()
+        contested = sendings.where(is_contested)
         with ExitStack() as claims:
             with self.steps.step(DELETE) as step:
                 # The new facts are planned first, so that rows of the wrong shape delete nothing.
                 _, new, doomed, uncontested = side_by_side(
                     lambda: self.log.record(sendings, RUNNING),
-                    lambda: self._new_facts(rows, sendings),
+                    lambda: self._new_facts(rows, sendings.where(~is_contested)),
                     lambda: self._keys_of_old_facts(sendings),
                     contested.isEmpty,
                 )
                 n_removed = self.remove_facts(doomed, claims)
                 step.count(lambda: n_removed)
             with self.steps.step(INSERT) as step:
-                if not uncontested:
-                    new = self._without_stored_equals(new, rows, contested, doomed)
                 receiving = doomed.where("receives")
                 step.count_growth(lambda: facts.read(facts.partitions_of(receiving)).count())
-                self.store_facts(new, sendings)
+                parts = [lambda: new]
+                if not uncontested:
+                    parts.append(lambda: self._facts_without_equal(rows, contested, doomed))
+                in_parallel(lambda part: self.store_facts(part(), sendings), parts)
 
     def _new_facts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
         """The rows go to their partition's task while still wide, so that no fact is shuffled."""
-        identified = lookup(with_line_dates(rows), sendings, SENDING, nulls_match=True)
+        identified = lookup(with_line_dates(rows), sendings, SENDING, "inner", nulls_match=True)
         bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
         partition = ["fecha_corte", "codigo_formato", "bucket"]
         arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
@@ -175,20 +177,18 @@ class FormLoad:
         with self.retry.holding(lambda: facts.writing(touched)):
             return delete_facts(facts, keys, touched, _with_orphan_batch)
 
-    def _without_stored_equals(
-        self, new: DataFrame, rows: DataFrame, contested: DataFrame, doomed: DataFrame
+    def _facts_without_equal(
+        self, rows: DataFrame, contested: DataFrame, doomed: DataFrame
     ) -> DataFrame:
         """Not storing a fact is the same as replacing its equal, and is safe to repeat."""
         facts, keys = self.warehouse.facts, doomed.where("receives AND NOT is_certain")
-
-        def under_keys(some: DataFrame, how: str) -> DataFrame:
-            found = lookup(_with_orphan_batch(some), keys, _STORED_KEY, how, nulls_match=True)
-            return found.select(*(F.col(each.name).cast(each.dataType) for each in facts.schema))
-
+        stored = _with_orphan_batch(facts.read(facts.partitions_of(keys)))
+        orphans = stored.where(F.col("fcsc_ent_id").isNull())
+        shared = lookup(orphans, keys, _STORED_KEY, "semi", nulls_match=True)
         own_rows = lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi")
-        wanted = under_keys(self._new_facts(own_rows, contested), "semi")
-        lacking = wanted.exceptAll(under_keys(facts.read(facts.partitions_of(keys)), "semi"))
-        return under_keys(new, "anti").union(materialize(lacking))
+        typed = [F.col(column.name).cast(column.dataType) for column in facts.schema]
+        wanted = self._new_facts(own_rows, contested).select(*typed)
+        return materialize(wanted.exceptAll(shared.select(*typed)))
 
 
 def _with_orphan_batch(facts: DataFrame) -> DataFrame:
