@@ -12,20 +12,22 @@ import xxhash
 SLICE_BYTES = 2 * 2**20
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Ranges of rows with at most ``SLICE_BYTES`` in all; a longer value has a range to itself."""
+def slices(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows with at most ``n_bytes`` in all; a longer value has a range to itself."""
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
         taken = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, taken + n_bytes, "right")))
         yield slice(start, stop)
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in the ``slices`` of one column."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column]))
+    return (batch[rows] for batch in batches for rows in slices(batch[column], n_bytes))
 
 
 class Words(NamedTuple):

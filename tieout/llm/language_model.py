@@ -31,6 +31,7 @@ from tieout.llm.bloom import CountFilter, FilterSettings, build_shard, shard_of
 from tieout.llm.corpus import document_id, whole_text
 from tieout.llm.ngrams import Ngrams, Tally, is_token, ngrams_of
 from tieout.shipping import ship_package
+from tieout.sizing import shuffle_partitions
 from tieout.sources.scratch import materialize
 
 BROADCAST_BYTES = 128 * 2**20
@@ -38,7 +39,9 @@ BROADCAST_BYTES = 128 * 2**20
 FREQUENT_TOKENS = 2**18
 # What is added to the count of every token, and of the unknown one.
 _PSEUDO_COUNT = 0.5
-_ENTRIES_PER_SENDING = 2**20
+# A worker holds the filter too, so it takes texts and sends counts in small portions.
+_SLICE_BYTES = 2**20
+_ENTRIES_PER_SENDING = 2**19
 _SCORED = (
     "doc_id long, n_tokens long, score double,"
     " n_frequent long, frequent_gain double, other_tokens array<long>"
@@ -91,9 +94,11 @@ def train_language_model(
         partial(_count, settings.order, n_shards), "shard long, keys binary, counts binary"
     )
     every_shard = docs.sparkSession.range(n_shards).select("id", F.lit(b""), F.lit(b""))
-    in_order = parts.union(every_shard).repartition("shard").sortWithinPartitions("shard")
+    # Shards are of one size, so dealing them out in turn is more even than hashing them.
+    n_tasks = min(n_shards, 4 * shuffle_partitions(docs.sparkSession))
+    dealt = parts.union(every_shard).repartitionById(n_tasks, F.col("shard").cast("int"))
     built = materialize(
-        in_order.mapInArrow(
+        dealt.sortWithinPartitions("shard").mapInArrow(
             partial(_build, settings.filter),
             "shard long, bits binary, tokens array<long>, counts array<long>,"
             " n_bytes long, n_tokens long, n_distinct long",
@@ -164,7 +169,7 @@ def _count(
         return pa.record_batch({"shard": shards, **packs})
 
     tally = Tally()
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _SLICE_BYTES):
         tally.add(*np.unique(ngrams_of(batch["text"], order).occurrences(), return_counts=True))
         if len(tally) >= _ENTRIES_PER_SENDING:
             yield packed(tally)
@@ -274,7 +279,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: _Scorer)
     shared = texts.sparkSession.sparkContext.broadcast(whole)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _SLICE_BYTES):
             yield scorer.score(batch["doc_id"], batch["text"], shared.value.levels)
 
     return texts.mapInArrow(score, _SCORED)
@@ -285,7 +290,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -
     settings, n_shards = model.settings, model.n_shards
 
     def tie_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _SLICE_BYTES):
             lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
             yield pa.record_batch(lists, names=["doc_ids", "texts"])
 
