@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The columns are ``node`` and ``root``. Large-star and small-star steps alternate until the links
     form stars (Kiveris et al., SoCC 2014). A step takes partial minimums and joins them back, so
-    the neighbours of a node, however many, never meet in one task. Each round is stored.
+    the neighbours of a node, however many, never meet in one task. Each pass is stored.
     """
     edges = materialize(_downward(links))
     while not _are_stars(edges):
