@@ -74,6 +74,14 @@ def test_mass_copies_and_long_documents_keep_only_the_first(spark, rare_copies):
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_an_anthology_before_or_after_its_many_parts(spark):
+    early, late = ([f"{name} passage {n:050}" for n in range(5_000)] for name in ("early", "late"))
+    rows = [(0, text_of(*early)), *enumerate(early + late, 1), (20_000, text_of(*late, "own"))]
+    cleaned = remove_repeated_blocks(documents(spark, rows)).select("doc_id", "text")
+    expected = [rows[0], *enumerate([""] * len(early) + late, 1), (20_000, "own")]
+    assert_same_rows(cleaned, expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_blocks(documents(spark, [])).isEmpty()
 

@@ -7,7 +7,7 @@ a line gives a document two partners at most, never all of its holders.
 
 Each pair is aligned by patience diff. A block is a run of aligned lines that follow each other in
 both documents, and one of at least ``min_block_chars`` is deleted from the later document. Shorter
-blocks, such as a lone brace or greeting, stay. Only hashes of shared lines travel for this.
+blocks, such as a lone brace or greeting, stay. Only hashes of common lines travel for this.
 
 Earlier means a smaller ``doc_id``. Lines are compared without white space at their ends. Blank
 lines neither match nor interrupt a block, and go only with a block around them. Repeats within one
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.corpus import document_key, once, whole_text
 from tieout.llm.patience import align
+from tieout.operators.joins import lookup
 from tieout.shipping import ship_package
 from tieout.sources.scratch import materialize
 
@@ -58,16 +59,15 @@ def _aligned_blocks(docs: DataFrame, min_block_chars: int, rare_copies: int) ->
     """One row per block to delete: key, source_id, first_line and last_line."""
     ship_package(docs.sparkSession)
     shared = _shared_lines(docs)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "line_no", "hash", "n_chars")))
-    outlines = materialize(shared.groupBy("key").agg(in_order.alias("lines")))
-    earlier = outlines.select(
-        F.col("key.doc_id").alias("source_id"),
-        F.col("lines.hash").alias("source_hashes"),
-        F.col("lines.rank").alias("source_ranks"),
+    pairs = _common_lines(shared, _partners(shared, rare_copies))
+    outlines = pairs.select(
+        "key",
+        F.col("source.doc_id").alias("source_id"),
+        F.col("source_lines.hash").alias("source_hashes"),
+        F.col("source_lines.rank").alias("source_ranks"),
+        *("lines.hash", "lines.rank", "lines.line_no", "lines.n_chars"),
     )
-    pairs = _partners(shared, rare_copies).join(earlier, "source_id").join(outlines, "key")
-    later = ("lines.hash", "lines.rank", "lines.line_no", "lines.n_chars")
-    return pairs.select("key", *earlier.columns, *later).mapInArrow(
+    return outlines.mapInArrow(
         partial(_align_pairs, min_block_chars),
         "key struct<doc_id: long, text_hash: long>, source_id long,"
         " first_line long, last_line long",
@@ -99,17 +99,45 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n_copies"),
     )
     several = holders.where("first_id < last_id").drop("last_id")
-    return materialize(lines.join(several, "hash").distinct())
+    return materialize(lookup(lines, several, ["hash"], "inner").distinct())
 
 
 def _partners(shared: DataFrame, rare_copies: int) -> DataFrame:
     """The distinct pairs of a document's key and the id of an earlier one that overlaps it."""
     previous_id = F.lag("key.doc_id").over(Window.partitionBy("hash").orderBy("key"))
     rare = shared.where(F.col("n_copies") <= rare_copies)
-    pairs = rare.select("key", previous_id.alias("source_id")).union(shared.select("key", "first_id"))
+    with_previous = rare.select("key", previous_id.alias("source_id"))
+    pairs = with_previous.union(shared.select("key", "first_id"))
     return pairs.where("source_id < key.doc_id").distinct()
 
 
+def _common_lines(shared: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per pair (key, source): the ``lines`` and ``source_lines`` that the other has too, in order.
+
+    The shorter document's lines are looked up in the longer, so a long document with very many
+    partners isn't copied to each of them.
+    """
+    line = F.struct("rank", "line_no", "hash", "n_chars")
+    places = materialize(shared.groupBy("key", "hash").agg(F.collect_list(line).alias("lines")))
+    sizes = places.groupBy("key").count()
+    sources = sizes.selectExpr("key.doc_id AS source_id", "key AS source", "count AS source_count")
+    pairs = lookup(lookup(partners, sources, ["source_id"], "inner"), sizes, ["key"], "inner")
+
+    def in_turn(condition: Column, one: str, other: str) -> list[Column]:
+        orders = ((one, other), (other, one))
+        return [F.when(condition, F.col(this)).otherwise(F.col(that)) for this, that in orders]
+
+    short, long = in_turn(F.col("count") <= F.col("source_count"), "key", "source")
+    pairs = pairs.select("key", "source", short.alias("short"), long.alias("long"))
+    asking = lookup(pairs, places.toDF("short", "hash", "in_short"), ["short"], "inner")
+    common = lookup(asking, places.toDF("long", "hash", "in_long"), ["long", "hash"], "inner")
+    ours, theirs = (
+        F.sort_array(F.flatten(F.collect_list(lines)))
+        for lines in in_turn(F.col("short") == F.col("key"), "in_short", "in_long")
+    )
+    return common.groupBy("key", "source").agg(ours.alias("lines"), theirs.alias("source_lines"))
+
+
 def _align_pairs(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
