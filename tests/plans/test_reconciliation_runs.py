@@ -45,6 +45,7 @@ from tieout.plans.recon.runs import (
     run_scheduled,
 )
 from tieout.plans.validation import warehouse_load_and_validate
+from tieout.sizing import SMALL_INPUT_BYTES
 from tieout.sources.schemas import DECLARED, RECON_RULES
 
 QUERY = "SELECT saldo, tie_fecha, entidad FROM sums WHERE tie_fecha {operador} DATE '{fecha_corte}'"
@@ -230,6 +231,23 @@ def test_a_failed_run_writes_nothing(spark, folder, change, outcome):
     assert (report.outcome, report.succeeded, folder.entries()) == (outcome, False, {})
 
 
+def test_large_sides_are_read_once(spark, folder, settings):
+    settings({SMALL_INPUT_BYTES: 0})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = made_up_tables(spark, [QUERY], {1: LINES})
+    tables["sums"] = tables["sums"].mapInArrow(counted, SUMS)
+    results = ResultStore(folder / "results")
+    assert run_scheduled(tables, results, **USUAL).outcome == WRITTEN
+    assert_same_rows(results.read().select("estado"), [(CORRECT,), (INCONSISTENT,)])
+    assert rows_read.value == 2
+
+
 def test_a_write_error_is_reported(spark, folder):
     (folder / "tables").write_json("a file where the tables' folder should be")
     report = run_scheduled(made_up_tables(spark, [QUERY], {1: LINES}), ResultStore(folder), **USUAL)

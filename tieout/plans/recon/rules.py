@@ -21,6 +21,7 @@ from tieout.functions.values import AMOUNT, amount, date_text, read_as, text_amo
 from tieout.operators.reconcile import Comparison
 from tieout.session import in_parallel
 from tieout.sources.extract_records import field_at, file_inventory, folder_inventory
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables, small_frame
 
 # The names by which a target query marks its cut date.
@@ -187,6 +188,13 @@ def prove_runnable(result: DataFrame) -> None:
         result.write.format("noop").mode("overwrite").save()
 
 
+def _stored(result: DataFrame) -> DataFrame:
+    """Run a planned query and keep its rows, by position, as its column names may repeat."""
+    numbered = result.toDF(*(f"column{n}" for n in range(len(result.columns))))
+    with _blaming_the_query():
+        return materialize(numbered).toDF(*result.columns)
+
+
 @contextmanager
 def _blaming_the_query() -> Iterator[None]:
     try:
@@ -199,14 +207,19 @@ def _blaming_the_query() -> Iterator[None]:
 
 
 def proven_results(
-    rules: Mapping[int, Rule], tables: Mapping[str, DataFrame], period: Period
+    rules: Mapping[int, Rule], tables: Mapping[str, DataFrame], period: Period, keep: bool = True
 ) -> dict[int, DataFrame | RuleRefused]:
-    """Each rule's query, proven to run, or its refusal: one bad rule never stops the others."""
+    """Each rule's query, proven to run, or its refusal: one bad rule never stops the others.
+
+    With ``keep`` the rows of that run are stored, so that reading them runs no query again.
+    """
     spark = tables["recon_rules"].sparkSession
 
     def attempt(rule: Rule) -> DataFrame | RuleRefused:
         try:
             result = plan_query(spark, rule.filled_query(period), tables)
+            if keep:
+                return _stored(result)
             prove_runnable(result)
             return result
         except RuleRefused as refusal:
@@ -217,7 +230,7 @@ def proven_results(
 
 
 def proven_targets(
-    tables: Mapping[str, DataFrame], period: Period
+    tables: Mapping[str, DataFrame], period: Period, keep: bool = True
 ) -> dict[int, Target | RuleRefused]:
     """``proven_results`` of the whole rule table, with the columns given their roles."""
     rules = read_rules(tables["recon_rules"])
@@ -228,7 +241,7 @@ def proven_targets(
         except RuleRefused as refusal:
             return refusal
 
-    results = proven_results(rules, tables, period)
+    results = proven_results(rules, tables, period, keep)
     return {rule_id: with_roles(rules[rule_id], result) for rule_id, result in results.items()}
 
 
@@ -242,7 +255,7 @@ def assignments(rule_ids: Collection[int], files: DataFrame) -> list[Assignment]
 
 def check_rules(tables: Mapping[str, DataFrame], files: DataFrame, period: Period) -> DataFrame:
     """A verdict per rule and origin on whether the target query and the files line up."""
-    targets = proven_targets(tables, period)
+    targets = proven_targets(tables, period, keep=False)
 
     def finding(assignment: Assignment) -> tuple:
         target = targets.get(assignment.rule_id)

@@ -37,8 +37,9 @@ from tieout.plans.recon.rules import (
     read_rules,
 )
 from tieout.session import in_parallel
+from tieout.sizing import is_small
 from tieout.sources.extract_files import ExtractFiles
-from tieout.sources.scratch import work_folder
+from tieout.sources.scratch import materialize, scratch_scope, work_folder
 from tieout.sources.tables import Tables
 
 # The validation dates of the ready-made queries.
@@ -107,13 +108,15 @@ class Reconciliation:
         if self.limit_source:
             source = source.where(self.period.contains(F.col("fecha_corte")))
         try:
-            dated = F.col("fecha_corte").isNotNull()
-            if source.where(dated).isEmpty() and target.rows.where(dated).isEmpty():
-                return NO_CUT_DATE
-            comparison = replace(target.comparison, tolerance=self.tolerance)
-            labelled = reconcile(source, target.rows, comparison)
-            whole_source = not self.limit_source
-            self.results.write(labelled, origin, rule_id, self.validation_date, whole_source)
+            with scratch_scope():
+                # Both sides are read again after the search for hot keys. Storing a large one
+                # spares parsing its files, or running its query, a second time.
+                sides = [s if is_small(s) else materialize(s) for s in (source, target.rows)]
+                if all(side.dropna(subset="fecha_corte").isEmpty() for side in sides):
+                    return NO_CUT_DATE
+                labelled = reconcile(*sides, replace(target.comparison, tolerance=self.tolerance))
+                whole_source = not self.limit_source
+                self.results.write(labelled, origin, rule_id, self.validation_date, whole_source)
         except (PySparkException, Py4JJavaError):
             # Only a run that has failed pays for finding out whether its query is to blame.
             prove_runnable(target.rows)
