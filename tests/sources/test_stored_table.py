@@ -29,6 +29,11 @@ def rewrite_first(table, rows):
     table.rewrite([("a",)], rows)
 
 
+def append_prepared(table, rows):
+    with table.prepared_append(rows) as add:
+        add()
+
+
 def test_a_table_that_was_never_written_is_empty(folder):
     assert StoredTable.declare(folder / "absent", DDL, "part").read().collect() == []
 
@@ -48,6 +53,7 @@ def test_a_rewrite_may_read_its_table_and_empty_a_partition(table):
     touched = [("a",), ("b",)]
     table.rewrite(touched, table.read(touched).where("n = 2"))
     assert_same_rows(table.read(), [(2, "a"), *ROWS[3:]])
+    assert table.read([("b",)]).isEmpty() and not data_files(table.section("b").folder)
 
 
 def test_a_rewrite_refuses_rows_that_would_replace_another_partition(spark, table):
@@ -81,7 +87,7 @@ def test_surviving_rows_are_written_once(table):
         assert staged and staged <= {file.name for file in data_files(table.section("a").folder)}
 
 
-@pytest.mark.parametrize("write", [StoredTable.append, rewrite_first])
+@pytest.mark.parametrize("write", [StoredTable.append, append_prepared, rewrite_first])
 def test_a_writer_whose_claim_has_lapsed_publishes_nothing(spark, table, monkeypatch, write):
     later = time.monotonic() + 2 * LEASE_SECONDS
     with pytest.raises(WriteConflict, match="lapsed"), table.writing():
@@ -120,6 +126,25 @@ def test_simultaneous_appends_lose_nothing(spark, table):
     assert_same_rows(table.read(), ROWS + added)
 
 
+def test_prepared_rows_outlast_a_rewrite_and_appear_only_when_added(spark, table):
+    with table.prepared_append(frame(spark, DDL, (9, "a"))) as add:
+        rewrite_first(table, table.read([("a",)]).where("n = 2"))
+        assert_same_rows(table.read(), ROWS[1:])
+        add()
+    assert_same_rows(table.read(), [*ROWS[1:], (9, "a")])
+
+
+def test_prepared_rows_that_fail_or_are_not_added_leave_nothing(spark, table):
+    rows = frame(spark, DDL, (9, "a"))
+    with table.prepared_append(rows):
+        pass
+    failing = table.read().withColumn("n", F.raise_error("made up"))
+    with pytest.raises(Exception, match="made up"):
+        append_prepared(table, failing)
+    assert_same_rows(table.read(), ROWS)
+    assert not (table.folder / "_staged").entries()
+
+
 def test_a_failed_append_leaves_nothing_for_the_next_to_publish(spark, table):
     fails_last = F.when(F.col("id") == 19, F.raise_error("made up")).otherwise(F.col("id"))
     rows = spark.range(0, 20, 1, 20).select(fails_last.alias("n"), F.lit("a").alias("part"))

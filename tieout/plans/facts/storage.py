@@ -43,5 +43,5 @@ def buckets_for(facts: DataFrame) -> int:
 def working_copy(facts: DataFrame) -> StoredTable:
     """The facts as a table of their own in a new work folder."""
     table = fact_table(work_folder(facts.sparkSession, "facts") / "form_facts", buckets_for(facts))
-    table.append(facts)
+    table.create(facts)
     return table

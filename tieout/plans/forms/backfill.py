@@ -1,6 +1,6 @@
 """Loading many cut dates in order, so that a stopped run can be taken up where it stopped."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
@@ -48,10 +48,10 @@ class StoppingLoad(FormLoad):
 
     stop_on: date | None = None
 
-    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
+    def store_facts(self, add: Callable[[], None], sendings: DataFrame) -> None:
         if not sendings.where(F.col("fecha_corte") == self.stop_on).isEmpty():
             raise PlannedStop(f"stopped before storing the facts of {self.stop_on}")
-        super().store_facts(facts, sendings)
+        super().store_facts(add, sendings)
 
 
 def restart_drill(load: FormLoad, rows: DataFrame, stop_on: date) -> RunLog:

@@ -130,5 +130,5 @@ def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch id for every waiting transmission: the registered one, or a newly registered one."""
     tables = Tables(spark, data_dir)
     register = register_table(work_folder(spark, "batches") / "batch_register")
-    register.append(tables["batch_register"])
+    register.create(tables["batch_register"])
     return assign_batches(register, tables["form_rows"])

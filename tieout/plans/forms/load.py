@@ -1,6 +1,6 @@
 """The form load: replace the stored facts of submissions with those of their rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
@@ -21,7 +21,7 @@ from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.steps import BATCH, CAST, DELETE, INSERT, Steps, listed
 from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
 from tieout.plans.forms.warehouse import Warehouse
-from tieout.session import in_parallel, side_by_side
+from tieout.session import in_parallel, meanwhile, side_by_side
 from tieout.sizing import cluster_by
 from tieout.sources.claims import RetryPolicy
 from tieout.sources.scratch import materialize, scratch_scope, work_folder
@@ -44,6 +44,9 @@ class FormLoad:
     submission's number of facts, at the price of a second pass over the rows. ``steps`` hears of
     each step as it starts and ends.
 
+    The new facts are computed and written aside during the delete. So the time in which a
+    submission has no facts, and in which other loads must wait, is mostly that of moving files.
+
     Facts that were loaded while their entity was unlisted lack its id. Such *orphans* are known by
     their batch, unless the register gives that to several entities. Then they may be another's, and
     each new fact only takes the place of one that is equal to it.
@@ -99,9 +102,9 @@ class FormLoad:
         others = candidates.keys() - receiving
         return n_removed + (self._remove_orphans(certain, others) if others else 0)
 
-    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
-        """The insert step: append the new facts of these sendings."""
-        self.warehouse.facts.append(facts, clustered=True)
+    def store_facts(self, add: Callable[[], None], sendings: DataFrame) -> None:
+        """The insert step: ``add`` puts new facts of these sendings into the table."""
+        add()
 
     def _identified(self, sendings: DataFrame) -> DataFrame:
         """The batch step: the sendings with ``sk_lote`` and every ``ent_id`` of their entity."""
@@ -119,7 +122,7 @@ class FormLoad:
         facts = self.warehouse.facts
         is_contested = F.col("batch_is_shared") & F.col("ent_id").isNull()
         contested = sendings.where(is_contested)
-        with ExitStack() as claims:
+        with ExitStack() as held:
             with self.steps.step(DELETE) as step:
                 # The new facts are planned first, so that rows of the wrong shape delete nothing.
                 _, new, doomed, uncontested = side_by_side(
@@ -128,15 +131,16 @@ class FormLoad:
                     lambda: self._keys_of_old_facts(sendings),
                     contested.isEmpty,
                 )
-                n_removed = self.remove_facts(doomed, claims)
+                parts = [held.enter_context(facts.prepared_append(new, clustered=True))]
+                if not uncontested:
+                    wanted = held.enter_context(meanwhile(lambda: self._set_aside(rows, contested)))
+                    parts.append(lambda: self._add_unless_stored(wanted.result(), doomed))
+                n_removed = self.remove_facts(doomed, held)
                 step.count(lambda: n_removed)
             with self.steps.step(INSERT) as step:
                 receiving = doomed.where("receives")
                 step.count_growth(lambda: facts.read(facts.partitions_of(receiving)).count())
-                parts = [lambda: new]
-                if not uncontested:
-                    parts.append(lambda: self._facts_without_equal(rows, contested, doomed))
-                in_parallel(lambda part: self.store_facts(part(), sendings), parts)
+                in_parallel(lambda add: self.store_facts(add, sendings), parts)
 
     def _new_facts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
         """The rows go to their partition's task while still wide, so that no fact is shuffled."""
@@ -177,18 +181,19 @@ class FormLoad:
         with self.retry.holding(lambda: facts.writing(touched)):
             return delete_facts(facts, keys, touched, _with_orphan_batch)
 
-    def _facts_without_equal(
-        self, rows: DataFrame, contested: DataFrame, doomed: DataFrame
-    ) -> DataFrame:
+    def _set_aside(self, rows: DataFrame, contested: DataFrame) -> DataFrame:
+        """The new facts of the sendings whose old ones can't be told from another entity's."""
+        own_rows = lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi")
+        typed = (F.col(column.name).cast(column.dataType) for column in self.warehouse.facts.schema)
+        return materialize(self._new_facts(own_rows, contested).select(*typed))
+
+    def _add_unless_stored(self, wanted: DataFrame, doomed: DataFrame) -> None:
         """Not storing a fact is the same as replacing its equal, and is safe to repeat."""
         facts, keys = self.warehouse.facts, doomed.where("receives AND NOT is_certain")
         stored = _with_orphan_batch(facts.read(facts.partitions_of(keys)))
         orphans = stored.where(F.col("fcsc_ent_id").isNull())
         shared = lookup(orphans, keys, _STORED_KEY, "semi", nulls_match=True)
-        own_rows = lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi")
-        typed = [F.col(column.name).cast(column.dataType) for column in facts.schema]
-        wanted = self._new_facts(own_rows, contested).select(*typed)
-        return materialize(wanted.exceptAll(shared.select(*typed)))
+        facts.append(wanted.exceptAll(shared.select(*wanted.columns)))
 
 
 def _with_orphan_batch(facts: DataFrame) -> DataFrame:

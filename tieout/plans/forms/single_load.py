@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import astuple, dataclass, replace
 from datetime import date
@@ -114,10 +115,10 @@ class FailingLoad(FormLoad):
             raise PlannedStop("stopped before removing any fact")
         return super().remove_facts(doomed, claims)
 
-    def store_facts(self, facts: DataFrame, sendings: DataFrame) -> None:
+    def store_facts(self, add: Callable[[], None], sendings: DataFrame) -> None:
         if self.failing_step == INSERT:
             raise PlannedStop("stopped before storing any fact")
-        super().store_facts(facts, sendings)
+        super().store_facts(add, sendings)
 
 
 def failure_drill(load: FormLoad, **submission: str) -> list[dict]:

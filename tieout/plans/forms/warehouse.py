@@ -43,8 +43,8 @@ class Warehouse:
         draft = cls(folder, entity_buckets or buckets_for(facts), highest_inherited_id=0)
         highest, _, _ = side_by_side(
             lambda: highest_batch_id(facts, "sk_lote", "sk_lote_upd"),
-            lambda: draft.facts.append(facts),
-            lambda: draft.register.append(register),
+            lambda: draft.facts.create(facts),
+            lambda: draft.register.create(register),
         )
         settings = {"entity_buckets": draft.entity_buckets, "highest_inherited_id": highest}
         (folder / _SETTINGS).write_json(settings)

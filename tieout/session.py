@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs side by side on it."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load or a micro-batch has more stages than the default keeps compiled for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a year's partitions of a few forms takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,16 +42,24 @@ def in_parallel(
 
     Every job runs to its end before the first error, if there is one, is raised.
     """
-    spark = SparkSession.active()
     with ThreadPoolExecutor(at_once) as pool:
-        # Each job inherits a copy of its own of the caller's job group and other properties.
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
-        ]
+        started = [_start(pool, job, item) for item in items]
     return [future.result() for future in started]
 
 
 def side_by_side(*jobs: Callable[[], Result]) -> list[Result]:
     """``in_parallel`` for different jobs."""
     return in_parallel(lambda job: job(), jobs)
+
+
+@contextmanager
+def meanwhile(job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a job beside the block, which ends only when the job has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield _start(pool, job)
+
+
+def _start(pool: ThreadPoolExecutor, job: Callable[..., Result], *arguments) -> Future[Result]:
+    """Each job inherits a copy of its own of the caller's job group and other properties."""
+    inheriting = inheritable_thread_target(SparkSession.active())(job)
+    return pool.submit(copy_context().run, inheriting, *arguments)

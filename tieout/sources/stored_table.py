@@ -6,7 +6,7 @@ makes every file and replaces every partition, and each change can be repeated a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from posixpath import dirname
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.session import in_parallel
+from tieout.session import in_parallel, meanwhile
 from tieout.sizing import cluster_by
 from tieout.sources.claims import EVERYTHING, claim, confirm_claims, overlap
 from tieout.sources.locations import Location, OwnLocation
@@ -57,7 +57,7 @@ class StoredTable:
     ) -> Self:
         """Store the rows as a new table, as ``append`` would; fails if the folder exists."""
         table = cls(folder, rows.schema, partition_by)
-        table._writer(rows, clustered).mode("errorifexists").parquet(folder.path)
+        table.create(rows, clustered)
         return table
 
     @property
@@ -102,6 +102,10 @@ class StoredTable:
             catalog.recoverPartitions(name)
         catalog.refreshTable(name)
 
+    def create(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Write the first rows, straight into place; fails if the folder exists."""
+        self._writer(rows, clustered).mode("errorifexists").parquet(self.folder.path)
+
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows; ``clustered`` says that each task already holds few partitions' rows.
 
@@ -113,6 +117,27 @@ class StoredTable:
             self._move_in(staged)
         staged.remove()
 
+    @contextmanager
+    def prepared_append(
+        self, rows: DataFrame, clustered: bool = False
+    ) -> Iterator[Callable[[], None]]:
+        """Write the rows aside while the block runs, and give it the function that adds them.
+
+        That function raises any error of the write. Unless it is called, the rows are discarded.
+        """
+        staged, writer = self._new_staging_folder(), self._writer(rows, clustered)
+
+        def add() -> None:
+            written.result()
+            confirm_claims()
+            self._move_in(staged)
+
+        try:
+            with meanwhile(lambda: writer.parquet((staged / "rows").path)) as written:
+                yield add
+        finally:
+            staged.remove()
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are rows, adding those that are new.
 
@@ -172,7 +197,7 @@ class StoredTable:
     @contextmanager
     def _staging(self, rows: DataFrame, clustered: bool = False) -> Iterator[OwnLocation]:
         """Write the rows beside the table, in its layout. They are discarded if the block fails."""
-        staged = (self.folder / "_staged").new_child("write")
+        staged = self._new_staging_folder()
         try:
             self._writer(rows, clustered).parquet((staged / "rows").path)
             yield staged
@@ -180,6 +205,9 @@ class StoredTable:
             staged.remove()
             raise
 
+    def _new_staging_folder(self) -> OwnLocation:
+        return (self.folder / "_staged").new_child("write")
+
     def _staged_files(self, staged: Location) -> list[str]:
         return (staged / "rows").matching("*=*/" * len(self.partition_by) + "part-*")
 
@@ -198,10 +226,14 @@ class StoredTable:
         return [folder for path in sorted(set(paths)) if (folder := self.folder / path).exists()]
 
     def _write_no_rows(self, paths: Collection[str]) -> None:
-        folders = self._existing(paths)
-        if folders:
-            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-            in_parallel(lambda folder: nothing.write.parquet(folder.path, "overwrite"), folders)
+        """Only a partitioned write of no rows leaves no file for every later scan to open."""
+        nothing = self.spark.range(0).withColumn("part", F.col("id"))
+
+        def overwrite(folder: Location) -> None:
+            writer = nothing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(folder.path, "overwrite", partitionBy="part")
+
+        in_parallel(overwrite, self._existing(paths))
 
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         typed = self._with_derived(self._typed(rows))
