@@ -148,14 +148,23 @@ def _scan(model: SecretModel, path: str | None) -> Column:
 
 
 def _findings(parts: Column) -> Column:
-    def add(found: Column, part: Column) -> Column:
-        last = F.try_element_at(found, F.lit(-1))
-        start = F.coalesce(last["start"] + last["length"], F.lit(0)) + F.length(part["gap"])
-        length, score = F.length(part["value"]).alias("length"), part["score"].alias("score")
-        return F.concat(found, F.array(F.struct(start.alias("start"), length, score)))
-
-    nothing = F.array().cast("array<struct<start: int, length: int, score: double>>")
-    return F.aggregate(F.filter(parts, lambda part: part["value"].isNotNull()), nothing, add)
+    def finding(part: Column, end: Column) -> Column:
+        length, score = F.length(part["value"]), part["score"].alias("score")
+        return F.struct((end - length).alias("start"), length.alias("length"), score)
+
+    candidates = F.filter(parts, lambda part: part["value"].isNotNull())
+    sizes = F.transform(candidates, lambda part: F.length(part["gap"]) + F.length(part["value"]))
+    return F.zip_with(candidates, _running_totals(sizes), finding)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Prefix sums in passes of doubling reach; appending one at a time would copy them all."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, widen)
 
 
 def _features(
