@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from tieout.llm.line_dedup import remove_repeated_blocks
-from tieout.llm.patience import align
+from tieout.llm.patience import align, align_with_moves
 from tieout.llm.queries import deduplicated_lines, read_documents
 
 A, B, C, D, E = (prose(Random(seed), 20) for seed in range(5))
@@ -42,6 +42,31 @@ def test_unique_lines_outweigh_repeated_ones():
     assert align("}}}a", "a}}}") == [(3, 0)]
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
+def test_moves_extend_the_alignment_to_every_item_that_both_sides_have_once(one, other):
+    matches = align_with_moves(one, other)
+    assert set(align(one, other)) <= set(matches)
+    assert all(one[i] == other[j] for i, j in matches)
+    assert all(a[1] < b[1] for a, b in zip(matches, matches[1:]))
+    unique = {item for item in other if one.count(item) == other.count(item) == 1}
+    assert unique <= {other[j] for _, j in matches}
+
+
+def test_blocks_go_in_whatever_order_they_are_copied(spark):
+    many = [f"passage {n:050}" for n in range(5_000)]
+    cases = [
+        (1, text_of(A, B, C, "}", D, "}", *SHORT), None),
+        (2, text_of("}", D, "}", "own", A, B, C), "own"),
+        (3, text_of(*reversed(SHORT)), None),
+        (4, text_of(*many), None),
+        (5, text_of("first", *reversed(many)), "first"),
+    ]
+    cleaned = remove_repeated_blocks(documents(spark, [case[:2] for case in cases]))
+    expected = [(doc_id, left or text) for doc_id, text, left in cases]
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_blocks_go_from_the_later_document(spark):
     cases = [
         (1, text_of(A, B, C, "}", D, *SHORT), None, []),

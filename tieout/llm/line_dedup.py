@@ -5,9 +5,10 @@ its holders with the holder before it and with the first. A line that too many d
 them to be put in order still pairs each with the first, so mass copies are caught too. Either way
 a line gives a document two partners at most, never all of its holders.
 
-Each pair is aligned by patience diff. A block is a run of aligned lines that follow each other in
-both documents, and one of at least ``min_block_chars`` is deleted from the later document. Shorter
-blocks, such as a lone brace or greeting, stay. Only hashes of common lines travel for this.
+Each pair is aligned by patience diff, whose crossing anchors also give the blocks that have moved.
+A block is a run of matched lines that follow each other in both documents, and one of at least
+``min_block_chars`` is deleted from the later document. Shorter blocks, such as a lone brace or
+greeting, stay. Only hashes of common lines travel for this.
 
 Earlier means a smaller ``doc_id``. Lines are compared without white space at their ends. Blank
 lines neither match nor interrupt a block, and go only with a block around them. Repeats within one
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import document_key, once, whole_text
-from tieout.llm.patience import align
+from tieout.llm.patience import align_with_moves
 from tieout.operators.joins import lookup
 from tieout.shipping import ship_package
 from tieout.sources.scratch import materialize
@@ -166,7 +167,7 @@ def _blocks(
         match_no, (theirs, ours) = numbered
         return source_ranks[theirs] - match_no, ranks[ours] - match_no
 
-    for _, matches in groupby(enumerate(align(source_hashes, hashes)), run):
+    for _, matches in groupby(enumerate(align_with_moves(source_hashes, hashes)), run):
         places = [ours for _, (_, ours) in matches]
         if sum(n_chars[place] for place in places) >= min_chars:
             yield line_nos[places[0]], line_nos[places[-1]]

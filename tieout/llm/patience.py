@@ -35,6 +35,27 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tuple[int,
     return sorted(matches)
 
 
+def align_with_moves(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """The matches of ``align``, and those of blocks that have changed places, rising in j.
+
+    Such a block is known by an anchor that was passed over because it crosses the others. From it,
+    matches grow both ways over equal neighbours. No place in ``other`` is matched twice.
+    """
+    partners = {j: i for i, j in align(one, other)}
+    in_one = _unique_places(one, range(len(one)))
+    for item, anchor in _unique_places(other, range(len(other))).items():
+        if anchor in partners or item not in in_one:
+            continue
+        forward = zip(range(in_one[item], len(one)), range(anchor, len(other)))
+        backward = zip(reversed(range(in_one[item])), reversed(range(anchor)))
+        for neighbours in (forward, backward):
+            for i, j in neighbours:
+                if j in partners or one[i] != other[j]:
+                    break
+                partners[j] = i
+    return [(partners[j], j) for j in sorted(partners)]
+
+
 def _unique_places(items: Sequence[Hashable], places: range) -> dict[Hashable, int]:
     found: dict[Hashable, int | None] = {}
     for place in places:
