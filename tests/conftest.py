@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         # The rest only trims the overhead of thousands of tiny jobs on local files.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC" + FAST_SPAWNING,
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m" + FAST_SPAWNING,
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.ui.explainMode": "simple",
