@@ -1,3 +1,4 @@
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -99,6 +100,33 @@ def test_mass_copies_and_long_documents_keep_only_the_first(spark, rare_copies):
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("n_copies", [2, 300])
+def test_a_block_goes_although_its_short_lines_first_occur_apart(spark, n_copies):
+    block = ["opening-of-the notice", "middle-of-the notice", "closing-of-the notice"]
+    rows, expected = [], []
+    for n in range(n_copies):
+        apart = (2 * n, f"\nbetween {n}\n".join(block))
+        copy = (2 * n + 1, text_of(f"own {n}", *block))
+        rows += [apart, copy]
+        expected += [apart, (copy[0], f"own {n}") if n else copy]
+    cleaned = remove_repeated_blocks(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
+def test_removal_equals_trying_every_run_of_lines(spark):
+    random, seen, rows, expected = Random(0), set(), [], []
+    choices = ["x" * size for size in (1, 2, 9, 15, 24, 25, 26, 49, 50)]
+    for doc_id in range(200):
+        lines = [f"own {doc_id}", *random.choices(choices, k=random.randint(1, 15))]
+        runs = {(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        gone = {n for span, run in runs.items() if run in seen for n in range(*span)}
+        seen |= {run for run in runs.values() if sum(map(len, run)) >= 50}
+        rows.append((doc_id, text_of(*lines)))
+        expected.append((doc_id, text_of(*(line for n, line in enumerate(lines) if n not in gone))))
+    cleaned = remove_repeated_blocks(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_an_anthology_before_or_after_its_many_parts(spark):
     early, late = ([f"{name} passage {n:050}" for n in range(5_000)] for name in ("early", "late"))
     rows = [(0, text_of(*early)), *enumerate(early + late, 1), (20_000, text_of(*late, "own"))]

@@ -2,13 +2,16 @@
 
 Documents overlap if they share a line hash. A rare line is evidence of copying, and pairs each of
 its holders with the holder before it and with the first. A line that too many documents hold for
-them to be put in order still pairs each with the first, so mass copies are caught too. Either way
-a line gives a document two partners at most, never all of its holders.
+them to be put in order still pairs each with the first, so mass copies are caught too. As those
+holders may have a block's lines apart, the shortest runs of ``min_block_chars`` that start or end
+at a line pair the document with their first holders as well. Such runs cover every block that is
+long enough, yet a line gives a document four partners at most, never all of its holders.
 
 Each pair is aligned by patience diff, whose crossing anchors also give the blocks that have moved.
 A block is a run of matched lines that follow each other in both documents, and one of at least
 ``min_block_chars`` is deleted from the later document. Shorter blocks, such as a lone brace or
-greeting, stay. Only hashes of common lines travel for this.
+greeting, stay. Common runs that the alignment passes over, because their lines repeat and give it
+no anchor, go too. Only hashes of common lines travel for this.
 
 Earlier means a smaller ``doc_id``. Lines are compared without white space at their ends. Blank
 lines neither match nor interrupt a block, and go only with a block around them. Repeats within one
@@ -16,13 +19,16 @@ document stay. Rows with a null id take no part, rows under one id aren't compar
 repeated rows are treated alike, and a null text stays null.
 """
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tieout.llm.corpus import document_key, once, whole_text
 from tieout.llm.patience import align_with_moves
@@ -33,6 +39,8 @@ from tieout.sources.scratch import materialize
 MIN_BLOCK_CHARS = 50
 RARE_LINE_COPIES = 100
 
+_KEY = "key struct<doc_id: long, text_hash: long>"
+
 
 def remove_repeated_blocks(
     docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_copies: int = RARE_LINE_COPIES
@@ -60,7 +68,7 @@ def _aligned_blocks(docs: DataFrame, min_block_chars: int, rare_copies: int) ->
     """One row per block to delete: key, source_id, first_line and last_line."""
     ship_package(docs.sparkSession)
     shared = _shared_lines(docs)
-    pairs = _common_lines(shared, _partners(shared, rare_copies))
+    pairs = _common_lines(shared, _partners(shared, min_block_chars, rare_copies))
     outlines = pairs.select(
         "key",
         F.col("source.doc_id").alias("source_id"),
@@ -70,8 +78,7 @@ def _aligned_blocks(docs: DataFrame, min_block_chars: int, rare_copies: int) ->
     )
     return outlines.mapInArrow(
         partial(_align_pairs, min_block_chars),
-        "key struct<doc_id: long, text_hash: long>, source_id long,"
-        " first_line long, last_line long",
+        f"{_KEY}, source_id long, first_line long, last_line long",
     )
 
 
@@ -103,15 +110,34 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     return materialize(lookup(lines, several, ["hash"], "inner").distinct())
 
 
-def _partners(shared: DataFrame, rare_copies: int) -> DataFrame:
+def _partners(shared: DataFrame, min_chars: int, rare_copies: int) -> DataFrame:
     """The distinct pairs of a document's key and the id of an earlier one that overlaps it."""
     previous_id = F.lag("key.doc_id").over(Window.partitionBy("hash").orderBy("key"))
     rare = shared.where(F.col("n_copies") <= rare_copies)
     with_previous = rare.select("key", previous_id.alias("source_id"))
     pairs = with_previous.union(shared.select("key", "first_id"))
+    pairs = pairs.union(_run_holders(shared, min_chars))
     return pairs.where("source_id < key.doc_id").distinct()
 
 
+def _run_holders(shared: DataFrame, min_chars: int) -> DataFrame:
+    """Each document's key with the first holder of each of its shortest runs of several lines."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "hash", "n_chars")))
+    outlines = shared.groupBy("key").agg(in_order.alias("lines")).where(F.size("lines") > 1)
+    outlines = outlines.select("key", "lines.hash", "lines.rank", "lines.n_chars")
+    runs = outlines.mapInArrow(partial(_hash_runs, min_chars), f"{_KEY}, hash long")
+    return _held_earlier(materialize(runs)).select("key", "source_id")
+
+
+def _held_earlier(rows: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` occurs under an earlier id, with the first as ``source_id``."""
+    holders = rows.groupBy("hash").agg(
+        F.min("key.doc_id").alias("source_id"), F.max("key.doc_id").alias("last_id")
+    )
+    several = holders.where("source_id < last_id").drop("last_id")
+    return lookup(rows, several, ["hash"], "inner").where("source_id < key.doc_id")
+
+
 def _common_lines(shared: DataFrame, partners: DataFrame) -> DataFrame:
     """Per pair (key, source): the ``lines`` and ``source_lines`` that the other has too, in order.
 
@@ -139,6 +165,37 @@ def _common_lines(shared: DataFrame, partners: DataFrame) -> DataFrame:
     return common.groupBy("key", "source").agg(ours.alias("lines"), theirs.alias("source_lines"))
 
 
+def _hash_runs(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row in zip(*batch.columns):
+            key, *outline = (value.as_py() for value in row)
+            runs = _shortest_runs(min_chars, *outline)
+            hashes = {run_hash for start, stop, run_hash in runs if stop - start > 1}
+            found += ({"key": key, "hash": run_hash} for run_hash in hashes)
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _shortest_runs(
+    min_chars: int, hashes: list[int], ranks: list[int], n_chars: list[int]
+) -> Iterator[tuple[int, int, int]]:
+    """Start, stop and hash of the shortest runs of ``min_chars`` from and to each line, in order.
+
+    Runs from each line on wouldn't do alone: they can leave out the short lines at a block's end.
+    """
+    before = [0, *accumulate(n_chars)]
+    for _, stretch in groupby(range(len(ranks)), lambda place: ranks[place] - place):
+        places, spans = list(stretch), set()
+        for place in places:
+            spans.add((place, bisect_left(before, before[place] + min_chars, place + 1)))
+            latest = bisect_right(before, before[place + 1] - min_chars, hi=place + 1) - 1
+            spans.add((latest, place + 1))
+        for start, stop in sorted(spans):
+            if places[0] <= start and stop <= places[-1] + 1:
+                yield start, stop, xxh64_intdigest(array("q", hashes[start:stop])) - 2**63
+
+
 def _align_pairs(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -161,16 +218,37 @@ def _blocks(
     line_nos: list[int],
     n_chars: list[int],
 ) -> Iterator[tuple[int, int]]:
-    """The first and last line of each block that is long enough, in the later document."""
+    """The first and last line of each block that is long enough, in the later document.
+
+    Common runs that the alignment leaves count as one block where they overlap.
+    """
 
     def run(numbered: tuple[int, tuple[int, int]]) -> tuple[int, int]:
         match_no, (theirs, ours) = numbered
         return source_ranks[theirs] - match_no, ranks[ours] - match_no
 
+    left = set(range(len(hashes)))
     for _, matches in groupby(enumerate(align_with_moves(source_hashes, hashes)), run):
         places = [ours for _, (_, ours) in matches]
         if sum(n_chars[place] for place in places) >= min_chars:
+            left.difference_update(places)
             yield line_nos[places[0]], line_nos[places[-1]]
+    if not left or sum(n_chars) < min_chars:
+        return
+
+    chars_of = dict(zip(hashes, n_chars))
+    source_chars = [chars_of[line] for line in source_hashes]
+    source_runs = _shortest_runs(min_chars, source_hashes, source_ranks, source_chars)
+    in_source = {run_hash for _, _, run_hash in source_runs}
+    spans: list[list[int]] = []
+    for start, stop, run_hash in _shortest_runs(min_chars, hashes, ranks, n_chars):
+        if run_hash not in in_source or left.isdisjoint(range(start, stop)):
+            continue
+        if spans and start < spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], stop)
+        else:
+            spans.append([start, stop])
+    yield from ((line_nos[start], line_nos[stop - 1]) for start, stop in spans)
 
 
 def _without_blocks(text: Column, blocks: Column) -> Column:
