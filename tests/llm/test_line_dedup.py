@@ -127,6 +127,30 @@ def test_removal_equals_trying_every_run_of_lines(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_a_full_copy_goes_however_short_it_is(spark):
+    cases = [
+        (1, "Thanks.\nBye.\nAna", None, []),
+        (2, "Thanks.\nBye.", None, []),
+        (3, "Bye.\nThanks.", None, []),
+        (4, " Thanks.\n\nBye.", "", [(0, 2, 2)]),
+        (5, "Thanks.\nBye.\nLuis", None, []),
+        *[(6, "Bye.", None, [])] * 2,
+        *[(7, "Bye.", "", [(0, 0, 6)])] * 2,
+    ]
+    cleaned = remove_repeated_blocks(documents(spark, [case[:2] for case in cases]))
+    expected = [(n, text if left is None else left, blocks) for n, text, left, blocks in cases]
+    assert_same_rows(cleaned.collect(), expected)
+
+
+def test_a_short_line_goes_if_it_has_several_words_and_many_holders(spark):
+    notice, rarer = "All rights reserved.", "See you soon."
+    own = [text_of("} else {", f"own {n}", "Kind regards", f"name {n}") for n in range(10)]
+    rows = [(n, text_of(text, notice)) for n, text in enumerate(own)]
+    few = [(n, text_of(rarer, f"own {n}", rarer)) for n in range(10, 19)] * 2
+    cleaned = remove_repeated_blocks(documents(spark, rows + few)).select("doc_id", "text")
+    assert_same_rows(cleaned, [rows[0], *enumerate(own[1:], 1), *few])
+
+
 def test_an_anthology_before_or_after_its_many_parts(spark):
     early, late = ([f"{name} passage {n:050}" for n in range(5_000)] for name in ("early", "late"))
     rows = [(0, text_of(*early)), *enumerate(early + late, 1), (20_000, text_of(*late, "own"))]

@@ -9,9 +9,12 @@ long enough, yet a line gives a document four partners at most, never all of its
 
 Each pair is aligned by patience diff, whose crossing anchors also give the blocks that have moved.
 A block is a run of matched lines that follow each other in both documents, and one of at least
-``min_block_chars`` is deleted from the later document. Shorter blocks, such as a lone brace or
-greeting, stay. Common runs that the alignment passes over, because their lines repeat and give it
-no anchor, go too. Only hashes of common lines travel for this.
+``min_block_chars`` is deleted from the later document. Common runs that the alignment passes over,
+because their lines repeat and give it no anchor, go too. Only hashes of common lines travel.
+
+A shorter block goes if the document is a full copy of an earlier one, or if the block holds
+boilerplate: a line of ``BOILERPLATE_WORDS`` words or more under ``BOILERPLATE_HOLDERS`` ids or
+more. Other short blocks, such as a lone brace or greeting, are no sign of copying and stay.
 
 Earlier means a smaller ``doc_id``. Lines are compared without white space at their ends. Blank
 lines neither match nor interrupt a block, and go only with a block around them. Repeats within one
@@ -38,6 +41,8 @@ from tieout.sources.scratch import materialize
 
 MIN_BLOCK_CHARS = 50
 RARE_LINE_COPIES = 100
+BOILERPLATE_WORDS = 3
+BOILERPLATE_HOLDERS = 10
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 
@@ -67,7 +72,7 @@ def remove_repeated_blocks(
 def _aligned_blocks(docs: DataFrame, min_block_chars: int, rare_copies: int) -> DataFrame:
     """One row per block to delete: key, source_id, first_line and last_line."""
     ship_package(docs.sparkSession)
-    shared = _shared_lines(docs)
+    shared = _shared_lines(docs, min_block_chars)
     pairs = _common_lines(shared, _partners(shared, min_block_chars, rare_copies))
     outlines = pairs.select(
         "key",
@@ -76,29 +81,40 @@ def _aligned_blocks(docs: DataFrame, min_block_chars: int, rare_copies: int) ->
         F.col("source_lines.rank").alias("source_ranks"),
         *("lines.hash", "lines.rank", "lines.line_no", "lines.n_chars"),
     )
-    return outlines.mapInArrow(
+    aligned = outlines.mapInArrow(
         partial(_align_pairs, min_block_chars),
         f"{_KEY}, source_id long, first_line long, last_line long",
     )
+    return aligned.unionByName(_short_copies(shared, min_block_chars))
+
+
+def _shared_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The lines that occur under several ids; ``rank`` is a line's place among those not blank.
 
+    The document has ``n_lines`` of those. Boilerplate counts as ``min_chars`` long in ``n_chars``.
+    """
+
+    def counted(lines: Column) -> Column:
+        return F.transform(lines, lambda line: line.withField("n_lines", F.size(lines)))
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur under several ids; ``rank`` is a line's place among those not blank."""
     numbered = F.transform(
         F.split(whole_text(), "\n"),
         lambda line, line_no: F.struct(
             line_no.alias("line_no"), F.btrim(line, F.lit(" \t\r")).alias("content")
         ),
     )
-    filled = F.filter(numbered, lambda line: line["content"] != "")
+    filled = once(F.filter(numbered, lambda line: line["content"] != ""), counted)
+    n_chars, n_words = F.length("line.content"), F.regexp_count("line.content", F.lit(r"\p{L}\S*"))
     keyed = docs.where("doc_id IS NOT NULL").select(document_key().alias("key"), "text")
     lines = materialize(
         keyed.select("key", F.posexplode(filled).alias("rank", "line")).select(
             "key",
             "rank",
             "line.line_no",
+            "line.n_lines",
             F.xxhash64("line.content").alias("hash"),
-            F.length("line.content").alias("n_chars"),
+            n_chars.alias("n_chars"),
+            ((n_chars < min_chars) & (n_words >= BOILERPLATE_WORDS)).alias("is_phrase"),
         )
     )
     holders = lines.groupBy("hash").agg(
@@ -107,7 +123,27 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n_copies"),
     )
     several = holders.where("first_id < last_id").drop("last_id")
-    return materialize(lookup(lines, several, ["hash"], "inner").distinct())
+    phrases = lines.where("is_phrase").groupBy("hash")
+    phrases = phrases.agg(F.count_distinct("key.doc_id").alias("n_holders"))
+    boilerplate = phrases.where(F.col("n_holders") >= BOILERPLATE_HOLDERS)
+    # Stored, as Spark can't split a very common line over tasks if two joins share the shuffle.
+    several = materialize(lookup(several, boilerplate, ["hash"]))
+    weight = F.when(F.col("n_holders").isNull(), F.col("n_chars")).otherwise(min_chars)
+    shared = lookup(lines, several, ["hash"], "inner").withColumn("n_chars", weight)
+    return materialize(shared.drop("is_phrase", "n_holders").distinct())
+
+
+def _short_copies(shared: DataFrame, min_chars: int) -> DataFrame:
+    """As one block each, the documents under ``min_chars`` whose lines equal an earlier one's."""
+    short = shared.where(F.greatest("n_lines", "n_chars") < min_chars)
+    texts = short.groupBy("key").agg(
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("rank", "hash")))).alias("hash"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        ((F.count("*") == F.max("n_lines")) & (F.sum("n_chars") < min_chars)).alias("is_whole"),
+    )
+    copies = _held_earlier(materialize(texts.where("is_whole")))
+    return copies.select("key", "source_id", "first_line", "last_line")
 
 
 def _partners(shared: DataFrame, min_chars: int, rare_copies: int) -> DataFrame:
