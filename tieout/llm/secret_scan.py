@@ -1,9 +1,10 @@
 """Finding credentials in documents, with a random forest to remove the false positives.
 
 A wide pattern proposes candidates: long tokens, assigned values, passwords in addresses and private
-keys. Most are harmless: long words, identifiers, checksums, placeholders. A forest that has learned
-from labelled findings scores each by its length, its character transitions, how much of it is
-dictionary words, the document's path and the words around it.
+keys. A value assigned to a name such as ``password`` is one however short it is. Most are harmless:
+long words, identifiers, checksums, placeholders. A forest that has learned from labelled findings
+scores each by its length, its character transitions, how much of it is dictionary words, the
+document's path and the words around it.
 
 A scan is one column expression, so it needs no Python on the executors and no shuffle. Rows are
 independent. A null text has no findings and stays null, and a null path counts as empty.
@@ -25,19 +26,32 @@ REPLACEMENT = "[SECRET]"
 DICTIONARY_WORDS = 20_000
 CONTEXT_CHARS = 40
 
+# Words that announce a credential, and words that announce a harmless random-looking value.
+_SECRET_WORDS = "secret|token|passw|pwd|key|auth|credential|bearer"
+_HARMLESS_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|uuid|etag|revision|version|id"
+
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]++-----END [A-Z ]{0,31}-----"
 _ADDRESS_PASSWORD = r"""(?<=:)[^\s:/@"']{6,}+(?=@)"""
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![/=])[\x21-\x7e&&[^"',;()\[\]]]{8,}+"""
-_LONG_TOKEN = r"""(?<![_+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}+(?:==?(?![\w"']))?"""
-# Two cheap tests rule out nearly every place in prose before the alternatives are tried.
-_CANDIDATE = r"(?<!\p{Alnum})(?=\S{7})(?:%s)" % "|".join(
-    (_PRIVATE_KEY, _ADDRESS_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN)
+_AFTER_SIGN = r"""(?<=[=:] ?["']?)(?![/=])"""
+# Values and tokens end where a private key begins, or they would swallow its first word.
+_VALUE_CHAR, _TOKEN_CHAR, _PART_CHAR = (
+    f"(?:(?!{_PRIVATE_KEY}){characters})"
+    for characters in (r"""[\x21-\x7e&&[^"',;()\[\]]]""", r"[\w+/-]", r"[\w-]")
+)
+_ASSIGNED_VALUE = rf"{_AFTER_SIGN}{_VALUE_CHAR}{{8,}}+"
+_SHORT_VALUE = (
+    rf"{_AFTER_SIGN}(?<=(?i:{_SECRET_WORDS})\w{{0,{CONTEXT_CHARS}}}\W{{1,5}}){_VALUE_CHAR}++"
+)
+_LONG_TOKEN = (
+    rf"""(?<![_+/-]){_TOKEN_CHAR}{{16,}}+(?:\.{_PART_CHAR}{{8,}}+){{0,2}}+(?:==?(?![\w"']))?"""
+)
+# Two cheap tests rule out nearly every place in prose before the long alternatives are tried.
+_CANDIDATE = (
+    rf"{_PRIVATE_KEY}|(?<!\p{{Alnum}})"
+    rf"(?:(?=\S{{7}})(?:{_ADDRESS_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})|{_SHORT_VALUE})"
 )
 _SHORTEST_WORD, _LONGEST_WORD = 4, 12
 _CHARACTER_RUN = r"[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"
-# Words that announce a credential, and words that announce a harmless random-looking value.
-_SECRET_WORDS = "secret|token|passw|pwd|key|auth|credential|bearer"
-_HARMLESS_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|uuid|etag|revision|version|id"
 # Parts of paths where credentials are kept, and where look-alikes abound.
 _SECRET_PATHS = "env|conf|secret|credential|settings|deploy"
 _HARMLESS_PATHS = "test|example|sample|doc|readme|lock|changelog"

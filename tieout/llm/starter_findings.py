@@ -46,6 +46,7 @@ _SECRET_NAMES = (
     " passwd password private_key pwd secret SECRET_KEY token"
 ).split()
 _DIGEST_NAMES = "checksum commit digest etag hash id md5 request_id revision sha1 sha256".split()
+_KEYWORDS = "auto basic bool bytes false int nil no none null off on str true yes".split()
 # What stands between a name and its value, and what follows the value.
 _SIGNS = (
     *(("=", ""), (" = ", ""), (": ", "")),
@@ -77,8 +78,10 @@ class _Maker:
         is_secret = self._random.random() < 0.4
         if is_secret:
             kinds = {self._token: 5, self._assigned_secret: 5, self._embedded_secret: 2}
+            kinds[self._short_secret] = 2
         else:
             kinds = {self._long_word: 5, self._identifier: 3, self._digest: 3, self._stand_in: 2}
+            kinds[self._short_setting] = 2
         (kind,) = self._random.choices(list(kinds), list(kinds.values()))
         lead, value, tail = kind()
         likely_paths = _SECRET_PATHS if is_secret else _HARMLESS_PATHS
@@ -104,6 +107,15 @@ class _Maker:
             value = f"{self._words(1)[0].title()}{self._between(100, 9999)}{self._one_of('!#?@')}"
         return self._assigned(_SECRET_NAMES, value)
 
+    def _short_secret(self) -> tuple[str, str, str]:
+        """A few letters with a number, or a jumble of letters of both cases and digits."""
+        number = str(self._between(0, 10 ** self._between(1, 3) - 1))
+        word = self._one_of((str.lower, str.title))(self._words(1)[0][: 7 - len(number)])
+        alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits]
+        alphabets += [_ALNUM + "!#%&*?@^"] * self._between(1, 4)
+        jumble = "".join(map(self._one_of, self._random.sample(alphabets, len(alphabets))))
+        return self._assigned(_SECRET_NAMES, self._one_of((word + number, jumble)))
+
     def _embedded_secret(self) -> tuple[str, str, str]:
         sizes = self._between(20, 40), self._between(30, 120), 43
         signed_token = "eyJ" + ".".join(self._drawn(_URL_SAFE, size) for size in sizes)
@@ -163,6 +175,19 @@ class _Maker:
         )
         return self._assigned(_SECRET_NAMES, value)
 
+    def _short_setting(self) -> tuple[str, str, str]:
+        """What code and prose put after a secret's name: a keyword, a word, a count or a mask."""
+        word = self._one_of(self._one_of((CODE_WORDS, self._dictionary)))[:6]
+        value = self._one_of(
+            (
+                self._one_of((str.lower, str.title, str.upper))(self._one_of(_KEYWORDS)),
+                word + self._one_of(("", "", ".")),
+                str(self._between(0, 10 ** self._between(1, 4))),
+                self._one_of(("...", "{}", "{", "%s", "$1", "$KEY", "<key>", "***", "xxx", "-")),
+            )
+        )
+        return self._assigned(_SECRET_NAMES, value)
+
     def _assigned(self, names: Sequence[str], value: str) -> tuple[str, str, str]:
         sign, closing = self._one_of(_SIGNS)
         return self._one_of(names) + sign, value, closing
