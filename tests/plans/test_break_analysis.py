@@ -106,6 +106,28 @@ def test_planted_offsetting_groups_are_found(spark):
     assert chances["among 6"] < chances["among 7"] < 0.01 and chances["among 1000"] > 0.9
 
 
+def test_sets_without_a_bond_are_found_among_six_rows_and_small_ones_anywhere(spark):
+    def ledger(name, amounts, places, unrelated):
+        planted = dict(zip(places, amounts))
+        saldos = (planted.get(n, unrelated * (n + 1)) for n in range(max(places) + 1))
+        return [account(str(n), saldo, n, entidad=name) for n, saldo in enumerate(saldos)]
+
+    small = [([100], [20, 30, 50]), ([41, 59], [27, 73]), ([100], [40, 20, 40])]
+    shapes = [*small, ([100], [10, 20, 30, 40])]
+    cases = [(*shape, spots) for shape in shapes for spots in combinations(range(6), len(shape[1]))]
+    small += [([-20, 45, 75], [100]), ([50, 50], [27, 73])]
+    cases += [(*shape, (0, 17, 39)) for shape in small]
+    # These would cancel only if a row counted twice.
+    source, target = ledger("no", [100], [9], 10**3), ledger("no", [20, 40], [0, 9], 10**7)
+    expected = []
+    for n, (missing, surplus, places) in enumerate(cases):
+        source += ledger(str(n), missing, places, 10**3)
+        target += ledger(str(n), surplus, places, 10**7)
+        expected.append((str(n), len(missing), len(surplus), 100, len(missing + surplus)))
+    groups = offsetting_groups(*sides(spark, source, target))
+    assert_same_rows(groups.groupBy("entidad", "n_missing", "n_surplus", "total").count(), expected)
+
+
 def test_two_sums_equal_trying_all_pairs(spark):
     random, huge = Random(0), 10**25
     parts = [random.randint(-300, 300) for _ in range(40)] + [1001, 1001, 2003, huge]

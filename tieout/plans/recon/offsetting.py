@@ -4,17 +4,18 @@ Such a group is money that was regrouped, not lost. Accounts play no part in fin
 
 Trying every subset would not only take exponential time: among a few dozen amounts some subset
 hits any total by chance. So a set must hang together by something other than its sum, in one of
-the ways of ``BONDS``, or be two rows against a single one. Every ledger is searched by these same
-rules, whatever its size, and ``chance`` tells how much a find is worth in a ledger of that size.
+the ways of ``BONDS``, or be part of a group of four rows at most. Every ledger is searched by these
+same rules, whatever its size, and ``chance`` tells what a find is worth in a ledger of that size.
 """
 
 from collections.abc import Callable
 from functools import reduce
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, pair_rows
 from tieout.operators.ranking import consecutive_runs, number_rows
 from tieout.operators.sides import LEFT, RIGHT, on_side
 from tieout.operators.two_sums import two_sums
@@ -29,9 +30,10 @@ BONDS = (
     "same_operations",  # the same number of operations
     "remainder",  # all that is left of the ledger
     "booked_nearby",  # any of ``NEIGHBOURS`` left-over rows that follow each other by id
-    "any_two",  # two rows from anywhere in the ledger that add up to one row of the other side
+    "any_two",  # two rows from anywhere in the ledger that add up to one or two of the other side
+    "any_three",  # three rows from anywhere in the ledger that add up to one of the other side
 )
-NEIGHBOURS = 4
+NEIGHBOURS = 6
 
 _SIDE = (*LEDGER, "side")
 _SET = (*_SIDE, "bond", "tag")
@@ -42,17 +44,18 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     """One row per member of a group; no row is in two. ``group_id`` is its smallest record id.
 
     Each pass accepts the groups that none of their rows would leave for a smaller one. The rows
-    that remain form new sets, until no two sets cancel. Sets of any two rows come last, so that a
-    chance hit can't take a row from a set with a bond.
+    that remain form new sets, until no two sets cancel. Sets of any two or three rows come last,
+    so that a chance hit can't take a row from a set with a bond.
 
     ``chance`` is roughly the probability that some set with the member's bond would have hit the
-    total by accident, were the sums of such sets spread evenly up to it.
+    total by accident, were the sums of such sets spread evenly up to it. Of the sets of neighbours,
+    only those no larger than the member's own are counted, as a larger one would have lost to it.
     """
     rows = stack_by_id(missing, surplus, *LEDGER, "saldo", "cantidad")
     rows = rows.withColumn("cents", (F.col("saldo") * 100).cast("decimal(31,0)"))
     free = materialize(_in_two_sided_ledgers(rows.dropna(subset=LEDGER).where("saldo != 0")))
     sizes, accepted = free.groupBy(*_SIDE).count(), []
-    for memberships in (_bonded_memberships, _pair_memberships):
+    for memberships in (_bonded_memberships, _pair_memberships, _four_row_memberships):
         while True:
             accepted.append(materialize(_undisputed(_proposals(free, memberships))))
             if accepted[-1].isEmpty():
@@ -61,9 +64,10 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
             free = materialize(_in_two_sided_ledgers(remaining))
 
     bond, n_rows = F.lit(list(BONDS))[F.col("bond")], F.col("count").cast("double")
-    sets_per_row = F.when(bond == "any_two", n_rows / 2)
-    sets_per_row = sets_per_row.when(bond == "booked_nearby", 2 ** (NEIGHBOURS - 1)).otherwise(1)
-    expected_hits = n_rows * sets_per_row / (F.abs(F.col("total").cast("double")) * 100 + 1)
+    size = F.when(on_side(LEFT), F.col("n_missing")).otherwise(F.col("n_surplus"))
+    n_sets = F.when(bond == "any_two", n_rows**2 / 2).when(bond == "any_three", n_rows**3 / 6)
+    n_sets = n_sets.when(bond == "booked_nearby", _n_nearby_sets(n_rows, size)).otherwise(n_rows)
+    expected_hits = n_sets / (F.abs(F.col("total").cast("double")) * 100 + 1)
     return lookup(reduce(DataFrame.union, accepted), sizes, _SIDE).select(
         "group_id",
         *LEDGER,
@@ -78,6 +82,16 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     )
 
 
+def _n_nearby_sets(n_rows: Column, size: Column) -> Column:
+    """How many sets of two to ``size`` neighbours there are among so many rows."""
+    return sum(
+        F.when(size >= inner + 2, comb(span - 2, inner)).otherwise(0)
+        * F.greatest(n_rows - span + 1, F.lit(0))
+        for span in range(2, NEIGHBOURS + 1)
+        for inner in range(span - 1)
+    )
+
+
 def _in_two_sided_ledgers(rows: DataFrame) -> DataFrame:
     sides = rows.groupBy(*LEDGER).agg((F.min("side") != F.max("side")).alias("two_sided"))
     return lookup(rows, sides.where("two_sided"), LEDGER, "semi")
@@ -122,6 +136,54 @@ def _pair_memberships(rows: DataFrame) -> DataFrame:
     return pairs.union(_members(rows, F.lit(BONDS.index("single")), F.col("id")))
 
 
+def _four_row_memberships(rows: DataFrame) -> DataFrame:
+    """Each row by itself, and in one set that makes two against two or three against one.
+
+    An amount serves one set in a pass. Totals take precedence by their hash, as going by size would
+    let long chains of sets wait for each other.
+    """
+    amount = (*_SIDE, "cents")
+    parts = _four_row_sets(rows).withColumn("cents", F.explode("amounts"))
+    choice = F.min(F.struct(F.xxhash64("total"), "total", "amounts"))["amounts"]
+    choices = materialize(parts.groupBy(*amount).agg(choice.alias("amounts")))
+    numbered = number_rows(lookup(rows, choices, amount, "inner"), amount, ["id"], "turn")
+    turn = F.ceil(F.col("turn") / _times_in_set())
+    tag = F.concat_ws(" ", F.col("amounts").cast("string"), turn)
+    bond = F.when(F.size("amounts") == 2, BONDS.index("any_two"))
+    sets = _members(numbered, bond.otherwise(BONDS.index("any_three")), tag)
+    return sets.union(_members(rows, F.lit(BONDS.index("single")), F.col("id")))
+
+
+def _four_row_sets(rows: DataFrame) -> DataFrame:
+    """Two ``amounts`` whose ``total`` two rows of the other side make, or three that one row has.
+
+    Both come from joining on the sums of two amounts, so the work grows with the square of a
+    ledger's distinct amounts. The most even way to each sum is enough: if any way has no part above
+    the third amount, that one has none.
+    """
+    amounts = materialize(rows.groupBy(*_SIDE, "cents").count())
+    others = amounts.toDF(*LEDGER, "other_side", "other", "other_count")
+    pairs = pair_rows(amounts, others, LEDGER, "inner")
+    cents, other, total, smaller = map(F.col, ("cents", "other", "total", "smaller"))
+
+    own = pairs.where("side = other_side AND (cents < other OR cents = other AND count > 1)")
+    sums = own.groupBy(*_SIDE, (cents + other).alias("total"))
+    sums = materialize(sums.agg(F.max(cents).alias("smaller"), F.min(other).alias("larger")))
+    opposite = sums.select(*LEDGER, (LEFT + RIGHT - F.col("side")).alias("side"), total)
+    twos = lookup(sums, opposite, [*_SIDE, "total"], "semi")
+    twos = twos.select(*_SIDE, total, F.array(smaller, "larger").alias("amounts"))
+
+    rests = pairs.where("side != other_side").withColumn("total", other - cents)
+    threes = lookup(rests, sums, [*_SIDE, "total"], "inner").where("larger <= cents")
+    threes = threes.withColumn("amounts", F.array(smaller, "larger", cents))
+    threes = threes.where(_times_in_set() <= F.col("count"))
+    return twos.union(threes.select(*_SIDE, other, "amounts"))
+
+
+def _times_in_set() -> Column:
+    return F.size(F.filter("amounts", lambda cents: cents == F.col("cents")))
+
+
 def _proposals(rows: DataFrame, memberships: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The members of sets that pair up by total, smaller sets first. Groups may overlap."""
     members = materialize(memberships(rows))
