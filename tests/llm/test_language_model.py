@@ -5,12 +5,18 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows_of
-from tieout.llm.bloom import CountFilter, FilterSettings, build_shard
-from tieout.llm.language_model import LanguageModelSettings, score_documents, train_language_model
+from tieout.llm.bloom import CountFilter, FilterSettings, build_shard, shard_of
+from tieout.llm.language_model import (
+    LanguageModelSettings,
+    _answer,
+    score_documents,
+    train_language_model,
+)
 from tieout.llm.queries import language_model_scores, read_documents
 
 MARK = None
@@ -80,6 +86,37 @@ def test_scores_equal_brute_force_by_broadcast_and_by_shuffle(spark):
     assert_close(shuffled.drop("perplexity"), expected)
 
 
+def test_a_section_probes_a_key_once_for_many_bundles(monkeypatch):
+    keys = np.sort(np.random.default_rng(0).integers(2**63, 2**64, 60, np.uint64))
+    counts, shards = np.arange(1, 61), shard_of(keys, 4)
+    exact = FilterSettings(bits_per_event=200, hashes=12)
+    bits = [build_shard(keys[shards == n], counts[shards == n], exact) for n in (2, 3)]
+    arrivals = {
+        "section": [1] * 502,
+        "bundle": [None, None, *range(500)],
+        "shard": [2, 3] + [None] * 500,
+        "content": bits + [keys[n % 7 :].tobytes() for n in range(500)],
+    }
+    probes, probe = [], CountFilter.levels
+
+    def counted(section, asked):
+        probes.append(len(asked))
+        return probe(section, asked)
+
+    monkeypatch.setattr(CountFilter, "levels", counted)
+    (answers,) = _answer(exact, 4, [pa.record_batch(arrivals)])
+    levels = np.searchsorted(exact.thresholds, counts, "right").tolist()
+    assert answers["levels"].to_pylist() == [bytes(levels[n % 7 :]) for n in range(500)]
+    assert probes == [60]
+
+
+def test_counts_around_one_byte_are_exact(spark):
+    counts = [1, 254, 255, 256, 70_000]
+    text = "".join(f"w{count} " * count for count in counts)
+    model = train_language_model(documents(spark, [(1, text)]))
+    assert rows_of(model.vocabulary.select("count")) == [(1,), *zip(counts)]
+
+
 def test_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()

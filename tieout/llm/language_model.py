@@ -5,7 +5,9 @@ in one packed row per shard of the filter, so a frequent n-gram costs a task one
 is built by one task. The filter grows with the corpus, by about two bytes per distinct n-gram.
 
 For scoring, a filter within ``broadcast_bytes`` is broadcast and no text is shuffled. A larger one
-stays in its shards and the keys travel to them. The scores are the same.
+is dealt to tasks in sections of neighbouring shards, and the keys travel to those. The scores are
+the same. Packed rows get smaller and more numerous as the filter grows, so tasks unpack them by the
+batch, never one by one.
 
 Beside the model's score comes that of the exact unigram model, as a baseline. The counts of the
 most frequent tokens are broadcast for it, and the others are joined.
@@ -17,7 +19,7 @@ trained on nothing knows one outcome, the unknown token, and scores every text 0
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -26,10 +28,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import as_binary, run_starts, small_batches
+from tieout.llm.batches import as_binary, from_binary, run_starts, small_batches
 from tieout.llm.bloom import CountFilter, FilterSettings, build_shard, shard_of
 from tieout.llm.corpus import document_id, whole_text
-from tieout.llm.ngrams import Ngrams, Tally, is_token, ngrams_of
+from tieout.llm.ngrams import CodedTexts, Ngrams, Tally, is_token, ngrams_of
 from tieout.shipping import ship_package
 from tieout.sizing import shuffle_partitions
 from tieout.sources.scratch import materialize
@@ -42,6 +44,11 @@ _PSEUDO_COUNT = 0.5
 # A worker holds the filter too, so it takes texts and sends counts in small portions.
 _SLICE_BYTES = 2**20
 _ENTRIES_PER_SENDING = 2**19
+# Counts travel as one byte each. This value stands for the next of the large ones.
+_LARGE_COUNT = 255
+# The most that a task holds of a filter that isn't broadcast, and how much it is asked at once.
+_SECTION_BYTES = 8 * 2**20
+_QUESTION_BYTES = 4 * 2**20
 _SCORED = (
     "doc_id long, n_tokens long, score double,"
     " n_frequent long, frequent_gain double, other_tokens array<long>"
@@ -91,9 +98,10 @@ def train_language_model(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = text_bytes // settings.shard_text_bytes + 1
     parts = texts.mapInArrow(
-        partial(_count, settings.order, n_shards), "shard long, keys binary, counts binary"
+        partial(_count, settings.order, n_shards),
+        "shard long, keys binary, counts binary, large_counts binary",
     )
-    every_shard = docs.sparkSession.range(n_shards).select("id", F.lit(b""), F.lit(b""))
+    every_shard = docs.sparkSession.range(n_shards).select("id", *[F.lit(b"")] * 3)
     # Shards are of one size, so dealing them out in turn is more even than hashing them.
     n_tasks = min(n_shards, 4 * shuffle_partitions(docs.sparkSession))
     dealt = parts.union(every_shard).repartitionById(n_tasks, F.col("shard").cast("int"))
@@ -152,11 +160,10 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted keys fall in, and the bounds of each one's keys."""
-    shards = shard_of(keys, n_shards)
-    starts = run_starts(shards)
-    return shards[starts], np.append(starts, len(keys))
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and the bounds of the runs."""
+    starts = run_starts(values)
+    return values[starts], np.append(starts, len(values))
 
 
 def _count(
@@ -164,8 +171,13 @@ def _count(
 ) -> Iterator[pa.RecordBatch]:
     def packed(tally: Tally) -> pa.RecordBatch:
         keys, counts = tally.totals()
-        shards, bounds = _by_shard(keys, n_shards)
-        packs = {"keys": as_binary(keys, bounds), "counts": as_binary(counts, bounds)}
+        shards, bounds = _runs(shard_of(keys, n_shards))
+        large = np.flatnonzero(counts >= _LARGE_COUNT)
+        packs = {
+            "keys": as_binary(keys, bounds),
+            "counts": as_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), bounds),
+            "large_counts": as_binary(counts[large], np.searchsorted(large, bounds)),
+        }
         return pa.record_batch({"shard": shards, **packs})
 
     tally = Tally()
@@ -177,11 +189,22 @@ def _count(
     yield packed(tally)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Shard, keys and counts of what ``_count`` has sent, many rows at a time."""
+    for batch in small_batches(batches, "keys"):
+        shards, bounds = _runs(batch["shard"].to_numpy())
+        for shard, (start, stop) in zip(shards.tolist(), pairwise(bounds)):
+            rows = batch[start:stop]
+            counts = from_binary(rows["counts"], np.uint8)[0].astype(np.int64)
+            counts[counts == _LARGE_COUNT] = from_binary(rows["large_counts"], np.int64)[0]
+            yield shard, from_binary(rows["keys"], np.uint64)[0], counts
+
+
 def _build(settings: FilterSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, parts in groupby(_rows(batches), itemgetter(0)):
+    for shard, parts in groupby(_unpacked(batches), itemgetter(0)):
         tally = Tally()
         for _, keys, counts in parts:
-            tally.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+            tally.add(keys, counts)
         keys, counts = tally.totals()
         bits = build_shard(keys, counts, settings)
         tokens, counts = keys[is_token(keys)].view(np.int64), counts[is_token(keys)]
@@ -212,10 +235,9 @@ class _Scorer:
     frequent: Broadcast
 
     def score(
-        self, doc_ids: pa.Array, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]
+        self, doc_ids: pa.Array, ngrams: Ngrams, levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> pa.RecordBatch:
         """``levels_of`` is asked once, for the texts' distinct keys in order."""
-        ngrams = ngrams_of(texts, self.settings.order)
         distinct, codes = np.unique(ngrams.occurrences(), return_inverse=True)
         probabilities = self._probabilities(ngrams, levels_of(distinct)[codes])
         tokens = ngrams.whole(1)
@@ -280,57 +302,78 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: _Scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _SLICE_BYTES):
-            yield scorer.score(batch["doc_id"], batch["text"], shared.value.levels)
+            ngrams = ngrams_of(batch["text"], scorer.settings.order)
+            yield scorer.score(batch["doc_id"], ngrams, shared.value.levels)
 
     return texts.mapInArrow(score, _SCORED)
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
-    """Texts are stored in numbered bundles. Each asks every shard once, for its distinct keys."""
-    settings, n_shards = model.settings, model.n_shards
+    """Texts are coded and stored in numbered bundles. Each asks every section once for its keys."""
+    order, n_shards = model.settings.order, model.n_shards
+    n_needed = model.filter_bytes // _SECTION_BYTES + 1
+    n_sections = min(n_shards, max(n_needed, shuffle_partitions(texts.sparkSession)))
 
     def tie_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _SLICE_BYTES):
-            lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-            yield pa.record_batch(lists, names=["doc_ids", "texts"])
+            doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+            coded = ([numbers.tobytes()] for numbers in CodedTexts.of(batch["text"]))
+            yield pa.record_batch([doc_ids, *coded], names=["doc_ids", *CodedTexts._fields])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle, tied in _rows(batches):
-            keys = np.sort(ngrams_of(pa.array(tied), settings.order).occurrences())
-            keys = keys[run_starts(keys)]
-            shards, bounds = _by_shard(keys, n_shards)
-            columns = [shards, np.full(len(shards), bundle), as_binary(keys, bounds)]
-            yield pa.record_batch(columns, names=["shard", "bundle", "content"])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's bits arrive first, under a null bundle, and then the questions to it."""
-        for batch in batches:
-            answers = []
-            for shard, bundle, content in _rows([batch]):
-                if bundle is None:
-                    own = CountFilter.of_shard(content, settings.filter)
-                else:
-                    levels = own.levels(np.frombuffer(content, np.uint64)).tobytes()
-                    answers.append({"bundle": bundle, "shard": shard, "levels": levels})
-            if answers:
-                yield pa.RecordBatch.from_pylist(answers)
+        for bundle, *coded in _rows(batches):
+            keys, _ = _runs(np.sort(CodedTexts.from_bytes(*coded).ngrams(order).occurrences()))
+            sections, bounds = _runs(shard_of(keys, n_shards) * n_sections // n_shards)
+            columns = [sections, np.full(len(sections), bundle), as_binary(keys, bounds)]
+            yield pa.record_batch(columns, names=["section", "bundle", "content"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, tied, by_shard in _rows(batches):
-            levels = np.frombuffer(b"".join(by_shard), np.uint8)
-            yield scorer.score(pa.array(doc_ids, pa.int64()), pa.array(tied), lambda _: levels)
+        for batch in batches:
+            for doc_ids, by_section, *coded in zip(*batch.columns):
+                levels, _ = from_binary(by_section.values, np.uint8)
+                ngrams = CodedTexts.from_bytes(*(part.as_py() for part in coded)).ngrams(order)
+                yield scorer.score(doc_ids.values, ngrams, lambda _: levels)
 
-    bundles = texts.mapInArrow(tie_up, "doc_ids array<long>, texts array<string>")
+    bundles = texts.mapInArrow(
+        tie_up, "doc_ids array<long>, n_words binary, hashes binary, codes binary"
+    )
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+    own_section = f"shard * {n_sections} div {n_shards} AS section"
     answers = (
-        bundles.select("bundle", "texts")
-        .mapInArrow(ask, "shard long, bundle long, content binary")
-        .union(model.shards.select("shard", F.lit(None), "bits"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
-        .mapInArrow(answer, "bundle long, shard long, levels binary")
+        bundles.select("bundle", *CodedTexts._fields)
+        .mapInArrow(ask, "section long, bundle long, content binary")
+        .unionByName(model.shards.selectExpr(own_section, "shard", "bits AS content"), True)
+        .repartitionById(n_sections, F.col("section").cast("int"))
+        .sortWithinPartitions(F.asc_nulls_first("bundle"), "shard")
+        .mapInArrow(
+            partial(_answer, model.settings.filter, n_shards),
+            "bundle long, section long, levels binary",
+        )
         .groupBy("bundle")
-        .agg(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"].alias("levels"))
+        .agg(F.sort_array(F.collect_list(F.struct("section", "levels")))["levels"].alias("levels"))
     )
-    answered = bundles.join(answers, "bundle").select("doc_ids", "texts", "levels")
-    return answered.mapInArrow(score, _SCORED)
+    answered = bundles.join(answers.hint("shuffle_hash"), "bundle")
+    return answered.select("doc_ids", "levels", *CodedTexts._fields).mapInArrow(score, _SCORED)
+
+
+def _answer(
+    settings: FilterSettings, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A section's shards arrive first, in order and under a null bundle, and then the questions.
+
+    Frequent keys take the most probes and are in every bundle, so many are answered together.
+    """
+    bits, sizes, section = [], np.zeros(n_shards + 1, np.int64), None
+    for batch in small_batches(batches, "content", _QUESTION_BYTES):
+        n_own = batch["bundle"].null_count
+        for shard, content in _rows([batch[:n_own].select(["shard", "content"])]):
+            bits.append(content)
+            sizes[shard + 1] = len(content)
+        if not len(questions := batch[n_own:]):
+            continue
+        if section is None:
+            section = CountFilter(np.frombuffer(b"".join(bits), np.uint8), sizes.cumsum(), settings)
+        keys, bounds = from_binary(questions["content"], np.uint64)
+        distinct, codes = np.unique(keys, return_inverse=True)
+        levels = as_binary(section.levels(distinct)[codes], bounds)
+        yield questions.select(["bundle", "section"]).append_column("levels", levels)

@@ -39,18 +39,43 @@ class Ngrams(NamedTuple):
         return np.concatenate([keys[self.whole(length)] for length, keys in lengths])
 
 
+class CodedTexts(NamedTuple):
+    """Texts of ``n_words`` words each, laid end to end; word i hashes to ``hashes[codes[i]]``."""
+
+    n_words: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "CodedTexts":
+        words = split_words(pc.ascii_lower(texts))
+        n_words = np.bincount(words.owners, minlength=len(texts))
+        codes = words.codes.astype(np.min_scalar_type(len(words.distinct)))
+        return cls(n_words, string_hashes(words.distinct), codes)
+
+    @classmethod
+    def from_bytes(cls, n_words: bytes, hashes: bytes, codes: bytes) -> "CodedTexts":
+        """The texts again, from the bytes of their three arrays."""
+        distinct = np.frombuffer(hashes, np.uint64)
+        code_type = np.min_scalar_type(len(distinct))
+        return cls(np.frombuffer(n_words, np.int64), distinct, np.frombuffer(codes, code_type))
+
+    def ngrams(self, order: int) -> Ngrams:
+        """The n-grams of one to ``order`` tokens."""
+        texts, sizes = np.arange(len(self.n_words)), self.n_words + 2
+        owners = np.repeat(texts, sizes)
+        tokens = np.repeat(string_hashes(_MARK), len(owners))
+        word_places = np.arange(len(self.codes)) + 2 * np.repeat(texts, self.n_words) + 1
+        tokens[word_places] = self.hashes[self.codes]
+        keys = [tokens | _TOKEN_BIT]
+        for _ in range(1, order):
+            keys.append(combine(np.roll(keys[-1], 1), keys[0]) & ~_TOKEN_BIT)
+        return Ngrams(keys, owners, np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners])
+
+
 def ngrams_of(texts: pa.Array, order: int) -> Ngrams:
     """The n-grams of one to ``order`` tokens."""
-    words = split_words(pc.ascii_lower(texts))
-    sizes = np.bincount(words.owners, minlength=len(texts)) + 2
-    owners = np.repeat(np.arange(len(texts)), sizes)
-    tokens = np.repeat(string_hashes(_MARK), len(owners))
-    word_places = np.arange(len(words.codes)) + 2 * words.owners + 1
-    tokens[word_places] = string_hashes(words.distinct)[words.codes]
-    keys = [tokens | _TOKEN_BIT]
-    for _ in range(1, order):
-        keys.append(combine(np.roll(keys[-1], 1), keys[0]) & ~_TOKEN_BIT)
-    return Ngrams(keys, owners, np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners])
+    return CodedTexts.of(texts).ngrams(order)
 
 
 def is_token(keys: np.ndarray) -> np.ndarray:
