@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import edit_distance, folded, greedy_pairs
 from tests.made_up import FEB, JAN, NOON, account, extract_records, frame, sides, write_folder
-from tests.support import assert_same_rows, duckdb_over, records_by_sql, rows_of
+from tests.support import assert_same_rows, duckdb_over, plan_of, records_by_sql, rows_of
 from tieout.functions.aggregates import sums
+from tieout.operators.four_sums import four_sums
 from tieout.operators.reconcile import CORRECT
 from tieout.operators.two_sums import two_sums
 from tieout.plans.recon.accounts import LEDGER, read_sides
@@ -23,7 +24,12 @@ from tieout.plans.recon.bridge import (
     recon_account_crosswalk,
     recon_difference_bridge,
 )
-from tieout.plans.recon.offsetting import offsetting_groups, recon_offsetting_groups
+from tieout.plans.recon.offsetting import (
+    BONDS,
+    _bonded_memberships,
+    offsetting_groups,
+    recon_offsetting_groups,
+)
 from tieout.plans.recon.rematching import recon_key_near_matches, recon_residual_matching
 from tieout.plans.recon.repair import merge_extract, store_balances
 from tieout.plans.recon.segments import break_segments, recon_break_segments
@@ -141,6 +147,46 @@ def test_two_sums_equal_trying_all_pairs(spark):
     assert_same_rows(two_sums(*frames, ["k"], tile_amounts=20), expected)
 
 
+def test_four_sums_equal_trying_all_sets_and_join_no_pairs(spark):
+    random, huge = Random(0), 10**25
+    ledgers = [
+        [[random.randint(-reach, reach) for _ in range(n_rows)] for n_rows in sizes]
+        for reach in (4, 30, 2000)
+        for sizes in ((1, 3), (2, 2), (6, 1), (18, 14))
+    ]
+    ledgers.append([[huge, 5, 9, -huge], [huge + 2, 3, 3, 3]])
+    sets = []
+    for k, ledger in enumerate(ledgers):
+        for side, (own, other) in enumerate((ledger, ledger[::-1])):
+            ways = {a + b: (a, b) for a, b in combinations(sorted(own), 2)}
+            twos = [ways[a + b] for a, b in combinations(other, 2) if a + b in ways]
+            threes = [(*ways[a + b], c) for a, b, c in combinations(sorted(own), 3)]
+            sets += [(k, side, found) for found in twos + [t for t in threes if sum(t) in other]]
+    totals = frame(spark, "total decimal(32,0)", *{(Decimal(sum(s)),) for _, _, s in sets})
+    precedence = dict(totals.select("total", F.xxhash64("total")).collect())
+    sets.sort(key=lambda found: (precedence[sum(found[2])], found[2]), reverse=True)
+    expected = {(k, side, cents): list(amounts) for k, side, amounts in sets for cents in amounts}
+
+    stacked = ((k, s, Decimal(n)) for k, two in enumerate(ledgers) for s in (0, 1) for n in two[s])
+    rows = frame(spark, "k int, side int, cents decimal(31,0)", *stacked)
+    for portion_pairs in (7, 10**6):
+        found = four_sums(rows, ["k"], portion_pairs)
+        assert {row[:3]: row.amounts for row in found.collect()} == expected
+        assert "Join" not in plan_of(found)
+
+
+def test_neighbours_are_only_listed_as_a_set_that_may_cancel(spark):
+    amounts = [(0, 3), *((1, 2**n) for n in range(12))]
+    rows = frame(
+        spark,
+        "fecha_corte date, formato int, entidad string, side int, id long, saldo decimal(29,2)",
+        *((JAN, 453, "Sur", side, n, Decimal(saldo)) for n, (side, saldo) in enumerate(amounts)),
+    )
+    rows = rows.selectExpr("*", "id AS cantidad", "CAST(saldo * 100 AS decimal(31,0)) AS cents")
+    nearby = _bonded_memberships(rows).where(F.col("bond") == BONDS.index("booked_nearby"))
+    assert_same_rows(nearby.select("saldo"), [(1,), (2,)])
+
+
 def test_offsetting_groups_cancel_share_no_row_and_recover_splits(spark, small_data):
     members, net = recon_offsetting_groups(spark, small_data).collect(), Counter()
     for row in members:

@@ -15,7 +15,9 @@ from math import comb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, pair_rows
+from tieout.functions.values import TOTAL
+from tieout.operators.four_sums import four_sums
+from tieout.operators.joins import lookup
 from tieout.operators.ranking import consecutive_runs, number_rows
 from tieout.operators.sides import LEFT, RIGHT, on_side
 from tieout.operators.two_sums import two_sums
@@ -56,12 +58,9 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     free = materialize(_in_two_sided_ledgers(rows.dropna(subset=LEDGER).where("saldo != 0")))
     sizes, accepted = free.groupBy(*_SIDE).count(), []
     for memberships in (_bonded_memberships, _pair_memberships, _four_row_memberships):
-        while True:
-            accepted.append(materialize(_undisputed(_proposals(free, memberships))))
-            if accepted[-1].isEmpty():
-                break
-            remaining = free.join(accepted[-1], ["side", "id"], "anti")
-            free = materialize(_in_two_sided_ledgers(remaining))
+        found = _passes(free, memberships)
+        accepted.append(found)
+        free = materialize(_in_two_sided_ledgers(free.join(found, ["side", "id"], "anti")))
 
     bond, n_rows = F.lit(list(BONDS))[F.col("bond")], F.col("count").cast("double")
     size = F.when(on_side(LEFT), F.col("n_missing")).otherwise(F.col("n_surplus"))
@@ -82,6 +81,21 @@ def offsetting_groups(missing: DataFrame, surplus: DataFrame) -> DataFrame:
     )
 
 
+def _passes(rows: DataFrame, memberships: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The members of all groups that one kind of set gives.
+
+    A ledger in which a pass finds nothing is done, as the next would see the same rows.
+    """
+    accepted = []
+    while True:
+        accepted.append(materialize(_undisputed(_proposals(rows, memberships))))
+        if accepted[-1].isEmpty():
+            return reduce(DataFrame.union, accepted)
+        changed = lookup(rows, accepted[-1].select(*LEDGER).distinct(), LEDGER, "semi")
+        remaining = changed.join(accepted[-1], ["side", "id"], "anti")
+        rows = materialize(_in_two_sided_ledgers(remaining))
+
+
 def _n_nearby_sets(n_rows: Column, size: Column) -> Column:
     """How many sets of two to ``size`` neighbours there are among so many rows."""
     return sum(
@@ -103,20 +117,39 @@ def _members(rows: DataFrame, bond: Column, tag: Column) -> DataFrame:
 
 
 def _bonded_memberships(rows: DataFrame) -> DataFrame:
-    """Each row once for every set with a bond that it is in."""
+    """Each row once for every set with a bond that it is in; of neighbours, if it may cancel."""
     shares = consecutive_runs(rows.select(*_SIDE, "cents").distinct(), _SIDE, "cents", "share")
     numbered = materialize(number_rows(rows, _SIDE, ["id"], "turn"))
     tags = (F.col("id"), F.col("share"), F.col("id") - F.col("turn"), F.col("cantidad"), F.lit(0))
     tagged = F.posexplode(F.array(*(tag.cast("string") for tag in tags))).alias("bond", "tag")
     bonded = lookup(numbered, shares, [*_SIDE, "cents"]).select("*", tagged).dropna(subset="tag")
-
-    # A set of neighbours is its first row and one bit for each row from there on.
-    patterns = range(3, 2**NEIGHBOURS, 2)
-    seats = [[bits, seat] for bits in patterns for seat in range(NEIGHBOURS) if bits >> seat & 1]
-    seated = numbered.withColumn("seat", F.explode(F.lit(seats)))
-    pattern = F.concat_ws(" ", F.col("turn") - F.col("seat")[1], F.col("seat")[0])
-    nearby = _members(seated, F.lit(BONDS.index("booked_nearby")), pattern)
-    return _members(bonded, F.col("bond"), F.col("tag")).union(nearby)
+    bonded = materialize(_members(bonded, F.col("bond"), F.col("tag")))
+
+    # Nearly all sets of neighbours have a total that the other side lacks. Their fingerprints tell
+    # so, before a row is copied into each of its hundred sets.
+    fingerprint = F.xxhash64(*LEDGER, F.col("total").cast(TOTAL)).alias("fingerprint")
+    nearby = _nearby_sets(numbered).select("*", fingerprint)
+    totals = bonded.groupBy(*_SET).agg(F.sum("saldo").alias("total")).select("side", fingerprint)
+    sides = totals.union(nearby.select("side", "fingerprint")).groupBy("fingerprint")
+    two_sided = sides.agg((F.min("side") != F.max("side")).alias("two_sided")).where("two_sided")
+    nearby = lookup(nearby, materialize(two_sided.select("fingerprint")), ["fingerprint"], "semi")
+    seated = nearby.select("*", F.inline("neighbours")).where("getbit(pattern, seat) = 1")
+    tag = F.concat_ws(" ", "first_turn", "pattern")
+    return bonded.union(_members(seated, F.lit(BONDS.index("booked_nearby")), tag))
+
+
+def _nearby_sets(numbered: DataFrame) -> DataFrame:
+    """Each set as its ``first_turn``, one bit of ``pattern`` per row from there on, and total."""
+    seated = numbered.withColumn("seat", F.explode(F.lit(list(range(NEIGHBOURS)))))
+    seated = seated.withColumn("first_turn", F.col("turn") - F.col("seat")).where("first_turn > 0")
+    neighbours = F.sort_array(F.collect_list(F.struct("seat", "id", "saldo"))).alias("neighbours")
+    runs = seated.groupBy(*_SIDE, "first_turn").agg(neighbours).where("size(neighbours) > 1")
+    patterns = F.expr("sequence(3, shiftleft(1, size(neighbours)) - 1, 2)")
+    total = sum(
+        F.expr(f"if(getbit(pattern, {seat}) = 1, get(neighbours, {seat}).saldo, 0)")
+        for seat in range(NEIGHBOURS)
+    )
+    return materialize(runs).withColumn("pattern", F.explode(patterns)).withColumn("total", total)
 
 
 def _pair_memberships(rows: DataFrame) -> DataFrame:
@@ -139,13 +172,10 @@ def _pair_memberships(rows: DataFrame) -> DataFrame:
 def _four_row_memberships(rows: DataFrame) -> DataFrame:
     """Each row by itself, and in one set that makes two against two or three against one.
 
-    An amount serves one set in a pass. Totals take precedence by their hash, as going by size would
-    let long chains of sets wait for each other.
+    An amount serves one set in a pass.
     """
     amount = (*_SIDE, "cents")
-    parts = _four_row_sets(rows).withColumn("cents", F.explode("amounts"))
-    choice = F.min(F.struct(F.xxhash64("total"), "total", "amounts"))["amounts"]
-    choices = materialize(parts.groupBy(*amount).agg(choice.alias("amounts")))
+    choices = materialize(four_sums(rows, LEDGER))
     numbered = number_rows(lookup(rows, choices, amount, "inner"), amount, ["id"], "turn")
     turn = F.ceil(F.col("turn") / _times_in_set())
     tag = F.concat_ws(" ", F.col("amounts").cast("string"), turn)
@@ -154,32 +184,6 @@ def _four_row_memberships(rows: DataFrame) -> DataFrame:
     return sets.union(_members(rows, F.lit(BONDS.index("single")), F.col("id")))
 
 
-def _four_row_sets(rows: DataFrame) -> DataFrame:
-    """Two ``amounts`` whose ``total`` two rows of the other side make, or three that one row has.
-
-    Both come from joining on the sums of two amounts, so the work grows with the square of a
-    ledger's distinct amounts. The most even way to each sum is enough: if any way has no part above
-    the third amount, that one has none.
-    """
-    amounts = materialize(rows.groupBy(*_SIDE, "cents").count())
-    others = amounts.toDF(*LEDGER, "other_side", "other", "other_count")
-    pairs = pair_rows(amounts, others, LEDGER, "inner")
-    cents, other, total, smaller = map(F.col, ("cents", "other", "total", "smaller"))
-
-    own = pairs.where("side = other_side AND (cents < other OR cents = other AND count > 1)")
-    sums = own.groupBy(*_SIDE, (cents + other).alias("total"))
-    sums = materialize(sums.agg(F.max(cents).alias("smaller"), F.min(other).alias("larger")))
-    opposite = sums.select(*LEDGER, (LEFT + RIGHT - F.col("side")).alias("side"), total)
-    twos = lookup(sums, opposite, [*_SIDE, "total"], "semi")
-    twos = twos.select(*_SIDE, total, F.array(smaller, "larger").alias("amounts"))
-
-    rests = pairs.where("side != other_side").withColumn("total", other - cents)
-    threes = lookup(rests, sums, [*_SIDE, "total"], "inner").where("larger <= cents")
-    threes = threes.withColumn("amounts", F.array(smaller, "larger", cents))
-    threes = threes.where(_times_in_set() <= F.col("count"))
-    return twos.union(threes.select(*_SIDE, other, "amounts"))
-
-
 def _times_in_set() -> Column:
     return F.size(F.filter("amounts", lambda cents: cents == F.col("cents")))
 
