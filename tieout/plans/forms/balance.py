@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.aggregates import sum_if
-from tieout.functions.logic import all_of
+from tieout.functions.logic import all_of, none_null
 from tieout.functions.values import is_number, packed_date
 from tieout.operators.joins import lookup
 from tieout.operators.unpivot import value_columns
@@ -33,14 +32,17 @@ def _cell_texts(rows: DataFrame) -> Column:
     return F.array(*(F.col(name).cast("string") for name in value_columns(rows)))
 
 
+def _listings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    codes = (F.col(column).alias(name) for column, name in zip(("ent_tipo", "ent_entidad"), ENTITY))
+    return tables["entities"].groupBy(*codes).agg(F.count("*").alias("listings"))
+
+
 def _all_cells(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``resolved_cells`` with the dropped ones, each standing for ``copies`` cells of the load.
 
     ``listings`` is how often the cell's entity is listed, null if never.
     """
-    codes = (F.col(column).alias(name) for column, name in zip(("ent_tipo", "ent_entidad"), ENTITY))
-    listings = tables["entities"].groupBy(*codes).agg(F.count("*").alias("listings"))
-    cells = resolved_cells(lookup(rows, listings, ENTITY), tables, keep_unversioned=True)
+    cells = resolved_cells(lookup(rows, _listings(tables), ENTITY), tables, keep_unversioned=True)
     copies = F.when(F.col("for_id").isNotNull(), F.col("listings"))
     return cells.withColumn("copies", F.coalesce(copies, F.lit(1)))
 
@@ -67,25 +69,37 @@ def fact_counts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per submission with any number: ``n_dropped`` cells, ``n_facts``, and ``n_valueless`` facts.
 
     A cell becomes one fact per row with its line key. That is counted as a product, so the
-    combinations are never listed.
+    combinations are never listed. Cells are counted where they are read, and only the counts per
+    line key are shuffled.
     """
-    lines = rows.groupBy(*LINE).agg(
-        F.count("*").alias("partners"), F.count_if(opening_date().isNull()).alias("undated")
+    versioned = F.col("for_id").isNotNull()
+    dated = F.coalesce(takes_line_date(), F.lit(False))
+    untyped = all_of(value.isNull() for value in fact_values(F.lit(None)).values())
+    of_cells = {
+        "dropped": ~versioned,
+        "loaded": versioned,
+        "dates": versioned & dated,
+        "untyped": versioned & ~dated & untyped,
+    }
+    of_rows = {"partners": F.lit(True), "undated": opening_date().isNull()}
+    cells = resolved_cells(rows, tables, keep_unversioned=True).withColumns(of_cells)
+    lines = (
+        cells.select(*LINE, *of_cells)
+        .unionByName(rows.withColumns(of_rows).select(*LINE, *of_rows), allowMissingColumns=True)
+        .groupBy(*LINE)
+        .agg(*(F.count_if(name).alias(name) for name in of_cells | of_rows))
+        .where("dropped + loaded > 0")
     )
     # A row with a null in its line key has no partner, and gives facts as if it had an undated one.
-    partnered = lookup(rows, lines.hint("merge"), LINE).fillna(1, ["partners", "undated"])
-    versioned, copies = F.col("for_id").isNotNull(), F.col("copies")
-    untyped = all_of(value.isNull() for value in fact_values(F.lit(None)).values())
-    valueless = F.when(takes_line_date(), F.col("undated")).when(untyped, F.col("partners"))
-    return (
-        _all_cells(partnered, tables)
-        .groupBy(*SUBMISSION)
-        .agg(
-            sum_if(~versioned, copies).alias("n_dropped"),
-            sum_if(versioned, copies * F.col("partners")).alias("n_facts"),
-            sum_if(versioned, copies * valueless).alias("n_valueless"),
-        )
+    partners, undated = (F.when(none_null(LINE), F.col(name)).otherwise(1) for name in of_rows)
+    counts = lines.groupBy(*SUBMISSION).agg(
+        F.sum("dropped").alias("n_dropped"),
+        F.sum(F.col("loaded") * partners).alias("n_facts"),
+        F.sum(F.col("dates") * undated + F.col("untyped") * partners).alias("n_valueless"),
     )
+    copies = F.coalesce("listings", F.lit(1))
+    multiplied = {name: F.col(name) * copies for name in ("n_facts", "n_valueless")}
+    return lookup(counts, _listings(tables), ENTITY).withColumns(multiplied).drop("listings")
 
 
 def unresolved_codes(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,12 +14,13 @@ from tieout.operators.unpivot import value_columns
 from tieout.plans.facts.changes import STORED_SUBMISSION, delete_facts, in_every_version
 from tieout.plans.facts.storage import entity_bucket
 from tieout.plans.forms import SENDING, SUBMISSION
+from tieout.plans.forms.arranging import arranged_rows
 from tieout.plans.forms.balance import fact_counts
 from tieout.plans.forms.batches import PROCESS_NAME, count_registered, register_transmissions
 from tieout.plans.forms.layout import with_entity_id
 from tieout.plans.forms.run_log import RUNNING, SUCCESSFUL, RunLog
 from tieout.plans.forms.steps import BATCH, CAST, DELETE, INSERT, Steps, listed
-from tieout.plans.forms.typed_facts import typed_facts, with_line_dates
+from tieout.plans.forms.typed_facts import typed_facts
 from tieout.plans.forms.warehouse import Warehouse
 from tieout.session import in_parallel, meanwhile, side_by_side
 from tieout.sizing import cluster_by
@@ -32,6 +33,8 @@ from tieout.sources.tables import Tables
 SEVERITY = 1
 
 _STORED_KEY = (*STORED_SUBMISSION, "orphan_batch")
+# A task writes a file for each bucket among its rows. With more, the rows are regrouped first.
+_BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -144,15 +147,16 @@ class FormLoad:
 
     def _new_facts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
         """The rows go to their partition's task while still wide, so that no fact is shuffled."""
-        identified = lookup(with_line_dates(rows), sendings, SENDING, "inner", nulls_match=True)
-        bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
-        partition = ["fecha_corte", "codigo_formato", "bucket"]
-        arranged = cluster_by(identified.withColumn("bucket", bucket), partition)
+        arranged = arranged_rows(rows, sendings)
+        if self.warehouse.entity_buckets > _BUCKETS_PER_TASK:
+            bucket = entity_bucket("ent_id", self.warehouse.entity_buckets)
+            partition = ["fecha_corte", "codigo_formato", "bucket"]
+            arranged = cluster_by(arranged.withColumn("bucket", bucket), partition)
+            arranged = arranged.sortWithinPartitions(*partition)
         fresh = {"sk_lote_upd": F.lit(None), "cod_severidad": F.lit(SEVERITY)}
         # Sorted rows leave the writer's own sort little to do. The optimizer would drop a sort
         # before joins, but can't see it behind ``with_parsed``.
-        ordered = with_parsed(arranged.sortWithinPartitions(*partition), **fresh)
-        return typed_facts(ordered, self.tables, "sk_lote", *fresh)
+        return typed_facts(with_parsed(arranged, **fresh), self.tables, "sk_lote", *fresh)
 
     def _keys_of_old_facts(self, sendings: DataFrame) -> DataFrame:
         """Each ``_STORED_KEY`` under which facts of the sendings may lie.
@@ -183,7 +187,9 @@ class FormLoad:
 
     def _set_aside(self, rows: DataFrame, contested: DataFrame) -> DataFrame:
         """The new facts of the sendings whose old ones can't be told from another entity's."""
-        own_rows = lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi")
+        # Stored, these few are known to be few before all the rows are shuffled to meet them.
+        contested = materialize(contested)
+        own_rows = materialize(lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi"))
         typed = (F.col(column.name).cast(column.dataType) for column in self.warehouse.facts.schema)
         return materialize(self._new_facts(own_rows, contested).select(*typed))
 

@@ -81,7 +81,7 @@ def _equal_facts(
     rows: DataFrame, sendings: DataFrame, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """For unlisted entities with a shared batch: how often each of their own facts is stored."""
-    contested = sendings.where("batch_is_shared AND ent_id IS NULL")
+    contested = materialize(sendings.where("batch_is_shared AND ent_id IS NULL"))
     own_rows = materialize(lookup(rows, contested.select(*SUBMISSION), SUBMISSION, "semi"))
     dated = lookup(with_counted_line_dates(own_rows), contested, SENDING, "inner", nulls_match=True)
     content = (*FACT_IDS, FACT_DATE, *FACT_VALUES, "sk_lote")
