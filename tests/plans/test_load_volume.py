@@ -9,9 +9,13 @@ from tests.support import assert_same_rows, plan_of
 from tieout.operators.joins import lookup
 from tieout.plans.forms import SENDING
 from tieout.plans.forms.arranging import arranged_rows
+from tieout.plans.forms.backfill import backfill
 from tieout.plans.forms.balance import fact_counts
 from tieout.plans.forms.layout import LAYOUT
+from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.typed_facts import with_line_dates
+from tieout.sizing import SMALL_INPUT_BYTES
+from tieout.sources.scratch import materialize
 
 ROWS = [form_row(), form_row(form="454"), form_row(entity=8, cidt=None), form_row(day=FEB)]
 
@@ -21,6 +25,27 @@ def no_broadcasts(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def large_load(spark, settings):
+    """A load of ``ROWS`` from one file, which counts as large."""
+    settings({SMALL_INPUT_BYTES: 0})
+    tables = with_small_layout(form_tables(spark, *ROWS))
+    return load_into_copy(tables | {"form_rows": materialize(tables["form_rows"].coalesce(1))})
+
+
+@pytest.fixture
+def rows_and_scanned(spark, monkeypatch):
+    """In place of each load: how many rows it is given, and how many lie in the files of those."""
+    sizes = []
+
+    def measure(_, rows):
+        files = [name for (name,) in rows.selectExpr("input_file_name()").collect()]
+        sizes.append((len(files), spark.read.parquet(*set(files)).count() if files else 0))
+
+    monkeypatch.setattr(FormLoad, "run", measure)
+    return sizes
+
+
 def wide_shuffles(plan):
     """How many of a formatted plan's shuffles carry the balance as it was typed."""
     return len(re.findall(r"\) Exchange\nInput .*\bcol4#", plan))
@@ -52,3 +77,8 @@ def test_arranging_shuffles_the_wide_rows_once(spark):
 def test_counting_facts_shuffles_no_wide_row(spark):
     tables = with_small_layout(form_tables(spark, *ROWS))
     assert wide_shuffles(plan_of(fact_counts(tables["form_rows"], tables), "formatted")) == 0
+
+
+def test_a_backfill_step_reads_only_its_own_rows(large_load, rows_and_scanned):
+    backfill(large_load, large_load.tables["form_rows"], "year")
+    assert rows_and_scanned == [(3, 3), (1, 1)]

@@ -15,6 +15,9 @@ from tieout.plans.forms import SUBMISSION
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.run_log import RunLog
 from tieout.plans.forms.warehouse import Warehouse
+from tieout.sizing import is_small
+from tieout.sources.scratch import scratch_scope, step_folder
+from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 
 
@@ -26,6 +29,8 @@ def backfill(
     Submissions that the stored log shows as finished are skipped. The others are loaded in order
     of cut date, in steps that are each finished and logged before the next begins: one per cut
     date, or a new one at each of ``step_starts``. Longer steps cost less, and lose more in a stop.
+
+    A large input is first filed by cut date, so that a step reads only its own rows.
     """
     load = replace(load, log=replace(load.log, run_id=name).next_attempt(), count_facts=True)
     finished = load.log.finished()
@@ -33,8 +38,14 @@ def backfill(
     if not finished.where(F.col("fecha_corte").isin(days)).isEmpty():
         rows = lookup(rows, finished, SUBMISSION, "anti")
     starts = days if step_starts is None else step_starts
-    for _, step in groupby(days, lambda day: sum(start <= day for start in starts)):
-        load.run(rows.where(F.col("fecha_corte").isin(*step)))
+    steps = [list(step) for _, step in groupby(days, lambda day: sum(s <= day for s in starts))]
+    with scratch_scope():
+        if len(steps) > 1 and not is_small(rows):
+            due = rows.where(F.col("fecha_corte").isin(days))
+            folder = step_folder(rows.sparkSession)
+            rows = StoredTable.copy_of(due, folder, "fecha_corte", clustered=True).read()
+        for step in steps:
+            load.run(rows.where(F.col("fecha_corte").isin(step)))
     return load.log
 
 

@@ -83,12 +83,10 @@ class FormLoad:
                     step.note(lambda: f"value columns {', '.join(value_columns(rows))}")
                     step.count(rows.count)
                 sendings = self._identified(sendings)
-            with self.log.recording_failure(sendings):
-                self._replace(rows, sendings)
-            if self.count_facts:
-                counted = lookup(sendings, fact_counts(rows, self.tables), SUBMISSION)
-                sendings = counted.fillna(0, "n_facts")
-            self.log.record(sendings, SUCCESSFUL)
+            with meanwhile(lambda: self._with_fact_counts(rows, sendings)) as counted:
+                with self.log.recording_failure(sendings):
+                    self._replace(rows, sendings)
+            self.log.record(counted.result(), SUCCESSFUL)
 
     def accept_rows(self, rows: DataFrame) -> None:
         """The cast step: refuse rows that have no column to read numbers from."""
@@ -121,6 +119,12 @@ class FormLoad:
             step.note(lambda: f"batch ids {listed(identified, 'sk_lote')}")
         return identified
 
+    def _with_fact_counts(self, rows: DataFrame, sendings: DataFrame) -> DataFrame:
+        if not self.count_facts:
+            return sendings
+        counts = materialize(fact_counts(rows, self.tables).select(*SUBMISSION, "n_facts"))
+        return lookup(sendings, counts, SUBMISSION).fillna(0, "n_facts")
+
     def _replace(self, rows: DataFrame, sendings: DataFrame) -> None:
         facts = self.warehouse.facts
         is_contested = F.col("batch_is_shared") & F.col("ent_id").isNull()

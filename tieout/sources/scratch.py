@@ -36,12 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides whether it may be broadcast.
     """
     spark = rows.sparkSession
+    path = step_folder(spark).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def step_folder(spark: SparkSession) -> Location:
+    """A place for one step's rows, which doesn't exist yet and is freed by ``scratch_scope``."""
     folder = work_folder(spark, "step")
     if (steps := _steps_in_scope.get()) is not None:
         steps.append(folder)
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder / "rows"
 
 
 @contextmanager
