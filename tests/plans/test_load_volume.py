@@ -13,6 +13,7 @@ from tieout.plans.forms.backfill import backfill
 from tieout.plans.forms.balance import fact_counts
 from tieout.plans.forms.layout import LAYOUT
 from tieout.plans.forms.load import FormLoad, load_into_copy
+from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
 from tieout.sizing import SMALL_INPUT_BYTES
 from tieout.sources.scratch import materialize
@@ -82,3 +83,10 @@ def test_counting_facts_shuffles_no_wide_row(spark):
 def test_a_backfill_step_reads_only_its_own_rows(large_load, rows_and_scanned):
     backfill(large_load, large_load.tables["form_rows"], "year")
     assert rows_and_scanned == [(3, 3), (1, 1)]
+
+
+def test_loads_of_different_entities_read_only_their_own_rows(large_load, rows_and_scanned):
+    listed = large_load.tables["form_rows"]
+    unlisted = listed.where("codigo_entidad = 8").replace(8, 99, "codigo_entidad")
+    load_entities_together(large_load, materialize(listed.union(unlisted).coalesce(1)), 2)
+    assert sorted(rows_and_scanned) == [(1, 1), (4, 4)]

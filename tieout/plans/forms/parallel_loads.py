@@ -21,7 +21,8 @@ from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.load_queue import stored_facts
 from tieout.session import in_parallel
 from tieout.sources.claims import RetryPolicy
-from tieout.sources.scratch import materialize, scratch_scope
+from tieout.sources.scratch import materialize, scratch_scope, step_folder
+from tieout.sources.stored_table import StoredTable
 from tieout.sources.tables import Tables
 
 # Loads that start together reach the register together, and each holds it for seconds. This waits
@@ -39,7 +40,8 @@ def load_entities_together(load: FormLoad, rows: DataFrame, n_loads: int) -> Non
     """Deal the entities among loads so that these write to different buckets of the fact table.
 
     The last load takes the entities that have no bucket of their own: unlisted ones, and those
-    with ids in several. It alone lets the others write first.
+    with ids in several. It alone lets the others write first. A load reads its rows several times,
+    so they are dealt out once and stored.
     """
     if n_loads < 2:
         raise ValueError("entities can only be dealt among two or more loads")
@@ -51,13 +53,15 @@ def load_entities_together(load: FormLoad, rows: DataFrame, n_loads: int) -> Non
     def run(number: int) -> None:
         own = load if number < last else _YieldingLoad(**vars(load), others=tuple(ended[:last]))
         try:
-            own.run(lookup(rows, dealt.where(F.col("load_no") == number), ENTITY, "semi"))
+            own.run(shares.read([(number,)]).drop("load_no"))
         finally:
             ended[number].set()
 
     with scratch_scope():
         listed = with_entity_id(rows.select(*ENTITY).distinct(), load.tables["entities"])
         dealt = materialize(listed.groupBy(*ENTITY).agg(load_no.alias("load_no")))
+        numbered, folder = lookup(rows, dealt, ENTITY, "inner"), step_folder(rows.sparkSession)
+        shares = StoredTable.copy_of(numbered, folder, "load_no", clustered=True)
         in_parallel(run, range(n_loads), at_once=n_loads)
 
 
