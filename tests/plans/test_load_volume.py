@@ -17,6 +17,7 @@ from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
 from tieout.sizing import SMALL_INPUT_BYTES
 from tieout.sources.scratch import materialize
+from tieout.streaming.forms import ContinuousLoad
 
 ROWS = [form_row(), form_row(form="454"), form_row(entity=8, cidt=None), form_row(day=FEB)]
 
@@ -90,3 +91,17 @@ def test_loads_of_different_entities_read_only_their_own_rows(large_load, rows_a
     unlisted = listed.where("codigo_entidad = 8").replace(8, 99, "codigo_entidad")
     load_entities_together(large_load, materialize(listed.union(unlisted).coalesce(1)), 2)
     assert sorted(rows_and_scanned) == [(1, 1), (4, 4)]
+
+
+def test_a_delivery_copies_only_the_earlier_rows_that_it_reopens(large_load, folder, monkeypatch):
+    sizes = []
+
+    def measure(_, rows):
+        copies = [name for name in rows.inputFiles() if "/accepted/" not in name]
+        sizes.append((rows.count(), rows.sparkSession.read.parquet(*copies).count()))
+
+    monkeypatch.setattr(FormLoad, "run", measure)
+    job, rows = ContinuousLoad(large_load, folder / "accepted"), large_load.tables["form_rows"]
+    job.absorb(rows, 0)
+    job.absorb(rows.where("codigo_entidad = 8"), 1)
+    assert sizes == [(4, 0), (2, 1)]

@@ -44,11 +44,15 @@ class ContinuousLoad:
             return
         accepted = delivery_table(self.accepted, rows.schema, "fecha_corte")
         store_delivery(accepted, rows, delivery)
-        so_far = accepted.read(touched).drop("delivery")
-        delivered = accepted.read([(*day, delivery) for day in touched])
+        so_far, is_new = accepted.read(touched), F.col("delivery") == delivery
+        delivered, earlier = (so_far.where(which).drop("delivery") for which in (is_new, ~is_new))
         due = materialize(delivered.select(*SUBMISSION).distinct())
-        due = materialize(due.union(self._entangled_with(due, touched)).distinct())
-        self.load.run(materialize(lookup(so_far, due, SUBMISSION, "semi")))
+        due = due.union(self._entangled_with(due, touched))
+        # All delivered rows are due. Few of their submissions have earlier rows to be fetched.
+        known = earlier.select(*SUBMISSION).distinct()
+        reopened = materialize(lookup(known, due, SUBMISSION, "semi"))
+        fetched = materialize(lookup(earlier, reopened, SUBMISSION, "semi"))
+        self.load.run(delivered.dropna(subset=SUBMISSION).union(fetched))
 
     def _entangled_with(self, submissions: DataFrame, touched: list[Partition]) -> DataFrame:
         """The same forms of other unlisted entities that share a batch id with an unlisted one.
