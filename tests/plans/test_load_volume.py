@@ -17,6 +17,7 @@ from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
 from tieout.sizing import SMALL_INPUT_BYTES
 from tieout.sources.scratch import materialize
+from tieout.sources.stored_table import StoredTable
 from tieout.streaming.forms import ContinuousLoad
 
 ROWS = [form_row(), form_row(form="454"), form_row(entity=8, cidt=None), form_row(day=FEB)]
@@ -48,6 +49,19 @@ def rows_and_scanned(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plans by which loads compute their new facts."""
+    plans, prepare = [], StoredTable.prepared_append
+
+    def noting(table, rows, **options):
+        plans.append(plan_of(rows, "formatted"))
+        return prepare(table, rows, **options)
+
+    monkeypatch.setattr(StoredTable, "prepared_append", noting)
+    return plans
+
+
 def wide_shuffles(plan):
     """How many of a formatted plan's shuffles carry the balance as it was typed."""
     return len(re.findall(r"\) Exchange\nInput .*\bcol4#", plan))
@@ -105,3 +119,8 @@ def test_a_delivery_copies_only_the_earlier_rows_that_it_reopens(large_load, fol
     job.absorb(rows, 0)
     job.absorb(rows.where("codigo_entidad = 8"), 1)
     assert sizes == [(4, 0), (2, 1)]
+
+
+def test_a_load_writes_its_facts_after_one_shuffle_of_the_rows(large_load, staged_plans):
+    large_load.run(large_load.tables["form_rows"])
+    assert list(map(wide_shuffles, staged_plans)) == [1]
