@@ -15,6 +15,7 @@ from tieout.plans.forms.layout import LAYOUT
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
+from tieout.plans.forms.verification import form_load_then_recon
 from tieout.sizing import SMALL_INPUT_BYTES
 from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
@@ -124,3 +125,10 @@ def test_a_delivery_copies_only_the_earlier_rows_that_it_reopens(large_load, fol
 def test_a_load_writes_its_facts_after_one_shuffle_of_the_rows(large_load, staged_plans):
     large_load.run(large_load.tables["form_rows"])
     assert list(map(wide_shuffles, staged_plans)) == [1]
+
+
+def test_loading_and_reconciling_shuffles_the_rows_once(spark, staged_plans, monkeypatch):
+    tables = with_small_layout(form_tables(spark, *ROWS))
+    monkeypatch.setattr("tieout.plans.forms.verification.Tables", lambda *_: tables)
+    assert form_load_then_recon(spark, "").where("n = 1").count() == len(ROWS)
+    assert list(map(wide_shuffles, staged_plans)) == [1]
