@@ -14,6 +14,8 @@ from tieout.sources.tables import small_frame
 
 PARTITION = ("fecha_validacion", "fecha_corte", "id_parametro")
 POSITIONS = 5
+# Compared rows are mostly text and digits, which the default codec hardly shrinks.
+CODEC = "zstd"
 
 # How a run can end, apart from the verdicts of ``RuleRefused``. All but the first are failures.
 WRITTEN = "written"
@@ -80,7 +82,7 @@ class ResultStore:
         table = self._all(positions).section(origin)
         set_aside = [(_UNDATED, validation_date, None, rule_id)]
         earlier_files = set(table.read(set_aside).inputFiles()) if whole_source else set()
-        table.replace_partitions(rows)
+        table.replace_partitions(rows, CODEC)
         if earlier_files and earlier_files == set(table.read(set_aside).inputFiles()):
             table.empty_partitions(set_aside)
 

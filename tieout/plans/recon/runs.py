@@ -18,6 +18,7 @@ from tieout.parameters import local_now, parse_date, parse_integer
 from tieout.plans.extracts.reading import land
 from tieout.plans.recon.results import (
     BAD_PARAMETER,
+    CODEC,
     NO_CUT_DATE,
     WRITE_ERROR,
     WRITTEN,
@@ -111,7 +112,7 @@ class Reconciliation:
             with scratch_scope():
                 # Both sides are read again after the search for hot keys. Storing a large one
                 # spares parsing its files, or running its query, a second time.
-                sides = [s if is_small(s) else materialize(s) for s in (source, target.rows)]
+                sides = [s if is_small(s) else materialize(s, CODEC) for s in (source, target.rows)]
                 if all(side.dropna(subset="fecha_corte").isEmpty() for side in sides):
                     return NO_CUT_DATE
                 labelled = reconcile(*sides, replace(target.comparison, tolerance=self.tolerance))

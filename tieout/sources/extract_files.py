@@ -85,7 +85,8 @@ class LandedFiles(ExtractFiles):
 
         A CSV file with quoted line feeds can only be read by one task, so a large file becomes
         several parts that each repeat the header. Without ``keep_names``, the files of one folder
-        and width are pooled, so that many small ones cost no more than a few large ones.
+        and width are pooled, so that many small ones cost no more than a few large ones. Pools are
+        only a working copy, and are compressed.
         """
         spark = records.sparkSession
         inventory = materialize(file_inventory(records))
@@ -111,7 +112,7 @@ class LandedFiles(ExtractFiles):
             .sortWithinPartitions(*FOLDER, "file", "line_no")
             .select(*FOLDER, "file", with_sound_quoting(F.col("csv_text")).alias("value"))
             .write.partitionBy(*FOLDER, "file")
-            .text(root.path, lineSep="\n")
+            .text(root.path, None if keep_names else "gzip", lineSep="\n")
         )
         return cls(root, inventory, "\n")
 

@@ -29,15 +29,15 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnLocation:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into a work folder, for a plan that reads them several times.
 
     As Parquet, the copy also gives later steps column pruning, and a true size by which Spark
-    decides whether it may be broadcast.
+    decides whether it may be broadcast. ``compression`` names a codec other than the session's.
     """
     spark = rows.sparkSession
     path = step_folder(spark).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -138,13 +138,13 @@ class StoredTable:
         finally:
             staged.remove()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, compression: str | None = None) -> None:
         """Replace exactly the partitions for which there are rows, adding those that are new.
 
         The rows must not come from this table; for those there is ``rewrite``.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        writer.mode("overwrite").parquet(self.folder.path, compression=compression)
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite the partitions with no rows, which ``replace_partitions`` can't express."""
