@@ -4,19 +4,24 @@ import re
 
 import pytest
 
-from tests.made_up import FEB, form_row, form_tables
+from tests.made_up import FEB, JAN, NOON, form_row, form_tables, frame
 from tests.support import assert_same_rows, plan_of
 from tieout.operators.joins import lookup
+from tieout.plans.facts import FACT_DATE
+from tieout.plans.facts.changes import delete_facts
+from tieout.plans.facts.storage import working_copy
 from tieout.plans.forms import SENDING
 from tieout.plans.forms.arranging import arranged_rows
 from tieout.plans.forms.backfill import backfill
 from tieout.plans.forms.balance import fact_counts
+from tieout.plans.forms.batches import PROCESS_NAME, register_table, register_transmissions
 from tieout.plans.forms.layout import LAYOUT
 from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
 from tieout.plans.forms.verification import form_load_then_recon
 from tieout.sizing import SMALL_INPUT_BYTES
+from tieout.sources.schemas import BATCH_REGISTER, FORM_FACTS
 from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
 from tieout.streaming.forms import ContinuousLoad
@@ -63,6 +68,24 @@ def staged_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def rewrite_plans(monkeypatch):
+    """The plans by which deletes compute the facts that stay."""
+    plans, rewrite = [], StoredTable.rewrite
+
+    def noting(table, partitions, rows):
+        plans.append(plan_of(rows, "formatted"))
+        rewrite(table, partitions, rows)
+
+    monkeypatch.setattr(StoredTable, "rewrite", noting)
+    return plans
+
+
+def shuffles(plan):
+    """How many shuffles a formatted plan has."""
+    return plan.count(") Exchange\n")
+
+
 def wide_shuffles(plan):
     """How many of a formatted plan's shuffles carry the balance as it was typed."""
     return len(re.findall(r"\) Exchange\nInput .*\bcol4#", plan))
@@ -132,3 +155,30 @@ def test_loading_and_reconciling_shuffles_the_rows_once(spark, staged_plans, mon
     monkeypatch.setattr("tieout.plans.forms.verification.Tables", lambda *_: tables)
     assert form_load_then_recon(spark, "").where("n = 1").count() == len(ROWS)
     assert list(map(wide_shuffles, staged_plans)) == [1]
+
+
+@pytest.mark.parametrize(("n_going", "n_shuffles"), [(1, 0), (7, 2), (8, 2), (13, 0), (14, 0)])
+def test_a_delete_shuffles_facts_only_if_many_groups_go_and_many_stay(
+    spark, hot_paths, rewrite_plans, n_going, n_shuffles
+):
+    entities = [*range(7), None, *range(7, 13)]
+    stored = [{"fcsc_for_id": 1, FACT_DATE: JAN, "fcsc_ent_id": entity} for entity in entities]
+    facts = working_copy(frame(spark, FORM_FACTS, *stored * 2))
+    absent = [stored[-1] | {FACT_DATE: FEB}, stored[-1] | {"fcsc_ent_id": 99}]
+    doomed = frame(spark, FORM_FACTS, *stored[:n_going] * 3, *absent).select(*stored[0])
+    assert delete_facts(facts, doomed) == 2 * n_going
+    assert_same_rows(facts.read().select("fcsc_ent_id"), zip(entities[n_going:] * 2))
+    assert list(map(shuffles, rewrite_plans)) == [n_shuffles]
+
+
+def test_sendings_meet_their_batch_ids_in_one_shuffle(spark, folder):
+    batches = [(7, "t1", 5), (7, "t1", 3), (8, None, 4), (9, "t1", 4)]
+    entries = [(8, PROCESS_NAME, JAN, 1, *batch, NOON) for batch in batches]
+    register = register_table(folder / "register")
+    register.create(frame(spark, BATCH_REGISTER, *entries))
+    sendings = form_tables(spark, *ROWS)["form_rows"].select(*SENDING)
+    batched = register_transmissions(register, sendings)
+    # With broadcasts off, joining the short list of shared batches takes two more.
+    assert shuffles(plan_of(batched, "formatted")) == 1 + 2
+    found = batched.selectExpr("codigo_entidad", "least(sk_lote, 6)", "batch_is_shared")
+    assert_same_rows(found, [(7, 3, False), (7, 3, False), (8, 4, True), (7, 6, False)])

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of
@@ -12,7 +12,8 @@ from tieout.plans.facts.storage import working_copy
 from tieout.plans.forms import ENTITY, SUBMISSION
 from tieout.plans.forms.batches import form_load_entries
 from tieout.plans.forms.layout import with_entity_id
-from tieout.sources.scratch import materialize
+from tieout.sizing import rows_per_task
+from tieout.sources.scratch import materialize, scratch_scope
 from tieout.sources.stored_table import Partition, StoredTable
 from tieout.sources.tables import Tables
 
@@ -51,14 +52,45 @@ def delete_facts(
     ``partitions`` narrows the search, and ``with_key`` adds any compared column that isn't stored.
     The caller holds ``facts.writing``.
     """
-    key = doomed.columns
-    present = with_key(facts.read(partitions)).groupBy(*{*key, *STORED_SUBMISSION}).count()
-    touched = facts.partition_sums(lookup(present, doomed, key, "semi", nulls_match=True), "count")
-    survivors = lookup(with_key(facts.read(touched)), doomed, key, "anti", nulls_match=True)
-    facts.rewrite(touched, survivors)
+    with scratch_scope():
+        groups = materialize(_judged_groups(with_key(facts.read(partitions)), doomed))
+        touched = facts.partition_sums(groups.where("goes"), "n_facts")
+        if touched:
+            facts.rewrite(touched, _survivors(with_key(facts.read(touched)), groups))
     return sum(touched.values())
 
 
+def _judged_groups(stored: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Per key and submission among the facts: ``n_facts``, and whether the group ``goes``."""
+    key = doomed.columns
+    if place := [name for name in FACT_PARTITION if name in key]:
+        filled = F.broadcast(stored.select(*place).distinct())
+        doomed = lookup(doomed, filled, place, "semi", nulls_match=True)
+    group = dict.fromkeys([*key, *STORED_SUBMISSION])
+    present = stored.groupBy(*group).agg(F.count("*").alias("n_facts"))
+    is_request = F.col("n_facts").isNull()
+    return (
+        present.unionByName(doomed, allowMissingColumns=True)
+        .withColumn("goes", F.bool_or(is_request).over(Window.partitionBy(*key)))
+        .where(~is_request)
+    )
+
+
+def _survivors(stored: DataFrame, groups: DataFrame) -> DataFrame:
+    """The facts that stay, picked by the shorter list: the groups that stay, or those that go.
+
+    A single reload removes few groups and a full one keeps few, so neither shuffles the facts to
+    pick them. The list is judged by its rows, as its files are far smaller than it is in memory.
+    """
+    goes = F.col("goes")
+    n_going, n_staying = groups.agg(F.count_if(goes), F.count_if(~goes)).first()
+    listed, how = (goes, "anti") if n_going <= n_staying else (~goes, "semi")
+    keys = groups.where(listed).drop("n_facts", "goes")
+    fits_a_task = min(n_going, n_staying) <= rows_per_task(stored.sparkSession)
+    keys = keys.hint("broadcast" if fits_a_task else "merge")
+    return lookup(stored, keys, keys.columns, how, nulls_match=True)
+
+
 def delete_submissions(
     facts: StoredTable, rows: DataFrame, tables: Mapping[str, DataFrame]
 ) -> None:

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import any_of
@@ -58,7 +58,8 @@ def with_batch_sharing(rows: DataFrame, register: DataFrame) -> DataFrame:
     batch = ("fecha_corte", "sk_lote")
     several = any_of(F.min(name) != F.max(name) for name in ENTITY).alias("batch_is_shared")
     entries = narrowed_for(form_load_entries(register), rows, batch)
-    shared = entries.groupBy(*batch).agg(several).where("batch_is_shared")
+    # Stored, these few are known to be few before all the rows are shuffled to meet them.
+    shared = materialize(entries.groupBy(*batch).agg(several).where("batch_is_shared"))
     return lookup(rows, shared, batch).fillna(False, "batch_is_shared")
 
 
@@ -73,12 +74,17 @@ def register_transmissions(
 
     New ids lie beyond the largest in the register and beyond ``above``. They are handed out while
     no other writer can register, after a second look, so that nothing is registered twice.
+
+    The rows should be few per transmission, as its sendings are, since those meet in one task.
     """
     days = register.partitions_of(rows)
 
     def unregistered() -> DataFrame:
-        found = with_batch_id(rows.select(*TRANSMISSION), register.read(days), process)
-        return found.where(F.col("sk_lote").isNull())
+        both = _among_entries(rows.select(*TRANSMISSION), register.read(days), process)
+        found = both.groupBy(*TRANSMISSION).agg(
+            F.min("sk_lote").alias("sk_lote"), F.bool_or("_asked").alias("_asked")
+        )
+        return found.where("_asked AND sk_lote IS NULL").drop("_asked")
 
     def register_new() -> None:
         with register.writing():
@@ -89,7 +95,7 @@ def register_transmissions(
                 "sk_lote": F.col("serial") + last,
                 "fecha_ejecucion": F.lit(local_now().isoformat()),
             }
-            numbered = number_uniquely(unregistered().distinct(), TRANSMISSION, "serial")
+            numbered = number_uniquely(unregistered(), TRANSMISSION, "serial")
             register.append(numbered.withColumns(entry))
             highest = max(highest_batch_id(register.read(days), "sk_lote"), last)
             (register.folder / _HIGHEST).write_json([highest, _files_digest(register)])
@@ -97,7 +103,16 @@ def register_transmissions(
     if not unregistered().isEmpty():
         retry.run(register_new)
     entries = register.read(days)
-    return with_batch_sharing(with_batch_id(rows, entries, process), entries)
+    smallest = F.min("sk_lote").over(Window.partitionBy(*TRANSMISSION))
+    batched = _among_entries(rows, entries, process).withColumn("sk_lote", smallest)
+    return with_batch_sharing(batched.where("_asked").drop("_asked"), entries)
+
+
+def _among_entries(rows: DataFrame, register: DataFrame, process: str) -> DataFrame:
+    """The rows, marked as ``_asked``, and the register's ids, for one shuffle to bring together."""
+    entries = narrowed_for(form_load_entries(register, process), rows, TRANSMISSION)
+    ids = entries.select(*TRANSMISSION, "sk_lote", F.lit(False).alias("_asked"))
+    return rows.withColumn("_asked", F.lit(True)).unionByName(ids, allowMissingColumns=True)
 
 
 def count_registered(register: StoredTable, rows: DataFrame, process: str = PROCESS_NAME) -> int:

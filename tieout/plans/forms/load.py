@@ -166,16 +166,16 @@ class FormLoad:
         """Each ``_STORED_KEY`` under which facts of the sendings may lie.
 
         ``is_certain`` says that all facts there are theirs, and ``receives`` that new ones may be.
+        Keys may repeat. Being several per sending, they are derived at each use and not stored.
         """
         earlier = in_every_version(sendings, self.tables["form_versions"])
         with_and_without_id = F.explode(F.array("ent_id", F.lit(None)))
         earlier = _with_orphan_batch(earlier.withColumn("fcsc_ent_id", with_and_without_id))
-        keys = earlier.selectExpr(
+        return earlier.selectExpr(
             *_STORED_KEY,
             "fcsc_ent_id IS NOT NULL OR NOT batch_is_shared AS is_certain",
             "fcsc_ent_id <=> ent_id AS receives",
         )
-        return materialize(keys.distinct())
 
     def _remove_orphans(self, keys: DataFrame, partitions: set[Partition]) -> int:
         """Their bucket is common to all entities, so it is held only to look and to delete."""
