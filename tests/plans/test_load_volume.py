@@ -20,7 +20,7 @@ from tieout.plans.forms.load import FormLoad, load_into_copy
 from tieout.plans.forms.parallel_loads import load_entities_together
 from tieout.plans.forms.typed_facts import with_line_dates
 from tieout.plans.forms.verification import form_load_then_recon
-from tieout.sizing import SMALL_INPUT_BYTES
+from tieout.sizing import SMALL_INPUT_BYTES, cluster_by
 from tieout.sources.schemas import BATCH_REGISTER, FORM_FACTS
 from tieout.sources.scratch import materialize
 from tieout.sources.stored_table import StoredTable
@@ -182,3 +182,18 @@ def test_sendings_meet_their_batch_ids_in_one_shuffle(spark, folder):
     assert shuffles(plan_of(batched, "formatted")) == 1 + 2
     found = batched.selectExpr("codigo_entidad", "least(sk_lote, 6)", "batch_is_shared")
     assert_same_rows(found, [(7, 3, False), (7, 3, False), (8, 4, True), (7, 6, False)])
+
+
+def test_balance_labels_are_stored_by_cut_date_without_a_further_shuffle(spark, monkeypatch):
+    tables, regrouped = with_small_layout(form_tables(spark, *ROWS)), set()
+
+    def noting(rows, columns):
+        regrouped.update(rows.columns)
+        return cluster_by(rows, columns)
+
+    monkeypatch.setattr("tieout.plans.forms.verification.Tables", lambda *_: tables)
+    monkeypatch.setattr("tieout.sources.stored_table.cluster_by", noting)
+    labels = form_load_then_recon(spark, "")
+    assert "sk_lote" in regrouped and "estado" not in regrouped
+    stored = labels.selectExpr("element_at(split(input_file_name(), '/'), -2)", "estado")
+    assert_same_rows(stored, [(f"fecha_corte={row['fecha_corte']}", "correcto") for row in ROWS])

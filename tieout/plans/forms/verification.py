@@ -119,4 +119,5 @@ def form_load_then_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = load.warehouse.facts.read([(day,) for day in cut_dates(rows)])
     labels = reconcile_balances(rows, stored, tables)
     results = load.warehouse.folder / "balance_labels"
-    return StoredTable.copy_of(labels, results, "fecha_corte").read()
+    # Cut dates are few, so the tasks that compare the balances can write a file for each.
+    return StoredTable.copy_of(labels, results, "fecha_corte", clustered=True).read()
